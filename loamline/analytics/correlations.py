@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from loamline.analytics.readings import PARAMETER, positive_readings, read_master
 from loamline.operators.ordered import medians
-from loamline.sources.tables import spread
+from loamline.operators.master import spread_master as spread
 from loamline.storage import materialize
 
 _PAIR = ["parameter_a", "parameter_b"]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from loamline.analytics.readings import PARAMETER, known, read_master, readings
 from loamline.codes import QC_UNCHECKED
 from loamline.operators.ordered import medians, running_count
-from loamline.sources.tables import spread
+from loamline.operators.master import spread_master as spread
 from loamline.storage import materialize
 
 PARTICLE_SIZES = ("sand", "silt", "clay")

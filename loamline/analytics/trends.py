@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loamline.analytics.readings import PARAMETER, positive_readings, read_master, readings
 from loamline.operators.ordered import medians, with_previous
-from loamline.sources.tables import spread
+from loamline.operators.master import spread_master as spread
 
 _SERIES = ["site_name", PARAMETER]
 

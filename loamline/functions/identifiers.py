@@ -47,17 +47,17 @@ def looks_like_lab_id(text: Column) -> Column:
     return text.rlike(_ANY_LAB_ID)
 
 
-def is_range_id(text: Column) -> Column:
-    """Whether the text is ``R`` and a number without leading zeros."""
-    return text.rlike(_RANGE_ID)
+def is_id_range(first_id: Column, last_id: Column) -> Column:
+    """Whether both are ``R`` and a number without leading zeros, and the last is not the lower."""
+    return first_id.rlike(_RANGE_ID) & last_id.rlike(_RANGE_ID) & _not_above(first_id, last_id)
 
 
 def in_id_range(lab_id: Column, first_id: Column, last_id: Column) -> Column:
-    """Whether ``lab_id`` is a range ID from ``first_id`` to ``last_id``, both included."""
-    return is_range_id(lab_id) & _not_above(first_id, lab_id) & _not_above(lab_id, last_id)
+    """Whether ``lab_id`` has the form of an ID range's ends and lies within them, both included."""
+    return lab_id.rlike(_RANGE_ID) & _not_above(first_id, lab_id) & _not_above(lab_id, last_id)
 
 
 def _not_above(left: Column, right: Column) -> Column:
     """Numeric order of two range IDs, by length and then text so that no number can overflow."""
-    excess = F.length(left) - F.length(right)
-    return (excess < 0) | ((excess == 0) & (left <= right))
+    left_length, right_length = F.length(left), F.length(right)
+    return F.when(left_length == right_length, left <= right).otherwise(left_length < right_length)

@@ -13,34 +13,26 @@ ID_CELLS = 2
 
 def lab_id_cell() -> Column:
     """The cell that holds the lab ID; null if the row has no such cell."""
-    return _cell(0)
+    return F.expr("CASE WHEN first_col >= 1 THEN get(cells, first_col - 1) END")
 
 
 def sample_id_cell() -> Column:
     """The cell that holds the sample ID; null if the row has no such cell."""
-    return _cell(1)
-
-
-def result_cell(column_no: Column) -> Column:
-    """The result in the given column, from 1; null if the row has no such cell."""
-    return _cell(column_no + (ID_CELLS - 1))
+    return F.expr("CASE WHEN first_col >= 1 THEN get(cells, first_col) END")
 
 
 def result_cells(at_most: Column | None = None) -> Column:
     """The cells after the two IDs of a row that has a lab ID cell."""
-    first_col = F.col("first_col")
-    n_cells = F.size("cells")
-    results = F.slice("cells", first_col + ID_CELLS, n_cells if at_most is None else at_most)
-    return F.when(first_col.between(1, n_cells), results)
+    length = F.size("cells") if at_most is None else at_most
+    results = F.slice("cells", F.expr(f"first_col + {ID_CELLS}"), length)
+    return F.when(F.expr("first_col >= 1 AND first_col <= size(cells)"), results)
 
 
 def filled_width() -> Column:
-    """The position of the row's last non-null cell, or 0."""
-    positions = F.transform("cells", lambda cell, index: F.when(cell.isNotNull(), index + 1))
-    n_cells = F.size("cells")
-    ends_filled = F.get("cells", n_cells - 1).isNotNull()
-    return F.when(ends_filled, n_cells).otherwise(F.coalesce(F.array_max(positions), F.lit(0)))
-
-
-def _cell(offset: Column | int) -> Column:
-    return F.get("cells", (F.col("first_col").cast("bigint") + offset - 1).try_cast("int"))
+    """The position of the row's last non-null cell, or 0. Only a row ending in null is searched."""
+    return F.expr(
+        """
+        CASE WHEN get(cells, size(cells) - 1) IS NOT NULL THEN size(cells)
+        ELSE coalesce(array_max(transform(cells, (cell, i) -> if(cell IS NULL, 0, i + 1))), 0) END
+        """
+    )

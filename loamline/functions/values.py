@@ -37,9 +37,14 @@ _DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\
 _PLAIN_NUMBER = r"\A[0-9]+(?:\.[0-9]+)?\z"
 
 
+def is_reported(text: Column) -> Column:
+    """Whether a cell's text is a value and not a missing-value word; null for an empty cell."""
+    return ~text.isin(*MISSING_VALUE_WORDS)
+
+
 def null_if_missing(text: Column) -> Column:
     """The text, or null if it is a missing-value word."""
-    return F.when(~text.isin(*MISSING_VALUE_WORDS), text)
+    return F.when(is_reported(text), text)
 
 
 def normalize_value(text: Column, no_data_marker: Column) -> Column:

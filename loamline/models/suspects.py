@@ -11,7 +11,7 @@ from loamline.analytics.readings import PARAMETER, known, read_master, readings
 from loamline.codes import QC_SOUND, QC_SUSPECT
 from loamline.models import training
 from loamline.operators.ordered import commonest
-from loamline.sources.tables import spread
+from loamline.operators.master import spread_master as spread
 from loamline.storage import materialize, output_folder
 
 FEATURES = ("from_site", "from_all_sites", "is_negative")

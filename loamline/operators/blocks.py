@@ -4,13 +4,13 @@ A *block* is one such table and its *anchor* is the lab ID on its first line. La
 is joined to the sheet rows, so the plan is the same for any number of sheets and formats.
 """
 
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loamline.functions.identifiers import harmonize_sample_id, in_id_range, is_range_id
-from loamline.functions.sheet import ID_CELLS, lab_id_cell, result_cells, sample_id_cell
+from loamline.functions.identifiers import harmonize_sample_id, in_id_range, is_id_range
+from loamline.functions.sheet import lab_id_cell, result_cells, sample_id_cell
 from loamline.functions.values import null_if_missing
 from loamline.profiles import profile_is
 from loamline.storage import materialize
@@ -25,6 +25,37 @@ HITS_PER_PASS = 64
 
 _DELIVERY_COLUMNS = ("delivery_id", "profile", "first_col", "no_data_marker")
 
+# Appends to ``ends`` the last row of each open search, until one finds no hit below the one before.
+_EXTENDED_ENDS = """
+    array_compact(aggregate(
+        slice(searches, size(ends), size(searches)),
+        ends,
+        (found, search) -> array_append(found, CASE WHEN search.n_rows >= 1 THEN
+            array_min(filter(
+                hits, hit -> hit.anchor = search.anchor AND hit.row_no > element_at(found, -1)
+            ).row_no) + bigint(search.n_rows) - 1
+        END)
+    ))
+"""
+
+# The layout's entries with the rows that the finished searches give them.
+_PLACED_BLOCKS = f"""
+    transform(layout, (block, i) -> named_struct(
+        'block_no', block.block_no,
+        'n_rows', block.n_rows,
+        'parameter_names', block.parameter_names,
+        'first_row', CASE
+            WHEN first_id IS NULL THEN get(ends, i + 1) - block.n_rows + 1
+            WHEN size(ends) = 3 AND block.block_no IN (1, 2) THEN ends[block.block_no]
+        END,
+        'last_row', CASE
+            WHEN first_id IS NULL THEN get(ends, i + 1)
+            WHEN size(ends) = 3 AND block.block_no = 1 THEN ends[2] - 1
+            WHEN size(ends) = 3 AND block.block_no = 2 THEN {LAST_POSSIBLE_ROW}
+        END
+    ))
+"""
+
 
 def map_sheets(deliveries: DataFrame, layouts: DataFrame, rows: DataFrame) -> DataFrame:
     """One row per delivery, with its registered ``blocks`` placed on its sheet.
@@ -34,23 +65,20 @@ def map_sheets(deliveries: DataFrame, layouts: DataFrame, rows: DataFrame) -> Da
     before it, so blocks may share an anchor. An ID range splits where its first ID comes again.
     A block that cannot be placed has null rows, and so have all after it.
     """
-    sheets = _plan_searches(deliveries, layouts)
-    rows = without_results(rows, deliveries)
+    sheets = deliveries.selectExpr(*_DELIVERY_COLUMNS, f"array(bigint({TITLE_ROW})) AS ends")
     settled = []
     while True:
-        searched = materialize(_search(sheets, rows))
-        settled.append(searched.where(~F.col("needs_pass")))
-        sheets = searched.where("needs_pass")
+        searched = materialize(_search(sheets, layouts, _next_hits(sheets, layouts, rows)))
+        settled.append(searched.where("NOT needs_pass"))
+        sheets = searched.where("needs_pass").select(*_DELIVERY_COLUMNS, "ends")
         if sheets.isEmpty():
-            break
-    return reduce(DataFrame.unionByName, settled).select(
-        *_DELIVERY_COLUMNS, "first_id", "last_id", F.transform("layout", _placed).alias("blocks")
-    )
+            mapped = reduce(DataFrame.unionByName, settled)
+            return mapped.select(*_DELIVERY_COLUMNS, "first_id", "last_id", "blocks")
 
 
 def list_blocks(sheets: DataFrame) -> DataFrame:
     """One row per registered block of the mapped sheets, placed or not."""
-    return sheets.select("*", F.inline("blocks")).drop("blocks")
+    return sheets.selectExpr("* EXCEPT (blocks)", "inline(blocks)")
 
 
 def holds_row(first_row: Column, last_row: Column) -> Column:
@@ -68,7 +96,7 @@ def cut_blocks(sheets: DataFrame, rows: DataFrame) -> DataFrame:
     bulk-density bags, so its labels are turned into those of the chemistry bags.
     """
     sample_id = null_if_missing(sample_id_cell())
-    holds_bulk_density = (F.col("block_no") == 1) & F.col("first_id").isNull()
+    holds_bulk_density = F.expr("block_no = 1 AND first_id IS NULL")
     return (
         rows.join(list_blocks(sheets), "delivery_id")
         .where(holds_row(F.col("first_row"), F.col("last_row")))
@@ -103,105 +131,75 @@ def having_rows(deliveries: DataFrame, rows: DataFrame) -> DataFrame:
 
 def without_results(rows: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The rows up to the rightmost ID column in use, for joins that need not shuffle results."""
-    rightmost = deliveries.select(F.greatest(F.max("first_col"), F.lit(0))).scalar()
-    n_kept = F.least(rightmost.cast("bigint") + (ID_CELLS - 1), F.size("cells"))
-    return rows.withColumn("cells", F.slice("cells", 1, n_kept.cast("int")))
+    sample_col = deliveries.selectExpr("greatest(max(first_col), 0) + 1L").scalar()
+    n_kept = F.least(sample_col, F.size("cells")).cast("int")
+    return rows.withColumn("cells", F.slice("cells", 1, n_kept))
 
 
-def _plan_searches(deliveries: DataFrame, layouts: DataFrame) -> DataFrame:
-    """Per delivery, the anchors to find one below the other and the rows that each one spans.
+def _next_hits(sheets: DataFrame, layouts: DataFrame, rows: DataFrame) -> DataFrame:
+    """The first rows that carry each anchor, below what is already placed on their sheet.
 
-    ``ends`` gathers the last row of every search that succeeded, after that of the title. An ID
-    range is two searches of one row each for its first ID.
+    Spark applies the limit within each task before the shuffle, so no sheet is sorted whole.
     """
-    entry = F.struct("block_no", "anchor", "n_rows", "last_id", "parameter_names")
-    layout = layouts.groupBy("delivery_id").agg(F.sort_array(F.collect_list(entry)).alias("layout"))
-
-    opening = F.col("opening")
-    has_id_range = (
-        profile_is(lambda profile: profile.by_id_range)
-        & F.array_contains("layout.block_no", 2)
-        & is_range_id(opening.last_id)
-        & in_id_range(opening.anchor, opening.anchor, opening.last_id)
-    )
-    range_search = F.struct(F.col("first_id").alias("anchor"), F.lit(1).alias("n_rows"))
-    block_searches = F.transform(
-        "layout", lambda block: F.struct(block.anchor.alias("anchor"), block.n_rows.alias("n_rows"))
-    )
-    searches = F.when(F.col("first_id").isNotNull(), F.array_repeat(range_search, 2)).when(
-        profile_is(lambda profile: not profile.by_id_range), block_searches
-    )
+    cursors = sheets.selectExpr("delivery_id", "first_col", "element_at(ends, -1) AS below")
     return (
-        deliveries.join(layout, "delivery_id", "left")
-        .withColumn("opening", F.get(F.filter("layout", lambda block: block.block_no == 1), 0))
-        .select(
-            *_DELIVERY_COLUMNS,
-            "layout",
-            F.when(has_id_range, opening.anchor).alias("first_id"),
-            opening.last_id.alias("last_id"),
-        )
-        .withColumns({"searches": searches, "ends": F.array(F.lit(TITLE_ROW).cast("bigint"))})
+        rows.join(cursors, "delivery_id")
+        .where("row_no > below")
+        .select("delivery_id", lab_id_cell().alias("anchor"), "row_no")
+        .join(layouts, ["delivery_id", "anchor"], "left_semi")
+        .selectExpr("*", "row_number() OVER (PARTITION BY delivery_id, anchor ORDER BY row_no) nth")
+        .where(f"nth <= {HITS_PER_PASS}")
     )
 
 
-def _search(sheets: DataFrame, rows: DataFrame) -> DataFrame:
-    """One pass: gather the next anchor hits of each sheet and run its open searches over them."""
-    wanted = sheets.select(
-        "delivery_id",
-        "first_col",
-        F.col("searches.anchor").alias("anchors"),
-        F.element_at("ends", -1).alias("searched_to"),
+def _search(sheets: DataFrame, layouts: DataFrame, hits: DataFrame) -> DataFrame:
+    """Run each sheet's open searches over its hits, one below the other.
+
+    A search is an anchor and the number of rows that it spans, and ``ends`` gathers the last row
+    of each one that succeeds. An ID range is two searches of one row each for its first ID.
+    """
+    pieces = (
+        sheets.selectExpr("delivery_id", "struct(*) AS sheet"),
+        layouts.selectExpr(
+            "delivery_id", "struct(block_no, anchor, n_rows, last_id, parameter_names) AS block"
+        ),
+        hits.selectExpr("delivery_id", "struct(anchor, row_no) AS hit", "nth"),
     )
-    down_the_sheet = Window.partitionBy("delivery_id", "lab_id").orderBy("row_no")
-    hits = (
-        rows.join(wanted, "delivery_id")
-        .withColumn("lab_id", lab_id_cell())
-        .where("row_no > searched_to AND array_contains(anchors, lab_id)")
-        .select("delivery_id", "lab_id", "row_no", F.row_number().over(down_the_sheet).alias("nth"))
-        .where(F.col("nth") <= HITS_PER_PASS)
+    gathered = (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), pieces)
         .groupBy("delivery_id")
         .agg(
-            F.collect_list(F.struct("lab_id", "row_no")).alias("hits"),
-            (F.max("nth") == HITS_PER_PASS).alias("has_more_hits"),
+            F.expr("any_value(sheet) IGNORE NULLS AS sheet"),
+            F.expr("sort_array(collect_list(block)) AS layout"),
+            F.expr("max(block.anchor) FILTER (WHERE block.block_no = 1) AS first_id"),
+            F.expr("max(block.last_id) FILTER (WHERE block.block_no = 1) AS last_id"),
+            F.expr("collect_list(hit) AS hits"),
+            F.expr(f"max(nth) = {HITS_PER_PASS} AS has_more_hits"),
         )
+        .where("sheet IS NOT NULL")
+        .selectExpr("sheet.*", "* EXCEPT (delivery_id, sheet)")
     )
 
-    open_searches = F.slice("searches", F.size("ends"), F.size("searches"))
-    extended = F.array_compact(F.aggregate(open_searches, F.col("ends"), _with_next_end))
-    n_ends = F.size("new_ends")
-    # The first open search always sees its hit, so a pass that places nothing is the last.
-    needs_pass = F.col("has_more_hits") & (n_ends > F.size("ends")) & (n_ends <= F.size("searches"))
-    return (
-        sheets.join(hits, "delivery_id", "left")
-        .withColumn("new_ends", F.coalesce(extended, "ends"))
-        .withColumns({"needs_pass": needs_pass.eqNullSafe(True), "ends": F.col("new_ends")})
-        .drop("hits", "has_more_hits", "new_ends")
+    first_id = F.col("first_id")
+    has_id_range = (
+        profile_is(lambda profile: profile.by_id_range)
+        & F.array_contains("layout.block_no", 2)
+        & is_id_range(first_id, F.col("last_id"))
     )
-
-
-def _with_next_end(ends: Column, search: Column) -> Column:
-    """``ends`` and the last row of one more search; null from the first failed search onwards."""
-    below = F.element_at(ends, -1)
-    hits = F.filter("hits", lambda hit: (hit.lab_id == search.anchor) & (hit.row_no > below))
-    first_row = F.array_min(hits.row_no).cast("bigint")
-    return F.array_append(ends, F.when(search.n_rows >= 1, first_row + search.n_rows - 1))
-
-
-def _placed(block: Column, position: Column) -> Column:
-    """A layout entry with the rows that the finished searches give it."""
-    counted = F.col("first_id").isNull()
-    end = F.get("ends", position + 1)
-    opening, repeat = F.get("ends", 1), F.get("ends", 2)
-    is_upper = repeat.isNotNull() & (block.block_no == 1)
-    is_lower = repeat.isNotNull() & (block.block_no == 2)
-    first_row = (
-        F.when(counted, end - block.n_rows + 1).when(is_upper, opening).when(is_lower, repeat)
+    range_searches = F.expr("array_repeat(struct(first_id AS anchor, 1 AS n_rows), 2)")
+    block_searches = F.expr("arrays_zip(layout.anchor, layout.n_rows)")
+    searches = F.when(first_id.isNotNull(), range_searches).when(
+        profile_is(lambda profile: not profile.by_id_range), block_searches
     )
-    last_row = F.when(counted, end).when(is_upper, repeat - 1).when(is_lower, LAST_POSSIBLE_ROW)
-    return F.struct(
-        block.block_no.alias("block_no"),
-        block.n_rows.alias("n_rows"),
-        block.parameter_names.alias("parameter_names"),
-        first_row.alias("first_row"),
-        last_row.alias("last_row"),
+    # The first open search always sees its hit, so a pass that places nothing is the last.
+    needs_pass = "has_more_hits AND size(ends) > n_before AND size(ends) <= size(searches)"
+    return (
+        gathered.withColumn("first_id", F.when(has_id_range, first_id))
+        .withColumns({"searches": searches, "n_before": F.size("ends")})
+        .withColumn("ends", F.expr(f"coalesce({_EXTENDED_ENDS}, ends)"))
+        .selectExpr(
+            "* EXCEPT (layout, hits, has_more_hits, searches, n_before)",
+            f"{_PLACED_BLOCKS} AS blocks",
+            f"({needs_pass}) IS TRUE AS needs_pass",
+        )
     )

@@ -1,14 +1,16 @@
 """From the wide lines of blocks to one cleaned *cell* per sample and parameter."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loamline import codes
 from loamline.functions.values import (
-    MISSING_VALUE_WORDS,
     decimal_number,
     is_categorical,
     is_non_detect,
+    is_reported,
     normalize_value,
     null_if_missing,
 )
@@ -39,56 +41,71 @@ def unpivot(lines: DataFrame) -> DataFrame:
     columns are carried along, which lets callers join before the rows multiply.
     """
     return (
-        lines.select("*", F.posexplode("results").alias("position", "raw_value"))
-        .where(~F.col("raw_value").isin(*MISSING_VALUE_WORDS))
-        .withColumns(
-            {
-                "column_no": F.col("position") + 1,
-                "parameter_raw": F.get("parameter_names", "position"),
-            }
+        lines.selectExpr("*", "posexplode_outer(results) AS (position, raw_value)")
+        .where(is_reported(F.col("raw_value")))
+        .selectExpr(
+            "* EXCEPT (position, results, parameter_names)",
+            "position + 1 AS column_no",
+            "get(parameter_names, position) AS parameter_raw",
         )
-        .drop("position", "results", "parameter_names")
     )
 
 
 def unpivot_with_gaps(lines: DataFrame) -> DataFrame:
-    """Like ``unpivot``, with a null ``raw_value`` for each named column that a line leaves empty."""
+    """Like ``unpivot``, with a null ``raw_value`` for each named column that is left empty."""
     return (
-        lines.select("*", F.posexplode("parameter_names").alias("position", "parameter_raw"))
-        .withColumns(
-            {
-                "column_no": F.col("position") + 1,
-                "raw_value": null_if_missing(F.get("results", "position")),
-            }
-        )
-        .drop("position", "results", "parameter_names")
+        lines.selectExpr("*", "posexplode(parameter_names) AS (position, parameter_raw)")
+        .withColumn("raw_value", null_if_missing(F.get("results", "position")))
+        .selectExpr("* EXCEPT (position, results, parameter_names)", "position + 1 AS column_no")
     )
 
 
-def clean(cells: DataFrame) -> DataFrame:
-    """Add ``value_text``, ``outcome``, ``numeric_value`` and ``non_detect`` to each cell.
+def normalize(cells: DataFrame) -> DataFrame:
+    """Add the ``value_text`` of each cell, and whether it says ``no_data`` or is a ``non_detect``."""
+    raw_value, value_text = F.col("raw_value"), F.col("value_text")
+    verbatim = profile_is(lambda profile: not profile.cleans_values)
+    normalized = normalize_value(raw_value, F.col("no_data_marker"))
+    with_text = cells.withColumn("value_text", F.when(verbatim, raw_value).otherwise(normalized))
+    return with_text.withColumns(
+        {
+            "no_data": ~verbatim & (value_text == codes.NO_DATA),
+            "non_detect": is_non_detect(value_text),
+        }
+    )
+
+
+def drop_no_data(cells: DataFrame) -> DataFrame:
+    """The normalized cells that hold something other than a no-data marker."""
+    return cells.where("NOT no_data")
+
 
-    The number is read from the value as delivered, so ``1 200`` is rejected even though its
-    cleaned text looks like a number. A class such as a texture is accepted whatever it says.
+def read_numbers(cells: DataFrame) -> DataFrame:
+    """Add the ``numeric_value`` that the master table stores for a cell; null if it has none.
+
+    The number is read from the value as delivered, so ``1 200`` has none even though its
+    normalized text looks like one. A class such as a texture gets a placeholder whatever it says.
     """
-    raw_value, value_text = F.col("raw_value"), F.col("value_text")
-    cleans = profile_is(lambda profile: profile.cleans_values)
-    cleaned = F.when(cleans, normalize_value(raw_value, F.col("no_data_marker")))
-    no_data = cleans & (value_text == codes.NO_DATA)
     categorical = per_profile(
-        lambda profile: is_categorical(F.col("parameter_raw"), profile.categorical_prefixes)
+        lambda profile: profile.categorical_prefixes,
+        partial(is_categorical, F.col("parameter_raw")),
     )
-    number = F.when(categorical, codes.NOT_APPLICABLE).otherwise(decimal_number(raw_value))
+    number = decimal_number(F.col("raw_value"))
+    return cells.withColumn(
+        "numeric_value", F.when(categorical, codes.NOT_APPLICABLE).otherwise(number)
+    )
+
+
+def clean(cells: DataFrame) -> DataFrame:
+    """The cells normalized, with their ``outcome`` and, if accepted, their ``numeric_value``."""
     outcome = (
-        F.when(F.col("numeric_value").isNotNull(), ACCEPTED)
-        .when(raw_value.isNull(), EMPTY)
-        .when(no_data, NO_DATA)
-        .otherwise(REJECTED)
+        F.when(F.isnull("raw_value"), EMPTY)
+        .when(F.col("no_data"), NO_DATA)
+        .when(F.isnull("numeric_value"), REJECTED)
+        .otherwise(ACCEPTED)
     )
-    return (
-        cells.withColumn("value_text", cleaned.otherwise(raw_value))
-        .withColumn("numeric_value", F.when(~no_data & raw_value.isNotNull(), number))
-        .withColumns({"outcome": outcome, "non_detect": is_non_detect(value_text)})
+    accepted_value = F.expr("CASE WHEN raw_value IS NOT NULL AND NOT no_data THEN numeric_value END")
+    return read_numbers(normalize(cells)).withColumns(
+        {"outcome": outcome, "numeric_value": accepted_value}
     )
 
 

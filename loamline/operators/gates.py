@@ -3,14 +3,15 @@
 Each gate returns its violations as rows, so one run reports every problem of every delivery.
 """
 
-from functools import partial, reduce
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loamline.codes import UNRESOLVED
 from loamline.functions.sheet import ID_CELLS, filled_width
 from loamline.operators.cells import unpivot
+from loamline.operators.joins import missing_from
 from loamline.operators.samples import SAMPLE_KEY
 from loamline.profiles import per_profile, profile_is
 
@@ -42,6 +43,14 @@ _SUMMARY_COUNTS = {
     "n_orphans": ORPHAN_MEASUREMENT,
 }
 
+# The numbers of the blocks that each reason applies to.
+_FAULTY_BLOCKS = """
+    CASE WHEN first_col >= 1 AND blocks.block_no = sequence(1, n_blocks) THEN map(
+        'missing_anchor', slice(filter(blocks, block -> block.first_row IS NULL).block_no, 1, 1),
+        'too_narrow', filter(blocks, block -> size(block.parameter_names) > room).block_no
+    ) ELSE map('bad_layout', array(0)) END
+"""
+
 
 def layout_faults(sheets: DataFrame, rows: DataFrame) -> DataFrame:
     """How mapped sheets fail their layouts, as ``block_no`` and ``reason``.
@@ -51,18 +60,17 @@ def layout_faults(sheets: DataFrame, rows: DataFrame) -> DataFrame:
     column lies beyond everything on the sheet.
     """
     widths = rows.groupBy("delivery_id").agg(F.max(filled_width()).alias("width"))
-    expected = F.sequence(F.lit(1), per_profile(lambda profile: F.lit(profile.n_blocks)))
-    usable = (F.col("first_col") >= 1) & (F.col("blocks.block_no") == expected)
-    room = F.col("width").cast("bigint") - F.col("first_col") + 1 - ID_CELLS
-
-    unplaced = F.slice(F.filter("blocks", lambda block: block.first_row.isNull()), 1, 1)
-    too_wide = F.filter("blocks", lambda block: F.size(block.parameter_names) > room)
-    misfits = F.concat(
-        F.transform(unplaced, lambda block: _fault(block.block_no, "missing_anchor")),
-        F.transform(too_wide, lambda block: _fault(block.block_no, "too_narrow")),
+    return (
+        sheets.join(widths, "delivery_id")
+        .withColumns(
+            {
+                "n_blocks": per_profile(lambda profile: profile.n_blocks),
+                "room": F.expr(f"bigint(width) - first_col + 1 - {ID_CELLS}"),
+            }
+        )
+        .selectExpr("delivery_id", f"explode({_FAULTY_BLOCKS}) AS (reason, block_nos)")
+        .selectExpr("delivery_id", "explode(block_nos) AS block_no", "reason")
     )
-    faults = F.when(usable, misfits).otherwise(F.array(_fault(F.lit(0), "bad_layout")))
-    return sheets.join(widths, "delivery_id").select("delivery_id", F.inline(faults))
 
 
 def unresolved(samples: DataFrame) -> DataFrame:
@@ -75,21 +83,21 @@ def unresolved(samples: DataFrame) -> DataFrame:
     )
 
 
-def count_parameters(cells: DataFrame) -> DataFrame:
+def count_parameters(cells: DataFrame, *also_by: str) -> DataFrame:
     """How many cells each delivery has under each parameter name."""
-    return cells.groupBy("delivery_id", "parameter_raw").agg(F.count("*").alias("n_cells"))
+    return cells.groupBy("delivery_id", "parameter_raw", *also_by).agg(F.expr("count(*) AS n_cells"))
 
 
 def unmapped(cells: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """The delivered names that the crosswalk lacks. A wholly empty column needs no definition."""
-    defined = F.col("parameter_raw") == F.col("parameter_native")
-    return count_parameters(cells).join(crosswalk, defined, "left_anti")
+    defined = crosswalk.selectExpr("parameter_native AS parameter_raw")
+    return count_parameters(missing_from(cells, defined, ["parameter_raw"]))
 
 
 def orphans(lines: DataFrame, samples: DataFrame) -> DataFrame:
     """The cells whose sample has no event at all, not even the unresolved one."""
     with_event = samples.where("event_name IS NOT NULL")
-    return unpivot(lines.join(with_event, SAMPLE_KEY, "left_anti")).select(
+    return unpivot(missing_from(lines, with_event, SAMPLE_KEY)).select(
         "delivery_id", "block_no", "row_no", "column_no", "sample_id", "parameter_raw", "raw_value"
     )
 
@@ -97,58 +105,58 @@ def orphans(lines: DataFrame, samples: DataFrame) -> DataFrame:
 def find_violations(
     faults: DataFrame, lines: DataFrame, samples: DataFrame, crosswalk: DataFrame
 ) -> DataFrame:
-    """The violations of all gates as one ``VIOLATIONS`` table; ``stops_load`` is false on warnings.
+    """The findings of all gates as one ``VIOLATIONS`` table; ``stops_load`` is false on warnings.
 
     Samples and parameters whose lookups multiply their rows get a ``duplicate_key`` warning.
     """
-    repeated_samples = samples.groupBy(*SAMPLE_KEY).count().where("count > 1").drop("count")
-    parts = (
-        faults.withColumns(_gate(LAYOUT, stops_load=True)),
+    repeated_samples = samples.groupBy(*SAMPLE_KEY).count().where("count > 1")
+    findings = (
+        faults.withColumns({"gate": F.lit(LAYOUT), "stops_load": F.lit(True)}),
         unresolved(samples).withColumn("gate", F.lit(UNRESOLVED_SAMPLE)),
-        orphans(lines, samples).withColumns(_gate(ORPHAN_MEASUREMENT, stops_load=True)),
-        repeated_samples.withColumns(_gate(DUPLICATE_KEY, stops_load=False)),
+        orphans(lines, samples).withColumns(
+            {"gate": F.lit(ORPHAN_MEASUREMENT), "stops_load": F.lit(True)}
+        ),
+        repeated_samples.withColumns({"gate": F.lit(DUPLICATE_KEY), "stops_load": F.lit(False)}),
         _parameter_violations(unpivot(lines), crosswalk),
     )
-    union = partial(DataFrame.unionByName, allowMissingColumns=True)
-    return reduce(union, parts).select(*VIOLATIONS)
+    return reduce(DataFrame.union, map(_as_violations, findings))
 
 
 def stopped_deliveries(violations: DataFrame) -> DataFrame:
-    """The IDs of the deliveries that may not load."""
-    return violations.where("stops_load").select("delivery_id").distinct()
+    """The IDs of the deliveries that may not load, once per reason."""
+    return violations.where("stops_load").select("delivery_id")
 
 
 def summarize(deliveries: DataFrame, violations: DataFrame) -> DataFrame:
-    """Each delivery's number of violations per gate, and whether it ``passes``."""
+    """The deliveries with their number of violations per gate, and whether each ``passes``."""
     counts = violations.groupBy("delivery_id").agg(
-        *(F.count_if(F.col("gate") == gate).alias(name) for name, gate in _SUMMARY_COUNTS.items()),
+        *(F.expr(f"count_if(gate = '{gate}') AS {name}") for name, gate in _SUMMARY_COUNTS.items()),
         F.bool_or("stops_load").alias("stopped"),
     )
-    return deliveries.join(counts, "delivery_id", "left").select(
-        "delivery_id",
-        "profile",
-        *(F.coalesce(name, F.lit(0)).alias(name) for name in _SUMMARY_COUNTS),
-        (~F.col("stopped").eqNullSafe(True)).alias("passes"),
+    return deliveries.join(counts, "delivery_id", "left").selectExpr(
+        *deliveries.columns,
+        *(f"coalesce({name}, 0) AS {name}" for name in _SUMMARY_COUNTS),
+        "stopped IS NOT TRUE AS passes",
     )
 
 
 def _parameter_violations(cells: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Delivered names with no definition or with several, found in one pass over the cells."""
-    definitions = crosswalk.groupBy("parameter_native").count()
-    repeated = definitions.where("count > 1").withColumnRenamed("parameter_native", "parameter_raw")
-    undefined = F.col("count").isNull()
-    gate = F.when(undefined, UNMAPPED_PARAMETER).otherwise(DUPLICATE_KEY)
-    return (
-        unmapped(cells, definitions.where("count = 1"))
-        .join(repeated, "parameter_raw", "left")
-        .withColumns({"gate": gate, "stops_load": undefined})
-        .drop("count")
+    definitions = crosswalk.groupBy(F.col("parameter_native").alias("parameter_raw")).count()
+    unclear = (
+        cells.join(definitions, "parameter_raw", "left")
+        .where("count IS DISTINCT FROM 1")
+        .withColumn("stops_load", F.isnull("count"))
     )
+    gate = F.when(F.col("stops_load"), UNMAPPED_PARAMETER).otherwise(DUPLICATE_KEY)
+    return count_parameters(unclear, "stops_load").withColumn("gate", gate)
 
 
-def _gate(name: str, stops_load: bool) -> dict[str, Column]:
-    return {"gate": F.lit(name), "stops_load": F.lit(stops_load)}
-
-
-def _fault(block_no: Column, reason: str) -> Column:
-    return F.struct(block_no.alias("block_no"), F.lit(reason).alias("reason"))
+def _as_violations(findings: DataFrame) -> DataFrame:
+    """The findings with a null in each column that their gate has nothing to say about."""
+    return findings.selectExpr(
+        *(
+            name if name in findings.columns else f"CAST(NULL AS {kind}) AS {name}"
+            for name, kind in VIOLATIONS.items()
+        )
+    )

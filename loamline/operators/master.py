@@ -10,9 +10,11 @@ from loamline import codes
 from loamline.functions.values import decimal_number, is_categorical, is_finite
 from loamline.profiles import CATEGORICAL_PREFIXES
 from loamline.schemas import MASTER
+from loamline.sizing import spread
 from loamline.storage import materialize
 
 MERGE_KEY = ["event_name", "parameter_raw"]
+VISIT_KEY = ["protocol", "event_name"]
 
 RANGE_FLAG = "RANGE"
 PH_PARAMETERS = ("ph", "buffer_ph")
@@ -31,6 +33,11 @@ def has_event() -> Column:
     return F.col("event_name").isNotNull() & (F.col("event_name") != codes.UNRESOLVED)
 
 
+def spread_master(master: DataFrame) -> DataFrame:
+    """A modest master table shared among the cores, with each visit's rows kept together."""
+    return spread(master, "event_name")
+
+
 def latest_results(loaded: DataFrame, deliveries: DataFrame) -> DataFrame:
     """For each ``MERGE_KEY`` among loaded rows, those of the delivery that was received last."""
     incoming = loaded.where(has_event())
@@ -74,22 +81,33 @@ def relabel(master: DataFrame, crosswalk: DataFrame) -> DataFrame:
     )
 
 
-def refresh_dates(master: DataFrame, visits: DataFrame) -> DataFrame:
-    """The rows with their visit's date where the catalog has just one, beside the old values."""
-    agreed = visits.where("earliest_date = latest_date").select(
-        "protocol", "event_name", F.col("earliest_date").alias("catalog_date")
+def agreed_dates(visits: DataFrame) -> DataFrame:
+    """The ``new_start_date`` and ``new_year`` of the visits for which a catalog has one date."""
+    agreed = visits.where("earliest_date = latest_date").selectExpr(
+        *VISIT_KEY, "earliest_date AS new_start_date", "year(earliest_date) AS new_year"
     )
+    return materialize(agreed)
+
+
+def refresh_dates(master: DataFrame, dates: DataFrame) -> DataFrame:
+    """The rows with their visit's agreed date and year, where it has one."""
+    refreshed = {
+        "start_date": F.coalesce("new_start_date", "start_date"),
+        "year_sampled": F.coalesce("new_year", "year_sampled"),
+    }
+    return master.join(dates, VISIT_KEY, "left").withColumns(refreshed).select(*MASTER)
+
+
+def date_changes(master: DataFrame, dates: DataFrame) -> DataFrame:
+    """What ``refresh_dates`` changes: old and new values per visit, and in how many rows."""
+    old, new = ("old_start_date", "old_year"), ("new_start_date", "new_year")
     return (
-        master.join(materialize(agreed), ["protocol", "event_name"], "left")
-        .withColumns(
-            {
-                "old_start_date": F.col("start_date"),
-                "old_year": F.col("year_sampled"),
-                "start_date": F.coalesce("catalog_date", "start_date"),
-                "year_sampled": F.coalesce(F.year("catalog_date"), "year_sampled"),
-            }
-        )
-        .select(*MASTER, "old_start_date", "old_year")
+        master.groupBy(*VISIT_KEY, "start_date", "year_sampled")
+        .count()
+        .toDF(*VISIT_KEY, *old, "n_rows")
+        .join(dates, VISIT_KEY)
+        .where("NOT (new_start_date <=> old_start_date AND new_year <=> old_year)")
+        .select(*VISIT_KEY, *old, *new, "n_rows")
     )
 
 

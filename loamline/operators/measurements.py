@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loamline import codes
 from loamline.functions.values import detection_limit_text
-from loamline.operators.cells import NO_DATA, REJECTED, clean, unpivot
+from loamline.operators.cells import drop_no_data, normalize, read_numbers, unpivot
 from loamline.operators.samples import METADATA_COLUMNS, SAMPLE_KEY
 from loamline.profiles import profile_is
 from loamline.schemas import TRACED_MASTER
@@ -29,6 +29,7 @@ QC_DEFAULTS = {
     "qc_status": codes.QC_UNCHECKED,
     "qc_flag": "",
     "qc_notes": "",
+    "data_flag": codes.NO_FLAG,
     "sample_count": 1,
     "st_dev": codes.NOT_APPLICABLE,
     "st_err": codes.NOT_APPLICABLE,
@@ -47,12 +48,56 @@ class NonDetects(Enum):
     INLINE = "inline"
 
 
+def form_attempts(lines: DataFrame, crosswalk: DataFrame, non_detects: NonDetects) -> DataFrame:
+    """The ``ATTEMPTS`` that lines with metadata give rise to. No-data cells give none."""
+    return (
+        lines.transform(unpivot)
+        .transform(normalize)
+        .transform(drop_no_data)
+        .transform(read_numbers)
+        .transform(reject_non_numbers)
+        .transform(add_qc_defaults)
+        .transform(flag_non_detects, non_detects)
+        .transform(apply_crosswalk, crosswalk)
+        .transform(conform_output)
+    )
+
+
 def attach_metadata(lines: DataFrame, samples: DataFrame) -> DataFrame:
-    """Each line once per metadata row of its sample.
+    """Each line once per metadata row of its sample, with the ``year_sampled``.
 
     Joining lines and not cells shuffles one row per sample, not one per result.
     """
-    return lines.join(samples.select(*SAMPLE_KEY, *METADATA_COLUMNS), SAMPLE_KEY)
+    metadata = samples.selectExpr(*SAMPLE_KEY, *METADATA_COLUMNS, "year(start_date) AS year_sampled")
+    return lines.join(metadata, SAMPLE_KEY)
+
+
+def reject_non_numbers(cells: DataFrame) -> DataFrame:
+    """Add the ``reason`` why the master table cannot take a cell; null if it can."""
+    return cells.withColumn("reason", F.when(F.isnull("numeric_value"), NON_NUMERIC_VALUE))
+
+
+def add_qc_defaults(cells: DataFrame) -> DataFrame:
+    """Add the ``QC_DEFAULTS``. No statistic is computed."""
+    return cells.withColumns({name: F.lit(value) for name, value in QC_DEFAULTS.items()})
+
+
+def flag_non_detects(cells: DataFrame, mode: NonDetects) -> DataFrame:
+    """Flag the non-detects that load: each keeps its limit as text, with no number or reason."""
+    if mode is NonDetects.OFF:
+        return cells
+    flagged = F.col("non_detect") & profile_is(lambda profile: profile.loads_non_detects)
+    as_flagged = {
+        "data_flag": F.lit(codes.NON_DETECT_FLAG),
+        "value_text": detection_limit_text(F.col("value_text")),
+        "numeric_value": F.lit(None).cast("double"),
+        "reason": F.lit(None).cast("string"),
+    }
+    if mode is NonDetects.ONLY:
+        return cells.where(flagged).withColumns(as_flagged)
+    return cells.withColumns(
+        {name: F.when(flagged, new).otherwise(F.col(name)) for name, new in as_flagged.items()}
+    )
 
 
 def apply_crosswalk(cells: DataFrame, crosswalk: DataFrame) -> DataFrame:
@@ -67,38 +112,10 @@ def extend_crosswalk(crosswalk: DataFrame, additions: DataFrame) -> DataFrame:
     return crosswalk.unionByName(named.join(crosswalk, "parameter_native", "left_anti"))
 
 
-def flag_non_detects(cells: DataFrame, mode: NonDetects) -> DataFrame:
-    """Add ``data_flag`` and the ``reason`` for a rejection to cleaned cells.
-
-    A flagged cell keeps its limit as text, has no number and is never rejected.
-    """
-    flagged = F.lit(False)
-    if mode is not NonDetects.OFF:
-        flagged = F.col("non_detect") & profile_is(lambda profile: profile.loads_non_detects)
-    if mode is NonDetects.ONLY:
-        cells = cells.where(flagged)
-    value_text = F.col("value_text")
-    return cells.withColumns(
-        {
-            "data_flag": F.when(flagged, codes.NON_DETECT_FLAG).otherwise(codes.NO_FLAG),
-            "value_text": F.when(flagged, detection_limit_text(value_text)).otherwise(value_text),
-            "numeric_value": F.when(~flagged, F.col("numeric_value")),
-            "reason": F.when(~flagged & (F.col("outcome") == REJECTED), NON_NUMERIC_VALUE),
-        }
-    )
-
-
-def form_attempts(lines: DataFrame, crosswalk: DataFrame, non_detects: NonDetects) -> DataFrame:
-    """The ``ATTEMPTS`` that lines with metadata give rise to. No-data cells give none."""
-    cells = clean(unpivot(lines)).where(F.col("outcome") != NO_DATA)
-    derived = {
-        "year_sampled": F.year("start_date"),
-        "min_value": F.col("numeric_value"),
-        "max_value": F.col("numeric_value"),
-        **{name: F.lit(value) for name, value in QC_DEFAULTS.items()},
-    }
-    labelled = apply_crosswalk(flag_non_detects(cells, non_detects), crosswalk)
-    return labelled.withColumns(derived).select(*ATTEMPTS)
+def conform_output(cells: DataFrame) -> DataFrame:
+    """The ``ATTEMPTS`` columns in order. A single result is its own minimum and maximum."""
+    number = F.col("numeric_value")
+    return cells.withColumns({"min_value": number, "max_value": number}).selectExpr(*ATTEMPTS)
 
 
 def split_rejects(attempts: DataFrame) -> tuple[DataFrame, DataFrame]:

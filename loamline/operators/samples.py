@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from loamline.codes import UNRESOLVED, UPLAND_PROTOCOL, WETLAND_PROTOCOL
 from loamline.functions import identifiers
 from loamline.functions.dates import typed_date
+from loamline.operators.joins import look_up
 from loamline.profiles import per_profile, profile_is
 
 SAMPLE_KEY = ["delivery_id", "sample_id"]
@@ -19,7 +20,7 @@ METADATA_COLUMNS = ("protocol", "site_name", "event_name", "start_date")
 def build_roster(lines: DataFrame) -> DataFrame:
     """Each delivery's distinct pairs of lab ID and sample ID, with what the label encodes."""
     return describe_labels(
-        lines.where(F.col("block_no") == per_profile(lambda profile: F.lit(profile.roster_block)))
+        lines.where(F.col("block_no") == per_profile(lambda profile: profile.roster_block))
         .where("lab_id IS NOT NULL AND sample_id IS NOT NULL")
         .select("delivery_id", "profile", "lab_id", "sample_id")
         .distinct()
@@ -40,46 +41,37 @@ def describe_labels(samples: DataFrame) -> DataFrame:
 
 def unmatched(roster: DataFrame) -> DataFrame:
     """The metadata of samples before any visit is known."""
-    return roster.withColumns(
-        {
-            "protocol": F.lit(UNRESOLVED),
-            "event_name": F.lit(UNRESOLVED),
-            "start_date": F.lit(None).cast("timestamp_ntz"),
-        }
-    )
+    return tag_protocol(roster.withColumn("start_date", F.lit(None).cast("timestamp_ntz")))
 
 
-def upland_key() -> Column:
-    """The key under which a roster sample looks for upland visits, by its profile's rule."""
+def with_upland_key(roster: DataFrame) -> DataFrame:
+    """Add the ``upland_key`` under which each sample looks for visits, by its profile's rule."""
     by_name = profile_is(lambda profile: profile.upland_by_name)
-    return F.when(by_name, _key_by_name("derived_event")).otherwise(
-        _key_by_site("site_name", "date_token")
-    )
+    key = F.when(by_name, _key_by_name("derived_event"))
+    return roster.withColumn("upland_key", key.otherwise(_key_by_site("date_token")))
 
 
 def keyed_upland_visits(upland_events: DataFrame) -> DataFrame:
     """Each upland visit under both of its keys, so that one join serves all profiles."""
-    keys = F.array(_key_by_name("event_name"), _key_by_site("site_name", "date_num"))
+    keys = F.array(_key_by_name("event_name"), _key_by_site("date_num"))
     keyed = upland_events.select(F.explode(keys).alias("upland_key"), "start_date")
     return keyed.where("upland_key IS NOT NULL")
 
 
 def match_upland(roster: DataFrame, upland_events: DataFrame) -> DataFrame:
-    """Add ``protocol``, ``event_name`` and ``start_date`` from the upland catalog.
+    """Add ``protocol``, ``event_name`` and ``start_date`` from the upland catalog."""
+    matched = look_up(with_upland_key(roster), keyed_upland_visits(upland_events), ["upland_key"])
+    return tag_protocol(matched.drop("upland_key"))
 
-    Only a dated visit counts as a match. The event keeps the name that the label spells.
-    """
-    dated = F.col("start_date").isNotNull()
-    return (
-        roster.withColumn("upland_key", upland_key())
-        .join(keyed_upland_visits(upland_events), "upland_key", "left")
-        .drop("upland_key")
-        .withColumns(
-            {
-                "protocol": F.when(dated, UPLAND_PROTOCOL).otherwise(UNRESOLVED),
-                "event_name": F.when(dated, F.col("derived_event")).otherwise(UNRESOLVED),
-            }
-        )
+
+def tag_protocol(matched: DataFrame) -> DataFrame:
+    """Only a dated upland visit counts as a match. Its event is named as the label spells it."""
+    dated = F.isnotnull("start_date")
+    return matched.withColumns(
+        {
+            "protocol": F.when(dated, UPLAND_PROTOCOL).otherwise(UNRESOLVED),
+            "event_name": F.when(dated, F.col("derived_event")).otherwise(UNRESOLVED),
+        }
     )
 
 
@@ -92,8 +84,7 @@ def match_wetland(samples: DataFrame, catalog: DataFrame) -> DataFrame:
     """Give samples that are wetland bags their visit, even an undated one over an upland match."""
     visit = F.struct(F.lit(WETLAND_PROTOCOL).alias("protocol"), "event_name", "start_date")
     bags = catalog.select(F.col("chem").alias("sample_id"), visit.alias("visit"))
-    matched = samples.join(bags, "sample_id", "left")
-    return _take_fields(matched, "visit", F.col("visit").isNotNull())
+    return _take_fields(look_up(samples, bags, ["sample_id"]), "visit", "visit IS NOT NULL")
 
 
 def resolve_events(
@@ -106,9 +97,10 @@ def resolve_events(
 
 def catalog_visits(upland_events: DataFrame, wetland_events: DataFrame) -> DataFrame:
     """Each named visit of both catalogs once, with its ``earliest_date`` and ``latest_date``."""
+    catalogs = {UPLAND_PROTOCOL: upland_events, WETLAND_PROTOCOL: wetland_events}
     upland, wetland = (
         events.select(F.lit(protocol).alias("protocol"), "event_name", "start_date")
-        for events, protocol in ((upland_events, UPLAND_PROTOCOL), (wetland_events, WETLAND_PROTOCOL))
+        for protocol, events in catalogs.items()
     )
     return (
         upland.unionByName(wetland)
@@ -149,26 +141,26 @@ def override_metadata(
         typed_date(F.col("start_date_text")).alias("start_date"),
     )
     current = current_overrides(entries).select(*SAMPLE_KEY, typed.alias("typed"))
-    has_entry = F.col("typed").isNotNull()
+    has_entry = F.isnotnull("typed")
     matched = samples.join(current, SAMPLE_KEY, "left").withColumn(
         "overridden", has_entry if applies is None else has_entry & applies
     )
-    return _take_fields(matched, "typed", F.col("overridden"))
+    return _take_fields(matched, "typed", "overridden")
 
 
-def _take_fields(samples: DataFrame, source: str, condition: Column) -> DataFrame:
-    """Where ``condition`` holds, let the fields of the struct ``source`` replace their namesakes."""
+def _take_fields(samples: DataFrame, source: str, condition: str) -> DataFrame:
+    """Where ``condition`` holds, the fields of the struct ``source`` replace their namesakes."""
     replaced = {
-        name: F.when(condition, F.col(f"{source}.{name}")).otherwise(F.col(name))
+        name: F.expr(f"if({condition}, {source}.{name}, {name})")
         for name in samples.schema[source].dataType.names
     }
     return samples.withColumns(replaced).drop(source)
 
 
 def _key_by_name(event: str) -> Column:
-    return F.concat(F.lit("name:"), event)
+    return F.expr(f"concat('name:', {event})")
 
 
-def _key_by_site(site: str, date_token: str) -> Column:
+def _key_by_site(date_token: str) -> Column:
     """The site's length leads, so no other split of the same text gives the same key."""
-    return F.concat(F.length(site).cast("string"), F.lit(":"), site, date_token)
+    return F.expr(f"concat(string(length(site_name)), ':', site_name, {date_token})")

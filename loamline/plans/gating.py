@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loamline.operators import blocks, cells, gates, samples
+from loamline.operators import blocks, cells, gates, measurements, samples
+from loamline.operators.measurements import NonDetects
 from loamline.plans import intake
 from loamline.sinks.outputs import VIOLATIONS, LoadOutputs
 from loamline.sources.tables import Tables
@@ -36,13 +37,43 @@ def orphan_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     lines = materialize(intake.block_lines(tables))
     unmatched = samples.unmatched(samples.build_roster(lines))
-    return gates.orphans(lines, materialize(intake.completed_samples(tables, unmatched)))
+    metadata = intake.completed_samples(tables, unmatched)
+    return gates.orphans(lines, materialize(metadata.select(*samples.SAMPLE_KEY, "event_name")))
 
 
 def gate_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Dry run: write all violations, and say for each sheet how many it has and if it may load."""
     tables = Tables(spark, data_dir)
-    violations = intake.check(tables).violations
     outputs = LoadOutputs(spark, output_folder(spark, "gate_summary", output_dir))
+    violations = intake.check(tables).violations
     outputs.append(VIOLATIONS, violations)
-    return gates.summarize(blocks.having_rows(tables.deliveries, tables.sheet_rows), violations)
+    deliveries = tables.deliveries.select("delivery_id", "profile")
+    return gates.summarize(blocks.having_rows(deliveries, tables.sheet_rows), violations)
+
+
+def preview_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dry run: show the master rows that the decoded sheets would add, non-detects included."""
+    checked = intake.check(Tables(spark, data_dir))
+    return intake.appended_rows(intake.admit(checked, NonDetects.INLINE))
+
+
+def rejected_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the values that a load would refuse, by file and cell, to send back to the laboratory."""
+    tables = Tables(spark, data_dir)
+    _, rejected = measurements.split_rejects(intake.admit(intake.check(tables), NonDetects.INLINE))
+    return (
+        rejected.select(*cells.CELL_COLUMNS, "reason")
+        .distinct()
+        .join(tables.deliveries, "delivery_id")
+        .selectExpr(
+            "delivery_id",
+            "lab_name",
+            "file_name",
+            "row_no",
+            "first_col + 1 + column_no AS col_no",
+            "lab_id",
+            "parameter_raw",
+            "raw_value",
+            "reason",
+        )
+    )

@@ -1,23 +1,31 @@
 """The way from delivered sheets to a load: cut, match, check, admit, write.
 
 Jobs enter and leave this chain where they need to. Nothing is written to a target before all gates
-of all deliveries in the run have been evaluated.
+of all deliveries in the run have been evaluated. Every shuffle happens while a sample's results
+still share one row; they become a row each only in the stage that writes them.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loamline.operators import blocks, gates, measurements, samples
+from loamline.operators.joins import missing_from
 from loamline.operators.measurements import NonDetects
-from loamline.profiles import Profile, profile_is
+from loamline.profiles import Profile, profile_in, profile_is
 from loamline.schemas import SAMPLE_OVERRIDES, TRACED_MASTER, empty_table
-from loamline.sinks.outputs import MASTER, VIOLATIONS, LoadOutputs
-from loamline.sources.tables import Tables, spread
+from loamline.session import run_together
+from loamline.sinks.outputs import MASTER, REJECTS, VIOLATIONS, LoadOutputs
+from loamline.sizing import is_small, spread
+from loamline.sources.tables import Tables
 from loamline.storage import materialize
 
+# Neighbouring rows stay together when a sheet is shared among tasks, as they compress far better.
+ROWS_KEPT_TOGETHER = 256
+
 
 @dataclass(frozen=True)
 class Checked:
@@ -31,21 +39,28 @@ class Checked:
 
 def of_profiles(tables: Tables, profiles: Sequence[Profile]) -> Tables:
     """The inputs with only the deliveries of some profiles, and overrides only if those use any."""
-    names = [profile.name for profile in profiles]
-    tables = tables.replace(deliveries=tables.deliveries.where(F.col("profile").isin(names)))
-    if any(profile.completed_by_hand for profile in profiles):
-        return tables
-    return tables.replace(sample_overrides=empty_table(tables.spark, SAMPLE_OVERRIDES))
-
-
-def of_deliveries(tables: Tables, deliveries: DataFrame) -> Tables:
-    """The inputs with only the given deliveries, for jobs that work in batches."""
-    in_range = id_span(deliveries)
-    per_delivery = ("block_layouts", "sheet_rows", "sample_overrides")
-    narrowed = {name: tables.read(name).where(in_range) for name in per_delivery}
-    narrowed["sheet_rows"] = materialize(
-        narrowed["sheet_rows"].join(deliveries, "delivery_id", "left_semi")
-    )
+    narrowed = {"deliveries": tables.deliveries.where(profile_in(profiles))}
+    if not any(profile.completed_by_hand for profile in profiles):
+        narrowed["sample_overrides"] = empty_table(tables.spark, SAMPLE_OVERRIDES)
+    return tables.replace(**narrowed)
+
+
+def of_deliveries(
+    tables: Tables,
+    deliveries: DataFrame,
+    in_use: Sequence[str] = ("block_layouts", "sheet_rows", "sample_overrides"),
+) -> Tables:
+    """The inputs with only the given deliveries, for jobs that work in batches.
+
+    The large ones among the tables ``in_use`` are cut down to those deliveries in one scan, so
+    that all later steps cost as much as the batch and not as the archive.
+    """
+    large = {name: table for name in in_use if not is_small(table := tables.read(name))}
+    in_span = id_span(deliveries) if large else None
+    narrowed = {
+        name: materialize(table.where(in_span).join(deliveries, "delivery_id", "left_semi"))
+        for name, table in large.items()
+    }
     return tables.replace(deliveries=deliveries, **narrowed)
 
 
@@ -57,27 +72,38 @@ def id_span(rows: DataFrame) -> Column:
 
 def prefer_stored_rows(stored: DataFrame, decoded: DataFrame) -> DataFrame:
     """The stored sheet rows, and the decoded ones of other deliveries, each with its ``source``."""
-    with_rows = materialize(stored.select("delivery_id").distinct())
-    from_files = decoded.join(with_rows, "delivery_id", "left_anti")
+    with_rows = stored.select("delivery_id").distinct()
+    from_files = materialize(decoded.join(with_rows, "delivery_id", "left_anti"))
     return stored.withColumn("source", F.lit("rows")).unionByName(
-        materialize(from_files).withColumn("source", F.lit("workbook"))
+        from_files.withColumn("source", F.lit("workbook"))
     )
 
 
+def spread_rows(rows: DataFrame) -> DataFrame:
+    """Sheet rows shared among the cores, ahead of the work on each of their cells."""
+    return spread(rows, "delivery_id", F.expr(f"row_no div {ROWS_KEPT_TOGETHER}"))
+
+
+def id_rows(tables: Tables) -> DataFrame:
+    """The sheet rows for steps that read only IDs, cut short if they are many."""
+    rows = tables.sheet_rows
+    return rows if is_small(rows) else blocks.without_results(rows, tables.deliveries)
+
+
 def mapped_sheets(tables: Tables) -> DataFrame:
     """Every delivery with its blocks placed."""
-    return blocks.map_sheets(tables.deliveries, tables.block_layouts, tables.sheet_rows)
+    return blocks.map_sheets(tables.deliveries, tables.block_layouts, id_rows(tables))
 
 
 def block_lines(tables: Tables) -> DataFrame:
     """The lines of all blocks."""
-    return blocks.cut_blocks(mapped_sheets(tables), spread(tables.sheet_rows))
+    return blocks.cut_blocks(mapped_sheets(tables), spread_rows(tables.sheet_rows))
 
 
 def block_ids(tables: Tables) -> DataFrame:
     """The lines of all blocks, without their results."""
-    rows = blocks.without_results(tables.sheet_rows, tables.deliveries)
-    return blocks.cut_blocks(mapped_sheets(tables), rows).drop("parameter_names", "results")
+    lines = blocks.cut_blocks(mapped_sheets(tables), id_rows(tables))
+    return lines.drop("parameter_names", "results")
 
 
 def matched_samples(tables: Tables, lines: DataFrame) -> DataFrame:
@@ -99,7 +125,7 @@ def completed_samples(tables: Tables, matched: DataFrame) -> DataFrame:
 def check(tables: Tables) -> Checked:
     """Cut and match every delivery that has a sheet, and put it through the gates."""
     sheets = mapped_sheets(tables)
-    lines = materialize(blocks.cut_blocks(sheets, spread(tables.sheet_rows)))
+    lines = materialize(blocks.cut_blocks(sheets, spread_rows(tables.sheet_rows)))
     metadata = completed_samples(tables, matched_samples(tables, lines))
     faults = gates.layout_faults(sheets, tables.sheet_rows)
     return run_gates(faults, lines, metadata, tables.crosswalk)
@@ -119,25 +145,33 @@ def admit(checked: Checked, non_detects: NonDetects = NonDetects.OFF) -> DataFra
     """The attempted inserts of the deliveries that pass.
 
     Stopped deliveries are taken out of the narrow metadata, and their lines fall away in its join.
+    Each output table reads the attempts anew, so that join is stored unless it is cheap.
     """
     stopped = gates.stopped_deliveries(checked.violations)
-    passing = checked.samples.join(stopped, "delivery_id", "left_anti")
-    lines = materialize(measurements.attach_metadata(checked.lines, passing))
+    passing = missing_from(checked.samples, stopped, ["delivery_id"])
+    lines = measurements.attach_metadata(checked.lines, passing)
+    if not is_small(lines):
+        lines = materialize(lines)
     return measurements.form_attempts(lines, checked.crosswalk, non_detects)
 
 
 def write_load(
     checked: Checked, outputs: LoadOutputs, non_detects: NonDetects = NonDetects.OFF
 ) -> DataFrame:
-    """Write violations, master rows, rejects and audit, and return the attempted inserts."""
+    """Write master rows, rejects, violations and then the audit; returns the attempted inserts."""
     attempts = admit(checked, non_detects)
-    outputs.append(VIOLATIONS, checked.violations)
-    outputs.append(MASTER, appended_rows(attempts))
-    outputs.record_attempts(attempts)
+    accepted, rejected = measurements.split_rejects(attempts)
+    run_together(
+        outputs.spark,
+        partial(outputs.append, MASTER, accepted),
+        partial(outputs.append, REJECTS, rejected),
+        partial(outputs.append, VIOLATIONS, checked.violations),
+    )
+    outputs.log_attempts(attempts)
     return attempts
 
 
 def appended_rows(attempts: DataFrame) -> DataFrame:
     """The master rows among the attempts, with their places on the sheets."""
     accepted, _ = measurements.split_rejects(attempts)
-    return accepted.select(*TRACED_MASTER)
+    return accepted.selectExpr(*TRACED_MASTER)

@@ -7,7 +7,7 @@ from loamline.functions.identifiers import harmonize_sample_id
 from loamline.operators import cells, discovery
 from loamline.plans import intake
 from loamline.profiles import profile_is
-from loamline.sources.tables import Tables, spread
+from loamline.sources.tables import Tables
 from loamline.sources.workbooks import decode_workbooks
 from loamline.storage import materialize
 
@@ -43,7 +43,7 @@ def read_unknown_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     decoded = decode_workbooks(tables.workbooks, tables.deliveries)
     rows = intake.prefer_stored_rows(tables.sheet_rows, decoded.rows)
     vocabulary = materialize(discovery.header_vocabulary(tables.crosswalk))
-    lines = discovery.cut_under_headers(tables.deliveries, spread(rows), vocabulary)
+    lines = discovery.cut_under_headers(tables.deliveries, intake.spread_rows(rows), vocabulary)
     named = (
         cells.unpivot(lines)
         .withColumnRenamed("parameter_raw", "header_text")

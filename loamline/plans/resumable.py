@@ -1,76 +1,75 @@
 """A load in batches that can stop anywhere and go on from what it has stored."""
 
+from collections.abc import Callable
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loamline.operators.blocks import having_rows
 from loamline.plans import intake
-from loamline.schemas import DELIVERIES
-from loamline.sinks.batches import BatchLog
-from loamline.sinks.outputs import LoadOutputs, read_traced_master
+from loamline.schemas import TRACED_MASTER
+from loamline.sinks.batches import Batches, GrowingTable, OpenBatch
+from loamline.sinks.outputs import MASTER, LoadOutputs
 from loamline.sources.tables import Tables
-from loamline.storage import materialize, output_folder
+from loamline.storage import materialize, output_folder, scratch_scope
+
+
+class LoadInterrupted(Exception):
+    """A load was told to stop after it had written a batch and before it had recorded it."""
 
 
 class ResumableLoad:
     """Loads each delivery with decoded rows exactly once into ``folder``.
 
-    The deliveries of a batch are noted as *begun* before any row is written and as *finished*
-    after the last. A restart takes up the begun batch under the same number, and every table
-    ignores a batch that it already holds. A stopped delivery is finished too. The object keeps
-    nothing that is not in the folder.
+    A batch's rows count only together with the record that its deliveries are ``finished``, so
+    whatever a stopped run had written beyond its last record is passed over and done again.
+    A delivery that the gates stop is finished too. The object keeps nothing that is not stored.
     """
 
     def __init__(self, tables: Tables, folder: str) -> None:
         self._tables = tables
-        self._folder = folder
-        self._begun = BatchLog(tables.spark, f"{folder}/begun_deliveries", DELIVERIES)
-        self._finished = BatchLog(
-            tables.spark, f"{folder}/finished_deliveries", {"delivery_id": "bigint"}
+        self._batches = Batches(tables.spark, str(folder))
+        self.master = GrowingTable(self._batches, MASTER, TRACED_MASTER)
+        self.finished = GrowingTable(
+            self._batches, "finished_deliveries", {"delivery_id": "bigint"}
         )
 
-    def run(self, n_batches: int = 1) -> None:
-        """Finish an open batch, then load all waiting deliveries in about ``n_batches`` more."""
-        if self._open_batch() is not None:
-            self._complete_batch()
+    def run(
+        self, n_batches: int = 1, should_stop: Callable[[OpenBatch], bool] = lambda batch: False
+    ) -> None:
+        """Load the waiting deliveries in about ``n_batches``, in the order of their IDs.
+
+        ``should_stop`` is asked between each batch's write and its record.
+        """
+        spark = self._tables.spark
         for batches_left in range(n_batches, 0, -1):
-            if not self.begin_batch(share=1 / batches_left):
-                break
-            self._complete_batch()
-
-    def begin_batch(self, share: float = 1.0) -> bool:
-        """Open a batch of about this share of the waiting deliveries; false if there is no work."""
-        if self._open_batch() is not None:
-            return True
-        unfinished = self._tables.deliveries.join(self._finished.read(), "delivery_id", "left_anti")
+            with scratch_scope(spark):
+                deliveries = self._waiting(share=1 / batches_left)
+                if deliveries is None:
+                    return
+                checked = intake.check(intake.of_deliveries(self._tables, deliveries))
+                with self._batches.writing() as batch:
+                    intake.write_load(checked, LoadOutputs(spark, batch.folder, traced=True))
+                    if should_stop(batch):
+                        raise LoadInterrupted(f"batch {batch.number} was written but not recorded")
+                    self.finished.append(deliveries, batch)
+
+    def _waiting(self, share: float) -> DataFrame | None:
+        """About this share of the unfinished deliveries that have a sheet, if there are any."""
+        unfinished = self._tables.deliveries.join(self.finished.read(), "delivery_id", "left_anti")
         waiting = materialize(having_rows(unfinished, self._tables.sheet_rows))
-        (last_id,) = waiting.agg(F.percentile_approx("delivery_id", share)).first()
-        if last_id is None:
-            return False
-        chosen = waiting if share >= 1 else waiting.where(F.col("delivery_id") <= last_id)
-        self._begun.append(chosen, self._finished.next_batch())
-        return True
-
-    def write_batch(self) -> None:
-        """Write whatever the open batch has not written yet."""
-        batch = self._open_batch()
-        outputs = LoadOutputs(self._tables.spark, self._folder, batch)
-        if batch is not None and not outputs.is_complete():
-            tables = intake.of_deliveries(self._tables, self._begun.read([batch]))
-            intake.write_load(intake.check(tables), outputs)
-
-    def finished_deliveries(self) -> DataFrame:
-        """The IDs of the deliveries that no later run will touch."""
-        return self._finished.read()
-
-    def _complete_batch(self) -> None:
-        self.write_batch()
-        batch = self._open_batch()
-        self._finished.append(self._begun.read([batch]), batch)
-
-    def _open_batch(self) -> int | None:
-        batch = self._finished.next_batch()
-        return batch if batch in self._begun.batches() else None
+        (last_id,) = waiting.agg(F.percentile_approx(F.expr("double(delivery_id)"), share)).first()
+        return None if last_id is None else waiting.where(F.expr("double(delivery_id)") <= last_id)
+
+
+def load_in_batches(
+    spark: SparkSession, data_dir: str, output_dir: str, n_batches: int = 1
+) -> DataFrame:
+    """Load the decoded sheets that ``output_dir`` does not hold yet; returns its master table."""
+    load = ResumableLoad(Tables(spark, data_dir), output_dir)
+    load.run(n_batches)
+    return load.master.read()
 
 
 def resume_interrupted_load(
@@ -78,15 +77,11 @@ def resume_interrupted_load(
 ) -> DataFrame:
     """Recovery drill: stop a load between a write and its record, restart it, return the target.
 
-    The first start writes about half of the deliveries and ends before recording them. The second
-    goes on from the stored state, and the third finds nothing to do.
+    The first start writes about a quarter of the deliveries and ends before recording them. The
+    second goes on from the stored state, and the third finds every delivery finished.
     """
-    tables = Tables(spark, data_dir)
     folder = output_folder(spark, "resume_interrupted_load", output_dir)
-    interrupted = ResumableLoad(tables, folder)
-    interrupted.begin_batch(share=0.5)
-    interrupted.write_batch()
-
-    ResumableLoad(tables, folder).run()
-    ResumableLoad(tables, folder).run()
-    return read_traced_master(spark, folder)
+    with suppress(LoadInterrupted):
+        ResumableLoad(Tables(spark, data_dir), folder).run(4, should_stop=lambda batch: True)
+    load_in_batches(spark, data_dir, folder)
+    return load_in_batches(spark, data_dir, folder)

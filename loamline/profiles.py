@@ -4,12 +4,17 @@ Every delivery names its profile in a column. Operators turn the rules into expr
 column, so deliveries of all formats pass through one plan together.
 """
 
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import reduce
+from typing import TypeVar
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+Rule = TypeVar("Rule")
+
 # How the names of parameters begin that hold a class, not a number.
 CATEGORICAL_PREFIXES = ("Lime", "Texture", "Peat")
 
@@ -60,14 +65,20 @@ COUNTED_PROFILES = tuple(profile for profile in PROFILES if not profile.by_id_ra
 
 def profile_is(rule: Callable[[Profile], bool]) -> Column:
     """Whether the row's ``profile`` is a known one for which ``rule`` holds."""
-    return F.col("profile").isin([profile.name for profile in PROFILES if rule(profile)])
+    return profile_in([profile for profile in PROFILES if rule(profile)])
+
+
+def profile_in(profiles: Iterable[Profile]) -> Column:
+    """Whether the row's ``profile`` is one of these."""
+    return F.expr(" OR ".join(f"profile = '{profile.name}'" for profile in profiles) or "false")
 
 
-def per_profile(expression: Callable[[Profile], Column]) -> Column:
-    """``expression`` evaluated for the row's own ``profile``; null if that is unknown."""
-    first, *others = PROFILES
-    name = F.col("profile")
-    result = F.when(name == first.name, expression(first))
-    for profile in others:
-        result = result.when(name == profile.name, expression(profile))
-    return result
+def per_profile(
+    rule: Callable[[Profile], Rule], expression: Callable[[Rule], Column] = F.lit
+) -> Column:
+    """The ``rule`` of the row's own ``profile``, or an ``expression`` of it; null if unknown."""
+    sharing = defaultdict(list)
+    for profile in PROFILES:
+        sharing[rule(profile)].append(profile)
+    first, *others = ((profile_in(group), expression(value)) for value, group in sharing.items())
+    return reduce(lambda cases, case: cases.when(*case), others, F.when(*first))

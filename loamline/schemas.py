@@ -3,7 +3,6 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 Schema = Mapping[str, str]
 
@@ -127,8 +126,8 @@ def ddl(schema: Schema) -> str:
 
 def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
     """A table without rows, which the optimizer knows to be empty."""
-    columns = (F.lit(None).cast(kind).alias(name) for name, kind in schema.items())
-    return spark.range(0).select(*columns).where(F.lit(False))
+    columns = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in schema.items())
+    return spark.sql(f"SELECT {columns} WHERE false")
 
 
 def require_schema(table: DataFrame, schema: Schema, table_name: str) -> DataFrame:
@@ -141,4 +140,4 @@ def require_schema(table: DataFrame, schema: Schema, table_name: str) -> DataFra
     ]
     if problems:
         raise SchemaError(f"table {table_name}: column {'; column '.join(problems)}")
-    return table.select(*schema)
+    return table.selectExpr(*schema)

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -10,13 +11,23 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-# One delivery or site can hold a large share of all rows. Spark leaves a skewed join partition
-# whole when splitting it would cost another exchange, unless it is told otherwise.
-JOB_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+# None of these changes a result, and none overrules what the session's owner has chosen.
+JOB_SETTINGS = {
+    # One delivery or site can hold a large share of all rows. By default Spark leaves a skewed
+    # join partition whole when splitting it would cost another exchange.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Wide sheet lines need no sorting when every partition of the other side turns out small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The JVM never compiles a longer method, and interpreting it is about five times slower.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
 
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # One load generates more classes than the default cache holds, so each batch of a stream
+    # would compile all of them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -56,5 +67,18 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions side by side. All of them end before any error is raised."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
     return [action.result() for action in running]
+
+
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the application's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run on the application's own machine."""
+    return spark.sparkContext.master.partition("[")[0] in ("local", "local-cluster")

@@ -1,141 +1,120 @@
-"""Parquet tables that change by whole batches.
+"""Parquet tables that change together, a numbered batch at a time.
 
-A batch is written to a hidden folder and then renamed to ``batch=<number>``, so readers see all of
-it or none, and writing a number twice does nothing. That is what lets a job restart without losing
-or doubling rows. It needs one writer per table and a file system that renames folders atomically.
-Nothing is ever deleted; expiring superseded batches is left to the table's owner.
+All tables of a batch are written into one hidden folder, which is then renamed to
+``batch=<number>``. Readers see the whole batch or nothing of it, and a job that starts again can
+tell exactly where it stood. This needs one writer per folder and a file system that renames
+atomically. Nothing is deleted; expiring hidden and superseded folders is left to their owner.
 """
 
-import operator
 import uuid
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loamline.schemas import Schema, ddl, empty_table
-from loamline.storage import Folder
+from loamline.storage import Folder, table_path
 
 _PREFIX = "batch="
 
+# Every so many batches a keyed table is stored whole, which bounds the work of reading it.
+BATCHES_PER_SNAPSHOT = 50
 
-class BatchLog:
-    """A table that only grows."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: Schema, partition_by: Sequence[str] = ()
-    ) -> None:
-        self._spark = spark
-        self._path = str(path)
-        self._schema = schema
-        self._partition_by = list(partition_by)
+@dataclass(frozen=True)
+class OpenBatch:
+    """A batch that is being written: its number, and the hidden folder that takes its tables."""
 
-    def batches(self) -> list[int]:
+    number: int
+    folder: str
+
+
+@dataclass(frozen=True)
+class Batches:
+    """The batches in one folder."""
+
+    spark: SparkSession
+    folder: str
+
+    def numbers(self) -> list[int]:
         """The numbers of the complete batches, ascending."""
-        names = Folder(self._spark.sparkContext, self._path).names()
+        names = Folder(self.spark, self.folder).names()
         return sorted(int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))
 
-    def next_batch(self) -> int:
-        """The number after the last complete batch."""
-        return max(self.batches(), default=-1) + 1
-
-    def append(self, rows: DataFrame, batch: int) -> None:
-        """Store the rows' declared columns as ``batch``, unless that batch is already there."""
-        if batch in self.batches():
-            return
-        staging = f"{self._path}/_staging-{uuid.uuid4().hex}"
-        rows.select(*self._schema).write.parquet(staging, partitionBy=self._partition_by or None)
-        Folder(self._spark.sparkContext, staging).rename(self._batch_path(batch))
-
-    def read(self, batches: Sequence[int] | None = None) -> DataFrame:
-        """The rows of the given batches, or of all."""
-        return self.read_numbered(batches).drop("batch")
-
-    def read_numbered(self, batches: Sequence[int] | None = None) -> DataFrame:
-        """Like ``read``, with each row's ``batch``."""
-        schema = {**self._schema, "batch": "bigint"}
-        paths = [self._batch_path(n) for n in (self.batches() if batches is None else batches)]
-        if not paths:
-            return empty_table(self._spark, schema)
-        reader = self._spark.read.schema(ddl(schema)).option("basePath", self._path)
-        return reader.parquet(*paths).select(*schema)
-
-    def hide(self, batch: int) -> None:
-        """Keep a batch's files, but under a name that all Parquet readers pass over."""
-        folder = Folder(self._spark.sparkContext, self._batch_path(batch))
-        folder.rename(f"{self._path}/_superseded-{batch}")
-
-    def _batch_path(self, batch: int) -> str:
-        return f"{self._path}/{_PREFIX}{batch}"
-
-
-class Snapshots:
-    """A table that is replaced as a whole. Its content is its last batch."""
-
-    def __init__(
-        self, spark: SparkSession, path: str, schema: Schema, partition_by: Sequence[str] = ()
-    ) -> None:
-        self._log = BatchLog(spark, path, schema, partition_by)
-
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the table's content, and return it as read back."""
-        self._log.append(rows, self._log.next_batch())
-        return self.read()
+    def path(self, number: int) -> str:
+        return f"{self.folder}/{_PREFIX}{number}"
+
+    @contextmanager
+    def writing(self, number: int | None = None) -> Iterator[OpenBatch]:
+        """Open the given or the next batch. It counts only if the ``with`` block ends normally."""
+        if number is None:
+            number = max(self.numbers(), default=-1) + 1
+        batch = OpenBatch(number, f"{self.folder}/_unfinished-{uuid.uuid4().hex}")
+        hidden = Folder(self.spark, batch.folder)
+        hidden.create()
+        yield batch
+        hidden.rename(self.path(number))
+
+
+@dataclass(frozen=True)
+class GrowingTable:
+    """A table to which every batch adds rows."""
+
+    batches: Batches
+    name: str
+    schema: Schema
+
+    def append(self, rows: DataFrame, batch: OpenBatch) -> DataFrame:
+        """Store ``rows`` as this table's part of the batch; returns it for as long as that is open."""
+        path = table_path(batch.folder, self.name)
+        rows.selectExpr(*self.schema).write.parquet(path)
+        return self.batches.spark.read.schema(ddl(self.schema)).parquet(path)
 
     def read(self) -> DataFrame:
-        """The current content."""
-        return self._log.read(self._log.batches()[-1:])
+        """The rows of all complete batches."""
+        return self.read_numbered(self.batches.numbers()).drop("batch")
 
-    def hide_superseded(self) -> None:
-        """Let those who read the folder directly see the current content alone."""
-        for batch in self._log.batches()[:-1]:
-            self._log.hide(batch)
+    def read_numbered(self, numbers: Sequence[int]) -> DataFrame:
+        """The rows of some batches, each with its ``batch``."""
+        spark, schema = self.batches.spark, {**self.schema, "batch": "bigint"}
+        if not numbers:
+            return empty_table(spark, schema)
+        reader = spark.read.schema(ddl(schema)).option("basePath", self.batches.folder)
+        return reader.parquet(*(table_path(self.batches.path(n), self.name) for n in numbers))
 
 
 class KeyedTable:
     """A table in which the rows of a batch replace all earlier rows with the same key.
 
-    An upsert writes only the keys that change. Every ``compact_every`` batches the resolved table
-    is stored as well, which bounds the work of reading it. Null is a key value like any other.
+    Most batches store only the keys that they change. Null is a key value like any other.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: Schema,
-        keys: Sequence[str],
-        compact_every: int = 50,
-    ) -> None:
-        self._changes = BatchLog(spark, f"{path}/changes", schema)
-        self._compacted = BatchLog(spark, f"{path}/compacted", schema)
+    def __init__(self, batches: Batches, name: str, schema: Schema, keys: Sequence[str]) -> None:
+        self._stored = GrowingTable(batches, name, schema)
         self._keys = list(keys)
-        self._compact_every = compact_every
-
-    def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Apply ``rows`` as the next batch, or as ``batch`` unless that is already applied."""
-        if batch is None:
-            batch = self._changes.next_batch()
-        elif batch in self._changes.batches():
-            return
-        self._changes.append(rows, batch)
-        if batch - max(self._compacted.batches(), default=0) >= self._compact_every:
-            self._compacted.append(self.read(), batch)
+
+    def upsert(self, rows: DataFrame, batch: OpenBatch) -> None:
+        """Store ``rows`` as this table's part of the batch."""
+        if batch.number % BATCHES_PER_SNAPSHOT == 0 and self._stored.batches.numbers():
+            changes = rows.selectExpr(*self._stored.schema, "1 AS batch")
+            rows = self._merge(self.read().withColumn("batch", F.lit(0)), changes)
+        self._stored.append(rows, batch)
 
     def read(self) -> DataFrame:
         """For each key, its rows in the last batch that holds it."""
-        changes, compacted = self._changes.batches(), self._compacted.batches()[-1:]
-        log, base = (self._compacted, compacted) if compacted else (self._changes, changes[:1])
-        later_batches = [batch for batch in changes if batch > base[0]]
-        if not later_batches:
-            return log.read(base)
-
-        later = self._changes.read_numbered(later_batches)
-        newest = later.groupBy(*(F.col(key).alias(f"newest_{key}") for key in self._keys)).agg(
+        numbers = self._stored.batches.numbers()
+        snapshot = [n for n in numbers if n % BATCHES_PER_SNAPSHOT == 0][-1:] or numbers[:1]
+        base = self._stored.read_numbered(snapshot)
+        if later := [n for n in numbers if n > snapshot[0]]:
+            return self._merge(base, self._stored.read_numbered(later))
+        return base.drop("batch")
+
+    def _merge(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        newest = changes.groupBy(*(F.col(key).alias(f"newest_{key}") for key in self._keys)).agg(
             F.max("batch").alias("newest_batch")
         )
-        same_key = (F.col(key).eqNullSafe(F.col(f"newest_{key}")) for key in self._keys)
-        replaced = reduce(operator.and_, same_key, F.col("batch") < F.col("newest_batch"))
-        rows = log.read_numbered(base).unionByName(later)
-        return rows.join(newest, replaced, "left_anti").drop("batch")
+        same_key = " AND ".join(f"{key} <=> newest_{key}" for key in self._keys)
+        replaced = F.expr(f"{same_key} AND batch < newest_batch")
+        return base.unionByName(changes).join(newest, replaced, "left_anti").drop("batch")

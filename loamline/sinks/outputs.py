@@ -1,17 +1,16 @@
 """The tables that a load writes."""
 
 import uuid
-from collections.abc import Sequence
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loamline import schemas
 from loamline.operators import gates, measurements
-from loamline.sinks.batches import BatchLog
 from loamline.sources import workbooks
-from loamline.storage import Folder
+from loamline.storage import Folder, table_path
 
 MASTER = "soil_chemistry"
 REJECTS = "rejected_rows"
@@ -31,73 +30,54 @@ _AUDIT_ENTRY = {
     "reason": "string",
 }
 
+SIDE_TABLES = {
+    REJECTS: {**measurements.ATTEMPTS, **_STAMP},
+    VIOLATIONS: {**gates.VIOLATIONS, **_STAMP},
+    AUDIT: {**_AUDIT_ENTRY, **_STAMP},
+    UNUSABLE_FILES: {**workbooks.FILE_REPORT, **_STAMP},
+}
+
 
 class LoadOutputs:
-    """One run's access to the master table and its side tables, each a subfolder of ``folder``.
+    """One run's access to the master table and its side tables in ``folder``.
 
-    Without ``batch``, writes are plain Parquet appends, and running a load twice appends twice.
-    With it, each table takes that batch at most once and the master table keeps the place on the
-    sheet that each row came from. Use one way or the other for a given folder.
+    Writes are plain Parquet appends, so running a load twice appends twice; jobs that must not do
+    so write into an open batch of ``sinks.batches``. If ``traced``, the master table also keeps
+    the place on the sheet that each row came from. Raises ``SchemaError`` at once if the master
+    table is there with other columns.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, batch: int | None = None) -> None:
+    def __init__(self, spark: SparkSession, folder: str, traced: bool = False) -> None:
+        self.spark = spark
         self.run_id = uuid.uuid4().hex
-        self._started_at = datetime.now(timezone.utc)
-        self._spark = spark
-        self._folder = str(folder)
-        self._batch = batch
-        self._schemas = {
-            MASTER: schemas.MASTER if batch is None else schemas.TRACED_MASTER,
-            REJECTS: {**measurements.ATTEMPTS, **_STAMP},
-            VIOLATIONS: {**gates.VIOLATIONS, **_STAMP},
-            AUDIT: {**_AUDIT_ENTRY, **_STAMP},
-            UNUSABLE_FILES: {**workbooks.FILE_REPORT, **_STAMP},
-        }
+        self._stamp = {"run_id": F.lit(self.run_id), "logged_at": F.lit(datetime.now(timezone.utc))}
+        self._folder = folder
+        self._schemas = {MASTER: schemas.TRACED_MASTER if traced else schemas.MASTER, **SIDE_TABLES}
+        self._check_master()
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Append the table's columns by name; side tables also get the run's ID and time."""
-        schema, path = self._schemas[table], self._path(table)
-        rows = rows.withColumns({"run_id": F.lit(self.run_id), "logged_at": F.lit(self._started_at)})
-        if self._batch is not None:
-            BatchLog(self._spark, path, schema).append(rows, self._batch)
-            return
-        if self._has_data(path):
-            schemas.require_schema(self._spark.read.parquet(path), schema, path)
-        rows.select(*schema).write.mode("append").parquet(path)
+        conformed = rows.withColumns(self._stamp).selectExpr(*self._schemas[table])
+        conformed.write.mode("append").parquet(table_path(self._folder, table))
 
-    def record_attempts(self, attempts: DataFrame) -> None:
-        """Quarantine the rejected attempts, then log all. The audit is a load's last write."""
-        _, rejected = measurements.split_rejects(attempts)
-        self.append(REJECTS, rejected)
-        status = F.when(F.col("reason").isNull(), "appended").otherwise("failed")
+    def log_attempts(self, attempts: DataFrame) -> None:
+        """Append to the audit how each attempted insert ended. This is a load's last write."""
+        status = F.expr("if(reason IS NULL, 'appended', 'failed')")
         self.append(AUDIT, attempts.withColumn("status", status))
 
-    def is_complete(self) -> bool:
-        """Whether an earlier run wrote this batch to the end."""
-        audit = BatchLog(self._spark, self._path(AUDIT), self._schemas[AUDIT])
-        return self._batch in audit.batches()
-
-    def read(self, table: str) -> DataFrame:
-        """The whole table, with the rows of all runs."""
-        schema, path = self._schemas[table], self._path(table)
-        if not self._has_data(path):
-            return schemas.empty_table(self._spark, schema)
-        return self._spark.read.schema(schemas.ddl(schema)).parquet(path).select(*schema)
-
     def read_own(self, side_table: str) -> DataFrame:
         """What this run wrote to a side table, without the run's ID and time."""
-        return self.read(side_table).where(F.col("run_id") == self.run_id).drop(*_STAMP)
+        reader = self.spark.read.schema(schemas.ddl(SIDE_TABLES[side_table]))
+        stored = reader.parquet(table_path(self._folder, side_table))
+        return stored.where(F.col("run_id") == self.run_id).drop(*_STAMP)
 
-    def _path(self, table: str) -> str:
-        return f"{self._folder}/{table}"
-
-    def _has_data(self, path: str) -> bool:
-        names = Folder(self._spark.sparkContext, path).names()
-        return any(not name.startswith(("_", ".")) for name in names)
-
-
-def read_traced_master(
-    spark: SparkSession, folder: str, batches: Sequence[int] | None = None
-) -> DataFrame:
-    """The master table that loads in batches have built in ``folder``, or some of its batches."""
-    return BatchLog(spark, f"{folder}/{MASTER}", schemas.TRACED_MASTER).read(batches)
+    def _check_master(self) -> None:
+        path = table_path(self._folder, MASTER)
+        if not Folder(self.spark, path).exists():
+            return
+        try:
+            schemas.require_schema(self.spark.read.parquet(path), self._schemas[MASTER], path)
+        except AnalysisException as error:
+            holds_no_files = error.getCondition() == "UNABLE_TO_INFER_SCHEMA"
+            if not holds_no_files:
+                raise

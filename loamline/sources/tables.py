@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loamline.schemas import INPUT_TABLES, ddl, require_schema
 from loamline.session import JOB_SETTINGS, set_unless_chosen
+from loamline.storage import table_path
 
 
 def _table(name: str) -> property:
@@ -35,7 +36,7 @@ class Tables:
     def __init__(self, spark: SparkSession, folder: str, **given: DataFrame) -> None:
         set_unless_chosen(spark, JOB_SETTINGS)
         self.spark = spark
-        self._folder = str(folder)
+        self._folder = folder
         self._opened = {
             name: require_schema(table, INPUT_TABLES[name], name) for name, table in given.items()
         }
@@ -44,27 +45,16 @@ class Tables:
         """The table of that name."""
         if name not in self._opened:
             reader = self.spark.read.schema(ddl(INPUT_TABLES[name]))
-            self._opened[name] = reader.parquet(self._path(name))
+            self._opened[name] = reader.parquet(table_path(self._folder, name))
         return self._opened[name]
 
     def read_verified(self, name: str) -> DataFrame:
         """The stored table, after checking that its files hold the declared names and types."""
-        return require_schema(self.spark.read.parquet(self._path(name)), INPUT_TABLES[name], name)
+        stored = self.spark.read.parquet(table_path(self._folder, name))
+        return require_schema(stored, INPUT_TABLES[name], name)
 
     def replace(self, **given: DataFrame) -> Tables:
         """The same inputs with some tables swapped for DataFrames."""
         tables = Tables(self.spark, self._folder, **given)
         tables._opened = self._opened | tables._opened
         return tables
-
-    def _path(self, name: str) -> str:
-        return f"{self._folder}/{name}.parquet"
-
-
-def spread(scan: DataFrame) -> DataFrame:
-    """Share out a file scan that has fewer splits than there are cores.
-
-    Meant for small inputs ahead of costly work per row. A large input is returned as it is.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores)

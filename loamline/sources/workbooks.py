@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loamline.schemas import SHEET_ROWS, ddl
-from loamline.sources.tables import spread
+from loamline.sizing import spread
 from loamline.sources.xlsx import Workbook
 from loamline.storage import Folder, materialize
 
@@ -61,7 +61,7 @@ def decode_workbooks(workbooks: DataFrame, deliveries: DataFrame) -> DecodedWork
     """Read from each file the sheet that its delivery names. No bad file stops the others."""
     sheet_names = deliveries.select("delivery_id", "sheet_name")
     decoded = materialize(
-        spread(workbooks)
+        spread(workbooks, "delivery_id")
         .join(sheet_names, "delivery_id", "left")
         .select("delivery_id", "sheet_name", "file_bytes")
         .mapInArrow(_decode_files, ddl(_DECODED))
@@ -93,9 +93,9 @@ def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_workbook_folder(workbooks: DataFrame, folder: str) -> None:
     """Unpack a ``workbooks`` table into a drop folder. Each task writes its own files."""
-    target = Folder(workbooks.sparkSession.sparkContext, str(folder))
+    target = Folder(workbooks.sparkSession, folder)
     target.create()
-    written = spread(workbooks).mapInArrow(partial(_write_files, target.uri), "delivery_id bigint")
+    written = spread(workbooks, "delivery_id").mapInArrow(partial(_write_files, target.uri), "delivery_id bigint")
     written.write.format("noop").mode("append").save()
 
 

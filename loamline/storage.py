@@ -3,21 +3,27 @@
 import logging
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
-from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
+from loamline.session import is_single_machine
+
 log = logging.getLogger(__name__)
 
+_scoped_scratch: ContextVar[str | None] = ContextVar("scoped_scratch", default=None)
+
 
 class Folder:
     """A folder on any file system that Spark can reach."""
 
-    def __init__(self, context: SparkContext, path: str) -> None:
-        self._as_path = context._jvm.org.apache.hadoop.fs.Path
-        self._path = self._as_path(path)
-        self._files = self._path.getFileSystem(context._jsc.hadoopConfiguration())
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._as_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = self._as_path(str(path))
+        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     @property
     def uri(self) -> str:
@@ -30,13 +36,20 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._path)
 
-    def create_temporary(self) -> None:
+    def create_until_exit(self) -> None:
         """Make the folder, which must be new, and have it removed when the application ends."""
-        if self.exists():
-            raise FileExistsError(str(self._path))
-        self.create()
+        self._create_new()
         self._files.deleteOnExit(self._path)
 
+    @contextmanager
+    def create_for_block(self) -> Iterator[None]:
+        """Make the folder, which must be new, and remove it when the ``with`` block ends."""
+        self._create_new()
+        try:
+            yield
+        finally:
+            self._files.delete(self._path, True)
+
     def names(self) -> list[str]:
         """The names of the folder's entries; none if it does not exist."""
         if not self.exists():
@@ -51,37 +64,58 @@ class Folder:
         if not self._files.rename(self._path, target):
             raise OSError(f"could not rename {self._path} to {new_path}")
 
+    def _create_new(self) -> None:
+        if self.exists():
+            raise FileExistsError(str(self._path))
+        self.create()
+
+
+def table_path(folder: str, name: str) -> str:
+    """Where a folder keeps a table. Inputs and outputs agree, so one job can feed the next."""
+    return f"{folder}/{name}.parquet"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session may leave it unset; it then gets a temporary folder.
+    Only a session on a single machine may leave it unset; it then gets a temporary folder.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not is_local(context):
+    if not is_single_machine(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="loamline-"))
     return context.getCheckpointDir()
 
 
-def is_local(context: SparkContext) -> bool:
-    """Whether all tasks run inside the application's own process."""
-    return context.master == "local" or context.master.startswith("local[")
-
-
 def output_folder(spark: SparkSession, job: str, chosen: str | None = None) -> str:
     """Where a job writes: the caller's choice, or else a new folder in the shared one."""
     folder = chosen or f"{shared_folder(spark)}/loamline-output/{job}-{uuid.uuid4().hex}"
     log.info("%s writes to %s", job, folder)
-    return folder
+    return str(folder)
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """An unused path in the shared folder whose content lasts until the application ends."""
-    return f"{_scratch_folder(spark.sparkContext, shared_folder(spark))}/{uuid.uuid4().hex}"
+    """An unused path in the shared folder.
+
+    Its content lasts until the enclosing ``scratch_scope`` ends, or else the application.
+    """
+    folder = _scoped_scratch.get() or _session_scratch(spark, shared_folder(spark))
+    return f"{folder}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Keep the scratch tables of a ``with`` block only that long, so batches do not pile up."""
+    folder = scratch_path(spark)
+    with Folder(spark, folder).create_for_block():
+        outer = _scoped_scratch.set(folder)
+        try:
+            yield
+        finally:
+            _scoped_scratch.reset(outer)
 
 
 def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
@@ -93,12 +127,12 @@ def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFra
     """
     spark = reader or frame.sparkSession
     path = scratch_path(spark)
-    frame.write.parquet(path)
+    frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
 @cache
-def _scratch_folder(context: SparkContext, root: str) -> str:
-    path = f"{root}/loamline-scratch-{uuid.uuid4().hex}"
-    Folder(context, path).create_temporary()
-    return path
+def _session_scratch(spark: SparkSession, root: str) -> str:
+    folder = f"{root}/loamline-scratch-{uuid.uuid4().hex}"
+    Folder(spark, folder).create_until_exit()
+    return folder

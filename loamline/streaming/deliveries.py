@@ -3,31 +3,32 @@
 Each job works off the Parquet files in ``landing_dir``, or else replays the stored table.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loamline.functions.dates import week_start
 from loamline.operators import blocks, gates
+from loamline.operators.joins import missing_from
 from loamline.plans import intake
 from loamline.plans.loading import load_workbooks
 from loamline.profiles import COUNTED_PROFILES
-from loamline.schemas import SHEET_ROWS
-from loamline.sinks.batches import BatchLog, KeyedTable
-from loamline.sinks.outputs import LoadOutputs, read_traced_master
+from loamline.schemas import SHEET_ROWS, TRACED_MASTER
+from loamline.session import run_together
+from loamline.sinks.batches import GrowingTable, KeyedTable, OpenBatch
+from loamline.sinks.outputs import MASTER, LoadOutputs
 from loamline.sources.tables import Tables
 from loamline.storage import materialize
 from loamline.streaming.runner import StreamJob, run_stream
 
+_WITHDRAWAL = {"delivery_id": "bigint", "replaced_by": "bigint"}
+
 _WEEK = {"lab_name": "string", "week_start": "date"}
 _WEEKLY_COUNTS = dict.fromkeys(("n_deliveries", "n_reissues", "n_checked", "n_stopped"), "bigint")
 
-_PROGRESS = {
-    "delivery_id": "bigint",
-    "block_no": "int",
-    "first_row": "bigint",
-    "n_arrived": "bigint",
-    "complete": "boolean",
-}
+_BLOCK = {"delivery_id": "bigint", "block_no": "int"}
+_PROGRESS = {**_BLOCK, "first_row": "bigint", "n_arrived": "bigint", "complete": "boolean"}
 
 
 class WorkbookLoader(StreamJob):
@@ -35,50 +36,52 @@ class WorkbookLoader(StreamJob):
 
     sources = ("workbooks",)
 
-    def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        in_range = intake.id_span(rows)
-        tables = self.tables.replace(
-            workbooks=rows,
-            deliveries=self.tables.deliveries.where(in_range).join(rows, "delivery_id", "left_semi"),
-            block_layouts=self.tables.block_layouts.where(in_range),
-            sample_overrides=self.tables.sample_overrides.where(in_range),
-        )
-        load_workbooks(tables, LoadOutputs(self.spark, self.folder, batch))
+    def apply_batch(self, rows: DataFrame, batch: OpenBatch) -> None:
+        files = self.hold(rows)
+        registered = materialize(self.tables.deliveries.join(files, "delivery_id", "left_semi"))
+        tables = intake.of_deliveries(self.tables, registered, ["block_layouts", "sample_overrides"])
+        outputs = LoadOutputs(self.spark, batch.folder, traced=True)
+        load_workbooks(tables.replace(workbooks=files), outputs)
 
     def result(self) -> DataFrame:
-        return read_traced_master(self.spark, self.folder)
+        return GrowingTable(self.batches, MASTER, TRACED_MASTER).read()
 
 
 class ReissueReplacer(StreamJob):
     """Loads each arriving delivery, and deletes the rows of any that a passing reissue replaces.
 
-    A deletion is stored as the withdrawn delivery's ID and applied on reading. So it costs no
-    rewrite, and it also holds for an original that arrives after its reissue.
+    A deletion is stored, in the same batch as the insert, as the withdrawn delivery's ID and
+    applied on reading. So it costs no rewrite, and it also holds for an original that arrives
+    after its reissue.
     """
 
     sources = ("deliveries",)
 
     def __init__(self, tables: Tables, folder: str) -> None:
         super().__init__(tables, folder)
-        schema = {"delivery_id": "bigint", "replaced_by": "bigint"}
-        self._withdrawn = BatchLog(self.spark, f"{folder}/withdrawn_deliveries", schema)
+        self._loaded = GrowingTable(self.batches, MASTER, TRACED_MASTER)
+        self._withdrawn = GrowingTable(self.batches, "withdrawn_deliveries", _WITHDRAWAL)
 
-    def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        tables = intake.of_deliveries(self.tables, rows)
+    def apply_batch(self, rows: DataFrame, batch: OpenBatch) -> None:
+        tables = intake.of_deliveries(self.tables, self.hold(rows))
         checked = intake.check(tables)
-        intake.write_load(checked, LoadOutputs(self.spark, self.folder, batch))
-        withdrawn = (
-            _with_verdict(tables, checked)
-            .where("passes AND replaces_id != delivery_id")
-            .selectExpr("replaces_id AS delivery_id", "delivery_id AS replaced_by")
+        reissues = blocks.having_rows(
+            tables.deliveries.where("replaces_id != delivery_id"), tables.sheet_rows
+        )
+        stopped = gates.stopped_deliveries(checked.violations)
+        withdrawn = missing_from(reissues, stopped, ["delivery_id"]).selectExpr(
+            "replaces_id AS delivery_id", "delivery_id AS replaced_by"
+        )
+        run_together(
+            self.spark,
+            partial(intake.write_load, checked, LoadOutputs(self.spark, batch.folder, traced=True)),
+            partial(self._withdrawn.append, withdrawn, batch),
         )
-        self._withdrawn.append(withdrawn, batch)
 
     def result(self) -> DataFrame:
-        """Only batches whose deletions are stored count, so no reissue shows beside its original."""
-        batches = self._withdrawn.batches()
-        loaded = read_traced_master(self.spark, self.folder, batches)
-        return loaded.join(self._withdrawn.read(batches), "delivery_id", "left_anti")
+        numbers = self.batches.numbers()
+        loaded = self._loaded.read_numbered(numbers).drop("batch")
+        return missing_from(loaded, self._withdrawn.read_numbered(numbers), ["delivery_id"])
 
 
 class WeeklyIntake(StreamJob):
@@ -88,20 +91,22 @@ class WeeklyIntake(StreamJob):
 
     def __init__(self, tables: Tables, folder: str) -> None:
         super().__init__(tables, folder)
-        path = f"{folder}/weekly_intake"
-        self._counts = KeyedTable(self.spark, path, _WEEK | _WEEKLY_COUNTS, list(_WEEK))
+        self._counts = KeyedTable(self.batches, "weekly_intake", _WEEK | _WEEKLY_COUNTS, list(_WEEK))
 
-    def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        tables = intake.of_deliveries(self.tables, rows)
+    def apply_batch(self, rows: DataFrame, batch: OpenBatch) -> None:
+        tables = intake.of_deliveries(self.tables, self.hold(rows))
+        sheets = tables.sheet_rows.selectExpr("delivery_id", "true AS has_sheet").distinct()
         added = (
-            _with_verdict(tables, intake.check(tables))
-            .groupBy("lab_name", week_start(F.col("received_at")).alias("week_start"))
-            .agg(
-                F.count("*").alias("n_deliveries"),
-                F.count("replaces_id").alias("n_reissues"),
-                F.count("passes").alias("n_checked"),
-                F.count_if(~F.col("passes")).alias("n_stopped"),
-                F.lit(True).alias("touched"),
+            gates.summarize(tables.deliveries, intake.check(tables).violations)
+            .join(sheets, "delivery_id", "left")
+            .withColumn("week_start", week_start(F.col("received_at")))
+            .selectExpr(
+                *_WEEK,
+                "1L AS n_deliveries",
+                "bigint(replaces_id IS NOT NULL) AS n_reissues",
+                "bigint(has_sheet IS NOT NULL) AS n_checked",
+                "bigint(NOT passes) AS n_stopped",
+                "true AS touched",
             )
         )
         totals = (
@@ -129,27 +134,22 @@ class BlockAssembler(StreamJob):
 
     def __init__(self, tables: Tables, folder: str) -> None:
         super().__init__(intake.of_profiles(tables, COUNTED_PROFILES), folder)
-        self._arrived = BatchLog(self.spark, f"{folder}/arrived_rows", SHEET_ROWS)
-        self._block = ["delivery_id", "block_no"]
-        self._progress = KeyedTable(self.spark, f"{folder}/progress", _PROGRESS, self._block)
-
-    def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        touched = materialize(blocks.having_rows(self.tables.deliveries, rows))
-        self._arrived.append(blocks.without_results(rows, self.tables.deliveries), batch)
-        so_far = self._arrived.read().join(touched, "delivery_id", "left_semi")
-        layouts = self.tables.block_layouts.join(touched, "delivery_id", "left_semi")
-
-        sheets = blocks.map_sheets(touched, layouts, so_far)
-        counts = blocks.cut_blocks(sheets, so_far).groupBy(*self._block).count()
+        self._arrived = GrowingTable(self.batches, "arrived_rows", SHEET_ROWS)
+        self._progress = KeyedTable(self.batches, "block_progress", _PROGRESS, list(_BLOCK))
+
+    def apply_batch(self, rows: DataFrame, batch: OpenBatch) -> None:
+        new = self._arrived.append(blocks.without_results(rows, self.tables.deliveries), batch)
+        tables = intake.of_deliveries(
+            self.tables.replace(sheet_rows=self._arrived.read().unionByName(new)),
+            materialize(blocks.having_rows(self.tables.deliveries, new)),
+            ["block_layouts", "sheet_rows"],
+        )
+        sheets = blocks.map_sheets(tables.deliveries, tables.block_layouts, tables.sheet_rows)
+        counts = blocks.cut_blocks(sheets, tables.sheet_rows).groupBy(*_BLOCK).count()
         progress = (
             blocks.list_blocks(sheets)
-            .join(counts, self._block, "left")
-            .withColumns(
-                {
-                    "n_arrived": F.coalesce("count", F.lit(0)),
-                    "complete": (F.col("count") == F.col("n_rows")).eqNullSafe(True),
-                }
-            )
+            .join(counts, list(_BLOCK), "left")
+            .selectExpr("*", "coalesce(count, 0) AS n_arrived", "(count = n_rows) IS TRUE AS complete")
         )
         self._progress.upsert(progress, batch)
 
@@ -158,35 +158,40 @@ class BlockAssembler(StreamJob):
 
 
 def stream_load_workbooks(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    landing_dir: str | None = None,
 ) -> DataFrame:
     """Load workbooks as they arrive, each exactly once; returns the master table."""
     return run_stream(WorkbookLoader, spark, data_dir, output_dir, landing_dir)
 
 
 def stream_replace_reissues(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    landing_dir: str | None = None,
 ) -> DataFrame:
     """Load deliveries as they are registered; returns the rows that no reissue has replaced."""
     return run_stream(ReissueReplacer, spark, data_dir, output_dir, landing_dir)
 
 
 def stream_weekly_intake(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    landing_dir: str | None = None,
 ) -> DataFrame:
     """Count each laboratory's received, reissued, checked and stopped deliveries per week."""
     return run_stream(WeeklyIntake, spark, data_dir, output_dir, landing_dir)
 
 
 def stream_assemble_blocks(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    landing_dir: str | None = None,
 ) -> DataFrame:
     """Track where each counted block starts and how full it is while its rows trickle in."""
     return run_stream(BlockAssembler, spark, data_dir, output_dir, landing_dir)
-
-
-def _with_verdict(tables: Tables, checked: intake.Checked) -> DataFrame:
-    """The deliveries with ``passes``, which is null for those without a sheet."""
-    with_sheet = blocks.having_rows(tables.deliveries, tables.sheet_rows)
-    verdicts = gates.summarize(with_sheet, checked.violations).select("delivery_id", "passes")
-    return tables.deliveries.join(verdicts, "delivery_id", "left")

@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 
 from loamline import schemas
 from loamline.operators import samples
+from loamline.operators.joins import found_in
 from loamline.plans import intake
-from loamline.sinks.batches import BatchLog, KeyedTable
+from loamline.sinks.batches import GrowingTable, KeyedTable, OpenBatch
+from loamline.sinks.publishing import publish
 from loamline.sources.tables import Tables
+from loamline.storage import Folder, table_path
 from loamline.streaming.runner import StreamJob, run_stream
 
 _ROSTER = {"delivery_id": "bigint", "profile": "string", "lab_id": "string", "sample_id": "string"}
@@ -36,20 +39,15 @@ class LateEventResolver(StreamJob):
 
     def __init__(self, tables: Tables, folder: str) -> None:
         super().__init__(tables, folder)
-        self._roster = BatchLog(self.spark, f"{folder}/roster", _ROSTER)
-        self._catalogs = BatchLog(self.spark, f"{folder}/catalogs", _CATALOG_ROW, ["catalog"])
-        self._metadata = KeyedTable(
-            self.spark,
-            f"{folder}/sample_metadata",
-            schemas.SAMPLE_METADATA,
-            [*samples.SAMPLE_KEY, "lab_id"],
-        )
+        self._catalogs = GrowingTable(self.batches, "catalog_rows", _CATALOG_ROW)
+        key = [*samples.SAMPLE_KEY, "lab_id"]
+        self._metadata = KeyedTable(self.batches, "sample_metadata", schemas.SAMPLE_METADATA, key)
+        self._roster_path = table_path(self.folder, "roster")
 
     def prepare(self) -> None:
-        """Store the roster, with every sample unresolved, as batch 0."""
-        if not self._roster.batches():
-            self._roster.append(samples.build_roster(intake.block_ids(self.tables)), 0)
-        self._metadata.upsert(samples.unmatched(samples.describe_labels(self._roster.read())), 0)
+        if not Folder(self.spark, self._roster_path).exists():
+            roster = samples.build_roster(intake.block_ids(self.tables))
+            publish(roster, self.folder, "roster", _ROSTER)
 
     def transform(self, *streams: DataFrame) -> DataFrame:
         tagged = (
@@ -59,25 +57,31 @@ class LateEventResolver(StreamJob):
         union = partial(DataFrame.unionByName, allowMissingColumns=True)
         return reduce(union, tagged).select(*_CATALOG_ROW)
 
-    def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        self._catalogs.append(rows, batch)
-        upland, visits, bags = self._by_catalog(self._catalogs.read())
-        new_upland, new_visits, new_bags = self._by_catalog(rows)
-
-        roster = samples.describe_labels(self._roster.read())
-        changed_bags = new_bags.unionByName(bags.join(new_visits, "event_name", "left_semi"))
-        by_bag = roster.join(changed_bags, F.col("sample_id") == F.col("chem"), "left_semi")
-        by_visit = (
-            roster.withColumn("upland_key", samples.upland_key())
-            .join(samples.keyed_upland_visits(new_upland), "upland_key", "left_semi")
-            .drop("upland_key")
-        )
-        touched = by_bag.unionByName(by_visit).distinct()
-        self._metadata.upsert(samples.resolve_events(touched, upland, visits, bags), batch + 1)
+    def apply_batch(self, rows: DataFrame, batch: OpenBatch) -> None:
+        """The first batch stores every sample, resolved or not; later ones only those touched."""
+        new = self._catalogs.append(rows, batch)
+        touched = self._touched_by(*self._by_catalog(new)) if batch.number else self._roster()
+        so_far = self._by_catalog(self._catalogs.read().unionByName(new))
+        self._metadata.upsert(samples.resolve_events(touched, *so_far), batch)
 
     def result(self) -> DataFrame:
+        if not self.batches.numbers():
+            return samples.unmatched(self._roster()).select(*schemas.SAMPLE_METADATA)
         return self._metadata.read()
 
+    def _roster(self) -> DataFrame:
+        stored = self.spark.read.schema(schemas.ddl(_ROSTER)).parquet(self._roster_path)
+        return samples.describe_labels(stored)
+
+    def _touched_by(self, upland: DataFrame, visits: DataFrame, bags: DataFrame) -> DataFrame:
+        """The samples that new upland visits, wetland visits or soil bags can be about."""
+        *_, earlier_bags = self._by_catalog(self._catalogs.read())
+        changed_bags = bags.unionByName(found_in(earlier_bags, visits, ["event_name"]))
+        roster = samples.with_upland_key(self._roster())
+        by_bag = found_in(roster, changed_bags.selectExpr("chem AS sample_id"), ["sample_id"])
+        by_visit = found_in(roster, samples.keyed_upland_visits(upland), ["upland_key"])
+        return by_bag.unionByName(by_visit).drop("upland_key").distinct()
+
     def _by_catalog(self, rows: DataFrame) -> list[DataFrame]:
         return [
             rows.where(F.col("catalog") == source).select(
@@ -94,13 +98,14 @@ class CurrentOverrides(StreamJob):
 
     def __init__(self, tables: Tables, folder: str) -> None:
         super().__init__(tables, folder)
-        path = f"{folder}/current_overrides"
-        self._current = KeyedTable(self.spark, path, _CURRENT_OVERRIDE, samples.SAMPLE_KEY)
+        self._current = KeyedTable(
+            self.batches, "current_overrides", _CURRENT_OVERRIDE, samples.SAMPLE_KEY
+        )
 
     def transform(self, *streams: DataFrame) -> DataFrame:
         return samples.current_overrides(*streams)
 
-    def apply_batch(self, rows: DataFrame, batch: int) -> None:
+    def apply_batch(self, rows: DataFrame, batch: OpenBatch) -> None:
         self._current.upsert(rows, batch)
 
     def result(self) -> DataFrame:
@@ -108,14 +113,20 @@ class CurrentOverrides(StreamJob):
 
 
 def stream_resolve_late_events(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    landing_dir: str | None = None,
 ) -> DataFrame:
     """Resolve waiting samples as visits and soil bags are entered; returns the sample metadata."""
     return run_stream(LateEventResolver, spark, data_dir, output_dir, landing_dir)
 
 
 def stream_current_overrides(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    landing_dir: str | None = None,
 ) -> DataFrame:
     """Keep each sample's latest typed-in entry; an older one that comes late is only counted."""
     return run_stream(CurrentOverrides, spark, data_dir, output_dir, landing_dir)

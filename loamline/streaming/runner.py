@@ -1,15 +1,18 @@
 """What all streaming jobs share: the file source, restarts, and replaying a stored table."""
 
 from abc import ABC, abstractmethod
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loamline.schemas import INPUT_TABLES, ddl
-from loamline.session import default_settings
+from loamline.session import default_settings, run_together
+from loamline.sinks.batches import Batches, OpenBatch
+from loamline.sizing import spread
 from loamline.sources.tables import Tables
-from loamline.storage import Folder, materialize, output_folder, scratch_path
+from loamline.storage import Folder, materialize, output_folder, scratch_path, scratch_scope
 
 REPLAY_WAVES = 3
 
@@ -19,14 +22,15 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
 class StreamJob(ABC):
     """Keeps tables in ``folder`` current as Parquet files land in ``<landing_dir>/<source>``.
 
-    After a failure Spark hands over the unfinished batch again under the same number, and the
-    tables of ``sinks.batches`` take each number once. Together that applies every row exactly once.
+    After a failure Spark hands over the unfinished batch again under the same number, and
+    ``sinks.batches`` stores each number whole and once. Together that applies every row once.
     """
 
     sources: tuple[str, ...]
@@ -34,7 +38,8 @@ class StreamJob(ABC):
     def __init__(self, tables: Tables, folder: str) -> None:
         self.spark = tables.spark
         self.tables = tables
-        self.folder = folder
+        self.folder = str(folder)
+        self.batches = Batches(self.spark, self.folder)
 
     def prepare(self) -> None:
         """Store what has to exist before the first batch. Called on every start."""
@@ -45,42 +50,52 @@ class StreamJob(ABC):
         return stream
 
     @abstractmethod
-    def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        """Bring the stored tables up to date with one batch."""
+    def apply_batch(self, rows: DataFrame, batch: OpenBatch) -> None:
+        """Write what ``rows`` change in the stored tables into the batch."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's main table as it is stored now."""
 
+    def hold(self, rows: DataFrame) -> DataFrame:
+        """A batch's rows as a table of the job's own session, to be read and joined at will."""
+        return materialize(rows, reader=self.spark)
+
     def start(
         self, landing_dir: str, every: str | None = None, max_files: int | None = None
     ) -> StreamingQuery:
         """Go on from the checkpoint: ``every`` so often, or else until what has landed is done."""
         self.prepare()
-        options = {"recursiveFileLookup": True}
-        if max_files:
-            options["maxFilesPerTrigger"] = max_files
-        streams = (
-            self.spark.readStream.schema(ddl(INPUT_TABLES[source]))
-            .options(**options)
-            .parquet(f"{landing_dir}/{source}")
-            for source in self.sources
-        )
+        streams = (self._read_stream(landing_dir, source, max_files) for source in self.sources)
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with default_settings(self.spark, _STATE_SETTINGS):
+        # Partitions that hold state are never merged, so there should be no more than cores.
+        cores = self.spark.sparkContext.defaultParallelism
+        settings = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(cores)}
+        stream = self.transform(*streams)
+        with default_settings(self.spark, settings):
             return (
-                self.transform(*streams)
-                .writeStream.outputMode("update")
+                stream.writeStream.outputMode("update")
                 .foreachBatch(self._take_batch)
-                .option("checkpointLocation", f"{self.folder}/checkpoint")
+                .option("checkpointLocation", f"{self.folder}/_checkpoint")
                 .trigger(**trigger)
                 .start()
             )
 
-    def _take_batch(self, rows: DataFrame, batch: int) -> None:
-        # Storing the batch runs its stateful steps exactly once, even if every table skips it. It
-        # also moves the rest to the job's own session, which unlike the stream's plans adaptively.
-        self.apply_batch(materialize(rows, reader=self.spark), batch)
+    def _read_stream(self, landing_dir: str, source: str, max_files: int | None) -> DataFrame:
+        reader = self.spark.readStream.schema(ddl(INPUT_TABLES[source]))
+        if max_files:
+            reader = reader.option("maxFilesPerTrigger", max_files)
+        # By default the source passes over files that are a week older than the newest one.
+        reader = reader.options(recursiveFileLookup=True, maxFileAge="36500d")
+        return reader.parquet(f"{landing_dir}/{source}")
+
+    def _take_batch(self, rows: DataFrame, number: int) -> None:
+        if number in self.batches.numbers():
+            # The stateful steps still have to run, for Spark to store their state.
+            rows.write.format("noop").mode("append").save()
+            return
+        with scratch_scope(self.spark), self.batches.writing(number) as batch:
+            self.apply_batch(rows, batch)
 
 
 def run_stream(
@@ -90,7 +105,7 @@ def run_stream(
     output_dir: str | None,
     landing_dir: str | None,
 ) -> DataFrame:
-    """Work off the files in ``landing_dir``, or else replay the stored tables; returns the result."""
+    """Work off the files in ``landing_dir``, or else replay the stored tables."""
     job = kind(Tables(spark, data_dir), output_folder(spark, kind.__name__, output_dir))
     if landing_dir:
         job.start(landing_dir).awaitTermination()
@@ -100,19 +115,26 @@ def run_stream(
 
 
 def replay(job: StreamJob, n_waves: int = REPLAY_WAVES) -> None:
-    """Backfill a job with all stored rows of its sources, restarting it for each of several waves."""
-    context = job.spark.sparkContext
-    landing_dir, waiting_dir = f"{job.folder}/landing", scratch_path(job.spark)
-    for source in job.sources:
-        rows = job.tables.read(source)
-        in_waves = rows.withColumn("wave", F.pmod(F.xxhash64(*rows.columns), F.lit(n_waves)))
-        in_waves.write.partitionBy("wave").parquet(f"{waiting_dir}/{source}")
-        Folder(context, f"{landing_dir}/{source}").create()
+    """Backfill a job with all stored rows of its sources, starting it anew for each wave of them.
 
+    A row's wave follows from its content, so a backfill that was cut short can be run again.
+    """
+    landing_dir, waiting_dir = f"{job.folder}/landing", scratch_path(job.spark)
+    staging = (
+        partial(_write_waves, job.tables.read(source), n_waves, f"{waiting_dir}/{source}")
+        for source in job.sources
+    )
+    run_together(job.spark, *staging)
     for wave in range(n_waves):
         for source in job.sources:
-            files = Folder(context, f"{waiting_dir}/{source}/wave={wave}")
+            Folder(job.spark, f"{landing_dir}/{source}").create()
+            files = Folder(job.spark, f"{waiting_dir}/{source}/wave={wave}")
             landed = f"{landing_dir}/{source}/wave-{wave}"
-            if files.exists() and not Folder(context, landed).exists():
+            if files.exists() and not Folder(job.spark, landed).exists():
                 files.rename(landed)
         job.start(landing_dir).awaitTermination()
+
+
+def _write_waves(rows: DataFrame, n_waves: int, folder: str) -> None:
+    wave = F.pmod(F.xxhash64(*rows.columns), F.lit(n_waves))
+    spread(rows, *rows.columns).withColumn("wave", wave).write.partitionBy("wave").parquet(folder)

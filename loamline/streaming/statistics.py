@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loamline.operators.master import is_reading
 from loamline.schemas import MASTER
-from loamline.sinks.batches import KeyedTable
+from loamline.sinks.batches import KeyedTable, OpenBatch
 from loamline.sources.tables import Tables
 from loamline.streaming.runner import StreamJob, run_stream
 
@@ -28,8 +28,7 @@ class SiteStatistics(StreamJob):
 
     def __init__(self, tables: Tables, folder: str) -> None:
         super().__init__(tables, folder)
-        path = f"{folder}/site_statistics"
-        self._statistics = KeyedTable(self.spark, path, _STATISTICS, list(_SERIES))
+        self._statistics = KeyedTable(self.batches, "site_statistics", _STATISTICS, list(_SERIES))
 
     def transform(self, *streams: DataFrame) -> DataFrame:
         (master,) = streams
@@ -50,7 +49,7 @@ class SiteStatistics(StreamJob):
             )
         )
 
-    def apply_batch(self, rows: DataFrame, batch: int) -> None:
+    def apply_batch(self, rows: DataFrame, batch: OpenBatch) -> None:
         self._statistics.upsert(rows, batch)
 
     def result(self) -> DataFrame:
@@ -58,7 +57,10 @@ class SiteStatistics(StreamJob):
 
 
 def stream_site_statistics(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    landing_dir: str | None = None,
 ) -> DataFrame:
     """Keep each site's count, mean, range and latest value per parameter, counting copies once.
 
