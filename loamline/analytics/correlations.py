@@ -9,8 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loamline.analytics.readings import PARAMETER, positive_readings, read_master
-from loamline.operators.ordered import medians
-from loamline.operators.master import spread_master as spread
+from loamline.operators.ordered import Groups
 from loamline.storage import materialize
 
 _PAIR = ["parameter_a", "parameter_b"]
@@ -27,12 +26,12 @@ def parameter_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     Tasks turn batches of visits into matrices and pass on only their centred moments, so no row
     is ever made for a pair of one visit's results.
     """
-    result = ["event_name", PARAMETER]
-    values = positive_readings(spread(read_master(spark, data_dir)), *result)
+    values = positive_readings(read_master(spark, data_dir), "event_name", PARAMETER)
     entry = F.struct(F.col(PARAMETER).alias("name"), F.ln("lower_median").alias("value"))
     moments = materialize(
-        medians(values, result, "reading")
-        .groupBy("event_name")
+        Groups.of(values, ["event_name"])
+        .medians("reading", within=[PARAMETER])
+        .rows.groupBy("event_name")
         .agg(F.collect_list(entry).alias("results"))
         .select("results")
         .mapInArrow(_batch_moments, _MOMENTS_SCHEMA)

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from loamline.analytics.readings import PARAMETER, known, read_master, readings
 from loamline.codes import QC_UNCHECKED
-from loamline.operators.ordered import medians, running_count
-from loamline.operators.master import spread_master as spread
+from loamline.operators.ordered import Groups, running_total
 from loamline.storage import materialize
 
 PARTICLE_SIZES = ("sand", "silt", "clay")
@@ -71,32 +70,27 @@ def visit_means(master: DataFrame, parameters: tuple[str, ...]) -> DataFrame:
 def robust_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the readings that lie far from their site's median, in median absolute deviations."""
     series = ["site_name", PARAMETER]
-    values = readings(spread(read_master(spark, data_dir)), *series)
-    centres = (
-        medians(values, series, "reading")
-        .where(F.col("n_values") >= MIN_HISTORY)
-        .select(*series, F.col("median").alias("site_median"))
-    )
+    values = readings(read_master(spark, data_dir), *series)
     offset = F.col("reading") - F.col("site_median")
-    deviations = values.join(centres, series).withColumn("deviation", F.abs(offset))
-    spreads = (
-        medians(deviations, series, "deviation", F.min("site_median").alias("site_median"))
-        .select(*series, "site_median", F.col("median").alias("mad"))
-        .where(F.col("mad") >= NEGLIGIBLE)
-    )
     return (
-        values.join(spreads, series)
-        .withColumn("score", F.try_divide(MAD_SCALE * offset, F.col("mad")))
-        .where(F.abs("score") > OUTLIER_SCORE)
+        Groups.of(values, series)
+        .with_median("site_median", F.col("reading"))
+        .with_median("mad", F.abs(offset))
+        .rows.withColumn("score", F.try_divide(MAD_SCALE * offset, F.col("mad")))
+        .where(F.col("n_values") >= MIN_HISTORY)
+        .where((F.col("mad") >= NEGLIGIBLE) & (F.abs("score") > OUTLIER_SCORE))
         .select(*series, "event_name", "reading", "site_median", "mad", "score")
     )
 
 
 def parameter_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the parameters that a visit lacks although 80% of its protocol's visits that year have them."""
+    """List the parameters that a visit lacks although 80% of its season's visits have them.
+
+    A season is one protocol's visits of one year.
+    """
     season = ["protocol", "year_sampled"]
     visits = materialize(
-        known(spread(read_master(spark, data_dir)), *season, "event_name", PARAMETER)
+        known(read_master(spark, data_dir), *season, "event_name", PARAMETER)
         .groupBy(*season, "event_name")
         .agg(F.collect_set(PARAMETER).alias("reported"))
     )
@@ -130,7 +124,8 @@ def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     sizes = materialize(candidates.groupBy("stratum").agg(F.count("*").alias("n_candidates")))
     hashed = candidates.withColumn("digest", F.sha2("event_name", 256))
     # Digests are uniform, so their first digits cut any stratum into even stretches.
-    ranked = running_count(hashed, ["stratum"], "digest", F.substring("digest", 1, 4), "rank")
+    stretch = F.substring("digest", 1, 4)
+    ranked = running_total(hashed, ["stratum"], "digest", stretch, "rank", F.lit(1))
     return (
         ranked.join(sizes, "stratum")
         .where((F.col("rank") - 1) * VISITS_PER_DRAW < F.col("n_candidates"))

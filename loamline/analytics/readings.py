@@ -57,13 +57,18 @@ def positive_readings(master: DataFrame, *required: str) -> DataFrame:
     return readings(master, *required).where(is_positive_reading())
 
 
+def with_logarithm(master: DataFrame) -> DataFrame:
+    """Add each row's ``logarithm``, which is null unless it holds a positive reading."""
+    return master.withColumn("logarithm", F.when(is_positive_reading(), F.ln("min_value")))
+
+
 def mean_logarithm(parameter: str) -> Column:
-    """The aggregate mean logarithm of one parameter's positive readings; null without any."""
-    counted = (F.col(PARAMETER) == parameter) & is_positive_reading()
-    return F.avg(F.when(counted, F.ln("min_value")))
+    """The aggregate mean ``logarithm`` of one parameter's rows; null without any."""
+    return F.avg(F.when(F.col(PARAMETER) == parameter, F.col("logarithm")))
 
 
 def visit_textures(master: DataFrame) -> DataFrame:
     """Each visit's commonest ``texture`` class, whichever way it was spelled."""
     classes = known(master, "event_name").where(F.col(PARAMETER) == TEXTURE)
-    return commonest(classes.withColumn(TEXTURE, fold(F.col("value_text"))), ["event_name"], TEXTURE)
+    folded = classes.withColumn(TEXTURE, fold(F.col("value_text")))
+    return commonest(folded, ["event_name"], TEXTURE)

@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loamline.analytics.readings import PARAMETER, positive_readings, read_master, readings
-from loamline.operators.ordered import medians, with_previous
-from loamline.operators.master import spread_master as spread
+from loamline.operators.ordered import Groups
 
 _SERIES = ["site_name", PARAMETER]
 
@@ -29,14 +28,18 @@ _INDEX_SCHEMA = f"{PARAMETER} string, year_sampled int, n_sites bigint, year_ind
 def revisit_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each visit's lower median with that of the previous visit to the same site."""
     visit = [*_SERIES, "event_name"]
-    values = readings(spread(read_master(spark, data_dir)), *visit, "start_date")
-    visits = medians(values, visit, "reading", F.min("start_date").alias("start_date")).select(
-        *visit, "start_date", F.col("lower_median").alias("visit_value")
+    values = readings(read_master(spark, data_dir), *visit, "start_date")
+    visits = (
+        Groups.of(values, _SERIES)
+        .medians("reading", within=["event_name"], start_date=F.min("start_date"))
+        .with_previous(["start_date", "event_name"], carried=["lower_median"])
     )
-    return with_previous(visits, _SERIES, ["start_date", "event_name"], ["visit_value"]).selectExpr(
-        *visits.columns,
+    return visits.rows.selectExpr(
+        *visit,
+        "start_date",
+        "lower_median AS visit_value",
         "previous.event_name AS previous_event",
-        "visit_value - previous.visit_value AS change",
+        "lower_median - previous.lower_median AS change",
         "datediff(date(start_date), date(previous.start_date)) AS days_between",
     )
 
@@ -47,8 +50,7 @@ def site_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     Readings are first reduced to one value per year, so a series is as long as the monitoring has
     run, however often the site was visited. Its slopes never leave its row.
     """
-    site_year = [*_SERIES, "year_sampled"]
-    values = readings(spread(read_master(spark, data_dir)), *site_year)
+    values = readings(read_master(spark, data_dir), *_SERIES, "year_sampled")
     point = F.struct(
         F.col("year_sampled").cast("double").alias("year"), F.col("lower_median").alias("value")
     )
@@ -56,8 +58,9 @@ def site_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     middle = (slopes[F.shiftright(n_slopes - 1, 1)] + slopes[F.shiftright(n_slopes, 1)]) / 2
     kendall = F.aggregate(slopes, F.lit(0.0), lambda total, slope: total + F.signum(slope))
     return (
-        medians(values, site_year, "reading")
-        .groupBy(*_SERIES)
+        Groups.of(values, _SERIES)
+        .medians("reading", within=["year_sampled"])
+        .rows.groupBy(*_SERIES)
         .agg(F.collect_list(point).alias("points"))
         .withColumn("n_years", F.size("points"))
         .where(F.col("n_years") >= MIN_TREND_YEARS)
@@ -135,7 +138,8 @@ def _year_equations(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for parameter, sites in batch.groupby(PARAMETER):
             n_years = sites["value"].map(len).to_numpy()
-            years, column = np.unique(np.concatenate(list(sites["year_sampled"])), return_inverse=True)
+            sampled = np.concatenate(list(sites["year_sampled"]))
+            years, column = np.unique(sampled, return_inverse=True)
             row = np.repeat(np.arange(len(sites)), n_years)
             values = np.concatenate(list(sites["value"]))
             centred = values - (np.bincount(row, values) / n_years)[row]

@@ -6,34 +6,35 @@ names other statements that it reads as tables.
 """
 
 import re
+from functools import cache
 from importlib.resources import files
 
 _PACKAGES = ("plans", "analytics", "streaming")
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
+def defined_names() -> set[str]:
+    """The names of all statements."""
+    return set(_statements())
+
+
 def definition(name: str) -> str:
     """One self-contained query for the statement of that name."""
-    statements: dict[str, str] = {}
-    _gather(name, statements)
-    tables = (f"{table} AS MATERIALIZED (\n{sql})" for table, sql in statements.items())
+    needed = dict.fromkeys(_in_order_of_use(name))
+    tables = (f"{table} AS MATERIALIZED (\n{_statements()[table]})" for table in needed)
     return "WITH " + ",\n".join(tables) + f"\nSELECT * FROM {name}"
 
 
-def _gather(name: str, statements: dict[str, str]) -> None:
-    """Add the statement after all those that it uses."""
-    if name in statements:
-        return
-    sql = _read(name)
-    for line in _USES.findall(sql):
-        for used in line.split(", "):
-            _gather(used, statements)
-    statements[name] = sql
+def _in_order_of_use(name: str) -> list[str]:
+    """The statement's name after those of all that it uses."""
+    used = (used for line in _USES.findall(_statements()[name]) for used in line.split(", "))
+    return [*(earlier for each in used for earlier in _in_order_of_use(each)), name]
 
 
-def _read(name: str) -> str:
-    for package in _PACKAGES:
-        file = files("loamline") / package / "sql" / f"{name}.sql"
-        if file.is_file():
-            return file.read_text(encoding="utf-8")
-    raise KeyError(f"no SQL statement is named {name}")
+@cache
+def _statements() -> dict[str, str]:
+    return {
+        file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
+        for package in _PACKAGES
+        for file in (files("loamline") / package / "sql").iterdir()
+    }

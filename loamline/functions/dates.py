@@ -15,6 +15,11 @@ def typed_date(text: Column) -> Column:
     return F.try_make_timestamp_ntz(year, month, day, zero, zero, zero)
 
 
+def typed_date_text(moment: Column) -> Column:
+    """The month/day/year text that ``typed_date`` reads back as the timestamp's date."""
+    return F.date_format(moment.cast("date"), "M/d/yyyy")
+
+
 def week_start(moment: Column) -> Column:
     """The Monday on or before a zone-less timestamp's date."""
     day = moment.cast("date")

@@ -1,37 +1,39 @@
-"""Recognising which parameter a sheet column holds from its values alone."""
+"""Recognising which parameter a sheet column holds from its values alone.
 
-from functools import partial
+Each value becomes a *token*: for a number its size class and how many decimals it is written with,
+and otherwise its text. A column is a bag of tokens, classified by naive Bayes. The model is a
+table of counts, so training is one aggregation and predicting is one join.
+"""
 
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loamline.functions.values import decimal_number, is_non_detect
+from loamline.functions.text import fold
+from loamline.functions.values import decimal_number
 from loamline.models import training
 from loamline.operators.cells import unpivot
 from loamline.plans import intake
+from loamline.session import run_together
+from loamline.sinks.publishing import publish
 from loamline.sources.tables import Tables
 from loamline.storage import materialize, output_folder
 
 # Deliveries received from this day on are held out.
 FIRST_HELD_OUT_DAY = "2025-06-01"
 
-FEATURES = (
-    "lower_quartile",
-    "middle",
-    "upper_quartile",
-    "spread",
-    "decimals",
-    "share_whole",
-    "share_numbers",
-    "share_non_detects",
-    "text_length",
-)
+MODEL = {"label": "string", "token": "string", "n_seen": "bigint"}
+
+# A size class spans a quarter of a natural logarithm, or 28%. Zero joins the lowest.
+CLASSES_PER_LOGARITHM = 4
+SMALLEST_NUMBER = 1e-4
+
+# How often a token counts as seen under a label even if it never was.
+SMOOTHING = 0.05
 
 _COLUMN = ["delivery_id", "block_no", "column_no"]
 
-# Stands for a statistic of the numbers in a column that has none.
-_MISSING = -1.0
+# Evidence is added up in whole millionths, so the order of the sum cannot tip a close decision.
+_UNITS = 1_000_000
 
 
 def recognize_columns(
@@ -39,63 +41,77 @@ def recognize_columns(
 ) -> DataFrame:
     """Name the parameter of each recent or unmapped column, beside what its layout declares.
 
-    A random forest learns from the declared names of earlier deliveries. The model and its
-    held-out accuracy are saved under ``output_dir``.
+    The model learns from the declared names of earlier deliveries. It is saved under
+    ``output_dir`` with its held-out accuracy.
     """
     tables = Tables(spark, data_dir)
     folder = output_folder(spark, "recognize_columns", output_dir)
     declared = tables.crosswalk.groupBy(F.col("parameter_native").alias("parameter_raw")).agg(
         F.min("parameter_dataset").alias("observed")
     )
-    is_early = F.col("received_at") < F.lit(FIRST_HELD_OUT_DAY).cast("timestamp_ntz")
-    examples = materialize(
-        describe_columns(unpivot(intake.block_lines(tables)))
+    received = tables.deliveries.selectExpr(
+        "delivery_id", f"received_at < TIMESTAMP_NTZ '{FIRST_HELD_OUT_DAY}' AS is_early"
+    )
+    bags = materialize(
+        unpivot(intake.block_lines(tables).join(received, "delivery_id"))
+        .groupBy(*_COLUMN, "parameter_raw", "is_early", token(F.col("raw_value")).alias("token"))
+        .count()
         .join(declared, "parameter_raw", "left")
-        .join(tables.deliveries.select("delivery_id", "received_at"), "delivery_id")
-        .withColumn("in_training", is_early & F.col("observed").isNotNull())
+        .withColumn("in_training", F.expr("is_early AND observed IS NOT NULL"))
     )
+    columns = bags.groupBy(*_COLUMN, "observed", "in_training").agg(F.sum("count").alias("n_values"))
 
-    forest = RandomForestClassifier(
-        numTrees=10,
-        maxDepth=12,
-        maxBins=64,
-        minInstancesPerNode=5,
-        minInfoGain=0.02,
-        impurity="entropy",
-        featureSubsetStrategy="0.6",
-        seed=training.SEED,
+    model, columns = run_together(
+        spark,
+        lambda: publish(count_tokens(bags.where("in_training")), folder, "model", MODEL),
+        lambda: materialize(columns),
     )
-    fit = partial(training.fit_classifier, features=FEATURES, classifier=forest)
-    predictions = training.fit_and_predict(examples, _COLUMN, fit, folder)
-    predictions = materialize(predictions.select(*_COLUMN, "observed", "predicted"))
-    training.report_accuracy(examples, predictions, folder)
+    usual = training.commonest_class(columns)
+    new_columns = columns.where("NOT in_training")
+    likeliest = likeliest_labels(bags.where("NOT in_training"), new_columns, model)
+    predictions = materialize(
+        new_columns.join(likeliest, _COLUMN, "left").select(
+            *_COLUMN, "observed", F.coalesce("label", F.lit(usual)).alias("predicted")
+        )
+    )
+    training.report_accuracy(predictions, usual, folder)
     return predictions.withColumnRenamed("observed", "declared")
 
 
-def describe_columns(cells: DataFrame) -> DataFrame:
-    """The ``FEATURES`` of each column: the size and spread of its numbers, and how they are written."""
-    text, number = F.col("raw_value"), F.col("number")
-    decimals = F.when(number.isNotNull(), F.length(F.split_part(text, F.lit("."), F.lit(2))))
-    low, middle, high = (F.col("quartiles")[index] for index in range(3))
+def token(text: Column) -> Column:
+    """What the model sees of a value: ``7:1`` for ``6.5``, and ``sandyloam`` for ``Sandy Loam``."""
+    size = F.floor(F.ln(F.abs(decimal_number(text)) + SMALLEST_NUMBER) * CLASSES_PER_LOGARITHM)
+    decimals = F.length(F.split_part(text, F.lit("."), F.lit(2)))
+    number = F.concat(size.cast("string"), F.lit(":"), decimals.cast("string"))
+    return F.coalesce(number, fold(text))
+
+
+def count_tokens(bags: DataFrame) -> DataFrame:
+    """The ``MODEL``: how often each token occurs in the columns of each label."""
+    by_label = bags.groupBy(F.col("observed").alias("label"), "token")
+    return by_label.agg(F.sum("count").alias("n_seen"))
+
+
+def likeliest_labels(bags: DataFrame, columns: DataFrame, model: DataFrame) -> DataFrame:
+    """The ``label`` under which a column's tokens are likeliest, if any of them was ever seen.
+
+    Every value costs a label the log-probability of an unseen token, and the seen ones win some
+    of it back. So only the counts that exist are joined, not every token with every label.
+    """
+    n_tokens = model.select(F.count_distinct("token")).scalar()
+    unseen = SMOOTHING / (F.col("n_seen") + n_tokens * SMOOTHING)
+    costs = (
+        model.groupBy("label")
+        .agg(F.sum("n_seen").alias("n_seen"))
+        .select("label", F.floor(-F.ln(unseen) * _UNITS).alias("cost"))
+    )
+    gains = model.withColumn("gain", F.floor(F.log1p(F.col("n_seen") / SMOOTHING) * _UNITS))
     return (
-        cells.withColumn("number", F.abs(decimal_number(text)))
-        .groupBy(*_COLUMN, "parameter_raw")
-        .agg(
-            F.percentile_approx("number", [0.25, 0.5, 0.75]).alias("quartiles"),
-            F.avg(decimals).alias("decimals"),
-            F.avg((decimals == 0).cast("int")).alias("share_whole"),
-            F.avg(number.isNotNull().cast("int")).alias("share_numbers"),
-            F.avg(is_non_detect(text).cast("int")).alias("share_non_detects"),
-            F.avg(F.length(text)).alias("text_length"),
-        )
-        .withColumns(
-            {
-                "lower_quartile": low,
-                "middle": middle,
-                "upper_quartile": high,
-                "spread": F.try_divide(high - low, high + low),
-            }
-        )
-        .select(*_COLUMN, "parameter_raw", *FEATURES)
-        .fillna(_MISSING, list(FEATURES))
+        bags.join(gains, "token")
+        .groupBy(*_COLUMN, "label")
+        .agg(F.expr("sum(count * gain) AS gain"))
+        .join(costs, "label")
+        .join(columns, _COLUMN)
+        .groupBy(*_COLUMN)
+        .agg(F.expr("min(struct(n_values * cost - gain, label)).label AS label"))
     )

@@ -11,10 +11,16 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loamline.analytics.readings import PARAMETER, known, mean_logarithm, read_master
+from loamline.analytics.readings import (
+    PARAMETER,
+    known,
+    mean_logarithm,
+    read_master,
+    with_logarithm,
+)
 from loamline.operators.neighbors import nearest_neighbors
 from loamline.session import run_together
-from loamline.storage import materialize, output_folder
+from loamline.storage import materialize, output_folder, table_path
 
 FEATURES = ("ph", "conductivity", "organic_matter", "potassium", "iron", "manganese", "copper")
 
@@ -31,7 +37,7 @@ _TIE_DECIMALS = 9
 
 @dataclass(frozen=True)
 class SiteProfiles:
-    """Sites with one standardised column per feature, and the scaling that was applied."""
+    """Sites with their standardised ``profile`` of features, and the scaling that was applied."""
 
     sites: DataFrame
     means: list[float]
@@ -39,13 +45,13 @@ class SiteProfiles:
 
     def save_scaling(self, folder: str) -> None:
         columns = {"feature": FEATURES, "mean_log": self.means, "deviation": self.deviations}
-        _save(self.sites.sparkSession, columns, f"{folder}/scaling")
+        _save(self.sites.sparkSession, columns, table_path(folder, "scaling"))
 
 
 def site_profiles(master: DataFrame) -> SiteProfiles:
     """The mean logarithms of the sites that have all ``FEATURES``, standardised over those sites."""
     logs = materialize(
-        known(master, "site_name")
+        with_logarithm(known(master, "site_name"))
         .where(F.col(PARAMETER).isin(*FEATURES))
         .groupBy("site_name")
         .agg(*(mean_logarithm(name).alias(name) for name in FEATURES))
@@ -57,18 +63,18 @@ def site_profiles(master: DataFrame) -> SiteProfiles:
             for statistic in (F.avg, F.stddev_pop)
         )
     ).first()
-    standardised = {
-        name: (F.col(name) - mean) / deviation if deviation > _FLAT else F.lit(0.0)
+    standardised = (
+        (F.col(name) - mean) / deviation if deviation > _FLAT else F.lit(0.0)
         for name, mean, deviation in zip(FEATURES, means, deviations)
-    }
-    return SiteProfiles(logs.withColumns(standardised), means, deviations)
+    )
+    sites = logs.select("site_name", F.array(*standardised).alias("profile"))
+    return SiteProfiles(sites, means, deviations)
 
 
 def similar_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find for every site the five whose chemistry is most like its own."""
     sites = site_profiles(read_master(spark, data_dir)).sites
-    points = sites.select(F.col("site_name").alias("name"), F.array(*FEATURES).alias("vector"))
-    return nearest_neighbors(points, N_SIMILAR_SITES).toDF(
+    return nearest_neighbors(sites.toDF("name", "vector"), N_SIMILAR_SITES).toDF(
         "site_name", "neighbor_site", "neighbor_rank", "distance"
     )
 
@@ -79,14 +85,14 @@ def cluster_sites(spark: SparkSession, data_dir: str, output_dir: str | None = N
     The scaling and the means are saved under ``output_dir``, for placing new sites.
     """
     profiles = site_profiles(read_master(spark, data_dir))
-    assigned, means = _assign_using_all_types(profiles.sites, _best_centres(profiles.sites))
+    sites = materialize(profiles.sites)
+    assigned, means = _assign_using_all_types(sites, _best_centres(sites))
 
     folder = output_folder(spark, "cluster_sites", output_dir)
     profiles.save_scaling(folder)
-    means.write.parquet(f"{folder}/cluster_means")
-    gaps = (F.col(name) - F.col("mean")[index] for index, name in enumerate(FEATURES))
+    means.write.parquet(table_path(folder, "cluster_means"))
     return assigned.join(means, "cluster_no").select(
-        "site_name", "cluster_no", F.sqrt(sum(gap * gap for gap in gaps)).alias("distance")
+        "site_name", "cluster_no", _distance_from(F.col("mean")).alias("distance")
     )
 
 
@@ -98,7 +104,8 @@ def chemistry_components(
     The scaling, the loadings and the shares of variance are saved under ``output_dir``.
     """
     profiles = site_profiles(read_master(spark, data_dir))
-    products = (f"coalesce(avg({one} * {other}), 0D)" for one in FEATURES for other in FEATURES)
+    entries = [f"profile[{index}]" for index in range(len(FEATURES))]
+    products = (f"coalesce(avg({one} * {other}), 0D)" for one in entries for other in entries)
     covariance = np.reshape(profiles.sites.selectExpr(*products).first(), (len(FEATURES), -1))
     variances, axes = np.linalg.eigh(covariance)
     loadings = np.array([_with_positive_lead(axes[:, index]) for index in (-1, -2)])
@@ -107,10 +114,11 @@ def chemistry_components(
     profiles.save_scaling(folder)
     shares = variances[[-1, -2]] / (variances.sum() or 1)
     columns = {"component": [1, 2], "variance_share": shares, **dict(zip(FEATURES, loadings.T))}
-    _save(spark, columns, f"{folder}/loadings")
+    _save(spark, columns, table_path(folder, "loadings"))
 
     first, second = (
-        sum(F.col(name) * weight for name, weight in zip(FEATURES, axis)) for axis in loadings.tolist()
+        sum(F.expr(entry) * weight for entry, weight in zip(entries, axis))
+        for axis in loadings.tolist()
     )
     return profiles.sites.select(
         "site_name", first.alias("first_score"), second.alias("second_score")
@@ -121,7 +129,7 @@ def _best_centres(sites: DataFrame) -> list[list[float]]:
     """The centres of the tightest of several k-means runs."""
     if sites.isEmpty():
         return [[0.0] * len(FEATURES)]
-    vectors = sites.select(array_to_vector(F.array(*FEATURES)).alias("features")).persist()
+    vectors = sites.select(array_to_vector("profile").alias("features")).persist()
     starts = (
         partial(KMeans(k=N_SOIL_TYPES, maxIter=100, tol=0.005, seed=seed).fit, vectors)
         for seed in range(KMEANS_STARTS)
@@ -142,13 +150,12 @@ def _assign_using_all_types(
     Where many sites coincide, k-means can leave a type unused. A cluster that holds different
     profiles is then replaced by two of them, until all types are in use or none can be split.
     """
-    vector = F.array(*FEATURES)
+    mean = F.array(*(F.avg(F.col("profile")[index]) for index in range(len(FEATURES))))
     while True:
         assigned = sites.withColumn("cluster_no", _nearest(centres))
         clusters = materialize(
             assigned.groupBy("cluster_no").agg(
-                F.array(*map(F.avg, FEATURES)).alias("mean"),
-                F.array(F.min(vector), F.max(vector)).alias("extremes"),
+                mean.alias("mean"), F.array(F.min("profile"), F.max("profile")).alias("extremes")
             )
         )
         extremes = dict(clusters.select("cluster_no", "extremes").take(N_SOIL_TYPES))
@@ -160,13 +167,15 @@ def _assign_using_all_types(
 
 
 def _nearest(centres: list[list[float]]) -> Column:
-    def squared_distance(centre: list[float]) -> Column:
-        return sum(F.pow(F.col(name) - value, 2) for name, value in zip(FEATURES, centre))
-
-    distances = F.array(*map(squared_distance, centres))
+    distances = F.transform(F.lit(centres), _distance_from)
     return F.array_position(distances, F.array_min(distances)).cast("int")
 
 
+def _distance_from(point: Column) -> Column:
+    squares = F.zip_with("profile", point, lambda own, other: F.pow(own - other, 2))
+    return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+
+
 def _with_positive_lead(axis: np.ndarray) -> np.ndarray:
     """The axis pointing the way that makes its largest loading, or the first such, positive."""
     return axis * np.sign(axis[np.abs(axis).round(_TIE_DECIMALS).argmax()])

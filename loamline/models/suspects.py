@@ -11,7 +11,7 @@ from loamline.analytics.readings import PARAMETER, known, read_master, readings
 from loamline.codes import QC_SOUND, QC_SUSPECT
 from loamline.models import training
 from loamline.operators.ordered import commonest
-from loamline.operators.master import spread_master as spread
+from loamline.session import run_together
 from loamline.storage import materialize, output_folder
 
 FEATURES = ("from_site", "from_all_sites", "is_negative")
@@ -25,6 +25,9 @@ _SMALLEST_SPREAD = 0.01
 # A site's own history is blended with this many readings' worth of all sites' history.
 _PRIOR_READINGS = 0.5
 
+# Features come in steps, so any number of readings folds into a few thousand weighted examples.
+_STEPS_PER_UNIT = 16
+
 
 def predict_suspect_results(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -37,30 +40,27 @@ def predict_suspect_results(
     """
     folder = output_folder(spark, "predict_suspect_results", output_dir)
     status = F.col("qc_status")
-    label = F.when(status == QC_SUSPECT, 1.0).when(status == QC_SOUND, 0.0)
-    examples = materialize(unusualness(read_master(spark, data_dir))).withColumn("label", label)
-    is_early = (F.col("year_sampled") < training.FIRST_HELD_OUT_YEAR).eqNullSafe(True)
-    in_training = is_early & F.col("label").isNotNull()
-    past, others = examples.where(in_training), examples.where(~in_training)
-
-    if past.select("label").distinct().count() < 2:
+    is_early = f"(year_sampled < {training.FIRST_HELD_OUT_YEAR}) IS TRUE"
+    examples = (
+        unusualness(read_master(spark, data_dir))
+        .withColumn("label", F.when(status == QC_SUSPECT, 1.0).when(status == QC_SOUND, 0.0))
+        .withColumn("in_training", F.expr(f"{is_early} AND label IS NOT NULL"))
+    )
+    checked = materialize(
+        examples.where("label IS NOT NULL").groupBy(*FEATURES, "label", "in_training").count()
+    )
+    past, others = checked.where("in_training"), examples.where("NOT in_training")
+    if not _has_both_labels(past):
         return others.select(*_SHOWN, F.lit(0.5).alias("score"))
 
-    regression = LogisticRegression(maxIter=25, regParam=1e-6, tol=1e-4)
+    regression = LogisticRegression(weightCol="count", maxIter=25, regParam=1e-6, tol=1e-4)
     model = Pipeline(stages=[training.assembler(FEATURES), regression]).fit(past)
-    model.write().save(f"{folder}/model")
-    scored = model.transform(others).withColumn("score", vector_to_array("probability")[1])
-
-    held_out = scored.where("label IS NOT NULL")
-    area = BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(held_out)
-    n_suspect, n_held_out = F.count_if(status == QC_SUSPECT), F.count("*")
-    scores = held_out.agg(
-        n_held_out.alias("n_held_out"),
-        n_suspect.alias("n_suspect"),
-        F.when((n_suspect > 0) & (n_suspect < n_held_out), area).alias("area_under_roc"),
+    run_together(
+        spark,
+        lambda: model.save(f"{folder}/model"),
+        lambda: _report_ranking(model.transform(checked.where("NOT in_training")), folder),
     )
-    training.report(scores, folder)
-    return scored.select(*_SHOWN, "score")
+    return model.transform(others).select(*_SHOWN, vector_to_array("probability")[1].alias("score"))
 
 
 def unusualness(master: DataFrame) -> DataFrame:
@@ -72,7 +72,7 @@ def unusualness(master: DataFrame) -> DataFrame:
     names = commonest(known(master, PARAMETER), ["parameter_raw"], PARAMETER)
     level = F.ln(F.greatest(F.abs("min_value"), F.lit(_SMALLEST_MAGNITUDE)))
     values = (
-        readings(spread(master))
+        readings(master)
         .select(*_SHOWN, level.alias("level"))
         .join(materialize(names), "parameter_raw", "left")
         .withColumn(PARAMETER, F.coalesce(PARAMETER, "parameter_raw"))
@@ -106,4 +106,20 @@ def unusualness(master: DataFrame) -> DataFrame:
 
 def _surprise(gap: Column, variance: str) -> Column:
     """A gap in deviations, damped so that the wildest values do not rule the fit."""
-    return F.log1p(gap * gap / F.greatest(variance, F.lit(_SMALLEST_SPREAD**2)))
+    damped = F.log1p(gap * gap / F.greatest(variance, F.lit(_SMALLEST_SPREAD**2)))
+    return F.floor(damped * _STEPS_PER_UNIT) / _STEPS_PER_UNIT
+
+
+def _has_both_labels(examples: DataFrame) -> bool:
+    return bool(examples.selectExpr("min(label) < max(label)").first()[0])
+
+
+def _report_ranking(held_out: DataFrame, folder: str) -> None:
+    evaluator = BinaryClassificationEvaluator(weightCol="count", numBins=0)
+    area = evaluator.evaluate(held_out) if _has_both_labels(held_out) else None
+    scores = held_out.agg(
+        F.expr("coalesce(sum(count), 0) AS n_held_out"),
+        F.expr("coalesce(sum(count) FILTER (WHERE label = 1), 0) AS n_suspect"),
+        F.lit(area).cast("double").alias("area_under_roc"),
+    )
+    training.report(scores, folder)

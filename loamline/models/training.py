@@ -1,15 +1,17 @@
 """Fitting, saving and scoring, as all prediction jobs do them."""
 
 import logging
-import math
 from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame, Row
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loamline.operators.ordered import commonest
+from loamline.session import run_together
+from loamline.storage import materialize
 
 log = logging.getLogger(__name__)
 
@@ -18,9 +20,6 @@ FIRST_HELD_OUT_YEAR = 2023
 
 SEED = 17
 
-_FEWEST_ROWS_PER_TASK = 2_000
-_MOST_ROWS_PER_TASK = 1_000_000
-
 
 def fit_and_predict(
     examples: DataFrame,
@@ -28,70 +27,48 @@ def fit_and_predict(
     fit: Callable[[DataFrame], PipelineModel],
     folder: str,
 ) -> DataFrame:
-    """Fit on the rows marked ``in_training``, save the model, and add ``predicted`` to the others.
+    """Fit on the rows marked ``in_training`` and save the model in ``<folder>/model``.
 
-    The label is ``observed``. Training rows are laid out by ``key``, so the same rows give the
-    same model however they were stored. With nothing to train on, ``predicted`` is null.
+    Returns the ``key``, ``observed`` and ``predicted`` of the other rows. With nothing to train
+    on, ``predicted`` is null.
     """
     training, others = examples.where("in_training"), examples.where("NOT in_training")
-    n_rows = training.count()
-    if not n_rows:
+    if training.isEmpty():
         log.warning("nothing to train on; no model is saved in %s", folder)
-        return others.withColumn("predicted", F.lit(None).cast(others.schema["observed"].dataType))
-
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(
-        min(cores, math.ceil(n_rows / _FEWEST_ROWS_PER_TASK)),
-        math.ceil(n_rows / _MOST_ROWS_PER_TASK),
+        unknown = F.lit(None).cast(others.schema["observed"].dataType)
+        return others.select(*key, "observed", unknown.alias("predicted"))
+
+    model = fit(training)
+    predictions, _ = run_together(
+        examples.sparkSession,
+        partial(materialize, model.transform(others).select(*key, "observed", "predicted")),
+        partial(model.save, f"{folder}/model"),
     )
-    training = training.repartition(n_tasks, *key).sortWithinPartitions(*key).persist()
-    try:
-        model = fit(training)
-    finally:
-        training.unpersist()
-    model.write().save(f"{folder}/model")
-    return model.transform(others).select(*others.columns, "predicted")
-
-
-def fit_regressor(
-    training: DataFrame, features: Sequence[str], regressor: Estimator
-) -> PipelineModel:
-    """A model that predicts the number ``observed``."""
-    regressor = regressor.setLabelCol("observed").setPredictionCol("predicted")
-    return Pipeline(stages=[assembler(features), regressor]).fit(training)
-
-
-def fit_classifier(
-    training: DataFrame, features: Sequence[str], classifier: Estimator
-) -> PipelineModel:
-    """A model that predicts the text ``observed``."""
-    indexer = StringIndexer(inputCol="observed", outputCol="label", handleInvalid="keep")
-    classes = indexer.fit(training)
-    names = IndexToString(inputCol="prediction", outputCol="predicted", labels=classes.labels)
-    return Pipeline(stages=[assembler(features), classifier, names]).fit(classes.transform(training))
+    return predictions
 
 
 def assembler(features: Sequence[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=list(features), outputCol="features")
 
 
-def report_accuracy(examples: DataFrame, predictions: DataFrame, folder: str) -> Row:
-    """Report held-out accuracy beside that of always naming the commonest training class."""
-    usual = commonest(examples.where("in_training"), [], "observed").scalar()
-    hits = predictions.where("observed IS NOT NULL").select(
-        F.expr("int(predicted = observed)").alias("model"),
-        (usual == F.col("observed")).cast("int").alias("baseline"),
-    )
-    scores = hits.selectExpr(
-        "count(*) AS n_held_out", "avg(model) AS accuracy", "avg(baseline) AS baseline_accuracy"
+def commonest_class(examples: DataFrame) -> str | None:
+    """The ``observed`` class that most training rows have; none without training rows."""
+    return commonest(examples.where("in_training"), [], "observed").first().observed
+
+
+def report_accuracy(predictions: DataFrame, baseline: str | None, folder: str) -> None:
+    """Report held-out accuracy beside that of always naming the class ``baseline``."""
+    scores = predictions.where("observed IS NOT NULL").agg(
+        F.expr("count(*) AS n_held_out"),
+        F.expr("avg(int(predicted = observed)) AS accuracy"),
+        F.avg((F.col("observed") == baseline).cast("int")).alias("baseline_accuracy"),
     )
-    return report(scores, folder)
+    report(scores, folder)
 
 
-def report(scores: DataFrame, folder: str) -> Row:
+def report(scores: DataFrame, folder: str) -> None:
     """Write a model's one row of held-out scores to ``<folder>/evaluation`` as JSON, and log it."""
     path = f"{folder}/evaluation"
-    scores.write.json(path)
-    written = scores.sparkSession.read.schema(scores.schema).json(path).first()
-    log.info("held-out scores in %s: %s", path, written.asDict())
-    return written
+    scores.write.json(path, ignoreNullFields=False)
+    if log.isEnabledFor(logging.INFO):
+        log.info("held-out scores in %s: %s", path, scores.sparkSession.read.text(path).first()[0])

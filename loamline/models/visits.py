@@ -1,13 +1,13 @@
 """Predicting what current deliveries no longer report from a visit's routine chemistry.
 
-Both jobs use random forests, which take missing and wildly wrong inputs in their stride. They save
-the model and its held-out scores under ``output_dir``.
+Any input may be missing or wildly wrong. Both jobs save their model and its held-out scores under
+``output_dir``.
 """
 
-from functools import partial
-
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.feature import IndexToString, SQLTransformer, StringIndexer
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,16 +21,23 @@ from loamline.analytics.readings import (
     positive_readings,
     read_master,
     visit_textures,
+    with_logarithm,
 )
 from loamline.models import training
-from loamline.operators.ordered import medians
+from loamline.operators.ordered import Groups
+from loamline.sizing import task_count
 from loamline.storage import materialize, output_folder
 
+# Sums differ in their last digits from run to run, which must not change a model.
+_FEATURE_DECIMALS = 6
+
+# The regression sees this share of each input's lowest and of its highest values as their bound.
+_CLIPPED_SHARE = 0.02
+
 # Stands for a missing logarithm. It lies below all real ones, so a tree can split it off.
-_MISSING = -1000.0
+_MISSING = -1000
 
-# Sums differ in their last digits from run to run, which must not change a tree.
-_FEATURE_DECIMALS = 6
+_FEWEST_VISITS_PER_TASK = 4_000
 
 
 def predict_bulk_density(
@@ -40,15 +47,9 @@ def predict_bulk_density(
     master = read_master(spark, data_dir)
     folder = output_folder(spark, "predict_bulk_density", output_dir)
     measured = positive_readings(master, "event_name").where(F.col(PARAMETER) == BULK_DENSITY)
-    observed = medians(measured, ["event_name"], "reading")
+    observed = Groups.of(measured, ["event_name"]).medians("reading").rows
     examples = visit_examples(master, observed.selectExpr("event_name", "lower_median AS observed"))
-
-    forest = RandomForestRegressor(
-        numTrees=20, maxDepth=7, featureSubsetStrategy="0.7", seed=training.SEED
-    )
-    fit = partial(training.fit_regressor, features=ROUTINE_CHEMISTRY, regressor=forest)
-    predictions = training.fit_and_predict(examples, ["event_name"], fit, folder)
-    predictions = materialize(predictions.select("event_name", "observed", "predicted"))
+    predictions = training.fit_and_predict(examples, ["event_name"], fit_density_curve, folder)
 
     usual = examples.where("in_training").select(F.percentile_approx("observed", 0.5)).scalar()
     held_out = predictions.where("observed IS NOT NULL").withColumn("usual", usual)
@@ -68,26 +69,72 @@ def predict_texture_class(
     master = read_master(spark, data_dir)
     folder = output_folder(spark, "predict_texture_class", output_dir)
     examples = visit_examples(master, visit_textures(master).withColumnRenamed(TEXTURE, "observed"))
-
-    forest = RandomForestClassifier(numTrees=20, maxDepth=8, seed=training.SEED)
-    fit = partial(training.fit_classifier, features=ROUTINE_CHEMISTRY, classifier=forest)
-    predictions = training.fit_and_predict(examples, ["event_name"], fit, folder)
-    predictions = materialize(predictions.select("event_name", "observed", "predicted"))
-    training.report_accuracy(examples, predictions, folder)
+    predictions = training.fit_and_predict(examples, ["event_name"], fit_texture_forest, folder)
+    training.report_accuracy(predictions, training.commonest_class(examples), folder)
     return predictions
 
 
 def visit_examples(master: DataFrame, labels: DataFrame) -> DataFrame:
-    """One row per visit: its routine chemistry, its ``observed`` label if any, and ``in_training``."""
+    """One row per visit: its routine chemistry, its ``observed`` label and ``in_training``."""
     features = (
-        F.coalesce(F.round(mean_logarithm(name), _FEATURE_DECIMALS), F.lit(_MISSING)).alias(name)
-        for name in ROUTINE_CHEMISTRY
+        F.round(mean_logarithm(name), _FEATURE_DECIMALS).alias(name) for name in ROUTINE_CHEMISTRY
     )
-    is_early = (F.col("year") < training.FIRST_HELD_OUT_YEAR).eqNullSafe(True)
+    in_training = f"(year < {training.FIRST_HELD_OUT_YEAR}) IS TRUE AND observed IS NOT NULL"
     return materialize(
-        known(master, "event_name")
+        with_logarithm(known(master, "event_name"))
         .groupBy("event_name")
         .agg(F.min("year_sampled").alias("year"), *features)
         .join(labels, "event_name", "left")
-        .withColumn("in_training", is_early & F.col("observed").isNotNull())
+        .withColumn("in_training", F.expr(in_training))
     )
+
+
+def fit_density_curve(visits: DataFrame) -> PipelineModel:
+    """Least squares of the density's logarithm on each input and its square, in one pass.
+
+    Inputs, labels and predictions are held within the usual range of the training rows, and a
+    missing input counts as their median.
+    """
+    shares = [_CLIPPED_SHARE, 0.5, 1 - _CLIPPED_SHARE]
+    *usual, (lightest, _, densest) = visits.select(
+        *(F.percentile_approx(name, shares) for name in (*ROUTINE_CHEMISTRY, "observed"))
+    ).first()
+    terms = {}
+    for name, quantiles in zip(ROUTINE_CHEMISTRY, usual):
+        low, middle, high = quantiles or (0.0, 0.0, 0.0)
+        centred = _clipped(f"coalesce({name}, {middle}D)", low, high) + f" - {middle}D"
+        terms |= {f"{name}_centred": centred, f"{name}_squared": f"pow({centred}, 2)"}
+
+    label = F.expr(f"ln({_clipped('observed', lightest, densest)})")
+    stages = [
+        _adding_columns(terms),
+        training.assembler(terms),
+        LinearRegression(solver="normal", regParam=1e-4 if lightest < densest else 0.0),
+        _adding_columns({"predicted": _clipped("exp(prediction)", lightest, densest)}),
+    ]
+    return Pipeline(stages=stages).fit(visits.withColumn("label", label))
+
+
+def fit_texture_forest(visits: DataFrame) -> PipelineModel:
+    """A random forest, on rows laid out by visit so that their stored order makes no difference."""
+    n_tasks = task_count(visits, visits.count(), _FEWEST_VISITS_PER_TASK)
+    classes = StringIndexer(inputCol="observed", outputCol="label", handleInvalid="keep").fit(visits)
+    filled = {f"{name}_filled": f"coalesce({name}, {_MISSING})" for name in ROUTINE_CHEMISTRY}
+    stages = [
+        _adding_columns(filled),
+        training.assembler(filled),
+        RandomForestClassifier(numTrees=20, maxDepth=8, seed=training.SEED),
+        IndexToString(inputCol="prediction", outputCol="predicted", labels=classes.labels),
+    ]
+    laid_out = visits.repartition(n_tasks, "event_name").sortWithinPartitions("event_name")
+    return Pipeline(stages=stages).fit(classes.transform(laid_out))
+
+
+def _clipped(number: str, low: float, high: float) -> str:
+    return f"least(greatest({number}, {low}D), {high}D)"
+
+
+def _adding_columns(columns: dict[str, str]) -> SQLTransformer:
+    """A stage for SQL expressions, so that they are saved as part of the model."""
+    added = ", ".join(f"{expression} AS {name}" for name, expression in columns.items())
+    return SQLTransformer(statement=f"SELECT *, {added} FROM __THIS__")

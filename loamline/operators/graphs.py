@@ -5,35 +5,34 @@ from pyspark.sql import functions as F
 
 from loamline.storage import materialize
 
+# How many known paths each open path is extended by before the result is stored again.
+JUMPS_PER_STEP = 3
+
 
 def find_roots(links: DataFrame) -> DataFrame:
     """The ``root`` and ``depth`` of each ``node`` in links from a ``node`` to its one ``parent``.
 
     A root is a parent with no link of its own. Nodes whose path runs into a cycle are left out.
-    Every step doubles how far each node has looked. While any path is still on its way to a root,
-    each step finishes one, so a step that finishes none leaves only cycles.
+    Every step multiplies how far each node has looked. While any path is still on its way to a
+    root, each step finishes one, so a step that finishes none leaves only cycles.
     """
-    paths = materialize(
-        links.selectExpr("node", "parent AS root", "1L AS depth", "false AS finished")
-    )
-    n_before, n_open = None, paths.count()
-    while n_open not in (0, n_before):
-        onward = paths.select(
-            F.col("node").alias("root"), F.struct("root", "depth", "finished").alias("onward")
-        )
-        longer = (
-            paths.where("NOT finished")
-            .join(onward, "root", "left")
-            .selectExpr(
+    paths = links.selectExpr("node", "parent AS root", "1L AS depth", "false AS finished")
+    n_before = None
+    while True:
+        onward = paths.selectExpr("node AS jump_from", "struct(root, depth, finished) AS onward")
+        longer = paths.where("NOT finished")
+        for _ in range(JUMPS_PER_STEP):
+            longer = longer.join(onward, F.expr("root = jump_from"), "left").selectExpr(
                 "node",
                 "coalesce(onward.root, root) AS root",
                 "depth + coalesce(onward.depth, 0) AS depth",
                 "coalesce(onward.finished, true) AS finished",
             )
-        )
         paths = materialize(paths.where("finished").unionByName(longer))
-        n_before, n_open = n_open, paths.where("NOT finished").count()
-    return paths.where("finished").drop("finished")
+        n_open = paths.where("NOT finished").count()
+        if n_open in (0, n_before):
+            return paths.where("finished").drop("finished")
+        n_before = n_open
 
 
 def connected_groups(edges: DataFrame) -> DataFrame:

@@ -10,7 +10,6 @@ from loamline import codes
 from loamline.functions.values import decimal_number, is_categorical, is_finite
 from loamline.profiles import CATEGORICAL_PREFIXES
 from loamline.schemas import MASTER
-from loamline.sizing import spread
 from loamline.storage import materialize
 
 MERGE_KEY = ["event_name", "parameter_raw"]
@@ -33,11 +32,6 @@ def has_event() -> Column:
     return F.col("event_name").isNotNull() & (F.col("event_name") != codes.UNRESOLVED)
 
 
-def spread_master(master: DataFrame) -> DataFrame:
-    """A modest master table shared among the cores, with each visit's rows kept together."""
-    return spread(master, "event_name")
-
-
 def latest_results(loaded: DataFrame, deliveries: DataFrame) -> DataFrame:
     """For each ``MERGE_KEY`` among loaded rows, those of the delivery that was received last."""
     incoming = loaded.where(has_event())

@@ -1,6 +1,5 @@
 """Nearest neighbours among points of a few dimensions, at a fixed cost per point."""
 
-import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -10,6 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loamline.sizing import task_count
 from loamline.storage import materialize
 
 N_CURVES = 10
@@ -18,7 +18,6 @@ N_CURVES = 10
 RUN_LENGTH = 256
 
 _FEWEST_POINTS_PER_TASK = 8_192
-_MOST_POINTS_PER_TASK = 1_000_000
 
 
 def nearest_neighbors(points: DataFrame, k: int) -> DataFrame:
@@ -34,11 +33,7 @@ def nearest_neighbors(points: DataFrame, k: int) -> DataFrame:
             _place_on_curves, "name string, vector array<double>, curve bigint, position bigint"
         )
     )
-    n_rows = on_curves.count()
-    cores = points.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(
-        min(cores, n_rows // _FEWEST_POINTS_PER_TASK), math.ceil(n_rows / _MOST_POINTS_PER_TASK), 1
-    )
+    n_tasks = task_count(on_curves, on_curves.count(), _FEWEST_POINTS_PER_TASK)
     order = ("curve", "position", "name")
     found = F.sort_array(F.collect_set(F.struct("distance", "neighbor")))
     return (

@@ -4,48 +4,116 @@ A window or an exact percentile brings a whole group to one task. These operator
 answers while sharing a large group among many.
 """
 
-from collections.abc import Sequence
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loamline.storage import materialize
 
-# A quantile sketch is off by at most n / accuracy ranks, so it is exact while that is below one
-# half. In a larger group, the quantiles at the margins enclose both middle ranks.
-SKETCH_ACCURACY = 10_000
-EXACT_SKETCH_SIZE = 4_000
-MIDDLE_MARGIN = 0.0005
-
-# The largest group that one task is asked to sort for a window.
-WINDOW_GROUP_SIZE = 100_000
+# The largest group that one task is asked to sort.
+ORDINARY_GROUP_SIZE = 50_000
 
 
-def medians(rows: DataFrame, keys: Sequence[str], value: str, *also: Column) -> DataFrame:
-    """Per group: ``n_values``, the exact ``lower_median`` and ``median``, and the ``also`` aggregates.
+@dataclass(frozen=True)
+class Groups:
+    """Rows grouped by ``keys``, with the groups that are too large for one task set apart.
 
-    Keys must not be null, and values must be finite. One pass of mergeable sketches settles small
-    groups. For large ones it finds a narrow band around the middle, and a second pass counts the
-    values on either side and ranks only the distinct ones within.
+    The ``ordinary`` groups are shuffled once, and all windows over them share that shuffle. The
+    ``large`` ones, if there are any, are cut into even ranges. Keys must not be null.
     """
-    just_past_half = 0.5 + 0.25 / EXACT_SKETCH_SIZE
-    shares = [0.5 - MIDDLE_MARGIN, 0.5, just_past_half, 0.5 + MIDDLE_MARGIN]
-    names = ("band_low", "lower_median", "upper_median", "band_high")
-    sketch = F.percentile_approx(value, shares, SKETCH_ACCURACY).alias("sketch")
-    groups = materialize(
-        rows.groupBy(*keys)
-        .agg(F.count("*").alias("n_values"), sketch, *also)
-        .withColumns({name: F.col("sketch")[index] for index, name in enumerate(names)})
-        .drop("sketch")
-    )
 
-    is_large = F.col("n_values") > EXACT_SKETCH_SIZE
-    if not groups.where(is_large).isEmpty():
-        large = materialize(groups.where(is_large).drop("lower_median", "upper_median"))
-        refined = large.join(_middle_of_band(rows, large, keys, value), list(keys))
-        groups = groups.where(~is_large).unionByName(materialize(refined))
-    median = F.col("lower_median") / 2 + F.col("upper_median") / 2
-    return groups.withColumn("median", median).drop("band_low", "band_high", "upper_median")
+    keys: list[str]
+    ordinary: DataFrame
+    large: DataFrame | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> Groups:
+        """Count the groups' rows to tell the two kinds apart."""
+        # Groups whose hashes collide are merely counted, and routed, together.
+        key_hash = F.xxhash64(*keys)
+        sizes = rows.groupBy(key_hash.alias("key_hash")).count()
+        oversized = materialize(sizes.where(F.col("count") > ORDINARY_GROUP_SIZE).drop("count"))
+        if oversized.isEmpty():
+            return cls(list(keys), rows.repartition(*keys), None)
+        ordinary, large = (
+            rows.join(oversized, key_hash == F.col("key_hash"), how)
+            for how in ("left_anti", "left_semi")
+        )
+        return cls(list(keys), ordinary.repartition(*keys), large)
+
+    @property
+    def rows(self) -> DataFrame:
+        """The rows of all groups."""
+        return self.ordinary if self.large is None else self.ordinary.unionByName(self.large)
+
+    def medians(self, value: str, within: Sequence[str] = (), **also: Column) -> Groups:
+        """One row per group, or per part of it that agrees on ``within``.
+
+        It holds ``n_values``, the ``lower_median`` and ``median`` of the finite numbers in
+        ``value``, and the aggregates in ``also``.
+        """
+        part = [*self.keys, *within]
+        ascending = Window.partitionBy(*part).orderBy(value)
+        whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        ordinary = (
+            self.ordinary.select(
+                *part,
+                F.col(value).alias("lower_median"),
+                F.lead(value).over(ascending).alias("following"),
+                F.row_number().over(ascending).alias("rank"),
+                F.count("*").over(whole).alias("n_values"),
+                *(aggregate.over(whole).alias(name) for name, aggregate in also.items()),
+            )
+            .where("rank = (n_values + 1) div 2")
+            .withColumn("median", _midpoint(F.expr("if(n_values % 2 = 0, following, lower_median)")))
+            .drop("following", "rank")
+        )
+        return self._becoming(ordinary, lambda large: _medians_by_rank(large, part, value, also))
+
+    def with_median(self, name: str, value: Column) -> Groups:
+        """Add to each row its group's ``n_values`` and, as ``name``, its median of ``value``."""
+
+        def join_medians(large: DataFrame) -> DataFrame:
+            medians = _medians_by_rank(large.withColumn(name, value), self.keys, name, {})
+            lookup = medians.select(*self.keys, "n_values", F.col("median").alias(name))
+            return large.drop("n_values").join(materialize(lookup), self.keys)
+
+        group = Window.partitionBy(*self.keys)
+        added = {name: F.median(value).over(group), "n_values": F.count("*").over(group)}
+        return self._becoming(self.ordinary.withColumns(added), join_medians)
+
+    def with_previous(self, order: Sequence[str], carried: Sequence[str]) -> Groups:
+        """Add ``previous``: the ``order`` and ``carried`` columns of the group's row before.
+
+        ``order`` must be unique within a group. Each range of a large group is handed the last row
+        of the range before it.
+        """
+        current = F.struct(*order, *carried)
+
+        def across_ranges(large: DataFrame) -> DataFrame:
+            ranged, piece = _in_ranges(large, [*self.keys, *order]), [*self.keys, "range_no"]
+            along_group = Window.partitionBy(*self.keys).orderBy("range_no")
+            handovers = (
+                ranged.groupBy(*piece)
+                .agg(F.max(current).alias("last"))
+                .select(*piece, F.lag("last").over(along_group).alias("handed"))
+            )
+            in_range = F.lag(current).over(Window.partitionBy(*piece).orderBy(*order))
+            return (
+                ranged.join(handovers, piece)
+                .withColumn("previous", F.coalesce(in_range, "handed"))
+                .drop("range_no", "handed")
+            )
+
+        previous = F.lag(current).over(Window.partitionBy(*self.keys).orderBy(*order))
+        return self._becoming(self.ordinary.withColumn("previous", previous), across_ranges)
+
+    def _becoming(self, ordinary: DataFrame, of_large: Callable[[DataFrame], DataFrame]) -> Groups:
+        return Groups(self.keys, ordinary, None if self.large is None else of_large(self.large))
 
 
 def values_at_shares(
@@ -55,29 +123,27 @@ def values_at_shares(
 
     For values with few distinct levels, such as days: only their counts meet in one task.
     """
-    tallies = _tallies(rows, keys, F.col(value))
-    return tallies.groupBy(*keys, "n_values").agg(
-        *(
-            _first_value(F.col("reached") * 100 >= F.col("n_values") * percent).alias(name)
-            for name, percent in percents.items()
-        )
+    group = Window.partitionBy(*keys)
+    ranks = {
+        "reached": F.sum("count").over(group.orderBy(value)),
+        "n_values": F.sum("count").over(group),
+    }
+    picked = (
+        _first_value(value, f"reached * 100 >= n_values * {percent}").alias(name)
+        for name, percent in percents.items()
     )
+    tallies = rows.groupBy(*keys, value).count().withColumns(ranks)
+    return tallies.groupBy(*keys, "n_values").agg(*picked)
 
 
-def running_count(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: str,
-    stretch: Column,
-    name: str,
-    counted: Column | None = None,
+def running_total(
+    rows: DataFrame, keys: Sequence[str], order: str, stretch: Column, name: str, weight: Column
 ) -> DataFrame:
-    """Add ``name``: how many rows of the group, up to this one, there are or satisfy ``counted``.
+    """Add ``name``: the sum of ``weight`` over the group's rows up to this one.
 
     ``stretch`` cuts a group into runs of bounded length and must not decrease along ``order``.
-    Each stretch is counted by a task of its own, on top of the totals of those before it.
+    Each stretch is summed by a task of its own, on top of the totals of those before it.
     """
-    weight = F.lit(1) if counted is None else counted.cast("int")
     rows = rows.withColumn("stretch", F.struct(*keys, stretch.alias("position")))
     earlier = (
         Window.partitionBy(*(f"stretch.{key}" for key in keys))
@@ -87,86 +153,50 @@ def running_count(
     offsets = (
         rows.groupBy("stretch")
         .agg(F.sum(weight).alias("total"))
-        .select("stretch", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("offset"))
+        .select("stretch", F.sum("total").over(earlier).alias("offset"))
+        .where("offset IS NOT NULL")
     )
     so_far = Window.partitionBy("stretch").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        rows.join(offsets, "stretch")
-        .withColumn(name, F.col("offset") + F.sum(weight).over(so_far))
+        rows.join(offsets, "stretch", "left")
+        .withColumn(name, F.coalesce("offset", F.lit(0)) + F.sum(weight).over(so_far))
         .drop("stretch", "offset")
     )
 
 
-def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], carried: Sequence[str]
-) -> DataFrame:
-    """Add ``previous``: the ``order`` and ``carried`` columns of the row before, in each group.
-
-    Keys must not be null, and ``order`` must be unique within a group. If any group is large, the
-    rows are cut into even ranges, and each range is handed the last row of the one before it.
-    """
-    current = F.struct(*order, *carried)
-    if rows.groupBy(*keys).count().where(F.col("count") > WINDOW_GROUP_SIZE).isEmpty():
-        in_group = Window.partitionBy(*keys).orderBy(*order)
-        return rows.withColumn("previous", F.lag(current).over(in_group))
-
-    ranged = rows.repartitionByRange(*keys, *order)
-    pieces = materialize(ranged.withColumn("piece", F.spark_partition_id()))
-    across_pieces = Window.partitionBy(*keys).orderBy("piece")
-    handovers = (
-        pieces.groupBy(*keys, "piece")
-        .agg(F.max(current).alias("last"))
-        .select(*keys, "piece", F.lag("last").over(across_pieces).alias("handed"))
-    )
-    in_piece = Window.partitionBy(*keys, "piece").orderBy(*order)
-    return (
-        pieces.join(handovers, [*keys, "piece"])
-        .withColumn("previous", F.coalesce(F.lag(current).over(in_piece), "handed"))
-        .drop("piece", "handed")
-    )
-
-
 def commonest(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Each group's most frequent ``value``; ties go to the smallest."""
     ranked = F.struct((-F.col("count")).alias("rarity"), value)
     return rows.groupBy(*keys, value).count().groupBy(*keys).agg(F.min(ranked)[value].alias(value))
 
 
-def _middle_of_band(
-    rows: DataFrame, bands: DataFrame, keys: Sequence[str], value: str
+def _medians_by_rank(
+    rows: DataFrame, keys: list[str], value: str, also: dict[str, Column]
 ) -> DataFrame:
-    """The two middle values of groups, with everything outside their bands lumped at infinity."""
-    lumped = (
-        F.when(F.col(value) < F.col("band_low"), float("-inf"))
-        .when(F.col(value) > F.col("band_high"), float("inf"))
-        .otherwise(F.col(value))
+    """Fold equal values into counts, rank those range by range, and pick the middle ones."""
+    totals = rows.groupBy(*keys).agg(
+        F.count("*").alias("n_values"), *(column.alias(name) for name, column in also.items())
     )
-    banded = rows.join(bands.select(*keys, "band_low", "band_high"), list(keys))
-    doubled = F.col("reached") * 2
+    tallies = _in_ranges(rows.groupBy(*keys, value).count(), [*keys, value])
     return (
-        _tallies(banded, keys, lumped)
-        .groupBy(*keys)
-        .agg(
-            _first_value(doubled >= F.col("n_values")).alias("lower_median"),
-            _first_value(doubled > F.col("n_values")).alias("upper_median"),
-        )
+        running_total(tallies, keys, value, F.col("range_no"), "reached", F.col("count"))
+        .join(materialize(totals), keys)
+        .where("reached * 2 >= n_values AND (reached - count) * 2 <= n_values")
+        .groupBy(*totals.columns)
+        .agg(F.min(value).alias("lower_median"), F.max(value).alias("upper_median"))
+        .withColumn("median", _midpoint(F.col("upper_median")))
+        .drop("upper_median")
     )
 
 
-def _tallies(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
-    """Per distinct value, ``tallied``: the highest rank ``reached`` and the group's ``n_values``."""
-    group = Window.partitionBy(*keys)
-    return (
-        rows.groupBy(*keys, value.alias("tallied"))
-        .count()
-        .withColumns(
-            {
-                "reached": F.sum("count").over(group.orderBy("tallied")),
-                "n_values": F.sum("count").over(group),
-            }
-        )
-    )
+def _in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add a ``range_no`` that rises along ``order``. It is stored, as a rerun could cut elsewhere."""
+    return materialize(rows.repartitionByRange(*order).withColumn("range_no", F.spark_partition_id()))
+
+
+def _midpoint(upper_median: Column) -> Column:
+    return F.col("lower_median") / 2 + upper_median / 2
 
 
-def _first_value(is_far_enough: Column) -> Column:
-    return F.min(F.when(is_far_enough, F.col("tallied")))
+def _first_value(value: str, is_far_enough: str) -> Column:
+    return F.min(F.when(F.expr(is_far_enough), F.col(value)))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loamline.codes import UNRESOLVED, UPLAND_PROTOCOL, WETLAND_PROTOCOL
 from loamline.functions import identifiers
-from loamline.functions.dates import typed_date
+from loamline.functions.dates import typed_date, typed_date_text
 from loamline.operators.joins import look_up
 from loamline.profiles import per_profile, profile_is
 
@@ -148,6 +148,18 @@ def override_metadata(
     return _take_fields(matched, "typed", "overridden")
 
 
+def edited_metadata(lists: DataFrame, known: DataFrame) -> DataFrame:
+    """The rows of hand-completed sample lists that differ from all ``known`` ones, as typed in."""
+    columns = (*SAMPLE_KEY, *METADATA_COLUMNS)
+    return (
+        lists.select(*columns)
+        .dropna(subset=SAMPLE_KEY)
+        .subtract(known.select(*columns).distinct())
+        .withColumn("start_date_text", typed_date_text(F.col("start_date")))
+        .drop("start_date")
+    )
+
+
 def _take_fields(samples: DataFrame, source: str, condition: str) -> DataFrame:
     """Where ``condition`` holds, the fields of the struct ``source`` replace their namesakes."""
     replaced = {

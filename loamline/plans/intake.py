@@ -5,6 +5,7 @@ of all deliveries in the run have been evaluated. Every shuffle happens while a
 still share one row; they become a row each only in the stage that writes them.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -23,6 +24,8 @@ from loamline.sizing import is_small, spread
 from loamline.sources.tables import Tables
 from loamline.storage import materialize
 
+log = logging.getLogger(__name__)
+
 # Neighbouring rows stay together when a sheet is shared among tasks, as they compress far better.
 ROWS_KEPT_TOGETHER = 256
 
@@ -165,12 +168,19 @@ def write_load(
         outputs.spark,
         partial(outputs.append, MASTER, accepted),
         partial(outputs.append, REJECTS, rejected),
-        partial(outputs.append, VIOLATIONS, checked.violations),
+        partial(report_violations, checked, outputs),
     )
     outputs.log_attempts(attempts)
     return attempts
 
 
+def report_violations(checked: Checked, outputs: LoadOutputs) -> None:
+    """Write the violations, and warn if they stop any delivery."""
+    outputs.append(VIOLATIONS, checked.violations)
+    if not gates.stopped_deliveries(checked.violations).isEmpty():
+        log.warning("the gates stopped deliveries; see the violations of run %s", outputs.run_id)
+
+
 def appended_rows(attempts: DataFrame) -> DataFrame:
     """The master rows among the attempts, with their places on the sheets."""
     accepted, _ = measurements.split_rejects(attempts)

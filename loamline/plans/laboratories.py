@@ -18,8 +18,12 @@ def rerun_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the results of samples that a laboratory ran under several lab IDs."""
     result = [*SAMPLE_KEY, "parameter_raw"]
     place = F.shiftleft(F.col("row_no").cast("bigint"), 32) + F.col("column_no")
+    lines = materialize(intake.block_lines(Tables(spark, data_dir)))
+    with_several_lab_ids = materialize(
+        lines.groupBy(*SAMPLE_KEY).agg(F.count_distinct("lab_id").alias("n")).where("n > 1")
+    )
     runs = (
-        cells.clean(cells.unpivot(intake.block_lines(Tables(spark, data_dir))))
+        cells.clean(cells.unpivot(lines.join(with_several_lab_ids, SAMPLE_KEY, "left_semi")))
         .where(F.col("numeric_value") != NOT_APPLICABLE)
         .dropna(subset=[*result, "lab_id"])
         .groupBy(*result, "lab_id")
@@ -29,7 +33,7 @@ def rerun_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     difference = F.try_divide(200 * (high - low), F.abs(high) + F.abs(low))
     return (
         runs.groupBy(*result)
-        .agg(F.count("*").alias("n_runs"), F.min("value").alias("low"), F.max("value").alias("high"))
+        .agg(F.expr("count(*) AS n_runs"), F.min("value").alias("low"), F.max("value").alias("high"))
         .where("n_runs > 1")
         .withColumn("percent_difference", F.coalesce(difference, F.lit(0.0)))
     )

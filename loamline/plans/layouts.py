@@ -9,7 +9,6 @@ from loamline.plans import intake
 from loamline.profiles import profile_is
 from loamline.sources.tables import Tables
 from loamline.sources.workbooks import decode_workbooks
-from loamline.storage import materialize
 
 
 def rows_outside_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,10 +24,10 @@ def header_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def propose_layout_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose an anchor and row count wherever a counted block is registered wrongly or not at all."""
+    """Propose an anchor and row count for each counted block registered wrongly or not at all."""
     tables = Tables(spark, data_dir)
     counted = tables.deliveries.where(~profile_is(lambda profile: profile.by_id_range))
-    found = discovery.find_blocks(counted, tables.sheet_rows)
+    found = discovery.find_blocks(counted, intake.id_rows(tables))
     registration = ["delivery_id", "block_no", "anchor", "n_rows"]
     return found.join(tables.block_layouts, registration, "left_anti").select(*found.columns)
 
@@ -41,16 +40,8 @@ def read_unknown_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     decoded = decode_workbooks(tables.workbooks, tables.deliveries)
-    rows = intake.prefer_stored_rows(tables.sheet_rows, decoded.rows)
-    vocabulary = materialize(discovery.header_vocabulary(tables.crosswalk))
-    lines = discovery.cut_under_headers(tables.deliveries, intake.spread_rows(rows), vocabulary)
-    named = (
-        cells.unpivot(lines)
-        .withColumnRenamed("parameter_raw", "header_text")
-        .withColumn("header_key", discovery.header_key(F.col("header_text")))
-        .join(vocabulary, "header_key", "left")
-        .withColumn("parameter_raw", F.coalesce("parameter_native", "header_text"))
-    )
+    rows = intake.spread_rows(intake.prefer_stored_rows(tables.sheet_rows, decoded.rows))
+    named = discovery.cells_under_headers(tables.deliveries, rows, tables.crosswalk)
     return cells.clean(named).select(
         "delivery_id",
         "block_no",

@@ -11,10 +11,12 @@ from loamline.operators import samples
 from loamline.operators.similarity import within_one_edit
 from loamline.plans import intake
 from loamline.profiles import PROFILES
-from loamline.schemas import SAMPLE_METADATA
+from loamline.schemas import SAMPLE_METADATA, SAMPLE_OVERRIDES
 from loamline.sources.sample_lists import read_sample_lists, write_sample_lists
 from loamline.sources.tables import Tables
-from loamline.storage import materialize, output_folder
+from loamline.storage import materialize, output_folder, table_path
+
+_BY_HAND = [profile for profile in PROFILES if profile.completed_by_hand]
 
 
 def sample_roster(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,12 +47,38 @@ def export_sample_metadata(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the samples that are completed by hand to CSV files, and return them as read back."""
-    by_hand = [profile for profile in PROFILES if profile.completed_by_hand]
     folder = f"{output_folder(spark, 'export_sample_metadata', output_dir)}/sample_lists"
-    write_sample_lists(_matched(intake.of_profiles(Tables(spark, data_dir), by_hand)), folder)
+    write_sample_lists(_matched(intake.of_profiles(Tables(spark, data_dir), _BY_HAND)), folder)
     return read_sample_lists(spark, folder)
 
 
+def import_sample_metadata(
+    spark: SparkSession, data_dir: str, lists_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Turn what was changed in exported sample lists into typed-in entries, and return those.
+
+    They are appended to the ``sample_overrides`` in ``output_dir``; make that ``data_dir`` for the
+    next load to use them. Rows that say nothing new give no entry, so importing twice is harmless.
+    """
+    folder = output_folder(spark, "import_sample_metadata", output_dir)
+    return import_lists(Tables(spark, data_dir), read_sample_lists(spark, lists_dir), folder)
+
+
+def import_lists(tables: Tables, lists: DataFrame, folder: str) -> DataFrame:
+    """Append to the folder's ``sample_overrides`` an entry for each edited row of ``lists``."""
+    matched = materialize(_matched(intake.of_profiles(tables, _BY_HAND)).select(*SAMPLE_METADATA))
+    overridden = samples.override_metadata(matched, tables.sample_overrides).where("overridden")
+    edits = samples.edited_metadata(lists, matched.unionByName(overridden.drop("overridden")))
+    (last_id,) = tables.sample_overrides.selectExpr("coalesce(max(entry_id), 0)").first()
+    stamp = {
+        "entry_id": F.monotonically_increasing_id() + (last_id + 1),
+        "entered_at": F.localtimestamp(),
+    }
+    entries = materialize(materialize(edits).withColumns(stamp).select(*SAMPLE_OVERRIDES))
+    entries.write.mode("append").parquet(table_path(folder, "sample_overrides"))
+    return entries
+
+
 def suggest_event_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer each unresolved sample the catalog entries that are at most one typing slip away.
 
@@ -64,9 +92,8 @@ def suggest_event_matches(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(WETLAND_PROTOCOL),
         fold(F.col("sample_id")),
     )
-    probes = materialize(
-        unresolved.select(*samples.SAMPLE_KEY, F.explode(labels).alias("protocol", "label")).distinct()
-    )
+    probes = unresolved.select(*samples.SAMPLE_KEY, F.explode(labels).alias("protocol", "label"))
+    probes = materialize(probes.distinct())
     catalog = (
         _entries(tables.upland_events, UPLAND_PROTOCOL, "event_name")
         .unionByName(_entries(tables.wetland_soil, WETLAND_PROTOCOL, "chem"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loamline.operators import cells, graphs
+from loamline.operators.joins import found_in
 from loamline.operators.similarity import similar_sets
 from loamline.plans import intake
 from loamline.profiles import COUNTED_PROFILES
@@ -24,7 +25,7 @@ def diff_reissued_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(F.struct(*pair).alias("pair"), F.explode(F.array(*pair)).alias("delivery_id"))
         .withColumn("is_new", F.col("delivery_id") == F.col("pair.delivery_id"))
     )
-    compared = tables.replace(deliveries=tables.deliveries.join(sides, "delivery_id", "left_semi"))
+    compared = tables.replace(deliveries=found_in(tables.deliveries, sides, ["delivery_id"]))
     values = cells.unpivot(materialize(intake.block_lines(compared).join(sides, "delivery_id")))
     values = values.drop("delivery_id").select("pair.*", "*")
 

@@ -19,3 +19,4 @@ SELECT delivery_id, block_no, row_no, lab_cell AS lab_id,
         CASE WHEN NOT list_contains(words, cells[first_col + 1 + i])
             THEN cells[first_col + 1 + i] END) AS result_cells
 FROM members JOIN block_layouts USING (delivery_id, block_no)
+WHERE delivery_id IN (SELECT delivery_id FROM members WHERE block_no = 2)

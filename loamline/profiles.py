@@ -63,6 +63,14 @@ PROFILES = (ID_RANGE, THREE_BLOCKS, TWO_BLOCKS, HAND_METADATA)
 COUNTED_PROFILES = tuple(profile for profile in PROFILES if not profile.by_id_range)
 
 
+def profile_named(name: str) -> Profile:
+    """The profile of that name. Raises ``ValueError`` if there is none."""
+    by_name = {profile.name: profile for profile in PROFILES}
+    if name not in by_name:
+        raise ValueError(f"no profile is named {name}; choose from {', '.join(by_name)}")
+    return by_name[name]
+
+
 def profile_is(rule: Callable[[Profile], bool]) -> Column:
     """Whether the row's ``profile`` is a known one for which ``rule`` holds."""
     return profile_in([profile for profile in PROFILES if rule(profile)])

@@ -3,46 +3,45 @@
 import math
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-MEBIBYTE = 2**20
-
-# Any one task can take this much Parquet, so neither a hot key nor another scan of it matters.
-SMALL_INPUT_BYTES = 8 * MEBIBYTE
 
 # Below the first size a task is not worth starting. From the second on, a file has row groups
 # enough to keep a core busy.
-FEWEST_BYTES_PER_TASK = MEBIBYTE // 8
-ROW_GROUP_BYTES = 4 * MEBIBYTE
+FEWEST_BYTES_PER_TASK = 128 * 2**10
+ROW_GROUP_BYTES = 8 * 2**20
 
 MOST_ROWS_PER_TASK = 1_000_000
 
 
 def input_bytes(frame: DataFrame) -> int:
-    """The size of the files behind ``frame``, from their listing. Other sources count as huge."""
+    """The size of the files behind ``frame``, from their listing. Unknown sizes count as huge."""
     scans = frame._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(scans.apply(n).computeStats().sizeInBytes()) for n in range(scans.size()))
 
 
 def is_small(frame: DataFrame) -> bool:
-    """Whether all that ``frame`` reads is within ``SMALL_INPUT_BYTES``."""
-    return input_bytes(frame) <= SMALL_INPUT_BYTES
+    """Whether all that ``frame`` reads is within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    Any one task can take that much, so neither a hot key in it nor another scan of it matters.
+    """
+    settings = frame.sparkSession._jsparkSession.sessionState().conf()
+    return input_bytes(frame) <= settings.autoBroadcastJoinThreshold()
 
 
 def spread(scan: DataFrame, *keys: str | Column) -> DataFrame:
-    """Share out, by ``keys``, a scan of too few row groups to occupy all cores.
+    """Share out, evenly or by ``keys``, a scan of too few row groups to occupy all cores.
 
     Meant for modest inputs ahead of costly work per row. A large input is returned as it is.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     size = input_bytes(scan)
     n_tasks = min(cores, size // FEWEST_BYTES_PER_TASK)
-    if size >= cores * ROW_GROUP_BYTES or len(scan._jdf.inputFiles()) >= n_tasks:
+    if n_tasks < 2 or size >= cores * ROW_GROUP_BYTES:
         return scan
-    return scan.repartition(n_tasks, F.xxhash64(*keys))
+    return scan.repartition(n_tasks, *keys)
 
 
 def task_count(frame: DataFrame, n_rows: int, fewest_rows_per_task: int) -> int:
     """Tasks enough to hold ``n_rows`` in memory and, as far as the rows go, to use all cores."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return max(min(cores, n_rows // fewest_rows_per_task), math.ceil(n_rows / MOST_ROWS_PER_TASK), 1)
+    worth_starting = min(cores, n_rows // fewest_rows_per_task)
+    return max(worth_starting, math.ceil(n_rows / MOST_ROWS_PER_TASK), 1)

@@ -137,4 +137,4 @@ def replay(job: StreamJob, n_waves: int = REPLAY_WAVES) -> None:
 
 def _write_waves(rows: DataFrame, n_waves: int, folder: str) -> None:
     wave = F.pmod(F.xxhash64(*rows.columns), F.lit(n_waves))
-    spread(rows, *rows.columns).withColumn("wave", wave).write.partitionBy("wave").parquet(folder)
+    spread(rows).withColumn("wave", wave).write.partitionBy("wave").parquet(folder)

@@ -5,10 +5,12 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from loamline.definitions import definition
 from loamline.schemas import INPUT_TABLES
+from loamline.storage import table_path
 
 SPARK_TYPES = {
     "VARCHAR": "string",
@@ -24,14 +26,27 @@ SPARK_TYPES = {
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB session with a view of each input table in the folder."""
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"threads": 2})
     for name in INPUT_TABLES:
         path = Path(folder) / f"{name}.parquet"
         if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).to_view(name)
     return connection
 
 
+def query(folder: str, sql: str) -> list[tuple]:
+    """The rows that DuckDB gives for a query over the input tables in the folder."""
+    with duck(folder) as connection:
+        return connection.sql(sql).fetchall()
+
+
+def stored(folder: Path | str, table: str, *columns: str) -> list[tuple]:
+    """Some or all columns of a table that a job wrote, read without Spark."""
+    rows = pq.read_table(table_path(str(folder), table), columns=list(columns) or None)
+    return [tuple(row.values()) for row in rows.to_pylist()]
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
 
