@@ -12,6 +12,7 @@ from loamline.functions.text import fold
 from loamline.functions.values import decimal_number
 from loamline.models import training
 from loamline.operators.cells import unpivot
+from loamline.operators.joins import stored_unless_small
 from loamline.plans import intake
 from loamline.session import run_together
 from loamline.sinks.publishing import publish
@@ -56,7 +57,7 @@ def recognize_columns(
         unpivot(intake.block_lines(tables).join(received, "delivery_id"))
         .groupBy(*_COLUMN, "parameter_raw", "is_early", token(F.col("raw_value")).alias("token"))
         .count()
-        .join(declared, "parameter_raw", "left")
+        .join(stored_unless_small(declared), "parameter_raw", "left")
         .withColumn("in_training", F.expr("is_early AND observed IS NOT NULL"))
     )
     columns = bags.groupBy(*_COLUMN, "observed", "in_training").agg(F.sum("count").alias("n_values"))
@@ -110,7 +111,7 @@ def likeliest_labels(bags: DataFrame, columns: DataFrame, model: DataFrame) -> D
         bags.join(gains, "token")
         .groupBy(*_COLUMN, "label")
         .agg(F.expr("sum(count * gain) AS gain"))
-        .join(costs, "label")
+        .join(stored_unless_small(costs), "label")
         .join(columns, _COLUMN)
         .groupBy(*_COLUMN)
         .agg(F.expr("min(struct(n_values * cost - gain, label)).label AS label"))

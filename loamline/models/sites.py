@@ -130,10 +130,9 @@ def _best_centres(sites: DataFrame) -> list[list[float]]:
     if sites.isEmpty():
         return [[0.0] * len(FEATURES)]
     vectors = sites.select(array_to_vector("profile").alias("features")).persist()
-    starts = (
-        partial(KMeans(k=N_SOIL_TYPES, maxIter=100, tol=0.005, seed=seed).fit, vectors)
-        for seed in range(KMEANS_STARTS)
-    )
+    # Only the row solver copes with fewer different profiles than types.
+    k_means = partial(KMeans, k=N_SOIL_TYPES, maxIter=100, tol=0.005, solver="row")
+    starts = (partial(k_means(seed=seed).fit, vectors) for seed in range(KMEANS_STARTS))
     try:
         models = run_together(sites.sparkSession, *starts)
     finally:

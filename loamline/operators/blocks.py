@@ -6,7 +6,7 @@ is joined to the sheet rows, so the plan is the same for any number of sheets an
 
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loamline.functions.identifiers import harmonize_sample_id, in_id_range, is_id_range
@@ -139,15 +139,17 @@ def without_results(rows: DataFrame, deliveries: DataFrame) -> DataFrame:
 def _next_hits(sheets: DataFrame, layouts: DataFrame, rows: DataFrame) -> DataFrame:
     """The first rows that carry each anchor, below what is already placed on their sheet.
 
-    Spark applies the limit within each task before the shuffle, so no sheet is sorted whole.
+    The window's key is a struct so that it gets a shuffle of its own. Spark then applies the limit
+    in every task before it, and no task has to sort all occurrences of an anchor.
     """
     cursors = sheets.selectExpr("delivery_id", "first_col", "element_at(ends, -1) AS below")
+    down_the_sheet = Window.partitionBy(F.struct("delivery_id", "anchor")).orderBy("row_no")
     return (
         rows.join(cursors, "delivery_id")
         .where("row_no > below")
         .select("delivery_id", lab_id_cell().alias("anchor"), "row_no")
         .join(layouts, ["delivery_id", "anchor"], "left_semi")
-        .selectExpr("*", "row_number() OVER (PARTITION BY delivery_id, anchor ORDER BY row_no) nth")
+        .withColumn("nth", F.row_number().over(down_the_sheet))
         .where(f"nth <= {HITS_PER_PASS}")
     )
 

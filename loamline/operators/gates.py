@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from loamline.codes import UNRESOLVED
 from loamline.functions.sheet import ID_CELLS, filled_width
 from loamline.operators.cells import unpivot
-from loamline.operators.joins import missing_from
+from loamline.operators.joins import missing_from, stored_unless_small
 from loamline.operators.samples import SAMPLE_KEY
 from loamline.profiles import per_profile, profile_is
 
@@ -144,7 +144,7 @@ def _parameter_violations(cells: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Delivered names with no definition or with several, found in one pass over the cells."""
     definitions = crosswalk.groupBy(F.col("parameter_native").alias("parameter_raw")).count()
     unclear = (
-        cells.join(definitions, "parameter_raw", "left")
+        cells.join(stored_unless_small(definitions), "parameter_raw", "left")
         .where("count IS DISTINCT FROM 1")
         .withColumn("stops_load", F.isnull("count"))
     )

@@ -1,7 +1,8 @@
-"""Joins that stay parallel when one key fills much of their right side.
+"""Joins that stay parallel when one key fills much of either side.
 
-Spark splits a skewed partition on either side of an inner join, but only on the left side of an
-outer, semi or anti join. A placeholder such as ``no bag`` in a catalog would end up in one task.
+Spark splits a skewed partition on both sides of an inner join, but only on the left side of an
+outer, semi or anti join, so a placeholder such as ``no bag`` in a catalog would end up in one task.
+And it splits nothing when a side comes straight out of an aggregation on the join's keys.
 """
 
 from collections.abc import Sequence
@@ -12,6 +13,11 @@ from loamline.sizing import is_small
 from loamline.storage import materialize
 
 
+def stored_unless_small(rows: DataFrame) -> DataFrame:
+    """``rows`` ready to be joined or read many times: stored, unless computing them is cheap."""
+    return rows if is_small(rows) else materialize(rows)
+
+
 def found_in(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key is in ``lookup``."""
     return rows.join(_keys_of(lookup, keys), list(keys), "left_semi")
@@ -27,10 +33,11 @@ def look_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFram
     if is_small(lookup):
         return rows.join(lookup, list(keys), "left")
     rows = materialize(rows)
-    matched = rows.join(lookup, list(keys))
-    return matched.unionByName(missing_from(rows, lookup, keys), allowMissingColumns=True)
+    matched = materialize(rows.join(lookup, list(keys)))
+    return matched.unionByName(missing_from(rows, matched, keys), allowMissingColumns=True)
 
 
 def _keys_of(lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each task folds its own repeats of a key before the shuffle."""
-    return lookup.select(*keys) if is_small(lookup) else lookup.select(*keys).distinct()
+    found = lookup.select(*keys)
+    return found if is_small(found) else materialize(found.distinct())

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from loamline import codes
 from loamline.functions.values import decimal_number, is_categorical, is_finite
+from loamline.operators.joins import stored_unless_small
 from loamline.profiles import CATEGORICAL_PREFIXES
 from loamline.schemas import MASTER
 from loamline.storage import materialize
@@ -69,7 +70,7 @@ def relabel(master: DataFrame, crosswalk: DataFrame) -> DataFrame:
         name: F.when(is_clear, F.col("labels")[name]).otherwise(F.col(name)) for name in _LABELS
     }
     return (
-        master.join(definitions, "parameter_raw", "left")
+        master.join(stored_unless_small(definitions), "parameter_raw", "left")
         .withColumns({**labels, "outcome": outcome})
         .select(*MASTER, "outcome")
     )

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from loamline.codes import UNRESOLVED, UPLAND_PROTOCOL, WETLAND_PROTOCOL
 from loamline.functions import identifiers
 from loamline.functions.dates import typed_date, typed_date_text
-from loamline.operators.joins import look_up
+from loamline.operators.joins import found_in, look_up, stored_unless_small
 from loamline.profiles import per_profile, profile_is
+from loamline.sizing import is_small
+from loamline.storage import materialize
 
 SAMPLE_KEY = ["delivery_id", "sample_id"]
 METADATA_COLUMNS = ("protocol", "site_name", "event_name", "start_date")
@@ -90,7 +92,13 @@ def match_wetland(samples: DataFrame, catalog: DataFrame) -> DataFrame:
 def resolve_events(
     roster: DataFrame, upland_events: DataFrame, wetland_events: DataFrame, wetland_soil: DataFrame
 ) -> DataFrame:
-    """The roster's metadata from both field catalogs, the wetland one taking precedence."""
+    """The roster's metadata from both field catalogs, the wetland one taking precedence.
+
+    A small load first picks its own bags out of a large catalog, which then needs no shuffle.
+    """
+    if is_small(roster) and not is_small(wetland_soil):
+        labels = roster.selectExpr("sample_id AS chem")
+        wetland_soil = materialize(found_in(wetland_soil, labels, ["chem"]))
     upland = match_upland(roster, upland_events)
     return match_wetland(upland, wetland_catalog(wetland_events, wetland_soil))
 
@@ -142,7 +150,7 @@ def override_metadata(
     )
     current = current_overrides(entries).select(*SAMPLE_KEY, typed.alias("typed"))
     has_entry = F.isnotnull("typed")
-    matched = samples.join(current, SAMPLE_KEY, "left").withColumn(
+    matched = samples.join(stored_unless_small(current), SAMPLE_KEY, "left").withColumn(
         "overridden", has_entry if applies is None else has_entry & applies
     )
     return _take_fields(matched, "typed", "overridden")

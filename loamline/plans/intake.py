@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loamline.operators import blocks, gates, measurements, samples
-from loamline.operators.joins import missing_from
+from loamline.operators.joins import missing_from, stored_unless_small
 from loamline.operators.measurements import NonDetects
 from loamline.profiles import Profile, profile_in, profile_is
 from loamline.schemas import SAMPLE_OVERRIDES, TRACED_MASTER, empty_table
@@ -148,13 +148,10 @@ def admit(checked: Checked, non_detects: NonDetects = NonDetects.OFF) -> DataFra
     """The attempted inserts of the deliveries that pass.
 
     Stopped deliveries are taken out of the narrow metadata, and their lines fall away in its join.
-    Each output table reads the attempts anew, so that join is stored unless it is cheap.
     """
     stopped = gates.stopped_deliveries(checked.violations)
     passing = missing_from(checked.samples, stopped, ["delivery_id"])
-    lines = measurements.attach_metadata(checked.lines, passing)
-    if not is_small(lines):
-        lines = materialize(lines)
+    lines = stored_unless_small(measurements.attach_metadata(checked.lines, passing))
     return measurements.form_attempts(lines, checked.crosswalk, non_detects)
 
 

@@ -88,7 +88,7 @@ def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
         .where("delivery_id IS NOT NULL")
         .join(scanned, "delivery_id", "left_anti")
     )
-    return materialize(scanned.unionByName(empty))
+    return scanned.unionByName(empty)
 
 
 def write_workbook_folder(workbooks: DataFrame, folder: str) -> None:

@@ -1,6 +1,7 @@
 """One Spark session for all tests, and the folders of input tables that they share."""
 
 import os
+from contextlib import chdir
 
 import pytest
 
@@ -15,7 +16,6 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A zone with daylight saving exposes any timestamp that is not kept zone-less, and the
         # JVM's quick compiler alone suits many tiny jobs.
         "spark.sql.session.timeZone": "America/Denver",
@@ -23,7 +23,9 @@ def spark(tmp_path_factory):
             "-Duser.timezone=America/Denver -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
         ),
     }
-    session = build_session("local[*]", settings)
+    # Started elsewhere, Python workers cannot import the package, just as on a cluster.
+    with chdir(tmp_path_factory.mktemp("elsewhere")):
+        session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
