@@ -77,13 +77,13 @@ def _parameters(job: Job) -> list[inspect.Parameter]:
 
 
 def _add_job_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    is_required = parameter.default is parameter.empty
     if parameter.name == "database":
-        command.add_argument("--jdbc-url", help="the database; an embedded trial one if left out")
+        command.add_argument("--jdbc-url", required=is_required, help="the database")
         command.add_argument(
             "--jdbc-properties", type=Path, help="a file of NAME=VALUE lines, such as the password"
         )
         return
-    is_required = parameter.default is parameter.empty
     command.add_argument(
         f"--{parameter.name.replace('_', '-')}",
         type=int if parameter.annotation is int else str,

@@ -16,6 +16,7 @@ from loamline.plans import (
     maintenance,
     matching,
     preflight,
+    registration,
     reissues,
     resumable,
 )
@@ -24,6 +25,10 @@ from loamline.streaming import deliveries, metadata, statistics
 Job = Callable[..., DataFrame]
 
 TOPICS: dict[str, tuple[Job, ...]] = {
+    "Setting up": (
+        registration.register_deliveries,
+        databases.fetch_lookups,
+    ),
     "Loading": (
         loading.load_all_deliveries,
         loading.load_id_range,

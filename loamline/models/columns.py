@@ -60,7 +60,9 @@ def recognize_columns(
         .join(stored_unless_small(declared), "parameter_raw", "left")
         .withColumn("in_training", F.expr("is_early AND observed IS NOT NULL"))
     )
-    columns = bags.groupBy(*_COLUMN, "observed", "in_training").agg(F.sum("count").alias("n_values"))
+    columns = bags.groupBy(*_COLUMN, "observed", "in_training").agg(
+        F.sum("count").alias("n_values")
+    )
 
     model, columns = run_together(
         spark,

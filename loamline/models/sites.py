@@ -49,7 +49,7 @@ class SiteProfiles:
 
 
 def site_profiles(master: DataFrame) -> SiteProfiles:
-    """The mean logarithms of the sites that have all ``FEATURES``, standardised over those sites."""
+    """The mean logarithms of the sites that have all ``FEATURES``, standardised over them."""
     logs = materialize(
         with_logarithm(known(master, "site_name"))
         .where(F.col(PARAMETER).isin(*FEATURES))

@@ -118,7 +118,8 @@ def fit_density_curve(visits: DataFrame) -> PipelineModel:
 def fit_texture_forest(visits: DataFrame) -> PipelineModel:
     """A random forest, on rows laid out by visit so that their stored order makes no difference."""
     n_tasks = task_count(visits, visits.count(), _FEWEST_VISITS_PER_TASK)
-    classes = StringIndexer(inputCol="observed", outputCol="label", handleInvalid="keep").fit(visits)
+    indexer = StringIndexer(inputCol="observed", outputCol="label", handleInvalid="keep")
+    classes = indexer.fit(visits)
     filled = {f"{name}_filled": f"coalesce({name}, {_MISSING})" for name in ROUTINE_CHEMISTRY}
     stages = [
         _adding_columns(filled),

@@ -61,7 +61,7 @@ def unpivot_with_gaps(lines: DataFrame) -> DataFrame:
 
 
 def normalize(cells: DataFrame) -> DataFrame:
-    """Add the ``value_text`` of each cell, and whether it says ``no_data`` or is a ``non_detect``."""
+    """Add each cell's ``value_text``, and whether it says ``no_data`` or is a ``non_detect``."""
     raw_value, value_text = F.col("raw_value"), F.col("value_text")
     verbatim = profile_is(lambda profile: not profile.cleans_values)
     normalized = normalize_value(raw_value, F.col("no_data_marker"))
@@ -103,7 +103,7 @@ def clean(cells: DataFrame) -> DataFrame:
         .when(F.isnull("numeric_value"), REJECTED)
         .otherwise(ACCEPTED)
     )
-    accepted_value = F.expr("CASE WHEN raw_value IS NOT NULL AND NOT no_data THEN numeric_value END")
+    accepted_value = F.expr("if(raw_value IS NULL OR no_data, NULL, numeric_value)")
     return read_numbers(normalize(cells)).withColumns(
         {"outcome": outcome, "numeric_value": accepted_value}
     )

@@ -85,7 +85,8 @@ def unresolved(samples: DataFrame) -> DataFrame:
 
 def count_parameters(cells: DataFrame, *also_by: str) -> DataFrame:
     """How many cells each delivery has under each parameter name."""
-    return cells.groupBy("delivery_id", "parameter_raw", *also_by).agg(F.expr("count(*) AS n_cells"))
+    by_name = cells.groupBy("delivery_id", "parameter_raw", *also_by)
+    return by_name.agg(F.count("*").alias("n_cells"))
 
 
 def unmapped(cells: DataFrame, crosswalk: DataFrame) -> DataFrame:

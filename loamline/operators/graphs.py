@@ -36,10 +36,10 @@ def find_roots(links: DataFrame) -> DataFrame:
 
 
 def connected_groups(edges: DataFrame) -> DataFrame:
-    """For ``edges`` between ``one`` and ``other``: each ``node`` with its group's smallest, ``root``.
+    """For edges between ``one`` and ``other``: each ``node`` with its group's smallest, ``root``.
 
     The smallest nodes themselves are left out. Each step hangs every node under its smallest
-    neighbour and contracts the trees, so no neighbourhood is ever gathered in one place.
+    neighbour and collapses the trees, so no neighbourhood is ever gathered in one place.
     """
     edges = materialize(_descending(edges))
     merged = edges.selectExpr("one AS node", "other AS root").where("false")

@@ -33,16 +33,25 @@ def has_event() -> Column:
     return F.col("event_name").isNotNull() & (F.col("event_name") != codes.UNRESOLVED)
 
 
-def latest_results(loaded: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """For each ``MERGE_KEY`` among loaded rows, those of the delivery that was received last."""
+def latest_results(loaded: DataFrame, samples: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """For each ``MERGE_KEY`` among loaded rows, those of the delivery that was received last.
+
+    The ``samples`` show which visits have several deliveries. Only their results are shuffled.
+    """
+    visits = samples.groupBy("event_name").agg(
+        F.expr("min(delivery_id) < max(delivery_id) AS is_contested")
+    )
+    contested = materialize(visits.where("is_contested"))
     incoming = loaded.where(has_event())
+    rivals = materialize(incoming.join(contested, "event_name", "left_semi"))
     winners = (
-        incoming.select(*MERGE_KEY, "delivery_id")
+        rivals.select(*MERGE_KEY, "delivery_id")
         .join(deliveries, "delivery_id")
         .groupBy(*MERGE_KEY)
         .agg(F.max(F.struct("received_at", "delivery_id")).delivery_id.alias("delivery_id"))
     )
-    return incoming.join(winners, [*MERGE_KEY, "delivery_id"], "left_semi")
+    winning = rivals.join(winners, [*MERGE_KEY, "delivery_id"], "left_semi")
+    return incoming.join(contested, "event_name", "left_anti").unionByName(winning)
 
 
 def relabel(master: DataFrame, crosswalk: DataFrame) -> DataFrame:

@@ -68,8 +68,8 @@ def attach_metadata(lines: DataFrame, samples: DataFrame) -> DataFrame:
 
     Joining lines and not cells shuffles one row per sample, not one per result.
     """
-    metadata = samples.selectExpr(*SAMPLE_KEY, *METADATA_COLUMNS, "year(start_date) AS year_sampled")
-    return lines.join(metadata, SAMPLE_KEY)
+    metadata = samples.select(*SAMPLE_KEY, *METADATA_COLUMNS)
+    return lines.join(metadata.withColumn("year_sampled", F.year("start_date")), SAMPLE_KEY)
 
 
 def reject_non_numbers(cells: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ _FEWEST_POINTS_PER_TASK = 8_192
 
 
 def nearest_neighbors(points: DataFrame, k: int) -> DataFrame:
-    """For points with a unique ``name`` and a ``vector``: ``k`` rows of ``neighbor``, ``rank``, ``distance``.
+    """For each ``name`` with a ``vector``: ``k`` rows of ``neighbor``, ``rank`` and ``distance``.
 
     Points are sorted along several Z-order curves, each turned and shifted differently, and
     compared with those near them on any curve. Sorting shares them evenly among tasks, however many

@@ -69,7 +69,7 @@ class Groups:
                 *(aggregate.over(whole).alias(name) for name, aggregate in also.items()),
             )
             .where("rank = (n_values + 1) div 2")
-            .withColumn("median", _midpoint(F.expr("if(n_values % 2 = 0, following, lower_median)")))
+            .withColumn("median", _midpoint("if(n_values % 2 = 0, following, lower_median)"))
             .drop("following", "rank")
         )
         return self._becoming(ordinary, lambda large: _medians_by_rank(large, part, value, also))
@@ -184,18 +184,19 @@ def _medians_by_rank(
         .where("reached * 2 >= n_values AND (reached - count) * 2 <= n_values")
         .groupBy(*totals.columns)
         .agg(F.min(value).alias("lower_median"), F.max(value).alias("upper_median"))
-        .withColumn("median", _midpoint(F.col("upper_median")))
+        .withColumn("median", _midpoint("upper_median"))
         .drop("upper_median")
     )
 
 
 def _in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add a ``range_no`` that rises along ``order``. It is stored, as a rerun could cut elsewhere."""
-    return materialize(rows.repartitionByRange(*order).withColumn("range_no", F.spark_partition_id()))
+    """Add a ``range_no`` that rises along ``order``; stored, as a rerun could cut elsewhere."""
+    ranged = rows.repartitionByRange(*order)
+    return materialize(ranged.withColumn("range_no", F.spark_partition_id()))
 
 
-def _midpoint(upper_median: Column) -> Column:
-    return F.col("lower_median") / 2 + upper_median / 2
+def _midpoint(upper_median: str) -> Column:
+    return F.expr(f"lower_median / 2 + {upper_median} / 2")
 
 
 def _first_value(value: str, is_far_enough: str) -> Column:

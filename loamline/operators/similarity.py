@@ -125,7 +125,7 @@ def _side(rows: DataFrame, side: str, *renamed: str) -> DataFrame:
 
 
 def _candidates(shared: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs of sets whose rarest common element leaves both enough others to reach the threshold."""
+    """Pairs of sets whose rarest common element leaves enough others to reach the threshold."""
     commonest_first = Window.partitionBy("set_id").orderBy(F.desc("rarity"))
     limits = (
         shared.groupBy("set_id", "size", "rarity")

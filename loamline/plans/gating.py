@@ -58,7 +58,7 @@ def preview_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the values that a load would refuse, by file and cell, to send back to the laboratory."""
+    """List the values that a load would refuse, by file and cell, for asking the laboratory."""
     tables = Tables(spark, data_dir)
     _, rejected = measurements.split_rejects(intake.admit(intake.check(tables), NonDetects.INLINE))
     return (

@@ -33,7 +33,9 @@ def rerun_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     difference = F.try_divide(200 * (high - low), F.abs(high) + F.abs(low))
     return (
         runs.groupBy(*result)
-        .agg(F.expr("count(*) AS n_runs"), F.min("value").alias("low"), F.max("value").alias("high"))
+        .agg(
+            F.count("*").alias("n_runs"), F.min("value").alias("low"), F.max("value").alias("high")
+        )
         .where("n_runs > 1")
         .withColumn("percent_difference", F.coalesce(difference, F.lit(0.0)))
     )

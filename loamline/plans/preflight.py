@@ -28,11 +28,12 @@ def validate_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     column, which the other jobs would read as nulls.
     """
     tables = Tables(spark, data_dir)
-    counts = (_count_faults(tables.read_verified(name), name) for name in INPUT_RULES)
+    counts = (count_faults(tables.read_verified(name), name) for name in INPUT_RULES)
     return reduce(DataFrame.unionByName, counts)
 
 
-def _count_faults(rows: DataFrame, name: str) -> DataFrame:
+def count_faults(rows: DataFrame, name: str) -> DataFrame:
+    """One row on how far ``rows`` break the ``INPUT_RULES`` of the table of that name."""
     key, required = INPUT_RULES[name]
     is_incomplete = " OR ".join(f"{column} IS NULL" for column in (*key, *required))
     per_key = rows.groupBy(*key).agg(

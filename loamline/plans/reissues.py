@@ -112,7 +112,7 @@ def sample_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def group_identities(lines: DataFrame) -> DataFrame:
-    """Each distinct pair of ``lab_id`` and ``sample_id`` with its group's smallest lab ID and size."""
+    """Each distinct ``lab_id`` and ``sample_id`` with its group's smallest lab ID and size."""
     pairs = materialize(lines.dropna().distinct())
     # Linking the lab IDs of a label to its smallest one takes the labels out of the graph, and
     # with them the many pairs that touch nothing else.

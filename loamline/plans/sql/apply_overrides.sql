@@ -7,4 +7,5 @@ SELECT delivery_id, lab_id, sample_id, o.protocol, o.site_name, o.event_name,
     true AS overridden
 FROM resolve_sample_events JOIN current_overrides o USING (delivery_id, sample_id)
 UNION ALL
-SELECT *, false FROM resolve_sample_events ANTI JOIN current_overrides USING (delivery_id, sample_id)
+SELECT *, false
+FROM resolve_sample_events ANTI JOIN current_overrides USING (delivery_id, sample_id)

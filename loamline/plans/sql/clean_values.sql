@@ -3,7 +3,8 @@
 WITH cleaned AS (
     SELECT c.*,
         CASE WHEN profile = 'id_range' THEN raw_value
-            WHEN no_data_marker <> '' THEN replace(replace(raw_value, no_data_marker, 'ND'), ' ', '')
+            WHEN no_data_marker <> ''
+                THEN replace(replace(raw_value, no_data_marker, 'ND'), ' ', '')
             ELSE replace(raw_value, ' ', '') END AS value_text,
         profile <> 'id_range' AND value_text = 'ND' AS no_data,
         CASE WHEN no_data THEN NULL

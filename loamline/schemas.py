@@ -116,7 +116,7 @@ INPUT_TABLES: Mapping[str, Schema] = {
 
 
 class SchemaError(ValueError):
-    """A table is absent, lacks a declared column or holds one in another type."""
+    """A table is absent, or its columns or keys are not as declared."""
 
 
 def ddl(schema: Schema) -> str:

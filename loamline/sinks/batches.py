@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loamline.schemas import Schema, ddl, empty_table
-from loamline.storage import Folder, table_path
+from loamline.storage import Folder, materialize, table_path
 
 _PREFIX = "batch="
 
@@ -67,7 +67,7 @@ class GrowingTable:
     schema: Schema
 
     def append(self, rows: DataFrame, batch: OpenBatch) -> DataFrame:
-        """Store ``rows`` as this table's part of the batch; returns it for as long as that is open."""
+        """Store ``rows`` as this table's part of the batch; the result lasts while it is open."""
         path = table_path(batch.folder, self.name)
         rows.selectExpr(*self.schema).write.parquet(path)
         return self.batches.spark.read.schema(ddl(self.schema)).parquet(path)
@@ -98,23 +98,27 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, batch: OpenBatch) -> None:
         """Store ``rows`` as this table's part of the batch."""
         if batch.number % BATCHES_PER_SNAPSHOT == 0 and self._stored.batches.numbers():
-            changes = rows.selectExpr(*self._stored.schema, "1 AS batch")
-            rows = self._merge(self.read().withColumn("batch", F.lit(0)), changes)
+            changes = materialize(rows.selectExpr(*self._stored.schema), self._stored.batches.spark)
+            earlier = self.read().withColumn("batch", F.lit(0))
+            kept = self._unreplaced(earlier, changes.withColumn("batch", F.lit(1)))
+            rows = kept.unionByName(changes)
         self._stored.append(rows, batch)
 
     def read(self) -> DataFrame:
         """For each key, its rows in the last batch that holds it."""
-        numbers = self._stored.batches.numbers()
-        snapshot = [n for n in numbers if n % BATCHES_PER_SNAPSHOT == 0][-1:] or numbers[:1]
-        base = self._stored.read_numbered(snapshot)
-        if later := [n for n in numbers if n > snapshot[0]]:
-            return self._merge(base, self._stored.read_numbered(later))
-        return base.drop("batch")
-
-    def _merge(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        numbers, read = self._stored.batches.numbers(), self._stored.read_numbered
+        last_snapshot = max((n for n in numbers if n % BATCHES_PER_SNAPSHOT == 0), default=0)
+        in_force = [n for n in numbers if n >= last_snapshot]
+        latest = read(in_force[-1:]).drop("batch")
+        if len(in_force) < 2:
+            return latest
+        return self._unreplaced(read(in_force[:-1]), read(in_force[1:])).unionByName(latest)
+
+    def _unreplaced(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        """The rows whose key no later batch of ``changes`` holds."""
         newest = changes.groupBy(*(F.col(key).alias(f"newest_{key}") for key in self._keys)).agg(
             F.max("batch").alias("newest_batch")
         )
         same_key = " AND ".join(f"{key} <=> newest_{key}" for key in self._keys)
         replaced = F.expr(f"{same_key} AND batch < newest_batch")
-        return base.unionByName(changes).join(newest, replaced, "left_anti").drop("batch")
+        return rows.join(newest, replaced, "left_anti").drop("batch")

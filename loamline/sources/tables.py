@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
 
-from loamline.schemas import INPUT_TABLES, ddl, require_schema
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+
+from loamline.schemas import INPUT_TABLES, ddl, empty_table, require_schema
 from loamline.session import JOB_SETTINGS, set_unless_chosen
-from loamline.storage import table_path
+from loamline.storage import Folder, table_path
+
+log = logging.getLogger(__name__)
+
+# Sheets may all come in one form, and nothing may have been typed in yet.
+OPTIONAL_TABLES = ("sheet_rows", "workbooks", "sample_overrides")
 
 
 def _table(name: str) -> property:
@@ -44,17 +51,22 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         """The table of that name."""
         if name not in self._opened:
-            reader = self.spark.read.schema(ddl(INPUT_TABLES[name]))
-            self._opened[name] = reader.parquet(table_path(self._folder, name))
+            self._opened[name] = self._open(name, self.spark.read.schema(ddl(INPUT_TABLES[name])))
         return self._opened[name]
 
     def read_verified(self, name: str) -> DataFrame:
         """The stored table, after checking that its files hold the declared names and types."""
-        stored = self.spark.read.parquet(table_path(self._folder, name))
-        return require_schema(stored, INPUT_TABLES[name], name)
+        return require_schema(self._open(name, self.spark.read), INPUT_TABLES[name], name)
 
     def replace(self, **given: DataFrame) -> Tables:
         """The same inputs with some tables swapped for DataFrames."""
         tables = Tables(self.spark, self._folder, **given)
         tables._opened = self._opened | tables._opened
         return tables
+
+    def _open(self, name: str, reader: DataFrameReader) -> DataFrame:
+        path = table_path(self._folder, name)
+        if name in OPTIONAL_TABLES and not Folder(self.spark, path).exists():
+            log.warning("%s does not exist and counts as empty", path)
+            return empty_table(self.spark, INPUT_TABLES[name])
+        return reader.parquet(path)

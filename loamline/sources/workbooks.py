@@ -95,7 +95,8 @@ def write_workbook_folder(workbooks: DataFrame, folder: str) -> None:
     """Unpack a ``workbooks`` table into a drop folder. Each task writes its own files."""
     target = Folder(workbooks.sparkSession, folder)
     target.create()
-    written = spread(workbooks, "delivery_id").mapInArrow(partial(_write_files, target.uri), "delivery_id bigint")
+    write_files = partial(_write_files, target.uri)
+    written = spread(workbooks, "delivery_id").mapInArrow(write_files, "delivery_id bigint")
     written.write.format("noop").mode("append").save()
 
 

@@ -39,7 +39,8 @@ class WorkbookLoader(StreamJob):
     def apply_batch(self, rows: DataFrame, batch: OpenBatch) -> None:
         files = self.hold(rows)
         registered = materialize(self.tables.deliveries.join(files, "delivery_id", "left_semi"))
-        tables = intake.of_deliveries(self.tables, registered, ["block_layouts", "sample_overrides"])
+        in_use = ["block_layouts", "sample_overrides"]
+        tables = intake.of_deliveries(self.tables, registered, in_use)
         outputs = LoadOutputs(self.spark, batch.folder, traced=True)
         load_workbooks(tables.replace(workbooks=files), outputs)
 
@@ -91,7 +92,8 @@ class WeeklyIntake(StreamJob):
 
     def __init__(self, tables: Tables, folder: str) -> None:
         super().__init__(tables, folder)
-        self._counts = KeyedTable(self.batches, "weekly_intake", _WEEK | _WEEKLY_COUNTS, list(_WEEK))
+        schema = _WEEK | _WEEKLY_COUNTS
+        self._counts = KeyedTable(self.batches, "weekly_intake", schema, list(_WEEK))
 
     def apply_batch(self, rows: DataFrame, batch: OpenBatch) -> None:
         tables = intake.of_deliveries(self.tables, self.hold(rows))
@@ -149,7 +151,8 @@ class BlockAssembler(StreamJob):
         progress = (
             blocks.list_blocks(sheets)
             .join(counts, list(_BLOCK), "left")
-            .selectExpr("*", "coalesce(count, 0) AS n_arrived", "(count = n_rows) IS TRUE AS complete")
+            .withColumn("n_arrived", F.coalesce("count", F.lit(0)))
+            .withColumn("complete", F.expr("(count = n_rows) IS TRUE"))
         )
         self._progress.upsert(progress, batch)
 

@@ -10,7 +10,6 @@ from pyspark.sql.streaming import StreamingQuery
 from loamline.schemas import INPUT_TABLES, ddl
 from loamline.session import default_settings, run_together
 from loamline.sinks.batches import Batches, OpenBatch
-from loamline.sizing import spread
 from loamline.sources.tables import Tables
 from loamline.storage import Folder, materialize, output_folder, scratch_path, scratch_scope
 
@@ -137,4 +136,4 @@ def replay(job: StreamJob, n_waves: int = REPLAY_WAVES) -> None:
 
 def _write_waves(rows: DataFrame, n_waves: int, folder: str) -> None:
     wave = F.pmod(F.xxhash64(*rows.columns), F.lit(n_waves))
-    spread(rows).withColumn("wave", wave).write.partitionBy("wave").parquet(folder)
+    rows.withColumn("wave", wave).write.partitionBy("wave").parquet(folder)

@@ -16,12 +16,9 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        # A zone with daylight saving exposes any timestamp that is not kept zone-less, and the
-        # JVM's quick compiler alone suits many tiny jobs.
+        # A zone with daylight saving exposes any timestamp that is not kept zone-less.
         "spark.sql.session.timeZone": "America/Denver",
-        "spark.driver.extraJavaOptions": (
-            "-Duser.timezone=America/Denver -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-        ),
+        "spark.driver.extraJavaOptions": "-Duser.timezone=America/Denver",
     }
     # Started elsewhere, Python workers cannot import the package, just as on a cluster.
     with chdir(tmp_path_factory.mktemp("elsewhere")):

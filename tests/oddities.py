@@ -113,7 +113,8 @@ def _add_delivery(dice: _Dice, inputs: Inputs, delivery_id: int, labels: list[st
     for block_no in range(1, dice.usually(3 if profile == "three_blocks" else 2, [0, 1, 5]) + 1):
         names = [dice.usually(dice.choice(NAMES), ["Mo (ppm)", None], 0.02) for _ in range(4)]
         names = names[: dice.usually(dice.randrange(2, 5), [0], 0.02)]
-        lines = _lines(dice, samples, len(names), "_BD" if block_no == 1 and prefix != "R" else "_CM")
+        suffix = "_BD" if block_no == 1 and profile != "id_range" else "_CM"
+        lines = _lines(dice, samples, len(names), suffix)
         n_rows = dice.usually(len(lines), [None, 0, -1, 1, len(lines) + 2, LARGEST_INT], 0.06)
         anchor = dice.usually(samples[0][0], ["R0", "R08", "Lab"], 0.03)
         last_id = dice.usually(samples[-1][0], [None, "R1", "R099", "R" + "9" * 25], 0.1)
@@ -131,7 +132,8 @@ def _label(dice: _Dice, labels: list[str]) -> str | None:
     label = dice.choice(labels)
     if label and dice.random() < 0.06:
         at = dice.randrange(len(label))
-        return label[:at] + dice.choice(["", " ", "x", "𝔸"]) + label[at + dice.randrange(2) :].lower()
+        slip = dice.choice(["", " ", "x", "𝔸"])
+        return label[:at] + slip + label[at + dice.randrange(2) :].lower()
     return dice.usually(label, ODD_LABELS)
 
 
@@ -140,7 +142,8 @@ def _lines(dice: _Dice, samples: list[tuple], width: int, suffix: str) -> list[l
     lines = []
     for lab_id, label in samples:
         n_cells = dice.usually(width, [max(width - 1, 0), width + 1], 0.1)
-        values = [dice.usually(f"{dice.random() * 9:.1f}", ODD_VALUES, 0.35) for _ in range(n_cells)]
+        numbers = (f"{dice.random() * 9:.1f}" for _ in range(n_cells))
+        values = [dice.usually(number, ODD_VALUES, 0.35) for number in numbers]
         lab_id = dice.usually(lab_id, [None, "NA", lab_id.lower(), "R099"], 0.02)
         lines.append([lab_id, label and label.replace("_CM", suffix), *values])
         lines += dice.usually([], [[None], [[]], [lines[-1]], [lines[0]]], 0.1)
@@ -161,7 +164,8 @@ def _add_master(dice: _Dice, inputs: Inputs) -> None:
     derived = ("base_saturation", "c_n_ratio", "total_carbon", "total_nitrogen", "bulk_density")
     parameters = (*ROUTINE_CHEMISTRY, *PARTICLE_SIZES, *BASE_CATIONS, *derived, "texture", None, "")
     odd_numbers = (None, math.nan, math.inf, -math.inf, -999.0, 0.0, -0.0, -2.5, 14.0, 100.0, 650.0)
-    events = [row["event_name"] for t in ("upland_events", "wetland_events") for row in inputs.rows[t]]
+    catalogs = inputs.rows["upland_events"] + inputs.rows["wetland_events"]
+    events = [row["event_name"] for row in catalogs]
     for n in range(130):
         year = dice.randrange(2016, 2026)
         visit = {

@@ -40,7 +40,8 @@ def test_a_table_with_other_columns_ends_in_a_message(tmp_path, capsys):
 def test_the_database_and_its_tables_are_options(spark, tmp_path, capsys):
     # The account is made up for the test.
     (tmp_path / "account").write_text("user=tester\npassword=a=b\n")
-    database = ["--jdbc-url", embedded_database(spark).url, "--jdbc-properties", f"{tmp_path}/account"]
+    url = embedded_database(spark).url
+    database = ["--jdbc-url", url, "--jdbc-properties", str(tmp_path / "account")]
     arguments = ["read_wetland_catalog", "--data-dir", "unused", "--events-table", "visits"]
     assert cli.main([*arguments, *database]) == cli.BAD_TABLE
     assert "cannot open table visits: Schema 'TESTER'" in capsys.readouterr().err

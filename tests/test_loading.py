@@ -73,10 +73,11 @@ def load(spark, case_dir, tmp_path_factory):
     previewed = gating.preview_load(spark, case_dir).toArrow().to_pylist()
 
     def picker(rows):
-        return lambda case, *columns: sorted(
-            (tuple(row[name] for name in columns) for row in rows if row["delivery_id"] == IDS[case]),
-            key=repr,
-        )
+        def pick(case, *columns):
+            own = (row for row in rows if row["delivery_id"] == IDS[case])
+            return sorted((tuple(row[name] for name in columns) for row in own), key=repr)
+
+        return pick
 
     def side_table(name):
         return picker(pq.read_table(folder / f"{name}.parquet").to_pylist())

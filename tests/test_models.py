@@ -43,7 +43,8 @@ def site_inputs(levels):
     inputs = Inputs()
     for n, level in enumerate(levels):
         for name in sites.FEATURES:
-            inputs.measure(level if name != "ph" else 7.1, site_name=f"S{n}", parameter_dataset=name)
+            value = 7.1 if name == "ph" else level
+            inputs.measure(value, site_name=f"S{n}", parameter_dataset=name)
     return inputs
 
 

@@ -2,9 +2,9 @@
 
 import itertools
 import random
-import statistics
 from collections import defaultdict
 from fractions import Fraction
+from statistics import median, median_low
 
 import numpy as np
 import pytest
@@ -53,7 +53,7 @@ def test_medians_are_exact(groups, series):
     assert_same_rows(
         found.select("key", "n_values", "lower_median", "median", "high"),
         [
-            (key, len(values), statistics.median_low(values), statistics.median(values), max(values))
+            (key, len(values), median_low(values), median(values), max(values))
             for key, values in series.items()
         ],
     )
@@ -61,7 +61,7 @@ def test_medians_are_exact(groups, series):
 
 def test_each_row_gets_its_groups_median(groups, series):
     found = groups.with_median("middle", F.abs("value")).rows.select("key", "n_values", "middle")
-    middles = {key: statistics.median(map(abs, values)) for key, values in series.items()}
+    middles = {key: median(map(abs, values)) for key, values in series.items()}
     assert_same_rows(
         found, [(key, len(values), middles[key]) for key, values in series.items() for _ in values]
     )
@@ -87,7 +87,8 @@ def test_running_totals_carry_across_stretches_and_null_keys(spark):
 
 
 def test_a_lookup_split_for_hot_keys_equals_a_left_join(spark_at_scale):
-    rows = frame(spark_at_scale, [("hot", 1), ("hot", 1), ("lone", 2), (None, 3)], k="string", a="int")
+    asking = [("hot", 1), ("hot", 1), ("lone", 2), (None, 3)]
+    rows = frame(spark_at_scale, asking, k="string", a="int")
     hot = [*(("hot", n) for n in range(50)), ("unused", 0), (None, 0)]
     lookup = frame(spark_at_scale, hot, k="string", b="int")
     assert_same_rows(joins.look_up(rows, lookup, ["k"]), rows_of(rows.join(lookup, "k", "left")))
@@ -95,7 +96,7 @@ def test_a_lookup_split_for_hot_keys_equals_a_left_join(spark_at_scale):
     assert_same_rows(joins.missing_from(rows, lookup, ["k"]), [("lone", 2), (None, 3)])
 
 
-def test_roots_are_found_down_long_chains_but_not_round_cycles(spark):
+def test_roots_are_found_down_long_chains_but_not_in_cycles(spark):
     chain = [(n, n - 1) for n in range(1, 300)]
     fan = [(1000 + n, 5) for n in range(200)]
     cycles = [(-1, -1), (-2, -3), (-3, -4), (-4, -2), (-5, -2)]

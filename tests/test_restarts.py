@@ -154,7 +154,8 @@ def test_a_reissue_withdraws_an_original_that_arrives_later(spark, tmp_path):
 def test_a_late_row_moves_a_block_and_those_below(spark, tmp_path):
     fixed = arrival("block_layouts", (1, 1, "A", 2, None, []), (1, 2, "A", 2, None, []))
     fixed.register(1)
-    feed, shown = Feed(spark, BlockAssembler, fixed, tmp_path), ("block_no", "first_row", "complete")
+    feed = Feed(spark, BlockAssembler, fixed, tmp_path)
+    shown = ("block_no", "first_row", "complete")
     lower = arrival("sheet_rows", (1, 8, ["A"]), (1, 9, ["B"]))
     assert feed.land(lower).run(*shown) == [(1, 8, True), (2, None, False)]
     upper = arrival("sheet_rows", (1, 3, ["A"]))

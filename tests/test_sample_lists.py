@@ -13,7 +13,7 @@ HEADER = ",".join(SAMPLE_LIST)
 
 
 def test_every_text_survives_the_files(spark, tmp_path):
-    texts = [None, "", " ", '""', '"', " a ", "a,b", "a\nb", "a\r\nb", "\r", "a\\", "#a", "é𝔸", "\t"]
+    texts = [None, "", " ", '""', '"', " a\t", "a,b", "a\nb", "a\r\nb", "\r", "a\\", "#a", "é𝔸"]
     moments = [None, datetime(2024, 3, 10, 2, 30), datetime(1950, 1, 2, 3, 4, 5, 6)]
     rows = [(n, *[text] * 5, moments[n % 3]) for n, text in enumerate(texts)] * 2
     write_sample_lists(frame(spark, rows, **SAMPLE_LIST), tmp_path / "lists")
@@ -50,7 +50,8 @@ def test_a_list_completed_by_hand_steers_the_next_load(spark, tmp_path):
     folder = inputs.write(tmp_path / "in")
     matching.export_sample_metadata(spark, folder, str(tmp_path))
     (exported,) = (tmp_path / "sample_lists").glob("*.csv")
-    unresolved, completed = "TBD,R1,ZZZZ_S01_N1,TBD,ZZZZ_S01,", "SUMMIT,R1,ZZZZ_S01_N1,G-1,TOP,7/9/2024"
+    unresolved = "TBD,R1,ZZZZ_S01_N1,TBD,ZZZZ_S01,"
+    completed = "SUMMIT,R1,ZZZZ_S01_N1,G-1,TOP,7/9/2024"
     exported.write_text(exported.read_text().replace(unresolved, completed))
 
     for _ in range(2):

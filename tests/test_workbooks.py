@@ -62,7 +62,8 @@ def test_each_kind_of_cell_gives_its_text(cell, text):
 
 
 def test_cells_keep_their_own_positions():
-    rows = cells_of('<row r="3"><c r="AB3"><v>1</v></c><c><v>2</v></c></row><row><c><v>3</v></c></row>')
+    addressed = '<row r="3"><c r="AB3"><v>1</v></c><c><v>2</v></c></row>'
+    rows = cells_of(addressed + "<row><c><v>3</v></c></row>")
     assert rows == {3: [*[None] * 27, "1", "2"], 4: ["3"]}
 
 
@@ -142,8 +143,13 @@ def test_a_drop_folder_is_read_with_its_empty_and_misnamed_files(spark, tmp_path
 
 def test_sheets_without_layouts_are_read_by_their_headers(spark, tmp_path):
     inputs = Inputs.with_lookups()
-    upper = [["PH 1:1", "p_ppm", "Colour"], ["R1", SAMPLE, "6.5", "<2", "red"], ["Control", "", "7"]]
-    inputs.deliver(1, [*upper, ["R2", "X_BD", "NA", "*"]], [["texture"], ["R1", SAMPLE, "Silt Loam"]])
+    upper = [
+        ["PH 1:1", "p_ppm", "Colour"],
+        ["R1", SAMPLE, "6.5", "<2", "red"],
+        ["Control", "", "7"],
+        ["R2", "X_BD", "NA", "*"],
+    ]
+    inputs.deliver(1, upper, [["texture"], ["R1", SAMPLE, "Silt Loam"]])
     inputs.rows["block_layouts"] = []
     inputs.pack_sheets()
     results = layouts.read_unknown_layouts(spark, inputs.write(tmp_path))
