@@ -26,6 +26,13 @@ DELIVERIES_STOPPED = 3
 # The jobs that report on each delivery, and how a stopped one shows in their result.
 _IS_STOPPED = {"load_all_deliveries": f"status = '{STOPPED}'", "gate_summary": "NOT passes"}
 
+_FOLDER_HELP = {
+    "data_dir": "the folder of the input tables",
+    "output_dir": "the folder for the tables that the job writes",
+    "drop_dir": "a folder of files named <delivery_id>.xlsx",
+    "landing_dir": "the folder with a subfolder of arriving Parquet files per streamed table",
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run the job that the arguments name, and return the exit status."""
@@ -77,19 +84,23 @@ def _parameters(job: Job) -> list[inspect.Parameter]:
 
 
 def _add_job_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    option = f"--{parameter.name.replace('_', '-')}"
     is_required = parameter.default is parameter.empty
     if parameter.name == "database":
         command.add_argument("--jdbc-url", required=is_required, help="the database")
         command.add_argument(
             "--jdbc-properties", type=Path, help="a file of NAME=VALUE lines, such as the password"
         )
-        return
-    command.add_argument(
-        f"--{parameter.name.replace('_', '-')}",
-        type=int if parameter.annotation is int else str,
-        required=is_required,
-        default=None if is_required else parameter.default,
-    )
+    elif parameter.annotation is bool:
+        command.add_argument(option, action="store_true")
+    else:
+        command.add_argument(
+            option,
+            type=int if parameter.annotation is int else str,
+            required=is_required,
+            default=None if is_required else parameter.default,
+            help=_FOLDER_HELP.get(parameter.name),
+        )
 
 
 def _add_shared_options(command: argparse.ArgumentParser) -> None:

@@ -125,27 +125,38 @@ def _side(rows: DataFrame, side: str, *renamed: str) -> DataFrame:
 
 
 def _candidates(shared: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs of sets whose rarest common element leaves enough others to reach the threshold."""
+    """Pairs of sets whose rarest common element leaves enough others to reach the threshold.
+
+    At threshold t the larger set must share t of its elements, and the smaller 2t / (1 + t). So
+    sets that have a large core in common, but each too much of their own, are never paired.
+    """
+
+    def last_rarity(share: Fraction) -> Column:
+        leaves_enough = _reaches(F.col("n_from_here"), F.col("size"), share)
+        return F.max(F.when(leaves_enough, F.col("rarity")))
+
     commonest_first = Window.partitionBy("set_id").orderBy(F.desc("rarity"))
-    limits = (
+    limits = materialize(
         shared.groupBy("set_id", "size", "rarity")
         .count()
         .withColumn("n_from_here", F.sum("count").over(commonest_first))
-        .where(_reaches(F.col("n_from_here"), F.col("size"), threshold))
         .groupBy("set_id")
-        .agg(F.max("rarity").alias("last_rarity"))
+        .agg(
+            last_rarity(2 * threshold / (1 + threshold)).alias("as_smaller"),
+            last_rarity(threshold).alias("as_larger"),
+        )
+        .where("as_larger IS NOT NULL")
     )
-    rarest = (
-        shared.join(materialize(limits), "set_id")
-        .where("rarity <= last_rarity")
-        .select("set_id", "size", *_ELEMENT)
+    limited = shared.join(limits, "set_id")
+    smaller, larger = (
+        limited.where(f"rarity <= {limit}").select("set_id", "size", *_ELEMENT)
+        for limit in ("as_smaller", "as_larger")
     )
-    sizes = ("size_a", "size_b")
     return (
-        _side(rarest, "a", "set_id", "size")
-        .join(_side(rarest, "b", "set_id", "size"), _ELEMENT)
-        .where("set_id_a < set_id_b")
-        .where(_reaches(F.least(*sizes), F.greatest(*sizes), threshold))
+        _side(smaller, "a", "set_id", "size")
+        .join(_side(larger, "b", "set_id", "size"), _ELEMENT)
+        .where("size_a < size_b OR size_a = size_b AND set_id_a < set_id_b")
+        .where(_reaches(F.col("size_a"), F.col("size_b"), threshold))
         .drop(*_ELEMENT)
         .distinct()
     )

@@ -6,7 +6,7 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loamline.operators.blocks import having_rows
+from loamline.operators import blocks, gates
 from loamline.plans import intake
 from loamline.schemas import TRACED_MASTER
 from loamline.sinks.batches import Batches, GrowingTable, OpenBatch
@@ -14,6 +14,8 @@ from loamline.sinks.outputs import MASTER, LoadOutputs
 from loamline.sources.tables import Tables
 from loamline.storage import materialize, output_folder, scratch_scope
 
+_RECORD = {"delivery_id": "bigint", "passes": "boolean"}
+
 
 class LoadInterrupted(Exception):
     """A load was told to stop after it had written a batch and before it had recorded it."""
@@ -23,29 +25,32 @@ class ResumableLoad:
     """Loads each delivery with decoded rows exactly once into ``folder``.
 
     A batch's rows count only together with the record that its deliveries are ``finished``, so
-    whatever a stopped run had written beyond its last record is passed over and done again.
-    A delivery that the gates stop is finished too. The object keeps nothing that is not stored.
+    whatever a stopped run had written beyond its last record is passed over and done again. The
+    record also says whether each delivery ``passes``. The object keeps nothing that is not stored.
     """
 
     def __init__(self, tables: Tables, folder: str) -> None:
         self._tables = tables
         self._batches = Batches(tables.spark, str(folder))
         self.master = GrowingTable(self._batches, MASTER, TRACED_MASTER)
-        self.finished = GrowingTable(
-            self._batches, "finished_deliveries", {"delivery_id": "bigint"}
-        )
+        self.finished = GrowingTable(self._batches, "finished_deliveries", _RECORD)
 
     def run(
-        self, n_batches: int = 1, should_stop: Callable[[OpenBatch], bool] = lambda batch: False
+        self,
+        n_batches: int = 1,
+        retry_stopped: bool = False,
+        should_stop: Callable[[OpenBatch], bool] = lambda batch: False,
     ) -> None:
         """Load the waiting deliveries in about ``n_batches``, in the order of their IDs.
 
+        With ``retry_stopped``, those that the gates stopped in earlier runs are waiting too.
         ``should_stop`` is asked between each batch's write and its record.
         """
         spark = self._tables.spark
+        is_settled = f"passes OR batch >= {self._batches.next_number() if retry_stopped else 0}"
         for batches_left in range(n_batches, 0, -1):
             with scratch_scope(spark):
-                deliveries = self._waiting(share=1 / batches_left)
+                deliveries = self._waiting(is_settled, share=1 / batches_left)
                 if deliveries is None:
                     return
                 checked = intake.check(intake.of_deliveries(self._tables, deliveries))
@@ -53,22 +58,31 @@ class ResumableLoad:
                     intake.write_load(checked, LoadOutputs(spark, batch.folder, traced=True))
                     if should_stop(batch):
                         raise LoadInterrupted(f"batch {batch.number} was written but not recorded")
-                    self.finished.append(deliveries, batch)
+                    self.finished.append(gates.summarize(deliveries, checked.violations), batch)
 
-    def _waiting(self, share: float) -> DataFrame | None:
-        """About this share of the unfinished deliveries that have a sheet, if there are any."""
-        unfinished = self._tables.deliveries.join(self.finished.read(), "delivery_id", "left_anti")
-        waiting = materialize(having_rows(unfinished, self._tables.sheet_rows))
-        (last_id,) = waiting.agg(F.percentile_approx(F.expr("double(delivery_id)"), share)).first()
-        return None if last_id is None else waiting.where(F.expr("double(delivery_id)") <= last_id)
+    def _waiting(self, is_settled: str, share: float) -> DataFrame | None:
+        """About this share of the unsettled deliveries that have a sheet, if there are any."""
+        settled = self.finished.read_numbered(self._batches.numbers()).where(is_settled)
+        unsettled = self._tables.deliveries.join(settled, "delivery_id", "left_anti")
+        waiting = materialize(blocks.having_rows(unsettled, self._tables.sheet_rows))
+        position = F.col("delivery_id").cast("double")
+        (last,) = waiting.agg(F.percentile_approx(position, share)).first()
+        return None if last is None else waiting.where(position <= last)
 
 
 def load_in_batches(
-    spark: SparkSession, data_dir: str, output_dir: str, n_batches: int = 1
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    n_batches: int = 1,
+    retry_stopped: bool = False,
 ) -> DataFrame:
-    """Load the decoded sheets that ``output_dir`` does not hold yet; returns its master table."""
+    """Load the decoded sheets that ``output_dir`` does not hold yet; returns its master table.
+
+    Deliveries that the gates stopped before are tried again only with ``retry_stopped``.
+    """
     load = ResumableLoad(Tables(spark, data_dir), output_dir)
-    load.run(n_batches)
+    load.run(n_batches, retry_stopped)
     return load.master.read()
 
 

@@ -43,6 +43,9 @@ class Batches:
         names = Folder(self.spark, self.folder).names()
         return sorted(int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))
 
+    def next_number(self) -> int:
+        return max(self.numbers(), default=-1) + 1
+
     def path(self, number: int) -> str:
         return f"{self.folder}/{_PREFIX}{number}"
 
@@ -50,7 +53,7 @@ class Batches:
     def writing(self, number: int | None = None) -> Iterator[OpenBatch]:
         """Open the given or the next batch. It counts only if the ``with`` block ends normally."""
         if number is None:
-            number = max(self.numbers(), default=-1) + 1
+            number = self.next_number()
         batch = OpenBatch(number, f"{self.folder}/_unfinished-{uuid.uuid4().hex}")
         hidden = Folder(self.spark, batch.folder)
         hidden.create()

@@ -159,6 +159,20 @@ def test_similar_sets_are_all_found_with_their_true_similarity(spark, dice, monk
     )
 
 
+def test_sets_with_a_common_core_but_too_much_of_their_own_are_not_compared(spark, monkeypatch):
+    verify, n_compared = similarity._verified, []
+
+    def count_and_verify(candidates, *arguments):
+        n_compared.append(candidates.count())
+        return verify(candidates, *arguments)
+
+    monkeypatch.setattr(similarity, "_verified", count_and_verify)
+    rows = [(owner, n if n < 17 else owner * 100 + n) for owner in range(200) for n in range(20)]
+    table = frame(spark, rows, owner="int", element="int")
+    assert similarity.similar_sets(table, "owner", ["element"], Fraction(4, 5)).isEmpty()
+    assert n_compared == [0]
+
+
 @pytest.mark.parametrize(("n_points", "least_recall"), [(1, 1), (4, 1), (300, 1), (6000, 0.97)])
 def test_neighbours_are_nearly_all_true_ones(spark, n_points, least_recall):
     vectors = np.random.default_rng(4).normal(size=(n_points, 7))

@@ -71,14 +71,19 @@ def test_a_restarted_load_skips_finished_deliveries_and_redoes_the_rest(spark, t
     with pytest.raises(LoadInterrupted):
         load.run(n_batches=2, should_stop=lambda batch: batch.number == 1)
     assert list(target.glob("_unfinished-*/soil_chemistry.parquet/*.parquet"))
-    assert sorted(rows_of(load.finished.read())) == [(1,), (2,)]
+    assert sorted(rows_of(load.finished.read())) == [(1, True), (2, True)]
     assert sorted(rows_of(load.master.read().select("delivery_id"))) == [(1,), (1,), (2,), (2,)]
 
     for _ in range(2):
         loaded = load_in_batches(spark, folder, str(target)).groupBy("delivery_id").count()
         assert sorted(rows_of(loaded)) == [(1, 2), (2, 2), (3, 2)]
     assert Batches(spark, str(target)).numbers() == [0, 1]
-    assert load.finished.read().count() == 4
+    assert (4, False) in rows_of(load.finished.read())
+
+    repair = arrival("upland_events", (None, "unknown", "", VISIT_DAY))
+    repair.write(tmp_path / "in", part="repair")
+    loaded = load_in_batches(spark, folder, str(target), n_batches=2, retry_stopped=True)
+    assert sorted(rows_of(loaded.groupBy("delivery_id").count())) == [(n, 2) for n in (1, 2, 3, 4)]
 
 
 def test_a_merge_is_all_or_nothing_and_can_be_repeated(spark, tmp_path, monkeypatch):
