@@ -89,10 +89,9 @@ def read_numbers(cells: DataFrame) -> DataFrame:
         lambda profile: profile.categorical_prefixes,
         partial(is_categorical, F.col("parameter_raw")),
     )
-    number = decimal_number(F.col("raw_value"))
-    return cells.withColumn(
-        "numeric_value", F.when(categorical, codes.NOT_APPLICABLE).otherwise(number)
-    )
+    number = F.when(categorical, codes.NOT_APPLICABLE).otherwise(decimal_number(F.col("raw_value")))
+    # As a plain column, the parsing would be copied into every later filter and run again there.
+    return cells.withColumn("numeric_value", F.explode_outer(F.array(number)))
 
 
 def clean(cells: DataFrame) -> DataFrame:

@@ -8,13 +8,16 @@ from loamline.plans import intake
 from loamline.profiles import COUNTED_PROFILES, ID_RANGE
 from loamline.sinks.outputs import UNUSABLE_FILES, LoadOutputs
 from loamline.sources.tables import Tables
-from loamline.sources.workbooks import DecodedWorkbooks, decode_workbooks
+from loamline.sources.workbooks import DecodedWorkbooks, decode_workbooks, read_workbook_folder
 from loamline.storage import output_folder
 
 
-def decode_and_quarantine(tables: Tables, outputs: LoadOutputs) -> DecodedWorkbooks:
-    """Decode the workbooks, and set the unusable ones aside with their bytes and a reason."""
-    decoded = decode_workbooks(tables.workbooks, tables.deliveries)
+def decode_and_quarantine(
+    tables: Tables, outputs: LoadOutputs, drop_dir: str | None = None
+) -> DecodedWorkbooks:
+    """Decode the files in ``drop_dir``, or else in ``workbooks``, and set the unusable aside."""
+    files = read_workbook_folder(tables.spark, drop_dir) if drop_dir else tables.workbooks
+    decoded = decode_workbooks(files, tables.deliveries)
     outputs.append(UNUSABLE_FILES, decoded.unusable)
     return decoded
 

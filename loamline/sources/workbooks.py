@@ -10,10 +10,10 @@ from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loamline.schemas import SHEET_ROWS, ddl
+from loamline.schemas import SHEET_ROWS, WORKBOOKS, ddl, empty_table
 from loamline.sizing import spread
 from loamline.sources.xlsx import Workbook
 from loamline.storage import Folder, materialize
@@ -22,10 +22,15 @@ OK = "ok"
 UNREADABLE = "unreadable"
 UNREGISTERED = "unregistered"
 MISSING_SHEET = "missing_sheet"
+AMBIGUOUS = "ambiguous"
+
+# A file from a drop folder also has a path, and may not be the only one for its delivery.
+DROPPED_FILE = {**WORKBOOKS, "path": "string", "is_ambiguous": "boolean"}
 
 # What became of a file. Only an unusable one keeps its bytes, for the quarantine.
 FILE_REPORT = {
     "delivery_id": "bigint",
+    "path": "string",
     "status": "string",
     "detail": "string",
     "sheet_names": "array<string>",
@@ -60,10 +65,11 @@ class DecodedWorkbooks:
 def decode_workbooks(workbooks: DataFrame, deliveries: DataFrame) -> DecodedWorkbooks:
     """Read from each file the sheet that its delivery names. No bad file stops the others."""
     sheet_names = deliveries.select("delivery_id", "sheet_name")
+    all_columns = empty_table(workbooks.sparkSession, DROPPED_FILE)
     decoded = materialize(
         spread(workbooks, "delivery_id")
+        .unionByName(all_columns, allowMissingColumns=True)
         .join(sheet_names, "delivery_id", "left")
-        .select("delivery_id", "sheet_name", "file_bytes")
         .mapInArrow(_decode_files, ddl(_DECODED))
     )
     return DecodedWorkbooks(
@@ -73,22 +79,19 @@ def decode_workbooks(workbooks: DataFrame, deliveries: DataFrame) -> DecodedWork
 
 
 def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``workbooks`` table of a drop folder whose files are named ``<delivery_id>.xlsx``.
+    """A ``DROPPED_FILE`` row for each xlsx file, which should be named ``<delivery_id>.xlsx``.
 
     Spark's scan skips empty files. They are added from its file listing so that they get reported.
     """
     files = spark.read.load(
         str(folder), "binaryFile", pathGlobFilter="*.xlsx", recursiveFileLookup=True
     )
-    scanned = files.select(_delivery_of("path"), F.col("content").alias("file_bytes"))
-    listing = pa.table({"path": pa.array(files.inputFiles(), pa.string())})
-    empty = (
-        spark.createDataFrame(listing)
-        .select(_delivery_of("path"), F.lit(b"").alias("file_bytes"))
-        .where("delivery_id IS NOT NULL")
-        .join(scanned, "delivery_id", "left_anti")
-    )
-    return scanned.unionByName(empty)
+    paths = pa.table({"path": pa.array(files.inputFiles(), pa.string())})
+    listed = _with_delivery(spark.createDataFrame(paths)).where("delivery_id IS NOT NULL")
+    scanned = _with_delivery(files.selectExpr("path", "content AS file_bytes"))
+    empty = listed.join(scanned, "delivery_id", "left_anti").withColumn("file_bytes", F.lit(b""))
+    ambiguous = listed.groupBy("delivery_id").agg(F.expr("count(*) > 1 AS is_ambiguous"))
+    return scanned.unionByName(empty).join(ambiguous.where("is_ambiguous"), "delivery_id", "left")
 
 
 def write_workbook_folder(workbooks: DataFrame, folder: str) -> None:
@@ -100,8 +103,9 @@ def write_workbook_folder(workbooks: DataFrame, folder: str) -> None:
     written.write.format("noop").mode("append").save()
 
 
-def _delivery_of(path: str) -> Column:
-    return F.regexp_extract(path, r"/(-?[0-9]+)\.xlsx\z", 1).try_cast("bigint").alias("delivery_id")
+def _with_delivery(files: DataFrame) -> DataFrame:
+    number = F.regexp_extract("path", r"/(-?[0-9]+)\.xlsx\z", 1)
+    return files.withColumn("delivery_id", number.try_cast("bigint"))
 
 
 def _write_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,22 +120,24 @@ def _write_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
 def _decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for file in batch.to_pylist():
-            yield from _decode_file(**file)
+            yield from _decode_file(file)
 
 
-def _decode_file(
-    delivery_id: int, sheet_name: str | None, file_bytes: bytes
-) -> list[pa.RecordBatch]:
+def _decode_file(file: dict) -> list[pa.RecordBatch]:
     """The file's sheet rows and then its report. Damage anywhere in the sheet voids all rows."""
-    report = {"delivery_id": delivery_id, "n_bytes": len(file_bytes), "file_bytes": file_bytes}
-    sheet = []
+    report = {**file, "n_bytes": len(file["file_bytes"])}
+    sheet_name, sheet = file["sheet_name"], []
     try:
-        workbook = Workbook(file_bytes)
-        if sheet_name in workbook.sheet_names:
-            sheet = list(_row_batches(delivery_id, workbook.rows(sheet_name)))
-            report.update(status=OK, file_bytes=None)
+        workbook = Workbook(file["file_bytes"])
+        if sheet_name is None:
+            report.update(status=UNREGISTERED)
+        elif sheet_name not in workbook.sheet_names:
+            report.update(status=MISSING_SHEET)
+        elif file["is_ambiguous"]:
+            report.update(status=AMBIGUOUS, detail="the delivery has several files")
         else:
-            report.update(status=UNREGISTERED if sheet_name is None else MISSING_SHEET)
+            sheet = list(_row_batches(file["delivery_id"], workbook.rows(sheet_name)))
+            report.update(status=OK, file_bytes=None)
         report.update(sheet_names=workbook.sheet_names)
     except MemoryError:
         raise

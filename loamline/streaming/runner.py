@@ -86,6 +86,7 @@ class StreamJob(ABC):
             reader = reader.option("maxFilesPerTrigger", max_files)
         # By default the source passes over files that are a week older than the newest one.
         reader = reader.options(recursiveFileLookup=True, maxFileAge="36500d")
+        Folder(self.spark, f"{landing_dir}/{source}").create()
         return reader.parquet(f"{landing_dir}/{source}")
 
     def _take_batch(self, rows: DataFrame, number: int) -> None:

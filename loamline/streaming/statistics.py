@@ -1,5 +1,9 @@
 """Running statistics over the master table as it grows."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,10 +37,13 @@ class SiteStatistics(StreamJob):
     def transform(self, *streams: DataFrame) -> DataFrame:
         (master,) = streams
         dated = F.when(F.col("start_date").isNotNull(), F.struct("start_date", "min_value"))
-        return (
+        readings = (
             master.where(is_reading())
             .dropna(subset=list(_SERIES))
             .select(*_SERIES, "start_date", "min_value", _row_digest().alias("digest"))
+        )
+        return (
+            readings.mapInArrow(_drop_nearby_copies, readings.schema)
             .dropDuplicates(["digest"])
             .groupBy(*_SERIES)
             .agg(
@@ -69,6 +76,13 @@ def stream_site_statistics(
     return run_stream(SiteStatistics, spark, data_dir, output_dir, landing_dir)
 
 
+def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A stream's ``dropDuplicates`` folds nothing before it sends all copies to the same task."""
+    for batch in batches:
+        digests = batch["digest"]
+        yield batch.take(pc.index_in(digests.unique(), digests))
+
+
 def _row_digest() -> Column:
     """32 bytes that stand in the state for a whole master row, however long its notes are."""
     # Adding zero makes the two zeros one, and a timestamp's text keeps its microseconds.

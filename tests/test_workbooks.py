@@ -1,6 +1,7 @@
 """Reading xlsx files. The damaged files are made up for the tests."""
 
 import math
+from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
@@ -113,16 +114,18 @@ def test_sheets_load_the_same_from_files_as_from_rows(spark, job, packed_dir, od
     assert_same_rows(job(spark, packed_dir), query(odd_dir, definition("loaded_rows")))
 
 
-def test_a_drop_folder_is_read_with_its_empty_and_misnamed_files(spark, tmp_path):
+def test_a_drop_folder_is_read_with_its_empty_misnamed_and_repeated_files(spark, tmp_path):
     inputs, drop = Inputs.with_lookups(), tmp_path / "drop folder"
     inputs.deliver(1, *simple_blocks("1"))
     inputs.deliver(2, *simple_blocks("2"))
     inputs.deliver(3, *simple_blocks("3"))
     decoded = [{**row, "cells": [*row["cells"][:-1], "9"]} for row in inputs.rows["sheet_rows"][:5]]
+    inputs.register(4)
     inputs.pack_sheets()
     (drop / "july").mkdir(parents=True)
     first, second, _ = (row["file_bytes"] for row in inputs.rows.pop("workbooks"))
-    for name, content in {"1": first, "july/2": second, "3": b"", "copy of 1": first}.items():
+    files = {"1": first, "july/2": second, "3": b"", "copy": first, "4": first, "july/04": second}
+    for name, content in files.items():
         (drop / f"{name}.xlsx").write_bytes(content)
     inputs.rows["sheet_rows"] = decoded
 
@@ -133,11 +136,15 @@ def test_a_drop_folder_is_read_with_its_empty_and_misnamed_files(spark, tmp_path
         (1, "rows", "loaded"),
         (2, "workbook", "loaded"),
         (3, None, "no_sheet"),
+        (4, None, "no_sheet"),
     ]
     assert sorted(stored(tmp_path, "soil_chemistry", "min_value")) == [(2,), (9,), (9,), (12,)]
-    assert dict(stored(tmp_path, "unusable_files", "delivery_id", "status")) == {
-        3: "unreadable",
-        None: "unregistered",
+    unusable = stored(tmp_path, "unusable_files", "path", "status")
+    assert {Path(path).stem: status for path, status in unusable} == {
+        "3": "unreadable",
+        "copy": "unregistered",
+        "4": "ambiguous",
+        "04": "ambiguous",
     }
 
 
