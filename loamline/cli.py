@@ -10,6 +10,7 @@ import sys
 from collections.abc import Sequence
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from loamline.jobs import JOBS, TOPICS, Job
@@ -43,7 +44,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     job = JOBS[options.job]
     try:
         result = job(spark, **_job_arguments(job, options))
-    except SchemaError as error:
+    except (SchemaError, AnalysisException) as error:
         print(f"{options.job}: {error}", file=sys.stderr)
         return BAD_TABLE
 

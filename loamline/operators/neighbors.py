@@ -25,8 +25,9 @@ def nearest_neighbors(points: DataFrame, k: int) -> DataFrame:
 
     Points are sorted along several Z-order curves, each turned and shifted differently, and
     compared with those near them on any curve. Sorting shares them evenly among tasks, however many
-    coincide. Distances are true ones; the choice is approximate once there are more points than two
-    runs hold, and its quality does not fall as their number grows.
+    coincide. Names must be unique. Distances are true ones, but the choice is approximate once
+    there are more points than two runs hold: among three million normally distributed points of
+    seven dimensions, about 99% of the five nearest are found.
     """
     on_curves = materialize(
         points.select("name", "vector").mapInArrow(

@@ -24,6 +24,7 @@ JOB_SETTINGS = {
 
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     # One load generates more classes than the default cache holds, so each batch of a stream
     # would compile all of them anew.

@@ -31,7 +31,9 @@ def test_the_exit_status_tells_of_stopped_deliveries(tmp_path, second_block, sta
     assert len(stored(tmp_path, "report")) == 2
 
 
-def test_a_table_with_other_columns_ends_in_a_message(tmp_path, capsys):
+def test_an_absent_table_or_one_with_other_columns_ends_in_a_message(tmp_path, capsys):
+    assert cli.main(["validate_master", "--data-dir", str(tmp_path)]) == cli.BAD_TABLE
+    assert "Path does not exist" in capsys.readouterr().err
     write_rows(tmp_path / "soil_chemistry.parquet", "crosswalk", [])
     assert cli.main(["validate_master", "--data-dir", str(tmp_path)]) == cli.BAD_TABLE
     assert "site_name is missing" in capsys.readouterr().err
