@@ -21,7 +21,7 @@ LAST_POSSIBLE_ROW = 2**31 - 1
 
 # How many occurrences of each anchor one pass gathers per sheet. Sheets that need more take part
 # in further passes, so this bounds memory without changing any result.
-HITS_PER_PASS = 64
+HITS_PER_PASS = 1000
 
 _DELIVERY_COLUMNS = ("delivery_id", "profile", "first_col", "no_data_marker")
 
