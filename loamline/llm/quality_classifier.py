@@ -29,6 +29,9 @@ from loamline.llm.quality_views import (
 # One labelled document in this many is held out to calibrate and to combine the views.
 HELD_OUT_EVERY = 4
 
+# The two views mostly agree, so a few held-out rows say little about how to weigh them.
+_PULL_TO_AVERAGE = 5.0
+
 _ROWS_PER_SLICE = 2000
 
 
@@ -121,7 +124,8 @@ def _co_train(
 
     opinions = [models[view].log_odds(View.of(held_out, view)) for view in VIEWS]
     design = np.column_stack([*opinions, np.ones(len(truth))])
-    *weights, intercept = fit_logistic(design, truth, prior=np.array([0.5, 0.5, 0.0])).tolist()
+    average = np.array([0.5, 0.5, 0.0])
+    *weights, intercept = fit_logistic(design, truth, average, _PULL_TO_AVERAGE).tolist()
     combined = sum(weight * F.col(view) for view, weight in zip(VIEWS, weights)) + intercept
     return _judge(features, models).withColumn("combined", combined)
 

@@ -34,8 +34,6 @@ FLAG_BITS = 20
 MAX_FLAGS = 512
 MIN_FLAG_STATISTIC = 15.0
 
-_PENALTY = 0.3
-
 
 def extract_features(docs: pa.RecordBatch) -> pa.RecordBatch:
     """The ``FEATURES`` of documents with ``text``, ``lang``, ``source`` and ``n_chars``."""
@@ -99,12 +97,17 @@ class View:
 
 @dataclass(frozen=True)
 class ViewModel:
-    """A logistic regression on one view."""
+    """A logistic regression on one view.
+
+    A measure beyond the ``measure_range`` of the training rows counts as its nearer end, so that
+    sheer size, say, cannot outweigh everything else.
+    """
 
     flags: np.ndarray
     flag_weights: np.ndarray
     measure_weights: np.ndarray
     intercept: float
+    measure_range: tuple[np.ndarray, np.ndarray]
 
     @classmethod
     def fit(cls, view: View, good: np.ndarray) -> ViewModel:
@@ -118,14 +121,17 @@ class ViewModel:
         design[:, len(flags) : -1], design[:, -1] = (view.measures - centre) / unit, 1
         weights = fit_logistic(design, good, np.zeros(design.shape[1]))
         per_measure = weights[len(flags) : -1] / unit
-        return cls(flags, weights[: len(flags)], per_measure, weights[-1] - centre @ per_measure)
+        intercept = weights[-1] - centre @ per_measure
+        seen = view.measures.min(axis=0), view.measures.max(axis=0)
+        return cls(flags, weights[: len(flags)], per_measure, intercept, seen)
 
     def log_odds(self, view: View) -> np.ndarray:
         """For each document, the log-odds that it is good."""
         weight_of = np.zeros(2**FLAG_BITS, np.float32)
         weight_of[self.flags] = self.flag_weights
         from_flags = np.bincount(view.rows, weight_of.take(view.flags), len(view.measures))
-        return from_flags + view.measures @ self.measure_weights + self.intercept
+        measures = np.clip(view.measures, *self.measure_range)
+        return from_flags + measures @ self.measure_weights + self.intercept
 
     def calibrated(self, held_out: View, good: np.ndarray) -> ViewModel:
         """The model rescaled so that its odds hold on rows that it has not seen (Platt, 1999)."""
@@ -139,15 +145,17 @@ class ViewModel:
         )
 
 
-def fit_logistic(design: np.ndarray, good: np.ndarray, prior: np.ndarray) -> np.ndarray:
-    """The weights of the columns of ``design``, drawn toward ``prior`` where rows are few."""
+def fit_logistic(
+    design: np.ndarray, good: np.ndarray, prior: np.ndarray, penalty: float = 0.3
+) -> np.ndarray:
+    """The weights of the columns of ``design``, which ``penalty`` draws toward ``prior``."""
 
     def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
         log_odds = (design @ weights.astype(design.dtype)).astype(np.float64)
         errors = (probability(log_odds) - good).astype(design.dtype)
         off = weights - prior
-        loss = np.logaddexp(0, log_odds).sum() - log_odds[good].sum() + _PENALTY * off @ off / 2
-        return loss, errors @ design + _PENALTY * off
+        loss = np.logaddexp(0, log_odds).sum() - log_odds[good].sum() + penalty * off @ off / 2
+        return loss, errors @ design + penalty * off
 
     return minimize(objective, prior, tolerance=1e-5)
 

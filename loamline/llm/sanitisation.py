@@ -7,7 +7,6 @@ that says nothing about the entity, and 1 for one that occurs only with it.
 """
 
 import re
-from functools import partial
 
 import numpy as np
 import pyarrow as pa

@@ -80,7 +80,8 @@ def test_unseen_boilerplate_is_marked_and_its_share_decides(spark):
     texts += [prose(rng) for _ in range(30)] + [junk(rng) for _ in range(30)]
     known = labels(spark, [(no, no < 90) for no in range(120)])
     model = fit_line_model(documents(spark, texts), known)
-    unseen = [f"Shop | Cart\n\n{prose(rng)}\nTerms of use", f"{prose(rng, 1)}\n{junk(rng)}", prose(rng)]
+    unseen = [f"Shop | Cart\n\n{prose(rng)}\nTerms of use"]
+    unseen += [f"{prose(rng, 1)}\n{junk(rng)}", prose(rng)]
     result = by_id(label_lines(documents(spark, unseen), model))
     assert column(result, "boilerplate_lines") == [[0, 6], [1, 2, 3, 4], []]
     assert result[0]["content_share"] == pytest.approx(112 / 118)

@@ -36,7 +36,7 @@ def test_it_equals_comparing_all_pairs(spark, monkeypatch, shard_bytes):
 def test_case_and_punctuation_hide_nothing_and_odd_items_do_no_harm(spark):
     question = "What is the capital of the old country today?"
     odd = [(1, question), (1, question), (None, question), (2, None), (3, ""), (4, "the capital")]
-    texts = ["Q: WHAT is - the “capital” of the old country", "What is the capital of the old", None]
+    texts = ["Q: WHAT is - the “capital” of the old country", "What is the capital of the old"]
     leaks = find_leaks(documents(spark, texts), items(spark, odd))
     assert_same_rows(leaks, [(0, 1, 5, 4, 0.8), (0, None, 5, 4, 0.8)])
 

@@ -10,7 +10,16 @@ import pytest
 from loamline.llm import bucket_search, components, near_duplicates
 from loamline.llm.minhash import MinMaxBands, folded_bitmaps, parity_bitmap
 from loamline.llm.near_duplicates import find_near_duplicates
-from tests.llm.texts import by_id, column, documents, edited, rare_words, table, windows_of, words_of
+from tests.llm.texts import (
+    by_id,
+    column,
+    documents,
+    edited,
+    rare_words,
+    table,
+    windows_of,
+    words_of,
+)
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -34,7 +43,8 @@ def families(rng):
     texts = ["A b", "a  B", "É", "é", "a b c", "a b c d"]
     for n_words in (30, 80, 170, 400):
         original = rare_words(rng, n_words)
-        texts += [" ".join(edited(rng, original, rng.randrange(n_words // 25 + 2))) for _ in range(40)]
+        edits = rng.choices(range(n_words // 25 + 2), k=40)
+        texts += [" ".join(edited(rng, original, n_edits)) for n_edits in edits]
         texts += [" ".join(original[: n_words * kept // 20]) for kept in range(8, 20)]
     drifting = rare_words(rng, 100)
     for _ in range(40):
