@@ -10,7 +10,6 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from loamline.llm import arrays
 from loamline.llm.corpus import texts_of
@@ -47,11 +46,14 @@ def score_cross_entropy(
     """
     if min_count < 1 or smoothing <= 0:
         raise ValueError("min_count and smoothing must be positive")
-    targets = target_ids.select("doc_id", F.lit(True).alias("in_target")).distinct()
-    marked = texts_of(docs).join(targets, "doc_id", "left").fillna(False, ["in_target"])
     models = _Models(min_count, smoothing)
-    blocks = Blocks.of(marked).with_totals("words", models.count_words)
-    scored = blocks.with_totals("pairs", models.count_pairs).map(models.score, _RESULT)
+    scored = (
+        Blocks.of(texts_of(docs))
+        .with_marks("targets", target_ids)
+        .with_totals("words", models.count_words)
+        .with_totals("pairs", models.count_pairs)
+        .map(models.score, _RESULT)
+    )
     return scored.selectExpr(
         "doc_id",
         "in_target",
@@ -73,13 +75,13 @@ class _Tokens:
     in_target: np.ndarray
 
     @classmethod
-    def of(cls, docs: pa.RecordBatch) -> _Tokens:
-        words = Words.of(docs["text"])
+    def of(cls, block: Block) -> _Tokens:
+        words = Words.of(block.docs["text"])
         keys = np.concatenate([*map(arrays.hash_strings, (words.vocabulary, pa.array(_SYMBOLS)))])
         has_words = words.counts > 0
         ids = np.insert(words.ids, words.bounds[1:][has_words], len(keys) + _END)
         sizes = words.counts + has_words
-        in_target = np.repeat(arrays.as_numpy(docs["in_target"]), sizes)
+        in_target = np.repeat(block.marks("targets"), sizes)
         return cls(keys, ids, arrays.bounds_of(sizes), in_target)
 
     def previous(self) -> np.ndarray:
@@ -115,7 +117,7 @@ class _Models:
     smoothing: float
 
     def count_words(self, block: Block) -> Tally:
-        return _Tokens.of(block.docs).word_tally()
+        return _Tokens.of(block).word_tally()
 
     def count_pairs(self, block: Block) -> Tally:
         return self._in_shared_vocabulary(block)[0].pair_tally()
@@ -145,7 +147,7 @@ class _Models:
         return pa.record_batch(
             {
                 "doc_id": block.docs["doc_id"],
-                "in_target": block.docs["in_target"],
+                "in_target": block.marks("targets"),
                 "n_tokens": sizes,
                 "n_unknown": arrays.part_sums(is_unknown, tokens.bounds),
                 "target_bits": bits(0, tokens.in_target, 1.0),
@@ -155,7 +157,7 @@ class _Models:
 
     def _in_shared_vocabulary(self, block: Block) -> tuple[_Tokens, np.ndarray]:
         """The tokens with rare words made unknown, and the corpus's counts of the block's words."""
-        tokens = _Tokens.of(block.docs)
+        tokens = _Tokens.of(block)
         counts = block.totals("words", tokens.word_tally())
         is_known = counts[0] >= self.min_count
         is_known[_END] = True

@@ -31,6 +31,7 @@ BLOCK_BYTES = 4 * 2**20
 TEXT_BYTES_PER_COUNTER = 10 * 2**20
 MAX_FAN_OUT = 8192
 
+_BLOCK = "block_id bigint, doc_ids array<bigint>, n_bytes bigint, content binary"
 _MESSAGE = "receiver bigint, sender bigint, packed binary"
 _MESSAGE_ARROW = pa.schema({"receiver": pa.int64(), "sender": pa.int64(), "packed": pa.binary()})
 
@@ -67,9 +68,13 @@ class Block:
     """Some documents, and the answers to what their block has asked so far."""
 
     docs: pa.RecordBatch
-    answers: dict[str, list[dict] | None]
+    answers: dict[str, list | None]
     fan_out: int
 
+    def marks(self, name: str) -> np.ndarray:
+        """Which of the documents were listed under ``name``."""
+        return np.isin(arrays.as_numpy(self.docs["doc_id"]), self.answers[name] or [])
+
     def totals(self, name: str, tally: Tally) -> np.ndarray:
         """The corpus's counts for each item of the tally that the block made under ``name``."""
         return _read_answers(tally, self.answers[name] or [], self.fan_out)
@@ -77,22 +82,33 @@ class Block:
 
 @dataclass(frozen=True)
 class Blocks:
-    """A corpus in stored blocks, whose keys go to ``fan_out ** hops`` counters."""
+    """A corpus in stored blocks, whose keys go to ``fan_out ** hops`` counters.
+
+    ``directory`` has the ``block_id`` of each ``doc_id``.
+    """
 
     rows: DataFrame
+    directory: DataFrame
     fan_out: int
     hops: int
 
     @classmethod
     def of(cls, docs: DataFrame) -> Blocks:
         """Store documents with a unique ``doc_id`` and a ``text``, so retries see equal blocks."""
-        pack = partial(_pack_blocks, BLOCK_BYTES)
-        rows = store(docs.mapInArrow(pack, "block_id bigint, n_bytes bigint, content binary"))
+        rows = store(docs.mapInArrow(partial(_pack_blocks, BLOCK_BYTES), _BLOCK))
         n_bytes = rows.agg(F.sum("n_bytes")).first()[0] or 0
         cores = docs.sparkSession.sparkContext.defaultParallelism
         n_counters = max(math.ceil(n_bytes / TEXT_BYTES_PER_COUNTER), cores, 2)
         hops = math.ceil(math.log(n_counters, MAX_FAN_OUT))
-        return cls(rows.drop("n_bytes"), math.ceil(n_counters ** (1 / hops)), hops)
+        directory = rows.select("block_id", F.explode("doc_ids").alias("doc_id"))
+        fan_out = math.ceil(n_counters ** (1 / hops))
+        return cls(rows.select("block_id", "content"), directory, fan_out, hops)
+
+    def with_marks(self, name: str, listed: DataFrame) -> Blocks:
+        """The blocks, each knowing which of its documents are listed. Only IDs are joined."""
+        found = self.directory.join(listed.select("doc_id").distinct(), "doc_id", "left_semi")
+        marks = found.groupBy("block_id").agg(F.collect_list("doc_id").alias(name))
+        return replace(self, rows=self.rows.join(marks, "block_id", "left"))
 
     def with_totals(self, name: str, count: Callable[[Block], Tally]) -> Blocks:
         """The blocks, each able to look up the totals of what ``count`` finds in it."""
@@ -139,9 +155,13 @@ def _pack_blocks(n_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         sink = pa.BufferOutputStream()
         with pa.ipc.new_stream(sink, docs.schema, options=options) as writer:
             writer.write_batch(docs)
-        content = sink.getvalue().to_pybytes()
         yield pa.record_batch(
-            {"block_id": docs["doc_id"][:1], "n_bytes": [docs.nbytes], "content": [content]}
+            {
+                "block_id": docs["doc_id"][:1],
+                "doc_ids": arrays.as_lists(docs["doc_id"], np.array([0, docs.num_rows])),
+                "n_bytes": [docs.nbytes],
+                "content": [sink.getvalue().to_pybytes()],
+            }
         )
 
 
