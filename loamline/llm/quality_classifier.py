@@ -131,10 +131,17 @@ def _co_train(
 
 
 def _confident_opinions(judged: DataFrame, confidence: float) -> DataFrame:
-    """A row for each document and ``teacher`` view that is sure whether it is ``good``."""
-    opinions = judged.unpivot(["doc_id", "n_bytes"], list(VIEWS), "teacher", "log_odds")
-    sure = opinions.where(F.abs("log_odds") >= float(np.log(confidence / (1 - confidence))))
-    return sure.selectExpr("doc_id", "n_bytes", "teacher", "log_odds > 0 AS good")
+    """A row for each document and ``teacher`` view that is sure whether it is ``good``.
+
+    A view teaches nothing of which the other is even surer that it is wrong.
+    """
+    return (
+        judged.withColumn("summed", sum(map(F.col, VIEWS)))
+        .unpivot(["doc_id", "n_bytes", "summed"], list(VIEWS), "teacher", "log_odds")
+        .where(F.abs("log_odds") >= float(np.log(confidence / (1 - confidence))))
+        .where("log_odds * summed > 0")
+        .selectExpr("doc_id", "n_bytes", "teacher", "log_odds > 0 AS good")
+    )
 
 
 def _fetch(
