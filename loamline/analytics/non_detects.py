@@ -1,29 +1,29 @@
 """Results below the detection limit: how common they are, and what lies behind them."""
 
-import math
-from dataclasses import dataclass
+from collections.abc import Iterator
+from functools import partial, reduce
+from operator import and_
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from loamline.analytics.censoring import CensoredSample, CensoredTerms, censored_terms
 from loamline.analytics.readings import PARAMETER, is_positive_reading, known, read_master
 from loamline.codes import NON_DETECT_FLAG
 from loamline.functions.values import detection_limit
+from loamline.storage import materialize
 
 _GROUP = [PARAMETER, "year_sampled"]
 
-# Limits whose logarithms agree to this many decimals are pooled at their mean. That bounds what
-# one fit receives, and moves its result by about the square of their spread.
-LIMIT_DECIMALS = 4
+# A group with more distinct limits than this has its likelihood summed by many tasks.
+LIMITS_PER_TASK = 1_000_000
 
 _FIT_SCHEMA = (
     f"{PARAMETER} string, year_sampled int, n_detects bigint, n_non_detects bigint, "
     "geometric_mean double, geometric_sd double"
 )
-_NEWTON_STEPS = 200
-_CONVERGED = 1e-10
 
 
 def non_detect_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,8 @@ def censored_lognormal_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a log-normal distribution per parameter and year, with non-detects as upper bounds.
 
     The likelihood depends on the detected values only through their count, mean and variance of
-    logarithms, and on the others through a count per limit. Spark reduces the rows to those.
+    logarithms, and on the others through a count per exact limit. Spark reduces the rows to those.
+    Raises ``NotConverged`` instead of returning a fit that has not reached its optimum.
     """
     master = known(read_master(spark, data_dir), *_GROUP)
     flagged = F.col("data_flag").eqNullSafe(NON_DETECT_FLAG)
@@ -63,86 +64,44 @@ def censored_lognormal_fit(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .where("varies")
     )
-    limits = (
+    limits = materialize(
         master.where(flagged)
-        .withColumn("log_limit", F.ln(detection_limit(F.col("value_text"))))
+        .groupBy(*_GROUP, F.ln(detection_limit(F.col("value_text"))).alias("log_limit"))
+        .agg(F.count("*").alias("n_below"))
         .where("log_limit IS NOT NULL")
-        .groupBy(*_GROUP, F.round("log_limit", LIMIT_DECIMALS).alias("pool"))
-        .agg(F.avg("log_limit").alias("log_limit"), F.count("*").alias("n_below"))
     )
-    return limits.join(detects, _GROUP).groupBy(*_GROUP).applyInPandas(_fit_group, _FIT_SCHEMA)
-
-
-@dataclass(frozen=True)
-class CensoredSample:
-    """A normal sample of which ``n_below[i]`` values are only known to lie below ``limits[i]``."""
-
-    n_detects: int
-    mean: float
-    variance: float
-    limits: np.ndarray
-    n_below: np.ndarray
-
-    def fit(self) -> tuple[float, float]:
-        """The mean and deviation of greatest likelihood.
-
-        In terms of mean / deviation and 1 / deviation the log-likelihood is concave (Olsen 1978),
-        so Newton steps, halved until they gain, reach the one optimum.
-        """
-        gaps = np.minimum(self.limits - self.mean, 0)
-        spread = self.variance + self.n_below @ gaps**2 / (self.n_detects + self.n_below.sum())
-        point = np.array([0.0, 1 / math.sqrt(max(spread, _CONVERGED**2))])
-        for _ in range(_NEWTON_STEPS):
-            step, height = self._newton_step(point), self._log_likelihood(point)
-            while (point + step)[1] <= 0 or self._log_likelihood(point + step) < height:
-                step /= 2
-            point = point + step
-            if np.all(np.abs(step) <= _CONVERGED * (1 + np.abs(point))):
-                break
-        shift, precision = point
-        return self.mean + shift / precision, 1 / precision
-
-    def _log_likelihood(self, point: np.ndarray) -> float:
-        """Up to a constant, with values measured from the mean of the detected ones."""
-        shift, precision = point
-        density = math.log(precision) - (shift**2 + precision**2 * self.variance) / 2
-        scores = precision * (self.limits - self.mean) - shift
-        return self.n_detects * density + self.n_below @ _log_normal_cdf(scores)
-
-    def _newton_step(self, point: np.ndarray) -> np.ndarray:
-        shift, precision = point
-        slopes = np.stack([-np.ones_like(self.limits), self.limits - self.mean])
-        scores = point @ slopes
-        hazard = np.exp(_log_normal_density(scores) - _log_normal_cdf(scores))
-        gradient = self.n_detects * np.array([-shift, 1 / precision - precision * self.variance])
-        gradient += slopes @ (self.n_below * hazard)
-        curvature = self.n_detects * np.diag([1, 1 / precision**2 + self.variance])
-        curvature += (slopes * self.n_below * hazard * (scores + hazard)) @ slopes.T
-        return np.linalg.solve(curvature, gradient)
-
-
-def _fit_group(pools: pd.DataFrame) -> pd.DataFrame:
-    # A limit too long for a double lies above everything, and so says nothing.
-    telling = pools[np.isfinite(pools["log_limit"])]
-    mean, deviation = CensoredSample(
-        *pools.loc[0, ["n_detects", "mean", "variance"]],
-        limits=telling["log_limit"].to_numpy(),
-        n_below=telling["n_below"].to_numpy(),
-    ).fit()
-    return pools.loc[[0], [*_GROUP, "n_detects"]].assign(
-        n_non_detects=pools["n_below"].sum(),
-        geometric_mean=np.exp(mean),
-        geometric_sd=np.exp(deviation),
+    sizes = limits.groupBy(*_GROUP).agg(
+        F.sum("n_below").alias("n_non_detects"), (F.count("*") > LIMITS_PER_TASK).alias("is_large")
     )
+    groups = materialize(detects.join(sizes, _GROUP))
+    ordinary = limits.join(groups.where("NOT is_large"), _GROUP).groupBy(*_GROUP)
+    fits = ordinary.applyInPandas(_fit_in_task, _FIT_SCHEMA)
+    large = [_fit_across_tasks(row, limits) for row in groups.where("is_large").toLocalIterator()]
+    return fits.unionByName(spark.createDataFrame(large, _FIT_SCHEMA)) if large else fits
 
 
-def _log_normal_density(scores: np.ndarray) -> np.ndarray:
-    return -(scores**2 + math.log(2 * math.pi)) / 2
+def _fit_in_task(limits: pd.DataFrame) -> pd.DataFrame:
+    terms = partial(censored_terms, limits["log_limit"].to_numpy(), limits["n_below"].to_numpy())
+    return pd.DataFrame([_fit(limits.iloc[0], terms)])
 
 
-def _log_normal_cdf(scores: np.ndarray) -> np.ndarray:
-    """Through erfc, and through its asymptotic series far in the tail, where erfc underflows."""
-    near, far = np.maximum(scores, -30), np.minimum(scores, -30)
-    direct = np.log([math.erfc(-score / math.sqrt(2)) / 2 for score in near])
-    series = _log_normal_density(far) - np.log(-far) + np.log1p(3 / far**4 - 1 / far**2)
-    return np.where(scores > -30, direct, series)
+def _fit_across_tasks(group: Row, limits: DataFrame) -> dict:
+    own = limits.where(reduce(and_, (F.col(name) == group[name] for name in _GROUP)))
+
+    def terms(centre: float, point: np.ndarray) -> np.ndarray:
+        def of_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                columns = (batch[name].to_numpy() for name in ("log_limit", "n_below"))
+                yield pd.Series(censored_terms(*columns, centre, point), name="part").reset_index()
+
+        parts = own.mapInPandas(of_batches, "index bigint, part double")
+        return parts.groupBy("index").sum("part").toArrow().sort_by("index")[1].to_numpy()
+
+    return _fit(group, terms)
+
+
+def _fit(group: Row | pd.Series, terms: CensoredTerms) -> dict:
+    sample = CensoredSample(group["n_detects"], group["mean"], group["variance"], terms)
+    mean, deviation = np.exp(sample.fit()).tolist()
+    counted = {name: group[name] for name in (*_GROUP, "n_detects", "n_non_detects")}
+    return {**counted, "geometric_mean": mean, "geometric_sd": deviation}
