@@ -6,6 +6,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loamline.operators.joins import found_in
+from loamline.sizing import spread, task_count
 from loamline.storage import materialize
 
 # An element is known by two independent 64-bit hashes.
@@ -17,36 +19,29 @@ _TIE_BREAK_BITS = 6
 # How many owners of equal sets one task pairs up with a partner.
 COPIES_PER_TILE = 256
 
+# The most elements that are intersected as one array, on average.
+ELEMENTS_PER_SLICE = 8192
+
 
 def within_one_edit(
     probes: DataFrame, catalog: DataFrame, keys: Sequence[str], probe: str, entry: str
 ) -> DataFrame:
     """The distinct pairs of a ``probe`` and an ``entry`` text at edit ``distance`` 0 or 1.
 
-    Both sides must agree on ``keys``. An entry is filed under itself and under each pattern that
-    leaves one of its characters open. A probe looks up just the patterns that one edit of it fits,
-    so every match is a result, however many entries share a beginning or an end.
+    Both sides must agree on ``keys``. Two texts are that close exactly if they have the same
+    beginning and the same end around one character or none, so they meet under the hash of such a
+    pattern, however many entries share a beginning or an end. The work is linear in their lengths.
     """
-    probes = probes.select(*keys, probe).distinct()
-    entries = catalog.select(*keys, entry).where(F.col(entry).isNotNull()).distinct()
-
-    before, here_on, after = _around_position(F.col(probe))
-    substituted, inserted = _open_pattern(before, after), _open_pattern(before, here_on)
-    deleted = F.xxhash64(F.concat(before, after))
-    lookups = _at_each_position(probes, probe).withColumn(
-        "pattern", F.explode(F.array(substituted, inserted, deleted))
-    )
-
-    before, _, after = _around_position(F.col(entry))
-    is_character = F.col("position") < F.length(entry)
-    filed = _at_each_position(entries, entry).withColumn(
-        "pattern", F.when(is_character, _open_pattern(before, after)).otherwise(F.xxhash64(entry))
+    probes, entries = _identified(probes, keys, probe), _identified(catalog, keys, entry)
+    close = _side(_patterns(probes, keys, probe), "a", "text_id").join(
+        _side(_patterns(entries, keys, entry), "b", "text_id"), [*keys, "pattern"]
     )
     return (
-        lookups.join(filed, [*keys, "pattern"])
-        .select(*keys, probe, entry)
+        close.drop("pattern")
         .distinct()
-        .withColumn("distance", F.levenshtein(probe, entry, 1))
+        .join(_side(probes, "a", "text_id"), [*keys, "text_id_a"])
+        .join(_side(entries, "b", "text_id"), [*keys, "text_id_b"])
+        .select(*keys, probe, entry, F.levenshtein(probe, entry, 1).alias("distance"))
         .where("distance >= 0")
     )
 
@@ -71,26 +66,43 @@ def similar_sets(
     sets = owners.where("owner = set_id").select("owner", "set_id", "size", "n_copies")
     shared = materialize(_shared_elements(elements.join(sets.drop("n_copies"), "owner")))
 
-    alike = _verified(_candidates(shared, threshold), shared, threshold)
+    alike = _verified(materialize(_candidates(shared, threshold)), shared, threshold)
     equal = sets.where("n_copies > 1").selectExpr(
         "set_id AS set_id_a", "set_id AS set_id_b", "1D AS similarity"
     )
     return _owner_pairs(materialize(alike.unionByName(equal)), owners)
 
 
-def _at_each_position(texts: DataFrame, text: str) -> DataFrame:
-    """One row per character, from 0, and one for the end of the text."""
-    return texts.withColumn("position", F.explode(F.sequence(F.lit(0), F.length(text))))
+def _identified(rows: DataFrame, keys: Sequence[str], text: str) -> DataFrame:
+    """The distinct texts, stored with a ``text_id`` that stands in for each."""
+    texts = rows.select(*keys, text).where(F.col(text).isNotNull()).distinct()
+    return materialize(texts.withColumn("text_id", F.monotonically_increasing_id()))
 
 
-def _around_position(text: Column) -> tuple[Column, Column, Column]:
-    """The text before ``position``, from there on, and after it."""
-    position = F.col("position")
-    return F.left(text, position), F.substr(text, position + 1), F.substr(text, position + 2)
+def _patterns(texts: DataFrame, keys: Sequence[str], text: str) -> DataFrame:
+    """Two rows per place in a text: what surrounds the gap before it, and its own character.
 
-
-def _open_pattern(before: Column, after: Column) -> Column:
-    return F.xxhash64("position", before, after)
+    A beginning is hashed from the front and an end from the back, each as a running XOR. A closing
+    mark gives the gap at the end a place too.
+    """
+    closed = F.concat(text, F.lit("$"))
+    measured = spread(texts, "text_id").withColumn("length", F.length(closed))
+    places = measured.select("*", F.posexplode(F.split(closed, "")).alias("place", "symbol"))
+    hashed = places.selectExpr(
+        *keys,
+        "text_id",
+        "place",
+        "xxhash64(place, symbol) AS from_front",
+        "xxhash64(place - length, symbol) AS from_back",
+    )
+    along = Window.partitionBy("text_id").orderBy("place")
+    so_far = along.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = along.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    before = F.bit_xor("from_front").over(so_far).bitwiseXOR(F.col("from_front"))
+    after = F.bit_xor("from_back").over(whole).bitwiseXOR(F.bit_xor("from_back").over(so_far))
+    return hashed.withColumn("around", before.bitwiseXOR(after)).selectExpr(
+        *keys, "text_id", "explode(array(around, around ^ from_back)) AS pattern"
+    )
 
 
 def _fold_copies(elements: DataFrame) -> DataFrame:
@@ -108,11 +120,12 @@ def _fold_copies(elements: DataFrame) -> DataFrame:
 
 
 def _shared_elements(members: DataFrame) -> DataFrame:
-    """The members that another set holds too, with a ``rarity`` that orders rare ones first."""
+    """The members that another set holds too, with ``element_id`` and an ascending ``rarity``."""
     tie_break = F.shiftrightunsigned("hash_1", 64 - _TIE_BREAK_BITS)
     rarity = F.shiftleft(F.floor(F.log2("count")), _TIE_BREAK_BITS) + tie_break
     repeated = members.groupBy(*_ELEMENT).count().where("count > 1")
-    rarities = materialize(repeated.select(*_ELEMENT, rarity.alias("rarity")))
+    element_id = F.monotonically_increasing_id().alias("element_id")
+    rarities = materialize(repeated.select(*_ELEMENT, element_id, rarity.alias("rarity")))
     return members.join(rarities, _ELEMENT).drop("owner")
 
 
@@ -163,16 +176,34 @@ def _candidates(shared: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _verified(candidates: DataFrame, shared: DataFrame, threshold: Fraction) -> DataFrame:
-    """The candidates that reach the threshold, by counting their common elements."""
-    members = shared.select("set_id", *_ELEMENT)
-    common = F.col("count")
+    """The candidates that reach the threshold, by intersecting arrays of their elements.
+
+    A huge set is cut into slices. A pair uses as many as its larger set, ``b``, needs, so a set is
+    also cut the way that its largest possible partner is.
+    """
+
+    def slicing(size: Column) -> Column:
+        return F.ceil(F.log2(F.greatest(size / ELEMENTS_PER_SLICE, F.lit(1)))).cast("int")
+
+    largest_partner = F.col("size") * threshold.denominator / threshold.numerator
+    slicings = F.sequence(slicing(F.col("size")), slicing(largest_partner))
+    paired = candidates.select(F.explode(F.array("set_id_a", "set_id_b")).alias("set_id"))
+    slices = materialize(
+        found_in(shared, paired, ["set_id"])
+        .withColumn("bits", F.explode(slicings))
+        .withColumn("slice", F.expr("pmod(hash_2, shiftleft(1L, bits))"))
+        .groupBy("set_id", "bits", "slice")
+        .agg(F.collect_list("element_id").alias("elements"))
+    )
+    common = F.col("n_common")
     together = F.col("size_a") + F.col("size_b") - common
     return (
-        _side(members, "a", "set_id")
-        .join(candidates, "set_id_a")
-        .join(_side(members, "b", "set_id"), ["set_id_b", *_ELEMENT])
+        spread(candidates, "set_id_a", "set_id_b")
+        .withColumn("bits", slicing(F.col("size_b")))
+        .join(_side(slices, "a", "set_id", "elements"), ["set_id_a", "bits"])
+        .join(_side(slices, "b", "set_id", "elements"), ["set_id_b", "bits", "slice"])
         .groupBy(*candidates.columns)
-        .count()
+        .agg(F.sum(F.size(F.array_intersect("elements_a", "elements_b"))).alias("n_common"))
         .where(_reaches(common, together, threshold))
         .select("set_id_a", "set_id_b", (common / together).alias("similarity"))
     )
@@ -184,12 +215,15 @@ def _owner_pairs(set_pairs: DataFrame, owners: DataFrame) -> DataFrame:
     tiled = owners.select("set_id", "owner", F.pmod(F.xxhash64("owner"), n_tiles).alias("tile"))
     side_a, side_b = (_side(tiled, side, *tiled.columns) for side in "ab")
     tile_a, tile_b = ["set_id_a", "tile_a"], ["set_id_b", "tile_b"]
-    cores = owners.sparkSession.sparkContext.defaultParallelism
+    heaps = owners.where("owner = set_id").select("set_id", "n_copies")
+    heap_a, heap_b = (_side(heaps, side, *heaps.columns) for side in "ab")
+    sized = set_pairs.join(heap_a, "set_id_a").join(heap_b, "set_id_b")
+    n_pairs = sized.selectExpr("sum(n_copies_a * n_copies_b)").first()[0] or 0
     return (
         set_pairs.join(side_a.select(*tile_a).distinct(), "set_id_a")
         .join(side_b.select(*tile_b).distinct(), "set_id_b")
         .join(side_a, tile_a)
-        .repartition(cores, *tile_b)
+        .repartition(task_count(owners, n_pairs, COPIES_PER_TILE**2), *tile_b)
         .join(side_b, tile_b)
         .where("set_id_a != set_id_b OR owner_a < owner_b")
         .selectExpr(

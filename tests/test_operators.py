@@ -139,8 +139,18 @@ def test_texts_within_one_edit_are_all_found(spark):
     )
 
 
+def test_very_long_texts_are_compared_whole(spark, dice):
+    text = "".join(dice.choices("abc𝔸", k=30_000))
+    entries = [("k", text[:-1] + "x"), ("k", text[1:]), ("k", "x" + text[1:-1] + "x")]
+    probes = frame(spark, [("k", text)], key="string", probe="string")
+    catalog = frame(spark, entries, key="string", entry="string")
+    found = similarity.within_one_edit(probes, catalog, ["key"], "probe", "entry")
+    assert_same_rows(found, [("k", text, entry, 1) for _, entry in entries[:2]])
+
+
 def test_similar_sets_are_all_found_with_their_true_similarity(spark, dice, monkeypatch):
     monkeypatch.setattr(similarity, "COPIES_PER_TILE", 7)
+    monkeypatch.setattr(similarity, "ELEMENTS_PER_SLICE", 5)
     originals = [{0, *dice.sample(range(300), dice.choice([0, 3, 4, 9, 40]))} for _ in range(30)]
     sets = [originals[0]] * 40
     for original in originals * 4:
