@@ -29,7 +29,7 @@ def parameter_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     values = positive_readings(read_master(spark, data_dir), "event_name", PARAMETER)
     entry = F.struct(F.col(PARAMETER).alias("name"), F.ln("lower_median").alias("value"))
     moments = materialize(
-        Groups.of(values, ["event_name"])
+        Groups.of(values.select("event_name", PARAMETER, "reading"), ["event_name"])
         .medians("reading", within=[PARAMETER])
         .rows.groupBy("event_name")
         .agg(F.collect_list(entry).alias("results"))

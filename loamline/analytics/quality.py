@@ -73,7 +73,7 @@ def robust_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     values = readings(read_master(spark, data_dir), *series)
     offset = F.col("reading") - F.col("site_median")
     return (
-        Groups.of(values, series)
+        Groups.of(values.select(*series, "event_name", "reading"), series)
         .with_median("site_median", F.col("reading"))
         .with_median("mad", F.abs(offset))
         .rows.withColumn("score", F.try_divide(MAD_SCALE * offset, F.col("mad")))

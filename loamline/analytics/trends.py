@@ -30,7 +30,7 @@ def revisit_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     visit = [*_SERIES, "event_name"]
     values = readings(read_master(spark, data_dir), *visit, "start_date")
     visits = (
-        Groups.of(values, _SERIES)
+        Groups.of(values.select(*visit, "start_date", "reading"), _SERIES)
         .medians("reading", within=["event_name"], start_date=F.min("start_date"))
         .with_previous(["start_date", "event_name"], carried=["lower_median"])
     )
@@ -58,7 +58,7 @@ def site_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     middle = (slopes[F.shiftright(n_slopes - 1, 1)] + slopes[F.shiftright(n_slopes, 1)]) / 2
     kendall = F.aggregate(slopes, F.lit(0.0), lambda total, slope: total + F.signum(slope))
     return (
-        Groups.of(values, _SERIES)
+        Groups.of(values.select(*_SERIES, "year_sampled", "reading"), _SERIES)
         .medians("reading", within=["year_sampled"])
         .rows.groupBy(*_SERIES)
         .agg(F.collect_list(point).alias("points"))

@@ -47,7 +47,8 @@ def predict_bulk_density(
     master = read_master(spark, data_dir)
     folder = output_folder(spark, "predict_bulk_density", output_dir)
     measured = positive_readings(master, "event_name").where(F.col(PARAMETER) == BULK_DENSITY)
-    observed = Groups.of(measured, ["event_name"]).medians("reading").rows
+    by_visit = Groups.of(measured.select("event_name", "reading"), ["event_name"])
+    observed = by_visit.medians("reading").rows
     examples = visit_examples(master, observed.selectExpr("event_name", "lower_median AS observed"))
     predictions = training.fit_and_predict(examples, ["event_name"], fit_density_curve, folder)
 

@@ -32,7 +32,7 @@ class Groups:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> Groups:
-        """Count the groups' rows to tell the two kinds apart."""
+        """Count the groups' rows to tell the two kinds apart. The large ones are stored, once."""
         # Groups whose hashes collide are merely counted, and routed, together.
         key_hash = F.xxhash64(*keys)
         sizes = rows.groupBy(key_hash.alias("key_hash")).count()
@@ -43,7 +43,7 @@ class Groups:
             rows.join(oversized, key_hash == F.col("key_hash"), how)
             for how in ("left_anti", "left_semi")
         )
-        return cls(list(keys), ordinary.repartition(*keys), large)
+        return cls(list(keys), ordinary.repartition(*keys), materialize(large))
 
     @property
     def rows(self) -> DataFrame:
@@ -136,6 +136,25 @@ def values_at_shares(
     return tallies.groupBy(*keys, "n_values").agg(*picked)
 
 
+def medians_of_counts(
+    counts: DataFrame, totals: DataFrame, keys: Sequence[str], value: str
+) -> DataFrame:
+    """Add ``lower_median`` and ``median`` to ``totals``, which has each group's ``n_values``.
+
+    ``counts`` has the ``count`` of each group's distinct values. They are ranked range by range.
+    """
+    ranged = _in_ranges(counts, [*keys, value])
+    return (
+        running_total(ranged, keys, value, F.col("range_no"), "reached", F.col("count"))
+        .join(materialize(totals), list(keys))
+        .where("reached * 2 >= n_values AND (reached - count) * 2 <= n_values")
+        .groupBy(*totals.columns)
+        .agg(F.min(value).alias("lower_median"), F.max(value).alias("upper_median"))
+        .withColumn("median", _midpoint("upper_median"))
+        .drop("upper_median")
+    )
+
+
 def running_total(
     rows: DataFrame, keys: Sequence[str], order: str, stretch: Column, name: str, weight: Column
 ) -> DataFrame:
@@ -173,20 +192,10 @@ def commonest(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 def _medians_by_rank(
     rows: DataFrame, keys: list[str], value: str, also: dict[str, Column]
 ) -> DataFrame:
-    """Fold equal values into counts, rank those range by range, and pick the middle ones."""
     totals = rows.groupBy(*keys).agg(
         F.count("*").alias("n_values"), *(column.alias(name) for name, column in also.items())
     )
-    tallies = _in_ranges(rows.groupBy(*keys, value).count(), [*keys, value])
-    return (
-        running_total(tallies, keys, value, F.col("range_no"), "reached", F.col("count"))
-        .join(materialize(totals), keys)
-        .where("reached * 2 >= n_values AND (reached - count) * 2 <= n_values")
-        .groupBy(*totals.columns)
-        .agg(F.min(value).alias("lower_median"), F.max(value).alias("upper_median"))
-        .withColumn("median", _midpoint("upper_median"))
-        .drop("upper_median")
-    )
+    return medians_of_counts(rows.groupBy(*keys, value).count(), totals, keys, value)
 
 
 def _in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
