@@ -25,12 +25,17 @@ BAD_TABLE = 1
 DELIVERIES_STOPPED = 3
 
 # The jobs that report on each delivery, and how a stopped one shows in their result.
-_IS_STOPPED = {"load_all_deliveries": f"status = '{STOPPED}'", "gate_summary": "NOT passes"}
+_IS_STOPPED = {
+    "load_all_deliveries": f"status = '{STOPPED}'",
+    "load_drop_folder": f"status = '{STOPPED}'",
+    "repair_and_reload": f"status = '{STOPPED}'",
+    "gate_summary": "NOT passes",
+}
 
 _FOLDER_HELP = {
     "data_dir": "the folder of the input tables",
     "output_dir": "the folder for the tables that the job writes",
-    "drop_dir": "a folder of files named <delivery_id>.xlsx",
+    "drop_dir": "a folder of xlsx files, named as registered or <delivery_id>.xlsx",
     "landing_dir": "the folder with a subfolder of arriving Parquet files per streamed table",
 }
 
@@ -97,7 +102,7 @@ def _add_job_option(command: argparse.ArgumentParser, parameter: inspect.Paramet
     else:
         command.add_argument(
             option,
-            type=int if parameter.annotation is int else str,
+            type=int if parameter.annotation in (int, int | None) else str,
             required=is_required,
             default=None if is_required else parameter.default,
             help=_FOLDER_HELP.get(parameter.name),

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from loamline.analytics import correlations, non_detects, quality, summaries, trends
 from loamline.models import columns, sites, suspects, visits
 from loamline.plans import (
+    corrections,
     databases,
     extraction,
     gating,
@@ -18,7 +19,9 @@ from loamline.plans import (
     preflight,
     registration,
     reissues,
+    repairs,
     resumable,
+    upkeep,
 )
 from loamline.streaming import deliveries, metadata, statistics
 
@@ -37,8 +40,10 @@ TOPICS: dict[str, tuple[Job, ...]] = {
         loading.load_hand_metadata,
         loading.load_non_detects,
         loading.load_workbook_files,
+        loading.load_drop_folder,
         loading.load_audit,
         loading.reprocess_stopped_deliveries,
+        repairs.repair_and_reload,
         resumable.load_in_batches,
         resumable.resume_interrupted_load,
         databases.append_to_database,
@@ -46,6 +51,7 @@ TOPICS: dict[str, tuple[Job, ...]] = {
     "Reading sheets": (
         extraction.check_workbook_files,
         extraction.scan_workbooks,
+        extraction.store_workbook_sheets,
         extraction.locate_anchors,
         extraction.cut_counted_blocks,
         extraction.cut_id_range_blocks,
@@ -60,7 +66,8 @@ TOPICS: dict[str, tuple[Job, ...]] = {
         matching.resolve_sample_events,
         matching.apply_overrides,
         matching.export_sample_metadata,
-        matching.import_sample_metadata,
+        corrections.import_sample_metadata,
+        corrections.correct_loaded_samples,
         matching.suggest_event_matches,
         matching.duplicate_lookup_keys,
         matching.visits_without_results,
@@ -81,6 +88,7 @@ TOPICS: dict[str, tuple[Job, ...]] = {
         layouts.header_mismatches,
         layouts.propose_layout_fixes,
         layouts.read_unknown_layouts,
+        layouts.read_foreign_sheets,
     ),
     "Reissues and laboratories": (
         reissues.diff_reissued_deliveries,
@@ -92,6 +100,7 @@ TOPICS: dict[str, tuple[Job, ...]] = {
         laboratories.frequent_rejected_texts,
     ),
     "Maintaining the master table": (
+        upkeep.maintain_master,
         maintenance.upsert_measurements,
         maintenance.dedupe_master,
         maintenance.relabel_master,

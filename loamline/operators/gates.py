@@ -141,6 +141,17 @@ def summarize(deliveries: DataFrame, violations: DataFrame) -> DataFrame:
     )
 
 
+def name_stopping_gates(deliveries: DataFrame, violations: DataFrame) -> DataFrame:
+    """Each ``delivery_id`` with the gates that it is ``stopped_by``, such as ``layout,orphans``."""
+    names = (
+        F.when(F.bool_or(F.col("gate") == gate), count.removeprefix("n_"))
+        for count, gate in _SUMMARY_COUNTS.items()
+    )
+    stopping = violations.where("stops_load").groupBy("delivery_id")
+    named = stopping.agg(F.concat_ws(",", *names).alias("stopped_by"))
+    return deliveries.select("delivery_id").join(named, "delivery_id", "left").fillna("")
+
+
 def _parameter_violations(cells: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Delivered names with no definition or with several, found in one pass over the cells."""
     definitions = crosswalk.groupBy(F.col("parameter_native").alias("parameter_raw")).count()

@@ -10,7 +10,6 @@ from loamline import codes
 from loamline.functions.values import decimal_number, is_categorical, is_finite
 from loamline.operators.joins import stored_unless_small
 from loamline.profiles import CATEGORICAL_PREFIXES
-from loamline.schemas import MASTER
 from loamline.storage import materialize
 
 MERGE_KEY = ["event_name", "parameter_raw"]
@@ -54,6 +53,18 @@ def latest_results(loaded: DataFrame, samples: DataFrame, deliveries: DataFrame)
     return incoming.join(contested, "event_name", "left_anti").unionByName(winning)
 
 
+def newer_than_stored(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """The incoming rows whose ``MERGE_KEY`` no equally or more recent delivery holds.
+
+    Both sides have ``received_at`` and ``delivery_id``; stored rows without them yield to any.
+    """
+    issue = F.struct("received_at", "delivery_id")
+    owned = stored.where("delivery_id IS NOT NULL")
+    holders = owned.groupBy(*MERGE_KEY).agg(F.max(issue).alias("holder"))
+    compared = incoming.join(stored_unless_small(holders), MERGE_KEY, "left")
+    return compared.where(F.col("holder").isNull() | (issue > F.col("holder"))).drop("holder")
+
+
 def relabel(master: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """The rows with the crosswalk's labels where it has exactly one set, and the ``outcome``."""
     definitions = (
@@ -81,7 +92,7 @@ def relabel(master: DataFrame, crosswalk: DataFrame) -> DataFrame:
     return (
         master.join(stored_unless_small(definitions), "parameter_raw", "left")
         .withColumns({**labels, "outcome": outcome})
-        .select(*MASTER, "outcome")
+        .select(*master.columns, "outcome")
     )
 
 
@@ -99,7 +110,7 @@ def refresh_dates(master: DataFrame, dates: DataFrame) -> DataFrame:
         "start_date": F.coalesce("new_start_date", "start_date"),
         "year_sampled": F.coalesce("new_year", "year_sampled"),
     }
-    return master.join(dates, VISIT_KEY, "left").withColumns(refreshed).select(*MASTER)
+    return master.join(dates, VISIT_KEY, "left").withColumns(refreshed).select(*master.columns)
 
 
 def date_changes(master: DataFrame, dates: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loamline.codes import UNRESOLVED, UPLAND_PROTOCOL, WETLAND_PROTOCOL
 from loamline.functions import identifiers
-from loamline.functions.dates import typed_date, typed_date_text
+from loamline.functions.dates import typed_date
 from loamline.operators.joins import found_in, look_up, stored_unless_small
 from loamline.profiles import per_profile, profile_is
 from loamline.sizing import is_small
@@ -62,7 +62,12 @@ def keyed_upland_visits(upland_events: DataFrame) -> DataFrame:
 
 def match_upland(roster: DataFrame, upland_events: DataFrame) -> DataFrame:
     """Add ``protocol``, ``event_name`` and ``start_date`` from the upland catalog."""
-    matched = look_up(with_upland_key(roster), keyed_upland_visits(upland_events), ["upland_key"])
+    return match_keyed_visits(roster, keyed_upland_visits(upland_events))
+
+
+def match_keyed_visits(roster: DataFrame, visits: DataFrame) -> DataFrame:
+    """Like ``match_upland``, for visits that are already under their keys."""
+    matched = look_up(with_upland_key(roster), visits, ["upland_key"])
     return tag_protocol(matched.drop("upland_key"))
 
 
@@ -156,18 +161,6 @@ def override_metadata(
     return _take_fields(matched, "typed", "overridden")
 
 
-def edited_metadata(lists: DataFrame, known: DataFrame) -> DataFrame:
-    """The rows of hand-completed sample lists that differ from all ``known`` ones, as typed in."""
-    columns = (*SAMPLE_KEY, *METADATA_COLUMNS)
-    return (
-        lists.select(*columns)
-        .dropna(subset=SAMPLE_KEY)
-        .subtract(known.select(*columns).distinct())
-        .withColumn("start_date_text", typed_date_text(F.col("start_date")))
-        .drop("start_date")
-    )
-
-
 def _take_fields(samples: DataFrame, source: str, condition: str) -> DataFrame:
     """Where ``condition`` holds, the fields of the struct ``source`` replace their namesakes."""
     replaced = {

@@ -7,21 +7,50 @@ from loamline.operators import blocks, cells, gates
 from loamline.plans import intake
 from loamline.profiles import COUNTED_PROFILES, ID_RANGE
 from loamline.sinks.outputs import UNUSABLE_FILES, LoadOutputs
+from loamline.sources.drop_folders import DropFolder, Naming
 from loamline.sources.tables import Tables
-from loamline.sources.workbooks import DecodedWorkbooks, decode_workbooks, read_workbook_folder
-from loamline.storage import output_folder
+from loamline.sources.workbooks import DecodedWorkbooks, decode_dropped_files, decode_workbooks
+from loamline.storage import materialize, output_folder, table_path
 
 
 def decode_and_quarantine(
-    tables: Tables, outputs: LoadOutputs, drop_dir: str | None = None
+    tables: Tables,
+    outputs: LoadOutputs,
+    drop_dir: str | None = None,
+    naming: Naming = Naming.EITHER,
 ) -> DecodedWorkbooks:
     """Decode the files in ``drop_dir``, or else in ``workbooks``, and set the unusable aside."""
-    files = read_workbook_folder(tables.spark, drop_dir) if drop_dir else tables.workbooks
-    decoded = decode_workbooks(files, tables.deliveries)
+    if drop_dir:
+        folder = DropFolder(tables.spark, drop_dir, naming)
+        decoded = decode_dropped_files(folder, tables.deliveries)
+    else:
+        decoded = decode_workbooks(tables.workbooks, tables.deliveries)
     outputs.append(UNUSABLE_FILES, decoded.unusable)
     return decoded
 
 
+def decode_new_sheets(tables: Tables, outputs: LoadOutputs, drop_dir: str | None) -> DataFrame:
+    """The sheet rows in the files of those deliveries that have none yet."""
+    known = tables.sheet_rows.select("delivery_id").distinct()
+    if not drop_dir:
+        tables = tables.replace(workbooks=tables.workbooks.join(known, "delivery_id", "left_anti"))
+    rows = decode_and_quarantine(tables, outputs, drop_dir).rows
+    return rows.join(known, "delivery_id", "left_anti")
+
+
+def store_workbook_sheets(
+    spark: SparkSession, data_dir: str, drop_dir: str | None = None
+) -> DataFrame:
+    """Add the sheets of new workbooks to ``sheet_rows``, where every check and repair finds them.
+
+    Unusable files are listed in ``data_dir`` too. Returns the number of rows added per delivery.
+    """
+    tables = Tables(spark, data_dir)
+    rows = materialize(decode_new_sheets(tables, LoadOutputs(spark, data_dir), drop_dir))
+    rows.write.mode("append").parquet(table_path(data_dir, "sheet_rows"))
+    return rows.groupBy("delivery_id").agg(F.count("*").alias("n_rows"))
+
+
 def scan_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read each delivery's sheet from its xlsx file: one row per filled cell, with its position."""
     outputs = LoadOutputs(spark, output_folder(spark, "scan_workbooks", output_dir))

@@ -6,7 +6,7 @@ still share one row; they become a row each only in the stage that writes them.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -67,6 +67,13 @@ def of_deliveries(
     return tables.replace(deliveries=deliveries, **narrowed)
 
 
+def of_files(tables: Tables, files: DataFrame) -> Tables:
+    """The inputs with only some stored ``workbooks`` rows and their deliveries."""
+    registered = materialize(tables.deliveries.join(files, "delivery_id", "left_semi"))
+    in_use = ["block_layouts", "sample_overrides"]
+    return of_deliveries(tables, registered, in_use).replace(workbooks=files)
+
+
 def id_span(rows: DataFrame) -> Column:
     """A filter for the range of delivery IDs in ``rows``, by which scans can skip other files."""
     low, high = rows.agg(F.min("delivery_id"), F.max("delivery_id")).first()
@@ -125,11 +132,13 @@ def completed_samples(tables: Tables, matched: DataFrame) -> DataFrame:
     return samples.override_metadata(matched, tables.sample_overrides, by_hand)
 
 
-def check(tables: Tables) -> Checked:
-    """Cut and match every delivery that has a sheet, and put it through the gates."""
+def check(
+    tables: Tables, complete: Callable[[Tables, DataFrame], DataFrame] = completed_samples
+) -> Checked:
+    """Cut and match every delivery that has a sheet, ``complete`` its metadata, and gate it."""
     sheets = mapped_sheets(tables)
     lines = materialize(blocks.cut_blocks(sheets, spread_rows(tables.sheet_rows)))
-    metadata = completed_samples(tables, matched_samples(tables, lines))
+    metadata = complete(tables, matched_samples(tables, lines))
     faults = gates.layout_faults(sheets, tables.sheet_rows)
     return run_gates(faults, lines, metadata, tables.crosswalk)
 
@@ -156,16 +165,26 @@ def admit(checked: Checked, non_detects: NonDetects = NonDetects.OFF) -> DataFra
 
 
 def write_load(
-    checked: Checked, outputs: LoadOutputs, non_detects: NonDetects = NonDetects.OFF
+    checked: Checked,
+    outputs: LoadOutputs,
+    non_detects: NonDetects = NonDetects.OFF,
+    write_master: Callable[[DataFrame], object] | None = None,
 ) -> DataFrame:
-    """Write master rows, rejects, violations and then the audit; returns the attempted inserts."""
-    attempts = admit(checked, non_detects)
-    accepted, rejected = measurements.split_rejects(attempts)
+    """Write master rows, rejects, violations and then the audit; returns the attempted inserts.
+
+    The cells are parsed once, into a table that all outputs derive from. ``write_master`` takes the
+    accepted rows in place of a plain append.
+    """
+    attempts, _ = run_together(
+        outputs.spark,
+        lambda: materialize(admit(checked, non_detects)),
+        partial(report_violations, checked, outputs),
+    )
+    _, rejected = measurements.split_rejects(attempts)
     run_together(
         outputs.spark,
-        partial(outputs.append, MASTER, accepted),
+        partial(write_master or partial(outputs.append, MASTER), appended_rows(attempts)),
         partial(outputs.append, REJECTS, rejected),
-        partial(report_violations, checked, outputs),
     )
     outputs.log_attempts(attempts)
     return attempts

@@ -5,10 +5,15 @@ from pyspark.sql import functions as F
 
 from loamline.functions.identifiers import harmonize_sample_id
 from loamline.operators import cells, discovery
+from loamline.operators.headers import read_by_headers
 from loamline.plans import intake
-from loamline.profiles import profile_is
+from loamline.plans.extraction import decode_and_quarantine
+from loamline.profiles import TWO_BLOCKS
+from loamline.schemas import SHEET_ROWS
+from loamline.sinks.outputs import LoadOutputs
+from loamline.sinks.publishing import publish
 from loamline.sources.tables import Tables
-from loamline.sources.workbooks import decode_workbooks
+from loamline.storage import output_folder
 
 
 def rows_outside_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,23 +31,48 @@ def header_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 def propose_layout_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose an anchor and row count for each counted block registered wrongly or not at all."""
     tables = Tables(spark, data_dir)
-    counted = tables.deliveries.where(~profile_is(lambda profile: profile.by_id_range))
-    found = discovery.find_blocks(counted, intake.id_rows(tables))
+    found = discovery.find_blocks(tables.deliveries, intake.id_rows(tables))
     registration = ["delivery_id", "block_no", "anchor", "n_rows"]
     return found.join(tables.block_layouts, registration, "left_anti").select(*found.columns)
 
 
-def read_unknown_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_unknown_layouts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Extract the results of every sheet and workbook by its own headers, using no layout.
 
     One row per reported value, cleaned as in a load. ``parameter_dataset`` is null where the
-    header is blank, unknown or ambiguous, so those values can still be named by hand.
+    header is absent, unknown or ambiguous, so those values can still be named by hand. What gave no
+    result is listed in ``unread_rows`` and ``unusable_files``.
     """
     tables = Tables(spark, data_dir)
-    decoded = decode_workbooks(tables.workbooks, tables.deliveries)
+    folder = output_folder(spark, "read_unknown_layouts", output_dir)
+    decoded = decode_and_quarantine(tables, LoadOutputs(spark, folder))
     rows = intake.spread_rows(intake.prefer_stored_rows(tables.sheet_rows, decoded.rows))
-    named = discovery.cells_under_headers(tables.deliveries, rows, tables.crosswalk)
-    return cells.clean(named).select(
+    formats = tables.deliveries.select("delivery_id", "profile", "first_col", "no_data_marker")
+    return _results_by_headers(rows.join(formats, "delivery_id", "left"), tables.crosswalk, folder)
+
+
+def read_foreign_sheets(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Extract the results of unregistered sheets in other laboratories' own formats.
+
+    Like ``read_unknown_layouts``, for ``foreign_sheet_rows``, whose blocks start in any column.
+    """
+    tables = Tables(spark, data_dir)
+    rows = intake.spread_rows(tables.foreign_sheet_rows).selectExpr(
+        "*", "string(NULL) AS profile", "int(NULL) AS first_col", "string(NULL) AS no_data_marker"
+    )
+    folder = output_folder(spark, "read_foreign_sheets", output_dir)
+    return _results_by_headers(rows, tables.crosswalk, folder)
+
+
+def _results_by_headers(rows: DataFrame, crosswalk: DataFrame, folder: str) -> DataFrame:
+    """Sheets without a profile have their values cleaned by the rules of the current one."""
+    sheets = read_by_headers(rows.fillna({"profile": TWO_BLOCKS.name}), crosswalk)
+    publish(sheets.unread_rows, folder, "unread_rows", SHEET_ROWS)
+    return cells.clean(sheets.cells).select(
         "delivery_id",
         "block_no",
         "row_no",

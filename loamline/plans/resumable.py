@@ -31,7 +31,7 @@ class ResumableLoad:
 
     def __init__(self, tables: Tables, folder: str) -> None:
         self._tables = tables
-        self._batches = Batches(tables.spark, str(folder))
+        self._batches = Batches(tables.spark, folder)
         self.master = GrowingTable(self._batches, MASTER, TRACED_MASTER)
         self.finished = GrowingTable(self._batches, "finished_deliveries", _RECORD)
 
@@ -62,7 +62,7 @@ class ResumableLoad:
 
     def _waiting(self, is_settled: str, share: float) -> DataFrame | None:
         """About this share of the unsettled deliveries that have a sheet, if there are any."""
-        settled = self.finished.read_numbered(self._batches.numbers()).where(is_settled)
+        settled = self.finished.read_numbered().where(is_settled)
         unsettled = self._tables.deliveries.join(settled, "delivery_id", "left_anti")
         waiting = materialize(blocks.having_rows(unsettled, self._tables.sheet_rows))
         position = F.col("delivery_id").cast("double")

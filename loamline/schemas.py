@@ -58,6 +58,14 @@ SAMPLE_OVERRIDES = {
     "entered_at": "timestamp_ntz",
 }
 
+RETURNED_LISTS = {
+    "list_id": "bigint",
+    "delivery_id": "bigint",
+    "file_name": "string",
+    "returned_at": "timestamp_ntz",
+    "file_bytes": "binary",
+}
+
 CROSSWALK = {
     "parameter_native": "string",
     "unit_native": "string",
@@ -112,6 +120,8 @@ INPUT_TABLES: Mapping[str, Schema] = {
     "crosswalk": CROSSWALK,
     "crosswalk_additions": CROSSWALK,
     "soil_chemistry": MASTER,
+    "returned_lists": RETURNED_LISTS,
+    "foreign_sheet_rows": SHEET_ROWS,
 }
 
 

@@ -65,6 +65,20 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(name)
 
 
+@contextmanager
+def fixed_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Hold a setting at a value that the caller asked for, for the length of a ``with`` block."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions side by side. All of them end before any error is raised."""
     with ThreadPoolExecutor(len(actions)) as pool:

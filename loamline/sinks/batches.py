@@ -7,20 +7,14 @@ atomically. Nothing is deleted; expiring hidden and superseded folders is left t
 """
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loamline.schemas import Schema, ddl, empty_table
-from loamline.storage import Folder, materialize, table_path
-
-_PREFIX = "batch="
-
-# Every so many batches a keyed table is stored whole, which bounds the work of reading it.
-BATCHES_PER_SNAPSHOT = 50
+from loamline.storage import Folder, table_path
 
 
 @dataclass(frozen=True)
@@ -31,39 +25,53 @@ class OpenBatch:
     folder: str
 
 
-@dataclass(frozen=True)
 class Batches:
-    """The batches in one folder."""
+    """The batches in one folder, which are numbered from 0 without gaps."""
 
-    spark: SparkSession
-    folder: str
-
-    def numbers(self) -> list[int]:
-        """The numbers of the complete batches, ascending."""
-        names = Folder(self.spark, self.folder).names()
-        return sorted(int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark = spark
+        self.folder = str(folder)
+        self._n_seen = 0
 
     def next_number(self) -> int:
-        return max(self.numbers(), default=-1) + 1
+        """The number of complete batches. The folder is not listed, only probed for newer ones."""
+        count, stride = self._n_seen, 1
+        while stride:
+            if Folder(self.spark, self.path(count + stride - 1)).exists():
+                count, stride = count + stride, 2 * stride
+            else:
+                stride //= 2
+        self._n_seen = count
+        return count
+
+    def numbers(self) -> list[int]:
+        return list(range(self.next_number()))
 
     def path(self, number: int) -> str:
-        return f"{self.folder}/{_PREFIX}{number}"
+        return f"{self.folder}/batch={number}"
+
+    def holding(self, table: str) -> Iterator[str]:
+        """The table's folder in each batch that wrote it, newest first."""
+        paths = (table_path(self.path(number), table) for number in reversed(self.numbers()))
+        return (path for path in paths if Folder(self.spark, path).exists())
+
+    def ends_with(self, label: str) -> bool:
+        """Whether the last batch was written under that label."""
+        return Folder(self.spark, f"{self.path(self.next_number() - 1)}/_{label}").exists()
 
     @contextmanager
-    def writing(self, number: int | None = None) -> Iterator[OpenBatch]:
-        """Open the given or the next batch. It counts only if the ``with`` block ends normally."""
-        if number is None:
-            number = self.next_number()
-        batch = OpenBatch(number, f"{self.folder}/_unfinished-{uuid.uuid4().hex}")
+    def writing(self, label: str = "batch") -> Iterator[OpenBatch]:
+        """Open the next batch. It counts only if the ``with`` block ends normally."""
+        batch = OpenBatch(self.next_number(), f"{self.folder}/_unfinished-{uuid.uuid4().hex}")
         hidden = Folder(self.spark, batch.folder)
-        hidden.create()
+        hidden.write_text(f"_{label}", "")
         yield batch
-        hidden.rename(self.path(number))
+        hidden.rename(self.path(batch.number))
 
 
 @dataclass(frozen=True)
 class GrowingTable:
-    """A table to which every batch adds rows."""
+    """A table to which batches add rows."""
 
     batches: Batches
     name: str
@@ -77,51 +85,11 @@ class GrowingTable:
 
     def read(self) -> DataFrame:
         """The rows of all complete batches."""
-        return self.read_numbered(self.batches.numbers()).drop("batch")
+        return self.read_numbered().drop("batch")
 
-    def read_numbered(self, numbers: Sequence[int]) -> DataFrame:
-        """The rows of some batches, each with its ``batch``."""
+    def read_numbered(self) -> DataFrame:
+        """The same, each with the number of its ``batch``."""
         spark, schema = self.batches.spark, {**self.schema, "batch": "bigint"}
-        if not numbers:
-            return empty_table(spark, schema)
+        paths = list(self.batches.holding(self.name))
         reader = spark.read.schema(ddl(schema)).option("basePath", self.batches.folder)
-        return reader.parquet(*(table_path(self.batches.path(n), self.name) for n in numbers))
-
-
-class KeyedTable:
-    """A table in which the rows of a batch replace all earlier rows with the same key.
-
-    Most batches store only the keys that they change. Null is a key value like any other.
-    """
-
-    def __init__(self, batches: Batches, name: str, schema: Schema, keys: Sequence[str]) -> None:
-        self._stored = GrowingTable(batches, name, schema)
-        self._keys = list(keys)
-
-    def upsert(self, rows: DataFrame, batch: OpenBatch) -> None:
-        """Store ``rows`` as this table's part of the batch."""
-        if batch.number % BATCHES_PER_SNAPSHOT == 0 and self._stored.batches.numbers():
-            changes = materialize(rows.selectExpr(*self._stored.schema), self._stored.batches.spark)
-            earlier = self.read().withColumn("batch", F.lit(0))
-            kept = self._unreplaced(earlier, changes.withColumn("batch", F.lit(1)))
-            rows = kept.unionByName(changes)
-        self._stored.append(rows, batch)
-
-    def read(self) -> DataFrame:
-        """For each key, its rows in the last batch that holds it."""
-        numbers, read = self._stored.batches.numbers(), self._stored.read_numbered
-        last_snapshot = max((n for n in numbers if n % BATCHES_PER_SNAPSHOT == 0), default=0)
-        in_force = [n for n in numbers if n >= last_snapshot]
-        latest = read(in_force[-1:]).drop("batch")
-        if len(in_force) < 2:
-            return latest
-        return self._unreplaced(read(in_force[:-1]), read(in_force[1:])).unionByName(latest)
-
-    def _unreplaced(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        """The rows whose key no later batch of ``changes`` holds."""
-        newest = changes.groupBy(*(F.col(key).alias(f"newest_{key}") for key in self._keys)).agg(
-            F.max("batch").alias("newest_batch")
-        )
-        same_key = " AND ".join(f"{key} <=> newest_{key}" for key in self._keys)
-        replaced = F.expr(f"{same_key} AND batch < newest_batch")
-        return rows.join(newest, replaced, "left_anti").drop("batch")
+        return reader.parquet(*paths) if paths else empty_table(spark, schema)

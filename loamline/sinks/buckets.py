@@ -1,0 +1,157 @@
+"""A table of ``sinks.batches`` that is updated by key, at a cost that follows the update.
+
+Rows lie in ``bucket=<number>`` folders by a hash of their key. A batch writes a new version of each
+bucket that it touches, and a small index of the versions in force. The buckets multiply as the
+table grows, so each stays near ``BUCKET_BYTES`` and is compacted whenever it is written.
+"""
+
+import json
+import math
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from loamline.schemas import Schema, ddl, empty_table
+from loamline.sinks.batches import Batches, OpenBatch
+from loamline.sizing import input_bytes
+from loamline.storage import Folder, table_path
+
+BUCKET_BYTES = 32 * 2**20
+
+_INDEX = "_buckets.json"
+_PREFIX = "bucket="
+
+
+@dataclass(frozen=True)
+class _Index:
+    """For each bucket that holds rows: the batch with its current version, and its bytes."""
+
+    n_buckets: int
+    versions: dict[int, tuple[int, int]]
+
+    @classmethod
+    def find(cls, batches: Batches, table: str) -> "_Index | None":
+        newest = next(batches.holding(table), None)
+        if newest is None or not Folder(batches.spark, f"{newest}/{_INDEX}").exists():
+            return None
+        stored = json.loads(Folder(batches.spark, newest).read_text(_INDEX))
+        return cls(stored["n_buckets"], {int(no): tuple(v) for no, v in stored["versions"].items()})
+
+    def folders(self, batches: Batches, table: str, buckets: Iterable[int]) -> list[str]:
+        return [
+            f"{table_path(batches.path(self.versions[bucket][0]), table)}/{_PREFIX}{bucket}"
+            for bucket in buckets
+            if bucket in self.versions
+        ]
+
+
+def current_folders(batches: Batches, table: str) -> list[str] | None:
+    """The folders that make up a bucketed or a growing table now; None if no batch holds it."""
+    if index := _Index.find(batches, table):
+        return index.folders(batches, table, index.versions)
+    return list(batches.holding(table)) or None
+
+
+@dataclass(frozen=True)
+class BucketedTable:
+    """A table in buckets by ``keys``, in which null is a value like any other.
+
+    A batch may change it once.
+    """
+
+    batches: Batches
+    name: str
+    schema: Schema
+    keys: Sequence[str]
+
+    def read(self) -> DataFrame:
+        """All rows as of the last complete batch."""
+        index = self._index()
+        return self._scan(index.folders(self.batches, self.name, index.versions))
+
+    def near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of just those buckets that the keys of ``rows`` fall in."""
+        index = self._index()
+        buckets = self._buckets_of(rows, index.n_buckets)
+        return self._scan(index.folders(self.batches, self.name, buckets))
+
+    def replace(self, rows: DataFrame, batch: OpenBatch) -> None:
+        """Make ``rows``, which come from files, the whole table."""
+        self._write(batch, rows, None, None, input_bytes(rows))
+
+    def append(self, rows: DataFrame, batch: OpenBatch) -> DataFrame:
+        """Add ``rows``, and return them as stored; the result lasts while the batch is open."""
+        return self.update(rows, batch, lambda stored, added: stored)
+
+    def upsert(self, rows: DataFrame, batch: OpenBatch, also_by: Sequence[str] = ()) -> DataFrame:
+        """Like ``append``, in place of the stored rows that agree on the keys and ``also_by``."""
+        key = F.struct(*self.keys, *also_by)
+
+        def unreplaced(stored: DataFrame, added: DataFrame) -> DataFrame:
+            replaced = added.select(key.alias("replaced")).distinct()
+            return stored.join(replaced, key == F.col("replaced"), "left_anti")
+
+        return self.update(rows, batch, unreplaced)
+
+    def update(
+        self,
+        rows: DataFrame,
+        batch: OpenBatch,
+        change: Callable[[DataFrame, DataFrame], DataFrame],
+        touching: DataFrame | None = None,
+    ) -> DataFrame:
+        """Like ``append``, with ``change(stored, added)`` in place of the stored rows.
+
+        It is given the buckets of the keys in ``rows`` and ``touching``, and must not alter keys.
+        """
+        n_bytes = sum(size for _, size in self._index().versions.values())
+        return self._write(batch, rows, change, touching, n_bytes)
+
+    def _write(
+        self,
+        batch: OpenBatch,
+        rows: DataFrame,
+        change: Callable[[DataFrame, DataFrame], DataFrame] | None,
+        touching: DataFrame | None,
+        n_bytes: int,
+    ) -> DataFrame:
+        old, path = self._index(), table_path(batch.folder, self.name)
+        folder = Folder(self.batches.spark, path)
+        n_buckets = max(old.n_buckets, 2 ** math.ceil(math.log2(max(n_bytes / BUCKET_BYTES, 1))))
+
+        def write(rows: DataFrame) -> set[int]:
+            rows = rows.selectExpr(*self.schema).withColumn("bucket", self._bucket(n_buckets))
+            rows = rows.hint("rebalance", "bucket") if n_buckets > 1 else rows
+            rows.write.mode("append").partitionBy("bucket").parquet(path)
+            return {int(name.removeprefix(_PREFIX)) for name in folder.names() if _PREFIX in name}
+
+        written = write(rows)
+        added = self._scan([f"{path}/{_PREFIX}{bucket}" for bucket in written])
+        is_regrouped = n_buckets != old.n_buckets
+        touched = set(old.versions) if is_regrouped or not change else set(written)
+        if touching is not None:
+            touched |= self._buckets_of(touching, old.n_buckets)
+        if change and (stored := old.folders(self.batches, self.name, touched)):
+            written = write(change(self._scan(stored), added))
+
+        versions = {bucket: old.versions[bucket] for bucket in old.versions.keys() - touched}
+        versions |= {no: (batch.number, folder.size_of(f"{_PREFIX}{no}")) for no in written}
+        folder.write_text(_INDEX, json.dumps({"n_buckets": n_buckets, "versions": versions}))
+        return added
+
+    def _index(self) -> _Index:
+        return _Index.find(self.batches, self.name) or _Index(1, {})
+
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(n_buckets)) if n_buckets > 1 else F.lit(0)
+
+    def _buckets_of(self, rows: DataFrame, n_buckets: int) -> set[int]:
+        if n_buckets == 1:
+            return {0}
+        return set(rows.select(self._bucket(n_buckets)).distinct().toArrow()[0].to_pylist())
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        reader = self.batches.spark.read.schema(ddl(self.schema))
+        return reader.parquet(*folders) if folders else empty_table(self.batches.spark, self.schema)

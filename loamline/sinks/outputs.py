@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from loamline import schemas
 from loamline.operators import gates, measurements
+from loamline.sinks.batches import Batches
+from loamline.sinks.publishing import settle
 from loamline.sources import workbooks
 from loamline.storage import Folder, table_path
 
@@ -44,7 +46,7 @@ class LoadOutputs:
     Writes are plain Parquet appends, so running a load twice appends twice; jobs that must not do
     so write into an open batch of ``sinks.batches``. If ``traced``, the master table also keeps
     the place on the sheet that each row came from. Raises ``SchemaError`` at once if the master
-    table is there with other columns.
+    table is there with other columns, or in batches that an append would hide.
     """
 
     def __init__(self, spark: SparkSession, folder: str, traced: bool = False) -> None:
@@ -73,6 +75,9 @@ class LoadOutputs:
 
     def _check_master(self) -> None:
         path = table_path(self._folder, MASTER)
+        settle(self.spark, self._folder, MASTER)
+        if any(Batches(self.spark, self._folder).holding(MASTER)):
+            raise schemas.SchemaError(f"{self._folder} keeps its master in batches; merge into it")
         if not Folder(self.spark, path).exists():
             return
         try:

@@ -1,9 +1,9 @@
-"""Replacing a whole Parquet table without ever showing a half-written one."""
+"""Replacing a whole Parquet table, so that a stop at any moment leaves the old or the new one."""
 
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from loamline.schemas import Schema, ddl
 from loamline.storage import Folder, table_path
@@ -15,12 +15,29 @@ def publish(
     """Make ``rows`` the folder's table of that name, and return it as read back.
 
     The rows are written under a hidden name and take the table's place once they are complete.
-    An earlier version is kept under a hidden name of its own, for its owner to expire.
+    Meanwhile an earlier version stands at its ``standby_path``. It is then kept under a hidden name
+    of its own, for its owner to expire.
     """
     spark, path, version = rows.sparkSession, table_path(folder, name), uuid.uuid4().hex
     unfinished = f"{folder}/_unfinished-{name}-{version}"
     rows.selectExpr(*schema).write.parquet(unfinished, partitionBy=list(partition_by) or None)
+    settle(spark, folder, name)
     if (earlier := Folder(spark, path)).exists():
-        earlier.rename(f"{folder}/_superseded-{name}-{version}")
+        Folder(spark, f"{folder}/_standby").create()
+        earlier.rename(standby_path(folder, name))
     Folder(spark, unfinished).rename(path)
+    settle(spark, folder, name)
     return spark.read.schema(ddl(schema)).parquet(path).selectExpr(*schema)
+
+
+def standby_path(folder: str, name: str) -> str:
+    """Where readers find a table that has left its place before its successor has taken it."""
+    return table_path(f"{folder}/_standby", name)
+
+
+def settle(spark: SparkSession, folder: str, name: str) -> None:
+    """End a replacement: retire the table on standby, or put it back if it has no successor."""
+    standby, path = Folder(spark, standby_path(folder, name)), table_path(folder, name)
+    if standby.exists():
+        retired = f"{folder}/_superseded-{name}-{uuid.uuid4().hex}"
+        standby.rename(retired if Folder(spark, path).exists() else path)

@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from loamline.schemas import INPUT_TABLES, ddl, empty_table, require_schema
 from loamline.session import JOB_SETTINGS, set_unless_chosen
+from loamline.sinks.batches import Batches
+from loamline.sinks.buckets import current_folders
+from loamline.sinks.publishing import standby_path
 from loamline.storage import Folder, table_path
 
 log = logging.getLogger(__name__)
@@ -23,7 +26,8 @@ def _table(name: str) -> property:
 class Tables:
     """A job's inputs: ``<folder>/<name>.parquet``, read with the declared schemas.
 
-    A table is opened when a job first asks for it, so only those in use have to exist. Any of them
+    A table that a merge, a batch load or a stream keeps in the folder's batches is found there too.
+    It is opened when a job first asks for it, so only those in use have to exist. Any of them
     can be given as a DataFrame instead, say from a database or a catalog. Since every job starts
     here, this is also where a session gets the ``JOB_SETTINGS`` that it leaves open.
     """
@@ -39,6 +43,8 @@ class Tables:
     crosswalk = _table("crosswalk")
     crosswalk_additions = _table("crosswalk_additions")
     soil_chemistry = _table("soil_chemistry")
+    returned_lists = _table("returned_lists")
+    foreign_sheet_rows = _table("foreign_sheet_rows")
 
     def __init__(self, spark: SparkSession, folder: str, **given: DataFrame) -> None:
         set_unless_chosen(spark, JOB_SETTINGS)
@@ -66,7 +72,12 @@ class Tables:
 
     def _open(self, name: str, reader: DataFrameReader) -> DataFrame:
         path = table_path(self._folder, name)
-        if name in OPTIONAL_TABLES and not Folder(self.spark, path).exists():
+        for whole in (path, standby_path(self._folder, name)):
+            if Folder(self.spark, whole).exists():
+                return reader.parquet(whole)
+        parts = current_folders(Batches(self.spark, self._folder), name)
+        if parts is None and name not in OPTIONAL_TABLES:
+            return reader.parquet(path)
+        if parts is None:
             log.warning("%s does not exist and counts as empty", path)
-            return empty_table(self.spark, INPUT_TABLES[name])
-        return reader.parquet(path)
+        return reader.parquet(*parts) if parts else empty_table(self.spark, INPUT_TABLES[name])

@@ -9,14 +9,14 @@ from functools import partial
 from itertools import islice
 
 import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loamline.schemas import SHEET_ROWS, WORKBOOKS, ddl, empty_table
+from loamline.schemas import SHEET_ROWS, ddl
 from loamline.sizing import spread
+from loamline.sources.drop_folders import DropFolder, FileReader
 from loamline.sources.xlsx import Workbook
-from loamline.storage import Folder, materialize
+from loamline.storage import materialize
 
 OK = "ok"
 UNREADABLE = "unreadable"
@@ -24,13 +24,15 @@ UNREGISTERED = "unregistered"
 MISSING_SHEET = "missing_sheet"
 AMBIGUOUS = "ambiguous"
 
-# A file from a drop folder also has a path, and may not be the only one for its delivery.
-DROPPED_FILE = {**WORKBOOKS, "path": "string", "is_ambiguous": "boolean"}
+# A dropped file beyond this size is reported as unreadable and left where it is.
+MAX_FILE_BYTES = 2**30
 
-# What became of a file. Only an unusable one keeps its bytes, for the quarantine.
+# What became of a file. Only an unusable one keeps its bytes, for the quarantine. One from a drop
+# folder has its path within that, and the number of deliveries that its name matches.
 FILE_REPORT = {
     "delivery_id": "bigint",
     "path": "string",
+    "n_matches": "bigint",
     "status": "string",
     "detail": "string",
     "sheet_names": "array<string>",
@@ -65,66 +67,51 @@ class DecodedWorkbooks:
 def decode_workbooks(workbooks: DataFrame, deliveries: DataFrame) -> DecodedWorkbooks:
     """Read from each file the sheet that its delivery names. No bad file stops the others."""
     sheet_names = deliveries.select("delivery_id", "sheet_name")
-    all_columns = empty_table(workbooks.sparkSession, DROPPED_FILE)
-    decoded = materialize(
-        spread(workbooks, "delivery_id")
-        .unionByName(all_columns, allowMissingColumns=True)
-        .join(sheet_names, "delivery_id", "left")
-        .mapInArrow(_decode_files, ddl(_DECODED))
-    )
-    return DecodedWorkbooks(
-        files=decoded.where("status IS NOT NULL").select(*FILE_REPORT),
-        rows=decoded.where("row_no IS NOT NULL").select(*SHEET_ROWS),
-    )
-
+    return _decode(spread(workbooks, "delivery_id").join(sheet_names, "delivery_id", "left"), None)
 
-def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """A ``DROPPED_FILE`` row for each xlsx file, which should be named ``<delivery_id>.xlsx``.
-
-    Spark's scan skips empty files. They are added from its file listing so that they get reported.
-    """
-    files = spark.read.load(
-        str(folder), "binaryFile", pathGlobFilter="*.xlsx", recursiveFileLookup=True
-    )
-    paths = pa.table({"path": pa.array(files.inputFiles(), pa.string())})
-    listed = _with_delivery(spark.createDataFrame(paths)).where("delivery_id IS NOT NULL")
-    scanned = _with_delivery(files.selectExpr("path", "content AS file_bytes"))
-    empty = listed.join(scanned, "delivery_id", "left_anti").withColumn("file_bytes", F.lit(b""))
-    ambiguous = listed.groupBy("delivery_id").agg(F.expr("count(*) > 1 AS is_ambiguous"))
-    return scanned.unionByName(empty).join(ambiguous.where("is_ambiguous"), "delivery_id", "left")
 
+def decode_dropped_files(folder: DropFolder, deliveries: DataFrame) -> DecodedWorkbooks:
+    """Like ``decode_workbooks``, for all files of a drop folder. An empty sheet is missing."""
+    return _decode(folder.files(deliveries), folder.uri)
 
-def write_workbook_folder(workbooks: DataFrame, folder: str) -> None:
-    """Unpack a ``workbooks`` table into a drop folder. Each task writes its own files."""
-    target = Folder(workbooks.sparkSession, folder)
-    target.create()
-    write_files = partial(_write_files, target.uri)
-    written = spread(workbooks, "delivery_id").mapInArrow(write_files, "delivery_id bigint")
-    written.write.format("noop").mode("append").save()
 
-
-def _with_delivery(files: DataFrame) -> DataFrame:
-    number = F.regexp_extract("path", r"/(-?[0-9]+)\.xlsx\z", 1)
-    return files.withColumn("delivery_id", number.try_cast("bigint"))
+def _decode(files: DataFrame, drop_uri: str | None) -> DecodedWorkbooks:
+    decoded = materialize(files.mapInArrow(partial(_decode_files, drop_uri), ddl(_DECODED)))
+    return DecodedWorkbooks(
+        files=decoded.where("status IS NOT NULL").select(*FILE_REPORT),
+        rows=decoded.where("row_no IS NOT NULL").select(*SHEET_ROWS),
+    )
 
 
-def _write_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, folder = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-    for batch in batches:
-        for file in batch.to_pylist():
-            with file_system.open_output_stream(f"{folder}/{file['delivery_id']}.xlsx") as stream:
-                stream.write(file["file_bytes"])
-        yield batch.select(["delivery_id"])
+def _decode_files(
+    drop_uri: str | None, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    reader = FileReader(drop_uri) if drop_uri else None
+    for file in (file for batch in batches for file in batch.to_pylist()):
+        if not reader:
+            sheet, report = _decode_file(file)
+        elif file["n_bytes"] is None or file["n_bytes"] > MAX_FILE_BYTES:
+            sheet, report = [], {**file, "status": UNREADABLE, "detail": "no file of a usable size"}
+        else:
+            sheet, report = _decode_dropped_file({**file, "file_bytes": reader.read(file["path"])})
+        yield from sheet
+        kept = {"file_bytes": None} if report["status"] == OK else {}
+        yield pa.RecordBatch.from_pylist([report | kept], _DECODED_ARROW)
 
 
-def _decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for file in batch.to_pylist():
-            yield from _decode_file(file)
+def _decode_dropped_file(file: dict) -> tuple[list[pa.RecordBatch], dict]:
+    sheet, report = _decode_file(file)
+    if report["status"] == UNREADABLE or not file["n_matches"]:
+        return [], report
+    if file["n_matches"] > 1:
+        return [], report | {"status": AMBIGUOUS, "detail": "several deliveries have this name"}
+    if file["n_files"] > 1:
+        return [], report | {"status": AMBIGUOUS, "detail": "the delivery has several files"}
+    return sheet, report if sheet else report | {"status": MISSING_SHEET}
 
 
-def _decode_file(file: dict) -> list[pa.RecordBatch]:
-    """The file's sheet rows and then its report. Damage anywhere in the sheet voids all rows."""
+def _decode_file(file: dict) -> tuple[list[pa.RecordBatch], dict]:
+    """The file's sheet rows and its report. Damage anywhere in the sheet voids all rows."""
     report = {**file, "n_bytes": len(file["file_bytes"])}
     sheet_name, sheet = file["sheet_name"], []
     try:
@@ -133,18 +120,16 @@ def _decode_file(file: dict) -> list[pa.RecordBatch]:
             report.update(status=UNREGISTERED)
         elif sheet_name not in workbook.sheet_names:
             report.update(status=MISSING_SHEET)
-        elif file["is_ambiguous"]:
-            report.update(status=AMBIGUOUS, detail="the delivery has several files")
         else:
             sheet = list(_row_batches(file["delivery_id"], workbook.rows(sheet_name)))
-            report.update(status=OK, file_bytes=None)
+            report.update(status=OK)
         report.update(sheet_names=workbook.sheet_names)
     except MemoryError:
         raise
     except Exception as error:
         # Damage shows up as almost any error of the zip, deflate, XML or number layers.
         report.update(status=UNREADABLE, detail=f"{type(error).__name__}: {error}")
-    return [*sheet, pa.RecordBatch.from_pylist([report], _DECODED_ARROW)]
+    return sheet, report
 
 
 def _row_batches(

@@ -4,7 +4,7 @@ import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from functools import cache
 
@@ -56,6 +56,20 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def size_of(self, name: str) -> int:
+        """The bytes of all files under one of the folder's entries."""
+        return self._files.getContentSummary(self._as_path(self._path, name)).getLength()
+
+    def read_text(self, name: str) -> str:
+        """The content of a small file in the folder."""
+        with closing(self._files.open(self._as_path(self._path, name))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Put a small new file into the folder, which is made if need be."""
+        with closing(self._files.create(self._as_path(self._path, name), False)) as stream:
+            stream.write(bytearray(text.encode()))
+
     def rename(self, new_path: str) -> None:
         """Give the folder a new path that nothing has yet."""
         target = self._as_path(new_path)

@@ -12,22 +12,25 @@ from loamline.functions.dates import week_start
 from loamline.operators import blocks, gates
 from loamline.operators.joins import missing_from
 from loamline.plans import intake
-from loamline.plans.loading import load_workbooks
+from loamline.plans.extraction import decode_and_quarantine
+from loamline.plans.loading import load_sheets
 from loamline.profiles import COUNTED_PROFILES
 from loamline.schemas import SHEET_ROWS, TRACED_MASTER
 from loamline.session import run_together
-from loamline.sinks.batches import GrowingTable, KeyedTable, OpenBatch
+from loamline.sinks.batches import GrowingTable, OpenBatch
+from loamline.sinks.buckets import BucketedTable
 from loamline.sinks.outputs import MASTER, LoadOutputs
 from loamline.sources.tables import Tables
-from loamline.storage import materialize
+from loamline.storage import materialize, scratch_scope
 from loamline.streaming.runner import StreamJob, run_stream
 
-_WITHDRAWAL = {"delivery_id": "bigint", "replaced_by": "bigint"}
+_DELIVERY = {"delivery_id": "bigint"}
+_WITHDRAWAL = {**_DELIVERY, "replaced_by": "bigint"}
 
 _WEEK = {"lab_name": "string", "week_start": "date"}
 _WEEKLY_COUNTS = dict.fromkeys(("n_deliveries", "n_reissues", "n_checked", "n_stopped"), "bigint")
 
-_BLOCK = {"delivery_id": "bigint", "block_no": "int"}
+_BLOCK = {**_DELIVERY, "block_no": "int"}
 _PROGRESS = {**_BLOCK, "first_row": "bigint", "n_arrived": "bigint", "complete": "boolean"}
 
 
@@ -37,12 +40,9 @@ class WorkbookLoader(StreamJob):
     sources = ("workbooks",)
 
     def apply_batch(self, rows: DataFrame, batch: OpenBatch) -> None:
-        files = self.hold(rows)
-        registered = materialize(self.tables.deliveries.join(files, "delivery_id", "left_semi"))
-        in_use = ["block_layouts", "sample_overrides"]
-        tables = intake.of_deliveries(self.tables, registered, in_use)
+        tables = intake.of_files(self.tables, self.hold(rows))
         outputs = LoadOutputs(self.spark, batch.folder, traced=True)
-        load_workbooks(tables.replace(workbooks=files), outputs)
+        load_sheets(tables.replace(sheet_rows=decode_and_quarantine(tables, outputs).rows), outputs)
 
     def result(self) -> DataFrame:
         return GrowingTable(self.batches, MASTER, TRACED_MASTER).read()
@@ -51,38 +51,43 @@ class WorkbookLoader(StreamJob):
 class ReissueReplacer(StreamJob):
     """Loads each arriving delivery, and deletes the rows of any that a passing reissue replaces.
 
-    A deletion is stored, in the same batch as the insert, as the withdrawn delivery's ID and
-    applied on reading. So it costs no rewrite, and it also holds for an original that arrives
-    after its reissue.
+    Inserts and deletions are stored together, as new versions of the buckets that they touch. The
+    withdrawn IDs are kept as well, to hold back an original that arrives after its reissue.
     """
 
     sources = ("deliveries",)
 
     def __init__(self, tables: Tables, folder: str) -> None:
         super().__init__(tables, folder)
-        self._loaded = GrowingTable(self.batches, MASTER, TRACED_MASTER)
-        self._withdrawn = GrowingTable(self.batches, "withdrawn_deliveries", _WITHDRAWAL)
+        key = list(_DELIVERY)
+        self._loaded = BucketedTable(self.batches, MASTER, TRACED_MASTER, key)
+        self._withdrawn = BucketedTable(self.batches, "withdrawn_deliveries", _WITHDRAWAL, key)
 
     def apply_batch(self, rows: DataFrame, batch: OpenBatch) -> None:
-        tables = intake.of_deliveries(self.tables, self.hold(rows))
+        tables, key = intake.of_deliveries(self.tables, self.hold(rows)), list(_DELIVERY)
         checked = intake.check(tables)
         reissues = blocks.having_rows(
             tables.deliveries.where("replaces_id != delivery_id"), tables.sheet_rows
         )
-        stopped = gates.stopped_deliveries(checked.violations)
-        withdrawn = missing_from(reissues, stopped, ["delivery_id"]).selectExpr(
-            "replaces_id AS delivery_id", "delivery_id AS replaced_by"
-        )
-        run_together(
-            self.spark,
-            partial(intake.write_load, checked, LoadOutputs(self.spark, batch.folder, traced=True)),
-            partial(self._withdrawn.append, withdrawn, batch),
+        passing = missing_from(reissues, gates.stopped_deliveries(checked.violations), key)
+        withdrawn = self._withdrawn.append(
+            passing.selectExpr("replaces_id AS delivery_id", "delivery_id AS replaced_by"), batch
         )
+        barred = withdrawn.unionByName(self._withdrawn.near(tables.deliveries))
+
+        def insert_and_delete(loaded: DataFrame) -> None:
+            self._loaded.update(
+                missing_from(loaded, barred, key),
+                batch,
+                lambda stored, added: missing_from(stored, withdrawn, key),
+                touching=withdrawn,
+            )
+
+        outputs = LoadOutputs(self.spark, batch.folder)
+        intake.write_load(checked, outputs, write_master=insert_and_delete)
 
     def result(self) -> DataFrame:
-        numbers = self.batches.numbers()
-        loaded = self._loaded.read_numbered(numbers).drop("batch")
-        return missing_from(loaded, self._withdrawn.read_numbered(numbers), ["delivery_id"])
+        return self._loaded.read()
 
 
 class WeeklyIntake(StreamJob):
@@ -93,7 +98,7 @@ class WeeklyIntake(StreamJob):
     def __init__(self, tables: Tables, folder: str) -> None:
         super().__init__(tables, folder)
         schema = _WEEK | _WEEKLY_COUNTS
-        self._counts = KeyedTable(self.batches, "weekly_intake", schema, list(_WEEK))
+        self._counts = BucketedTable(self.batches, "weekly_intake", schema, list(_WEEK))
 
     def apply_batch(self, rows: DataFrame, batch: OpenBatch) -> None:
         tables = intake.of_deliveries(self.tables, self.hold(rows))
@@ -126,31 +131,55 @@ class WeeklyIntake(StreamJob):
 
 
 class BlockAssembler(StreamJob):
-    """Keeps the ID cells of arriving sheet rows, and places again the blocks of the sheets touched.
+    """Keeps arriving sheet rows whole, and places again the blocks of the sheets that they touch.
 
     A late row can move a block and all below it, so a sheet's rows are kept in a table, where any
-    number of them fit, and not in one state entry.
+    number of them fit, and not in one state entry. A batch reads only the buckets of its own
+    sheets. A sheet that came before its registration is placed at the first start after it.
     """
 
     sources = ("sheet_rows",)
 
     def __init__(self, tables: Tables, folder: str) -> None:
         super().__init__(intake.of_profiles(tables, COUNTED_PROFILES), folder)
-        self._arrived = GrowingTable(self.batches, "arrived_rows", SHEET_ROWS)
-        self._progress = KeyedTable(self.batches, "block_progress", _PROGRESS, list(_BLOCK))
+        key = list(_DELIVERY)
+        self._laid_out = tables.deliveries.join(tables.block_layouts, key, "left_semi")
+        self._arrived = BucketedTable(self.batches, "sheet_rows", SHEET_ROWS, key)
+        self._unregistered = BucketedTable(self.batches, "unregistered_sheets", _DELIVERY, key)
+        self._progress = BucketedTable(self.batches, "block_progress", _PROGRESS, key)
+
+    def prepare(self) -> None:
+        registered = self._unregistered.read().join(self._laid_out, "delivery_id", "left_semi")
+        if registered.isEmpty():
+            return
+        with scratch_scope(self.spark), self.batches.writing("registered") as batch:
+            registered = materialize(registered)
+            self._place(registered, self._arrived.near(registered), batch)
+            waiting = self._unregistered.read().join(registered, "delivery_id", "left_anti")
+            self._unregistered.replace(waiting, batch)
 
     def apply_batch(self, rows: DataFrame, batch: OpenBatch) -> None:
-        new = self._arrived.append(blocks.without_results(rows, self.tables.deliveries), batch)
+        new = self._arrived.upsert(rows, batch, also_by=["row_no"])
+        touched = new.select("delivery_id").distinct()
+        earlier = self._arrived.near(touched).join(new, ["delivery_id", "row_no"], "left_anti")
+        unregistered = touched.join(self._laid_out, "delivery_id", "left_anti")
+        run_together(
+            self.spark,
+            partial(self._place, touched, earlier.unionByName(new), batch),
+            partial(self._unregistered.upsert, unregistered, batch),
+        )
+
+    def _place(self, touched: DataFrame, rows: DataFrame, batch: OpenBatch) -> None:
         tables = intake.of_deliveries(
-            self.tables.replace(sheet_rows=self._arrived.read().unionByName(new)),
-            materialize(blocks.having_rows(self.tables.deliveries, new)),
+            self.tables.replace(sheet_rows=rows),
+            materialize(self.tables.deliveries.join(touched, "delivery_id", "left_semi")),
             ["block_layouts", "sheet_rows"],
         )
-        sheets = blocks.map_sheets(tables.deliveries, tables.block_layouts, tables.sheet_rows)
-        counts = blocks.cut_blocks(sheets, tables.sheet_rows).groupBy(*_BLOCK).count()
+        ids = intake.id_rows(tables)
+        sheets = blocks.map_sheets(tables.deliveries, tables.block_layouts, ids)
         progress = (
             blocks.list_blocks(sheets)
-            .join(counts, list(_BLOCK), "left")
+            .join(blocks.cut_blocks(sheets, ids).groupBy(*_BLOCK).count(), list(_BLOCK), "left")
             .withColumn("n_arrived", F.coalesce("count", F.lit(0)))
             .withColumn("complete", F.expr("(count = n_rows) IS TRUE"))
         )

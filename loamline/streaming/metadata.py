@@ -5,21 +5,36 @@ Each job works off the Parquet files in ``landing_dir``, or else replays the sto
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loamline import schemas
 from loamline.operators import samples
-from loamline.operators.joins import found_in
+from loamline.operators.joins import found_in, stored_unless_small
 from loamline.plans import intake
-from loamline.sinks.batches import GrowingTable, KeyedTable, OpenBatch
-from loamline.sinks.publishing import publish
+from loamline.sinks.batches import OpenBatch
+from loamline.sinks.buckets import BucketedTable
 from loamline.sources.tables import Tables
-from loamline.storage import Folder, table_path
+from loamline.storage import materialize, scratch_scope
 from loamline.streaming.runner import StreamJob, run_stream
 
-_ROSTER = {"delivery_id": "bigint", "profile": "string", "lab_id": "string", "sample_id": "string"}
-_CATALOG_ROW = {"catalog": "string", **schemas.UPLAND_EVENTS, "chem": "string"}
+# Samples and catalog rows are filed once under each key by which they are looked up.
+_FILED_SAMPLE = {
+    "key": "string",
+    "delivery_id": "bigint",
+    "profile": "string",
+    "lab_id": "string",
+    "sample_id": "string",
+}
+_FILED_CATALOG_ROW = {
+    "key": "string",
+    "event_name": "string",
+    "start_date": "timestamp_ntz",
+    "chem": "string",
+}
+
+# The kinds of keys: of an upland visit, a wetland visit, a soil bag, and the bags of a visit.
+_UPLAND, _VISIT, _BAG, _BAGS_OF = "upland:", "visit:", "bag:", "bags of:"
 
 _CURRENT_OVERRIDE = {
     "delivery_id": "bigint",
@@ -32,63 +47,64 @@ _CURRENT_OVERRIDE = {
 class LateEventResolver(StreamJob):
     """Keeps the catalog rows that have arrived, and matches again the samples that new ones touch.
 
-    A late wetland visit takes back an upland match, which a join of streams cannot do.
+    A late wetland visit takes back an upland match, which a join of streams cannot do. Samples and
+    catalogs are stored in buckets by their keys, so a batch reads only those that it leads to.
     """
 
     sources = ("upland_events", "wetland_events", "wetland_soil")
 
     def __init__(self, tables: Tables, folder: str) -> None:
         super().__init__(tables, folder)
-        self._catalogs = GrowingTable(self.batches, "catalog_rows", _CATALOG_ROW)
-        key = [*samples.SAMPLE_KEY, "lab_id"]
-        self._metadata = KeyedTable(self.batches, "sample_metadata", schemas.SAMPLE_METADATA, key)
-        self._roster_path = table_path(self.folder, "roster")
+        self._roster = BucketedTable(self.batches, "roster", _FILED_SAMPLE, ["key"])
+        self._catalogs = BucketedTable(self.batches, "catalog_rows", _FILED_CATALOG_ROW, ["key"])
+        self._metadata = BucketedTable(
+            self.batches, "sample_metadata", schemas.SAMPLE_METADATA, ["delivery_id"]
+        )
 
     def prepare(self) -> None:
-        if not Folder(self.spark, self._roster_path).exists():
-            roster = samples.build_roster(intake.block_ids(self.tables))
-            publish(roster, self.folder, "roster", _ROSTER)
+        if self.batches.next_number():
+            return
+        with scratch_scope(self.spark), self.batches.writing("roster") as batch:
+            roster = materialize(samples.build_roster(intake.block_ids(self.tables)))
+            self._roster.replace(_filed_samples(roster), batch)
+            self._metadata.replace(samples.unmatched(roster), batch)
 
     def transform(self, *streams: DataFrame) -> DataFrame:
-        tagged = (
-            stream.withColumn("catalog", F.lit(source))
-            for source, stream in zip(self.sources, streams)
+        upland, visits, bags = streams
+        bag_keys = F.array(_key(_BAG, "chem"), _key(_BAGS_OF, "event_name"))
+        filed = (
+            samples.keyed_upland_visits(upland).withColumn("key", _key(_UPLAND, "upland_key")),
+            visits.withColumn("key", _key(_VISIT, "event_name")),
+            bags.withColumn("key", F.explode(bag_keys)),
         )
         union = partial(DataFrame.unionByName, allowMissingColumns=True)
-        return reduce(union, tagged).select(*_CATALOG_ROW)
+        return reduce(union, filed).select(*_FILED_CATALOG_ROW).where("key IS NOT NULL")
 
     def apply_batch(self, rows: DataFrame, batch: OpenBatch) -> None:
-        """The first batch stores every sample, resolved or not; later ones only those touched."""
         new = self._catalogs.append(rows, batch)
-        touched = self._touched_by(*self._by_catalog(new)) if batch.number else self._roster()
-        so_far = self._by_catalog(self._catalogs.read().unionByName(new))
-        self._metadata.upsert(samples.resolve_events(touched, *so_far), batch)
 
-    def result(self) -> DataFrame:
-        if not self.batches.numbers():
-            return samples.unmatched(self._roster()).select(*schemas.SAMPLE_METADATA)
-        return self._metadata.read()
+        def filed_under(kind: str, rows: DataFrame, column: str) -> DataFrame:
+            keys = rows.select(_key(kind, column).alias("key"))
+            so_far = self._catalogs.near(keys).unionByName(new)
+            return stored_unless_small(found_in(so_far, keys, ["key"]))
 
-    def _roster(self) -> DataFrame:
-        stored = self.spark.read.schema(schemas.ddl(_ROSTER)).parquet(self._roster_path)
-        return samples.describe_labels(stored)
+        revisited = filed_under(_BAGS_OF, new.where(F.col("key").startswith(_VISIT)), "event_name")
+        changed = new.select("key").union(revisited.select(_key(_BAG, "chem")))
+        touched = found_in(self._roster.near(changed), changed, ["key"]).drop("key").distinct()
+        roster = samples.describe_labels(materialize(touched))
 
-    def _touched_by(self, upland: DataFrame, visits: DataFrame, bags: DataFrame) -> DataFrame:
-        """The samples that new upland visits, wetland visits or soil bags can be about."""
-        *_, earlier_bags = self._by_catalog(self._catalogs.read())
-        changed_bags = bags.unionByName(found_in(earlier_bags, visits, ["event_name"]))
-        roster = samples.with_upland_key(self._roster())
-        by_bag = found_in(roster, changed_bags.selectExpr("chem AS sample_id"), ["sample_id"])
-        by_visit = found_in(roster, samples.keyed_upland_visits(upland), ["upland_key"])
-        return by_bag.unionByName(by_visit).drop("upland_key").distinct()
+        upland = filed_under(_UPLAND, samples.with_upland_key(roster), "upland_key").select(
+            F.substr("key", F.lit(len(_UPLAND) + 1)).alias("upland_key"), "start_date"
+        )
+        bags = filed_under(_BAG, roster, "sample_id").select("event_name", "chem")
+        visits = filed_under(_VISIT, bags, "event_name").select("event_name", "start_date")
+        matched = samples.match_wetland(
+            samples.match_keyed_visits(roster, upland), samples.wetland_catalog(visits, bags)
+        )
+        self._metadata.upsert(matched, batch, also_by=["sample_id", "lab_id"])
 
-    def _by_catalog(self, rows: DataFrame) -> list[DataFrame]:
-        return [
-            rows.where(F.col("catalog") == source).select(
-                *(name for name in schemas.INPUT_TABLES[source] if name in _CATALOG_ROW)
-            )
-            for source in self.sources
-        ]
+    def result(self) -> DataFrame:
+        return self._metadata.read()
 
 
 class CurrentOverrides(StreamJob):
@@ -98,7 +114,7 @@ class CurrentOverrides(StreamJob):
 
     def __init__(self, tables: Tables, folder: str) -> None:
         super().__init__(tables, folder)
-        self._current = KeyedTable(
+        self._current = BucketedTable(
             self.batches, "current_overrides", _CURRENT_OVERRIDE, samples.SAMPLE_KEY
         )
 
@@ -127,6 +143,19 @@ def stream_current_overrides(
     data_dir: str,
     output_dir: str | None = None,
     landing_dir: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
-    """Keep each sample's latest typed-in entry; an older one that comes late is only counted."""
-    return run_stream(CurrentOverrides, spark, data_dir, output_dir, landing_dir)
+    """Keep each sample's latest typed-in entry; an older one that comes late is only counted.
+
+    The state has an entry per sample; see ``StreamJob.start`` for ``state_partitions``.
+    """
+    return run_stream(CurrentOverrides, spark, data_dir, output_dir, landing_dir, state_partitions)
+
+
+def _key(kind: str, column: str) -> Column:
+    return F.concat(F.lit(kind), column)
+
+
+def _filed_samples(roster: DataFrame) -> DataFrame:
+    keys = F.array(_key(_UPLAND, "upland_key"), _key(_BAG, "sample_id"))
+    return samples.with_upland_key(roster).withColumn("key", F.explode(keys))

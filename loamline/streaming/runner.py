@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loamline.schemas import INPUT_TABLES, ddl
-from loamline.session import default_settings, run_together
+from loamline.session import default_settings, fixed_setting, run_together
 from loamline.sinks.batches import Batches, OpenBatch
 from loamline.sources.tables import Tables
 from loamline.storage import Folder, materialize, output_folder, scratch_path, scratch_scope
 
 REPLAY_WAVES = 3
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # No row is ever too late, so state never expires and has to live off the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -28,8 +30,8 @@ _STATE_SETTINGS = {
 class StreamJob(ABC):
     """Keeps tables in ``folder`` current as Parquet files land in ``<landing_dir>/<source>``.
 
-    After a failure Spark hands over the unfinished batch again under the same number, and
-    ``sinks.batches`` stores each number whole and once. Together that applies every row once.
+    After a failure Spark hands over the unfinished batch again under the same number. A batch is
+    stored whole and labelled with that number, so every row is applied once.
     """
 
     sources: tuple[str, ...]
@@ -61,17 +63,28 @@ class StreamJob(ABC):
         return materialize(rows, reader=self.spark)
 
     def start(
-        self, landing_dir: str, every: str | None = None, max_files: int | None = None
+        self,
+        landing_dir: str,
+        every: str | None = None,
+        max_files: int | None = None,
+        state_partitions: int | None = None,
     ) -> StreamingQuery:
-        """Go on from the checkpoint: ``every`` so often, or else until what has landed is done."""
+        """Go on from the checkpoint: ``every`` so often, or else until what has landed is done.
+
+        The first start fixes ``state_partitions`` for good. Allow one for every ten million keys
+        that the state will ever hold. The default is the session's number of shuffle partitions if
+        that is set, and else its number of cores.
+        """
         self.prepare()
         streams = (self._read_stream(landing_dir, source, max_files) for source in self.sources)
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        # Partitions that hold state are never merged, so there should be no more than cores.
         cores = self.spark.sparkContext.defaultParallelism
-        settings = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(cores)}
+        n_partitions = state_partitions or self.spark.conf.get(_PARTITIONS, None) or cores
         stream = self.transform(*streams)
-        with default_settings(self.spark, settings):
+        with (
+            default_settings(self.spark, _STATE_SETTINGS),
+            fixed_setting(self.spark, _PARTITIONS, str(n_partitions)),
+        ):
             return (
                 stream.writeStream.outputMode("update")
                 .foreachBatch(self._take_batch)
@@ -90,11 +103,12 @@ class StreamJob(ABC):
         return reader.parquet(f"{landing_dir}/{source}")
 
     def _take_batch(self, rows: DataFrame, number: int) -> None:
-        if number in self.batches.numbers():
+        label = f"stream-{number}"
+        if self.batches.ends_with(label):
             # The stateful steps still have to run, for Spark to store their state.
             rows.write.format("noop").mode("append").save()
             return
-        with scratch_scope(self.spark), self.batches.writing(number) as batch:
+        with scratch_scope(self.spark), self.batches.writing(label) as batch:
             self.apply_batch(rows, batch)
 
 
@@ -104,17 +118,25 @@ def run_stream(
     data_dir: str,
     output_dir: str | None,
     landing_dir: str | None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
-    """Work off the files in ``landing_dir``, or else replay the stored tables."""
+    """Set up a job of that kind, ``work_off`` its input and return its result."""
     job = kind(Tables(spark, data_dir), output_folder(spark, kind.__name__, output_dir))
+    work_off(job, landing_dir, state_partitions)
+    return job.result()
+
+
+def work_off(job: StreamJob, landing_dir: str | None, state_partitions: int | None = None) -> None:
+    """Apply the files in ``landing_dir``, or else replay the stored tables."""
     if landing_dir:
-        job.start(landing_dir).awaitTermination()
+        job.start(landing_dir, state_partitions=state_partitions).awaitTermination()
     else:
-        replay(job)
-    return job.result()
+        replay(job, state_partitions=state_partitions)
 
 
-def replay(job: StreamJob, n_waves: int = REPLAY_WAVES) -> None:
+def replay(
+    job: StreamJob, n_waves: int = REPLAY_WAVES, state_partitions: int | None = None
+) -> None:
     """Backfill a job with all stored rows of its sources, starting it anew for each wave of them.
 
     A row's wave follows from its content, so a backfill that was cut short can be run again.
@@ -132,7 +154,7 @@ def replay(job: StreamJob, n_waves: int = REPLAY_WAVES) -> None:
             landed = f"{landing_dir}/{source}/wave-{wave}"
             if files.exists() and not Folder(job.spark, landed).exists():
                 files.rename(landed)
-        job.start(landing_dir).awaitTermination()
+        job.start(landing_dir, state_partitions=state_partitions).awaitTermination()
 
 
 def _write_waves(rows: DataFrame, n_waves: int, folder: str) -> None:

@@ -1,15 +1,12 @@
 """Running statistics over the master table as it grows."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loamline.operators.master import is_reading
 from loamline.schemas import MASTER
-from loamline.sinks.batches import KeyedTable, OpenBatch
+from loamline.sinks.batches import OpenBatch
+from loamline.sinks.buckets import BucketedTable
 from loamline.sources.tables import Tables
 from loamline.streaming.runner import StreamJob, run_stream
 
@@ -26,38 +23,38 @@ _STATISTICS = {
 
 
 class SiteStatistics(StreamJob):
-    """Drops rows seen before, aggregates the rest, and upserts the series that a batch changed."""
+    """Picks out the rows not seen before, and folds them into the statistics of their series.
+
+    Copies are found by an aggregation, which unlike ``dropDuplicates`` folds them in every task
+    before the shuffle. A row is new if it was first and last seen at the time of the same batch.
+    """
 
     sources = ("soil_chemistry",)
 
     def __init__(self, tables: Tables, folder: str) -> None:
         super().__init__(tables, folder)
-        self._statistics = KeyedTable(self.batches, "site_statistics", _STATISTICS, list(_SERIES))
+        self._statistics = BucketedTable(self.batches, "site_statistics", _STATISTICS, [*_SERIES])
 
     def transform(self, *streams: DataFrame) -> DataFrame:
         (master,) = streams
-        dated = F.when(F.col("start_date").isNotNull(), F.struct("start_date", "min_value"))
-        readings = (
+        return (
             master.where(is_reading())
             .dropna(subset=list(_SERIES))
-            .select(*_SERIES, "start_date", "min_value", _row_digest().alias("digest"))
-        )
-        return (
-            readings.mapInArrow(_drop_nearby_copies, readings.schema)
-            .dropDuplicates(["digest"])
-            .groupBy(*_SERIES)
-            .agg(
-                F.count("*").alias("n_readings"),
-                F.avg("min_value").alias("mean_value"),
-                F.min("min_value").alias("low"),
-                F.max("min_value").alias("high"),
-                F.max(dated).start_date.alias("latest_date"),
-                F.max(dated).min_value.alias("latest_value"),
-            )
+            .withColumn("seen_at", F.current_timestamp())
+            .groupBy(*_SERIES, "start_date", "min_value", _row_digest().alias("digest"))
+            .agg(F.expr("min(seen_at) = max(seen_at) AS is_new"))
         )
 
     def apply_batch(self, rows: DataFrame, batch: OpenBatch) -> None:
-        self._statistics.upsert(rows, batch)
+        single = rows.where("is_new").selectExpr(
+            *_SERIES,
+            "1L AS n_readings",
+            *(f"min_value AS {name}" for name in ("mean_value", "low", "high", "latest_value")),
+            "start_date AS latest_date",
+        )
+        added = self.hold(_combined(single))
+        earlier = self._statistics.near(added).join(added, list(_SERIES), "left_semi")
+        self._statistics.upsert(_combined(added.unionByName(earlier)), batch)
 
     def result(self) -> DataFrame:
         return self._statistics.read()
@@ -68,19 +65,27 @@ def stream_site_statistics(
     data_dir: str,
     output_dir: str | None = None,
     landing_dir: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Keep each site's count, mean, range and latest value per parameter, counting copies once.
 
-    Works off the Parquet files in ``landing_dir``, or else replays the stored master table.
+    Works off the Parquet files in ``landing_dir``, or else replays the stored master table. The
+    state has an entry per distinct reading; see ``StreamJob.start`` for ``state_partitions``.
     """
-    return run_stream(SiteStatistics, spark, data_dir, output_dir, landing_dir)
-
-
-def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A stream's ``dropDuplicates`` folds nothing before it sends all copies to the same task."""
-    for batch in batches:
-        digests = batch["digest"]
-        yield batch.take(pc.index_in(digests.unique(), digests))
+    return run_stream(SiteStatistics, spark, data_dir, output_dir, landing_dir, state_partitions)
+
+
+def _combined(parts: DataFrame) -> DataFrame:
+    """One row of ``_STATISTICS`` per series from several."""
+    dated = F.when(F.col("latest_date").isNotNull(), F.struct("latest_date", "latest_value"))
+    return parts.groupBy(*_SERIES).agg(
+        F.sum("n_readings").alias("n_readings"),
+        F.expr("sum(mean_value * n_readings) / sum(n_readings) AS mean_value"),
+        F.min("low").alias("low"),
+        F.max("high").alias("high"),
+        F.max(dated).latest_date.alias("latest_date"),
+        F.max(dated).latest_value.alias("latest_value"),
+    )
 
 
 def _row_digest() -> Column:

@@ -2,17 +2,21 @@
 
 from datetime import datetime
 
+import pyarrow.dataset as ds
 import pytest
 
-from loamline.plans import maintenance
+from loamline.plans import maintenance, upkeep
 from loamline.plans.resumable import LoadInterrupted, ResumableLoad, load_in_batches
-from loamline.sinks.batches import Batches, KeyedTable
+from loamline.sinks import buckets
+from loamline.sinks.batches import Batches
+from loamline.sinks.buckets import BucketedTable
+from loamline.sinks.master import MergedMaster
 from loamline.sources.tables import Tables
 from loamline.streaming.deliveries import BlockAssembler, ReissueReplacer
 from loamline.streaming.metadata import CurrentOverrides, LateEventResolver
 from loamline.streaming.statistics import SiteStatistics
 from tests.building import EVENT, SAMPLE, VISIT_DAY, Inputs, simple_blocks, write_rows
-from tests.checking import rows_of
+from tests.checking import rows_of, stored
 
 
 class Feed:
@@ -30,9 +34,9 @@ class Feed:
             write_rows(file, source, inputs.rows[source])
         return self
 
-    def run(self, *columns):
+    def run(self, *columns, **settings):
         job = self._job()
-        job.start(str(self._landing)).awaitTermination()
+        job.start(str(self._landing), **settings).awaitTermination()
         return sorted(rows_of(job.result().select(*columns)), key=repr)
 
 
@@ -53,8 +57,8 @@ def fail_after(monkeypatch, owner, method):
     """Let the method do its work and then raise, as if the application had died just there."""
     work = getattr(owner, method)
 
-    def work_and_fail(*arguments):
-        work(*arguments)
+    def work_and_fail(*arguments, **named):
+        work(*arguments, **named)
         raise InterruptedError("stopped for the test")
 
     monkeypatch.setattr(owner, method, work_and_fail)
@@ -94,7 +98,7 @@ def test_a_merge_is_all_or_nothing_and_can_be_repeated(spark, tmp_path, monkeypa
     folder, target = inputs.write(tmp_path / "in"), str(tmp_path / "out")
 
     def merged():
-        table = maintenance.merged_master(Batches(spark, target)).read()
+        table = MergedMaster(Batches(spark, target)).read()
         return sorted(rows_of(table.select("min_value", "delivery_id")))
 
     maintenance.upsert_measurements(spark, folder, target)
@@ -104,7 +108,7 @@ def test_a_merge_is_all_or_nothing_and_can_be_repeated(spark, tmp_path, monkeypa
     later.deliver(0, *simple_blocks("4"), received_at=datetime(2024, 9, 10))
     later.write(tmp_path / "in", part="later")
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        fail_after(patch, KeyedTable, "upsert")
+        fail_after(patch, BucketedTable, "upsert")
         maintenance.upsert_measurements(spark, folder, target)
     assert merged() == [(2.0, None), (3.0, 1), (12.0, 1)]
 
@@ -113,6 +117,46 @@ def test_a_merge_is_all_or_nothing_and_can_be_repeated(spark, tmp_path, monkeypa
         assert merged() == [(2.0, None), (4.0, 0), (12.0, 0)]
 
 
+def test_an_older_delivery_in_a_later_run_replaces_nothing(spark, tmp_path):
+    target = str(tmp_path / "out")
+    for year, value in ((2025, "7"), (2024, "5")):
+        inputs = Inputs.with_lookups()
+        inputs.deliver(3000 - year, *simple_blocks(value), received_at=datetime(year, 9, 9))
+        maintenance.upsert_measurements(spark, inputs.write(tmp_path / value), target)
+    merged = Tables(spark, target).soil_chemistry
+    assert sorted(rows_of(merged.select("min_value"))) == [(7,), (12,)]
+    assert maintenance.validate_master(spark, target).isEmpty()
+
+
+def test_one_master_takes_sheets_workbooks_and_upkeep_across_a_stop(spark, tmp_path, monkeypatch):
+    inputs = Inputs.with_lookups()
+    inputs.deliver(2, *simple_blocks("15"), received_at=datetime(2024, 9, 10))
+    inputs.deliver(3, *simple_blocks("3"), received_at=datetime(2024, 9, 1))
+    inputs.pack_sheets()
+    inputs.deliver(1, *simple_blocks("6"), received_at=datetime(2024, 9, 9))
+    inputs.measure(1.0)
+    inputs.measure(1.1, parameter_raw="Bulk Density (g/cm)", start_date=None, year_sampled=None)
+    inputs.measure(2.0, event_name=None)
+    folder, target = inputs.write(tmp_path / "in"), str(tmp_path / "out")
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+        fail_after(patch, upkeep.WorkbookMerger, "apply_batch")
+        upkeep.maintain_master(spark, folder, target)
+    after_stop = Tables(spark, target).soil_chemistry.select("min_value")
+    assert sorted(rows_of(after_stop)) == [(1.1,), (2,), (6,), (12,)]
+
+    shown = ("min_value", "delivery_id", "parameter_dataset", "year_sampled", "qc_flag")
+    for _ in range(2):
+        assert sorted(rows_of(upkeep.maintain_master(spark, folder, target).select(*shown))) == [
+            (1.1, None, "bulk_density", 2024, ""),
+            (2, None, "ph", 2024, ""),
+            (12, 2, "phosphorus", 2024, ""),
+            (15, 2, "ph", 2024, "RANGE"),
+        ]
+    assert stored(target, "master_findings") == [(None, "pH 1:1", "no_event", 1)]
+    assert stored(target, "wide_table", "event_name", "ph", "bulk_density") == [(EVENT, 15, 1.1)]
+
+
 def test_maintenance_refuses_to_replace_its_own_input(spark, tmp_path):
     with pytest.raises(ValueError, match="its own input"):
         maintenance.dedupe_master(spark, str(tmp_path), f"file://{tmp_path}/")
@@ -120,7 +164,9 @@ def test_maintenance_refuses_to_replace_its_own_input(spark, tmp_path):
 
 def test_statistics_count_a_row_once_however_often_it_comes_or_fails(spark, tmp_path, monkeypatch):
     feed, shown = Feed(spark, SiteStatistics, Inputs(), tmp_path), ("n_readings", "latest_value")
-    assert feed.land(readings(6.0, 6.0, 0.0, start_date=None)).run(*shown) == [(2, None)]
+    feed.land(readings(6.0, 6.0, 0.0, start_date=None))
+    assert feed.run(*shown, state_partitions=3) == [(2, None)]
+    assert len(list(tmp_path.glob("out/_checkpoint/state/0/[0-9]*"))) == 3
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
         fail_after(patch, SiteStatistics, "apply_batch")
@@ -154,6 +200,7 @@ def test_a_reissue_withdraws_an_original_that_arrives_later(spark, tmp_path):
     feed = Feed(spark, ReissueReplacer, fixed, tmp_path)
     assert feed.land(first).run("delivery_id") == [(1,), (1,), (2,), (2,)]
     assert feed.land(second).run("delivery_id") == [(1,), (1,), (5,), (5,)]
+    assert Tables(spark, str(tmp_path / "out")).soil_chemistry.count() == 4
 
 
 def test_a_late_row_moves_a_block_and_those_below(spark, tmp_path):
@@ -167,6 +214,41 @@ def test_a_late_row_moves_a_block_and_those_below(spark, tmp_path):
     assert feed.land(upper).run(*shown) == [(1, 3, False), (2, 8, True)]
 
 
+def test_a_sheet_is_placed_once_it_is_registered_further_right(spark, tmp_path):
+    fixed, late = Inputs(), arrival("block_layouts", (2, 1, "A", 1, None, []))
+    fixed.register(1)
+    feed = Feed(spark, BlockAssembler, fixed, tmp_path)
+    assert feed.land(arrival("sheet_rows", (2, 4, [None] * 6 + ["A"]))).run("first_row") == []
+    late.register(2, first_col=7)
+    late.write(tmp_path / "in", part="late")
+    assert feed.run("delivery_id", "first_row", "complete") == [(2, 4, True)]
+
+
+@pytest.mark.parametrize("kind", [BlockAssembler, LateEventResolver])
+def test_a_small_batch_reads_a_small_part_of_the_history(spark, tmp_path, monkeypatch, kind):
+    def sheets_and_bags(numbers):
+        inputs = arrival("sheet_rows", *((no, 2, ["R1", f"bag {no}"]) for no in numbers))
+        inputs.add("wetland_soil", *((f"W-{no}", f"bag {no}", None, None) for no in numbers))
+        return inputs
+
+    fixed, n_history, scanned, scan = Inputs(), 30_000, [], BucketedTable._scan
+    fixed.deliver(1, *simple_blocks(sample="bag 1"))
+    feed = Feed(spark, kind, fixed, tmp_path)
+    feed.land(sheets_and_bags(range(3, n_history))).run("delivery_id")
+    with monkeypatch.context() as patch:
+        patch.setattr(buckets, "BUCKET_BYTES", 15_000)
+        feed.land(sheets_and_bags([2])).run("delivery_id")
+
+    def counted_scan(table, folders):
+        if table.name in ("sheet_rows", "catalog_rows"):
+            scanned.extend(ds.dataset(folder).count_rows() for folder in folders)
+        return scan(table, folders)
+
+    monkeypatch.setattr(BucketedTable, "_scan", counted_scan)
+    assert (1,) in feed.land(sheets_and_bags([1])).run("delivery_id")
+    assert 0 < sum(scanned) < n_history / 4
+
+
 def test_a_late_wetland_visit_takes_back_an_upland_match(spark, tmp_path):
     fixed = Inputs()
     fixed.deliver(1, *simple_blocks())

@@ -4,9 +4,9 @@ from datetime import datetime
 
 import pytest
 
-from loamline.plans import loading, matching
+from loamline.plans import corrections, loading, matching
 from loamline.sources.sample_lists import SAMPLE_LIST, read_sample_lists, write_sample_lists
-from tests.building import Inputs, frame, simple_blocks
+from tests.building import EVENT, SAMPLE, Inputs, frame, simple_blocks, text_rows, xlsx
 from tests.checking import assert_same_rows, rows_of, stored
 
 HEADER = ",".join(SAMPLE_LIST)
@@ -55,10 +55,92 @@ def test_a_list_completed_by_hand_steers_the_next_load(spark, tmp_path):
     exported.write_text(exported.read_text().replace(unresolved, completed))
 
     for _ in range(2):
-        matching.import_sample_metadata(spark, folder, str(exported.parent), output_dir=folder)
+        corrections.import_sample_metadata(spark, folder, str(exported.parent), output_dir=folder)
     assert stored(folder, "sample_overrides", "delivery_id", "start_date_text") == [(1, "7/9/2024")]
     loaded = loading.load_hand_metadata(spark, folder)
     assert set(rows_of(loaded.select("site_name", "event_name", "year_sampled"))) == {
         ("TOP", "G-1", 2024),
         ("ZZZZ_S02", "TBD", None),
     }
+
+    exported.write_text(exported.read_text().replace(completed, unresolved))
+    corrections.import_sample_metadata(spark, folder, str(exported.parent), output_dir=folder)
+    assert stored(folder, "sample_overrides") == []
+
+
+def line(event=EVENT, date="2024-07-09T00:00:00", sample=SAMPLE):
+    return ["1", "VCSS", "R1", sample, event, "AAAA_001", date]
+
+
+def returned(list_id, *lines, delivery_id=1, kind="csv", separator=","):
+    """A list that came back on the day in October that has its number."""
+    rows = [list(SAMPLE_LIST), *lines]
+    content = {
+        "csv": "".join(separator.join(row) + "\r\n" for row in rows).encode("utf-8-sig"),
+        "xlsx": xlsx({"Sheet1": text_rows(dict(enumerate((row[::-1] for row in rows), 1)))}),
+    }
+    return list_id, delivery_id, f"list.{kind}", datetime(2024, 10, list_id), content[kind]
+
+
+def test_returned_lists_are_judged_in_the_order_of_their_return(spark_at_scale, tmp_path):
+    inputs = Inputs.with_lookups()
+    inputs.deliver(1, *simple_blocks(), profile="hand_metadata")
+    typed = (1, SAMPLE, "VCSS", "AAAA_001", "typed", "7/9/2024", datetime(2024, 10, 1, 12))
+    inputs.add("sample_overrides", (7, *typed))
+    inputs.add(
+        "returned_lists",
+        returned(1, line("early")),
+        returned(2, line("typed", "07/09/2024"), list(SAMPLE_LIST), [""] * 7, separator=";"),
+        returned(3, line("one"), line("other")),
+        returned(4, line(date="6/31/2024"), line(sample="mistyped")),
+        returned(5, line(date="7/9/2024 0:00")),
+        returned(6, line()),
+        returned(7, line(), line("late", "45482.6041666667"), kind="xlsx"),
+        (8, 1, "list.csv", datetime(2024, 10, 8), b""),
+    )
+    folder = inputs.write(tmp_path)
+    report = corrections.import_sample_metadata(spark_at_scale, folder, output_dir=folder)
+    assert sorted(rows_of(report.select("list_id", "outcome", "loses_time"))) == [
+        (1, "outdated", False),
+        (2, "unchanged", False),
+        (3, "conflict", False),
+        (4, "bad_date", False),
+        (4, "unknown_sample", False),
+        (5, "withdrawn", False),
+        (6, "unchanged", False),
+        (7, "entry", True),
+        (8, "unreadable", False),
+    ]
+    assert report.where("list_id = 7").toArrow()["start_date"][0].as_py().minute == 30
+    for _ in range(2):
+        entries = stored(folder, "sample_overrides", "entry_id", "event_name", "start_date_text")
+        assert sorted(entries) == [(7, "typed", "7/9/2024"), (8, "late", "7/9/2024")]
+        corrections.import_sample_metadata(spark_at_scale, folder, output_dir=folder)
+
+
+def test_edits_and_withdrawals_reach_rows_that_are_already_loaded(spark, tmp_path):
+    inputs = Inputs.with_lookups()
+    for number in (1, 2, 3, 4):
+        inputs.deliver(number, *simple_blocks("<4"), profile="hand_metadata")
+        typed = (SAMPLE, "SUMMIT", "TOP", "typed", "1/2/2020", datetime(2024, 9, 9))
+        inputs.add("sample_overrides", (number, number, *typed))
+    inputs.add(
+        "returned_lists",
+        returned(1, line("first")),
+        returned(2, line("second", "2023-05-06 14:30:00")),
+        returned(3, line(), delivery_id=2),
+        returned(4, line(event=""), delivery_id=3),
+    )
+    folder, target = inputs.write(tmp_path / "in"), tmp_path / "out"
+    due = [(1, "second", 2023, "entry"), (2, EVENT, 2024, "withdrawn")]
+    due += [(3, "typed", 2020, "refused"), (4, "typed", 2020, None)]
+    shown = ("delivery_id", "event_name", "year_sampled", "correction", "data_flag")
+    for _ in range(2):
+        table = corrections.correct_loaded_samples(spark, folder, str(target))
+        assert_same_rows(table.select(*shown), [(*row, f) for row in due for f in ("<", "Null")])
+
+    logged = stored(target / "batch=1", "corrections", "delivery_id", "old", "new")
+    changes = {number: (old["event_name"], new["event_name"]) for number, old, new in logged}
+    assert changes == {1: ("typed", "second"), 2: ("typed", EVENT), 3: ("typed", "typed")}
+    assert stored(target / "batch=1", "refused_corrections", "list_id") == [(4,)]
+    assert stored(target / "batch=3", "corrections") == []

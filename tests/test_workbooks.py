@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from loamline.definitions import definition
-from loamline.plans import extraction, layouts, loading
+from loamline.plans import extraction, loading
 from loamline.sources.xlsx import Workbook, number_text
 from loamline.streaming.deliveries import stream_load_workbooks
 from tests.building import SAMPLE, Inputs, simple_blocks, text_rows, xlsx, zipped
@@ -148,35 +148,36 @@ def test_a_drop_folder_is_read_with_its_empty_misnamed_and_repeated_files(spark,
     }
 
 
-def test_sheets_without_layouts_are_read_by_their_headers(spark, tmp_path):
-    inputs = Inputs.with_lookups()
-    upper = [
-        ["PH 1:1", "p_ppm", "Colour"],
-        ["R1", SAMPLE, "6.5", "<2", "red"],
-        ["Control", "", "7"],
-        ["R2", "X_BD", "NA", "*"],
-    ]
-    inputs.deliver(1, upper, [["texture"], ["R1", SAMPLE, "Silt Loam"]])
-    inputs.rows["block_layouts"] = []
+def test_every_dropped_file_is_matched_by_name_and_accounted_for(spark_at_scale, tmp_path):
+    inputs, drop = Inputs.with_lookups(), tmp_path / "drop 100%"
+    names = ["July.xlsx", "_b.xlsx", ".c.XLSX", "twice.xlsx", "sent twice.xlsx", "blank.xlsx"]
+    for number, name in enumerate(names):
+        sample = "unknown" if number == 2 else SAMPLE
+        inputs.deliver(number, *simple_blocks(sample=sample), file_name=name)
+    inputs.register(9, file_name="Twice.xlsx")
     inputs.pack_sheets()
-    results = layouts.read_unknown_layouts(spark, inputs.write(tmp_path))
-    assert_same_rows(
-        results.select("block_no", "sample_id", "parameter_dataset", "value_text", "outcome"),
-        [
-            (1, SAMPLE, "ph", "6.5", "accepted"),
-            (1, SAMPLE, "phosphorus", "<2", "rejected"),
-            (1, SAMPLE, None, "red", "rejected"),
-            (1, "X_CM", "phosphorus", "ND", "no_data"),
-            (2, SAMPLE, "texture", "SiltLoam", "accepted"),
-        ],
-    )
-
+    good, _, stopped, *_ = (row["file_bytes"] for row in inputs.rows.pop("workbooks"))
+    bomb = xlsx({"Data": " " * 70_000_000})
+    files = {
+        "a/b/JULY.XLSX": (good, 1, 0, "loaded", 2),
+        "_b.xlsx": (good, 1, 1, "loaded", 2),
+        "_a/.c.xlsx": (stopped, 1, 2, "stopped", 0),
+        "twice.xlsx": (good, 2, None, "ambiguous", 0),
+        "sent twice.xlsx": (good, 1, 4, "ambiguous", 0),
+        "a/sent twice.xlsx": (b"", 1, 4, "unreadable", 0),
+        "blank.xlsx": (xlsx({"Data": ""}), 1, 5, "missing_sheet", 0),
+        "July .xlsx": (good, 0, None, "unregistered", 0),
+        "0.xlsx": (good, 0, None, "unregistered", 0),
+        "bomb.xlsx": (bomb, 0, None, "unreadable", 0),
+        "notes.txt.gz": (b"no workbook", 0, None, "unreadable", 0),
+    }
+    for path, (content, *_) in files.items():
+        (drop / path).parent.mkdir(parents=True, exist_ok=True)
+        (drop / path).write_bytes(content)
 
-def test_headers_recover_nearly_all_that_the_layouts_give(spark, small_dir):
-    cell = ("delivery_id", "row_no", "column_no", "parameter_dataset", "raw_value")
-    named = "JOIN crosswalk ON parameter_native = parameter_raw"
-    cells = definition("unpivot_parameters")
-    by_layout = set(query(small_dir, f"SELECT {', '.join(cell)} FROM ({cells}) {named}"))
-    by_header = rows_of(layouts.read_unknown_layouts(spark, small_dir).select(*cell))
-    assert len({row[:3] for row in by_header}) == len(by_header)
-    assert len(by_layout.intersection(by_header)) >= 0.98 * len(by_layout)
+    folder = inputs.write(tmp_path / "in")
+    report = loading.load_drop_folder(spark_at_scale, folder, str(drop), str(tmp_path))
+    assert_same_rows(report, [(path, *due) for path, (_, *due) in files.items()])
+    assert len(stored(tmp_path, "soil_chemistry")) == 4
+    quarantined = dict(stored(tmp_path, "unusable_files", "path", "file_bytes"))
+    assert quarantined == {path: file[0] for path, file in list(files.items())[3:]}
