@@ -1,8 +1,10 @@
 """Searching the buckets whose members are not all known to be linked.
 
-Members of a bucket's largest group need no comparing with each other. The rest, the *outsiders*,
-are held against all members by their parity bitmaps, in tiles of a bounded size. The bitmaps rule
-out no true link and nearly all false ones, so few pairs ever become rows.
+A member with too many shingles that no other document has can be linked with nobody and drops out,
+as all pages of one template do. Members of a bucket's largest group need no comparing with each
+other. The rest, the *outsiders*, are held against all members by their parity bitmaps, in tiles of
+a bounded size. The bitmaps rule out no true link and nearly all false ones, so few pairs ever
+become rows.
 """
 
 from collections.abc import Iterator
@@ -20,13 +22,23 @@ from loamline.llm.corpus import store
 from loamline.llm.minhash import folded_bitmaps
 
 # A side of a tile holds about this many shingles. A member counts for some more than it has.
-TILE_SHINGLES = 500_000
+TILE_SHINGLES = 250_000
 _MEMBER_SHINGLES = 250
 
 _PAIRS = pa.schema({"doc_id": pa.int64(), "other": pa.int64(), "distance": pa.int64()})
 _PAIRS_PER_BATCH = 10_000
 
 
+def within_reach(members: DataFrame, min_percent: int) -> DataFrame:
+    """The members whose ``n_shared`` shingles could link them with some member of their bucket.
+
+    The best partner holds all of those and as few others as the bucket's ``smallest`` size allows.
+    """
+    partner_size = F.greatest("smallest", "n_shared")
+    union = F.col("n_shingles") + partner_size - F.col("n_shared")
+    return members.where(100 * F.col("n_shared") >= min_percent * union)
+
+
 def closest_strangers(
     members: DataFrame, bitmaps: DataFrame, min_percent: int, limit: int
 ) -> DataFrame:
@@ -47,7 +59,7 @@ def closest_strangers(
     pairs = (
         _in_tiles(searched)
         .repartition("bucket", "tile")
-        .sortWithinPartitions("bucket", "tile")
+        .sortWithinPartitions("bucket", "tile", "doc_id")
         .mapInArrow(
             partial(_search_tiles, min_percent, limit),
             "doc_id bigint, other bigint, distance bigint",

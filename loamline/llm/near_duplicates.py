@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loamline.llm import arrays
-from loamline.llm.bucket_search import closest_strangers
+from loamline.llm.bucket_search import closest_strangers, within_reach
 from loamline.llm.components import smallest_linked
 from loamline.llm.corpus import having_id, lacking_id, one_per_id, store, texts_of
 from loamline.llm.minhash import MinMaxBands, parity_bitmap
+from loamline.llm.tallies import Block, Blocks, Tally
 from loamline.llm.words import Words
 
 # How many possible links a document first has confirmed, and the factor by which that grows for as
@@ -24,6 +25,7 @@ FIRST_LIMIT = 16
 LIMIT_GROWTH = 16
 
 _SKETCHES = "doc_id bigint, n_shingles bigint, set_key binary, buckets array<bigint>"
+_SETS = "doc_id bigint, set binary, bitmap binary, n_shared bigint"
 _LINKS = "doc_id bigint, other bigint"
 
 
@@ -60,9 +62,13 @@ def find_near_duplicates(
     )
     members = _in_shared_buckets(originals)
     candidates = having_id(corpus, store(members.select("doc_id").distinct()))
-    as_sets = partial(_full_sets, shingle_words)
-    sets = store(arrays.map_texts(candidates, as_sets, "doc_id bigint, set binary, bitmap binary"))
-    groups = _with_component(originals, _link(members, sets, min_percent))
+    sets = store(
+        Blocks.of(candidates)
+        .with_totals("shingles", lambda block: _tally(_shingle_sets(shingle_words, block.docs)))
+        .map(partial(_full_sets, shingle_words), _SETS)
+    )
+    linkable = within_reach(members.join(sets.select("doc_id", "n_shared"), "doc_id"), min_percent)
+    groups = _with_component(originals, _link(store(linkable), sets, min_percent))
     return sketches.join(groups.select("set_key", "component_id"), "set_key", "left").selectExpr(
         "doc_id", "n_shingles", "coalesce(component_id, doc_id) AS component_id"
     )
@@ -78,9 +84,13 @@ def without_near_duplicates(
 
 
 def _in_shared_buckets(originals: DataFrame) -> DataFrame:
-    """A row per set and ``bucket`` that it shares. ``centrality`` sums the sizes of its buckets."""
+    """A row per set and ``bucket`` that it shares, with the size of that bucket's ``smallest`` set.
+
+    ``centrality`` is the number of members of all the set's buckets.
+    """
     members = originals.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
-    shared = store(members.groupBy("bucket").count().where("count > 1"))
+    sizes = F.count("*").alias("count"), F.min("n_shingles").alias("smallest")
+    shared = store(members.groupBy("bucket").agg(*sizes).where("count > 1"))
     centrality = F.sum("count").over(Window.partitionBy("doc_id"))
     return store(members.join(shared, "bucket").withColumn("centrality", centrality).drop("count"))
 
@@ -146,13 +156,22 @@ def _sketch(width: int, bands: MinMaxBands, docs: pa.RecordBatch) -> pa.RecordBa
     )
 
 
-def _full_sets(width: int, docs: pa.RecordBatch) -> pa.RecordBatch:
-    sets = _shingle_sets(width, docs)
+def _tally(sets: list[np.ndarray]) -> Tally:
+    shingles = np.concatenate(sets)
+    return Tally.of(shingles, [np.ones(len(shingles), bool)])
+
+
+def _full_sets(width: int, block: Block) -> pa.RecordBatch:
+    """Each candidate's shingles, their bitmap, and how many of them another candidate has too."""
+    sets = _shingle_sets(width, block.docs)
+    (n_holders,) = block.totals("shingles", _tally(sets))
+    bounds = arrays.bounds_of(np.array([len(each) for each in sets]))
     return pa.record_batch(
         {
-            "doc_id": docs["doc_id"],
+            "doc_id": block.docs["doc_id"],
             "set": [each.tobytes() for each in sets],
             "bitmap": [parity_bitmap(each) for each in sets],
+            "n_shared": arrays.part_sums(n_holders > 1, bounds),
         }
     )
 

@@ -70,6 +70,22 @@ def test_small_tiles_and_limits_lose_no_link(spark_at_scale, monkeypatch):
     assert column(result, "component_id") == all_pairs_groups(texts, 3, 85)[1]
 
 
+def test_large_families_on_either_side_of_the_threshold_need_no_search(spark, monkeypatch):
+    rng, in_tiles, n_searched = random.Random(8), bucket_search._in_tiles, []
+    template, original = rare_words(rng, 100), rare_words(rng, 100)
+    texts = [" ".join(template + rare_words(rng, 20)) for _ in range(1000)]
+    texts += [" ".join(edited(rng, original, 1)) for _ in range(1000)]
+
+    def counted(members):
+        n_searched.append(members.count())
+        return in_tiles(members)
+
+    monkeypatch.setattr(bucket_search, "_in_tiles", counted)
+    result = by_id(find_near_duplicates(documents(spark, texts), 3, 85))
+    assert column(result, "component_id") == [*range(1000), *[1000] * 1000]
+    assert n_searched == [0]
+
+
 def test_a_tie_with_the_threshold_links(spark):
     one, other = rare_words(random.Random(1), 22), rare_words(random.Random(2), 22)
     texts = [" ".join(words) for words in (one, one[:19], other, other[:18])]
