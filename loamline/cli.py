@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
-from loamline.jobs import JOBS, TOPICS, Job
+from loamline.jobs import TOPICS, Job, Topics, by_name
 from loamline.plans.loading import STOPPED
 from loamline.schemas import SchemaError
 from loamline.session import build_session
@@ -40,13 +40,13 @@ _FOLDER_HELP = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run the job that the arguments name, and return the exit status."""
-    options = build_parser().parse_args(arguments)
+def main(arguments: Sequence[str] | None = None, topics: Topics = TOPICS) -> int:
+    """Run the job among ``topics`` that the arguments name, and return the exit status."""
+    options = build_parser(topics).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("loamline").setLevel(logging.INFO)
     spark = build_session(options.master, dict(options.conf))
-    job = JOBS[options.job]
+    job = by_name(topics)[options.job]
     try:
         result = job(spark, **_job_arguments(job, options))
     except (SchemaError, AnalysisException) as error:
@@ -60,15 +60,15 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return DELIVERIES_STOPPED if _any_stopped(options.job, result) else SUCCESS
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(topics: Topics) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="loamline",
-        description="Load soil laboratories' spreadsheets, and look after the results.",
-        epilog=_job_listing(),
+        description="Run a Spark job on the tables in a folder.",
+        epilog=_job_listing(topics),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True, help="see below")
-    for name, job in JOBS.items():
+    for name, job in by_name(topics).items():
         command = commands.add_parser(name, description=inspect.getdoc(job))
         for parameter in _parameters(job):
             _add_job_option(command, parameter)
@@ -76,9 +76,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _job_listing() -> str:
+def _job_listing(topics: Topics) -> str:
     lines = []
-    for topic, jobs in TOPICS.items():
+    for topic, jobs in topics.items():
         summaries = (f"  {job.__name__:30}{inspect.getdoc(job).splitlines()[0]}" for job in jobs)
         lines += [f"{topic}:", *summaries, ""]
     return "\n".join(lines)

@@ -26,8 +26,9 @@ from loamline.plans import (
 from loamline.streaming import deliveries, metadata, statistics
 
 Job = Callable[..., DataFrame]
+Topics = dict[str, tuple[Job, ...]]
 
-TOPICS: dict[str, tuple[Job, ...]] = {
+TOPICS: Topics = {
     "Setting up": (
         registration.register_deliveries,
         databases.fetch_lookups,
@@ -146,4 +147,9 @@ TOPICS: dict[str, tuple[Job, ...]] = {
     ),
 }
 
-JOBS: dict[str, Job] = {job.__name__: job for jobs in TOPICS.values() for job in jobs}
+
+def by_name(topics: Topics) -> dict[str, Job]:
+    return {job.__name__: job for jobs in topics.values() for job in jobs}
+
+
+JOBS = by_name(TOPICS)
