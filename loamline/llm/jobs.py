@@ -142,3 +142,11 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _total(sizes: str) -> Column:
     return F.expr(f"aggregate({sizes}, 0L, (total, size) -> total + size) AS n_removed")
+
+
+TOPICS = {
+    "Measuring and scoring": (token_counts, quality_scores, content_shares, cross_entropy_scores),
+    "Removing copies": (repeated_lines, near_duplicates, repeated_substrings),
+    "Finding what may not be trained on": (benchmark_leaks, personal_data_spans),
+    "Mixing": (source_mixture,),
+}
