@@ -5,16 +5,17 @@ tables. All but the last return the columns that they were given. Null and repea
 columns and empty tables are treated as ``loamline.llm`` describes, and long texts are used whole.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from loamline.llm.corpus import read_table
+from loamline.llm.corpus import read_table, store_only_result
 from loamline.llm.decontamination import without_leaks
 from loamline.llm.jobs import TRAINING_MIXTURE, read_fitness_labels
 from loamline.llm.mixing import mix_documents
 from loamline.llm.near_duplicates import without_near_duplicates
 from loamline.llm.quality_classifier import without_low_quality
 from loamline.llm.repeated_lines import without_repeated_lines
-from loamline.storage import scratch_path, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,8 +60,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        result = scratch_path(spark)
-        with scratch_scope(spark):
-            stage(spark, docs, sf_dir).write.parquet(result)
-        docs = spark.read.parquet(result)
+        docs = store_only_result(spark, partial(stage, spark, docs, sf_dir))
     return docs

@@ -1,12 +1,14 @@
 """The corpus tables, and the steps on documents that all operators share."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loamline.schemas import ddl
 from loamline.session import JOB_SETTINGS, default_settings, set_unless_chosen
-from loamline.sizing import spread
-from loamline.storage import materialize, table_path
+from loamline.sizing import input_bytes, spread
+from loamline.storage import materialize, scratch_path, scratch_scope, table_path
 
 TABLES = {
     "documents": {
@@ -22,6 +24,9 @@ TABLES = {
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
+# A table of decisions by document is broadcast while its files are no larger than this.
+MAX_BROADCAST_BYTES = 8 * 2**20
+
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -37,6 +42,26 @@ def store(frame: DataFrame) -> DataFrame:
         return materialize(frame)
 
 
+def store_only_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``compute`` returns, and release the tables that it stored on the way."""
+    path = scratch_path(spark)
+    with scratch_scope(spark):
+        result = compute()
+        with default_settings(spark, _FREE_SHUFFLE_FILES):
+            result.write.parquet(path)
+    return spark.read.schema(result.schema).parquet(path)
+
+
+def beside_texts(decisions: DataFrame) -> DataFrame:
+    """A stored table ready to be joined to the documents, whose texts are far heavier to shuffle.
+
+    It is broadcast up to ``MAX_BROADCAST_BYTES``, unless the session has turned broadcasts off.
+    """
+    is_allowed = decisions.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
+    is_small = input_bytes(decisions) <= MAX_BROADCAST_BYTES
+    return F.broadcast(decisions) if is_allowed and is_small else decisions
+
+
 def one_per_id(docs: DataFrame) -> DataFrame:
     """One row for each ``doc_id``, with all columns. Only IDs are shuffled unless one repeats."""
     docs = docs.where("doc_id IS NOT NULL")
@@ -60,7 +85,7 @@ def texts_of(docs: DataFrame, *also: str) -> DataFrame:
 
 
 def having_id(docs: DataFrame, listed: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is listed, with their columns in the same order."""
+    """The rows of ``docs`` whose ``doc_id`` a stored table lists, with their columns as they are."""
     return _filter_by_id(docs, listed, "left_semi")
 
 
@@ -76,5 +101,5 @@ def verdicts(labels: DataFrame) -> DataFrame:
 
 
 def _filter_by_id(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
-    ids = listed.select(F.col("doc_id").alias("listed_id"))
+    ids = beside_texts(listed.select(F.col("doc_id").alias("listed_id")))
     return docs.join(ids, docs["doc_id"] == ids["listed_id"], how)

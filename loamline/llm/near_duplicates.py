@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 from loamline.llm import arrays
 from loamline.llm.bucket_search import closest_strangers, within_reach
 from loamline.llm.components import smallest_linked
-from loamline.llm.corpus import having_id, lacking_id, one_per_id, store, texts_of
+from loamline.llm.corpus import (
+    having_id,
+    lacking_id,
+    one_per_id,
+    store,
+    store_only_result,
+    texts_of,
+)
 from loamline.llm.minhash import MinMaxBands, parity_bitmap
 from loamline.llm.tallies import Block, Blocks, Tally
 from loamline.llm.words import Words
@@ -79,8 +86,12 @@ def without_near_duplicates(
 ) -> DataFrame:
     """The first document of each group of ``find_near_duplicates``, with all its columns."""
     docs = one_per_id(docs)
-    groups = find_near_duplicates(docs, shingle_words, min_percent)
-    return lacking_id(docs, store(groups.where("doc_id != component_id").select("doc_id")))
+
+    def copies() -> DataFrame:
+        groups = find_near_duplicates(docs, shingle_words, min_percent)
+        return groups.where("doc_id != component_id").select("doc_id")
+
+    return lacking_id(docs, store_only_result(docs.sparkSession, copies))
 
 
 def _in_shared_buckets(originals: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loamline.llm import arrays
-from loamline.llm.corpus import lacking_id, one_per_id, store, texts_of, verdicts
+from loamline.llm.corpus import lacking_id, one_per_id, store, store_only_result, texts_of, verdicts
 from loamline.llm.fitting import bounded_sample
 from loamline.llm.quality_views import (
     FEATURES,
@@ -94,8 +94,11 @@ def without_low_quality(
 ) -> DataFrame:
     """The documents that ``score_quality`` keeps, with all their columns."""
     docs = one_per_id(docs)
-    rejected = score_quality(docs, labels, settings).where("NOT kept")
-    return lacking_id(docs, store(rejected.select("doc_id")))
+
+    def rejected() -> DataFrame:
+        return score_quality(docs, labels, settings).where("NOT kept").select("doc_id")
+
+    return lacking_id(docs, store_only_result(docs.sparkSession, rejected))
 
 
 def _co_train(

@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loamline.llm.corpus import one_per_id, store
+from loamline.llm.corpus import beside_texts, one_per_id, store, store_only_result
 from loamline.sizing import spread
 
 _WHITE_SPACE = " \t\v\f\r"
@@ -63,6 +63,10 @@ def _find_repeated_runs(docs: DataFrame, window: int) -> DataFrame:
     """``doc_id`` and the maximal ``removed`` runs of each document that has any."""
     if window < 1:
         raise ValueError("a run holds at least one line")
+    return beside_texts(store_only_result(docs.sparkSession, lambda: _later_runs(docs, window)))
+
+
+def _later_runs(docs: DataFrame, window: int) -> DataFrame:
     fingerprints = store(_winnow(spread(docs.select("doc_id", "text"), "doc_id"), window))
     shared = store(fingerprints.groupBy("fingerprint").count().where("count > 1").drop("count"))
     matches = store(_extend(fingerprints.join(shared, "fingerprint", "left_semi"), window))
@@ -74,7 +78,7 @@ def _find_repeated_runs(docs: DataFrame, window: int) -> DataFrame:
     windows = F.sort_array(F.collect_set(F.struct("start", "first_line", "last_line")))
     by_document = later.groupBy("doc_id").agg(windows.alias("windows"))
     merged = _computed_once(F.col("windows"), lambda found: _merge(found, window))
-    return store(by_document.select("doc_id", merged.alias("removed")))
+    return by_document.select("doc_id", merged.alias("removed"))
 
 
 def _winnow(docs: DataFrame, window: int) -> DataFrame:
