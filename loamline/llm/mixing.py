@@ -114,21 +114,23 @@ def mix_documents(docs: DataFrame, mixture: Mixture) -> DataFrame:
 
 def _leaf_budgets(leaves: DataFrame, mixture: Mixture) -> DataFrame:
     """The ``budget`` of each leaf's ``path``, handed down level by level."""
-    total = F.sum("supply") if mixture.budget_tokens is None else F.lit(mixture.budget_tokens)
-    budgets = leaves.agg(total.cast("bigint").alias("budget")).withColumn("path", F.array())
+    total = F.coalesce(F.lit(mixture.budget_tokens), leaves.agg(F.sum("supply")).scalar())
     weights = [
         _looked_up({name: float(value) for name, value in level.items()}, F.col("path")[no], 1.0)
         for no, level in enumerate(mixture.levels)
     ]
-    wanted = leaves.where(F.least(*weights) > 0)
+    wanted, budgets = leaves.where(F.least(*weights) > 0), None
     for depth, weight in enumerate(weights):
         nodes = (
             wanted.groupBy(F.slice("path", 1, depth + 1).alias("path"))
             .agg((F.sum("supply") * mixture.max_epochs).alias("capacity"))
             .withColumns({"weight": weight, "parent": F.slice("path", 1, depth)})
         )
-        parents = budgets.selectExpr("path AS parent", "budget AS to_share")
-        budgets = _share_among_siblings(nodes.join(parents, "parent"))
+        if depth:
+            nodes = nodes.join(budgets.toDF("parent", "to_share"), "parent")
+        else:
+            nodes = nodes.withColumn("to_share", total)
+        budgets = _share_among_siblings(nodes)
     return budgets
 
 
