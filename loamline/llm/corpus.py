@@ -85,7 +85,7 @@ def texts_of(docs: DataFrame, *also: str) -> DataFrame:
 
 
 def having_id(docs: DataFrame, listed: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` a stored table lists, with their columns as they are."""
+    """The rows of ``docs`` whose ``doc_id`` a stored table lists, with all their columns."""
     return _filter_by_id(docs, listed, "left_semi")
 
 
