@@ -41,7 +41,7 @@ class MergedMaster:
         """
         incoming = master.latest_results(loaded, samples, deliveries)
         dated = incoming.join(deliveries.select("delivery_id", "received_at"), "delivery_id")
-        newer = master.newer_than_stored(dated, self._table.near(samples))
+        newer = master.newer_than_stored(dated, self._table.near(samples.where(master.has_event())))
         self._table.upsert(newer, batch, also_by=["parameter_raw"])
 
     def correct(self, step: str, change: Callable[[DataFrame], DataFrame]) -> None:
