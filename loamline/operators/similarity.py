@@ -6,7 +6,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loamline.operators.joins import found_in
+from loamline.operators.joins import stored_unless_small
 from loamline.sizing import spread, task_count
 from loamline.storage import materialize
 
@@ -66,11 +66,11 @@ def similar_sets(
     sets = owners.where("owner = set_id").select("owner", "set_id", "size", "n_copies")
     shared = materialize(_shared_elements(elements.join(sets.drop("n_copies"), "owner")))
 
-    alike = _verified(materialize(_candidates(shared, threshold)), shared, threshold)
+    alike = _verified(_candidates(shared, threshold), shared, threshold)
     equal = sets.where("n_copies > 1").selectExpr(
         "set_id AS set_id_a", "set_id AS set_id_b", "1D AS similarity"
     )
-    return _owner_pairs(materialize(alike.unionByName(equal)), owners)
+    return _owner_pairs(alike.unionByName(equal), owners)
 
 
 def _identified(rows: DataFrame, keys: Sequence[str], text: str) -> DataFrame:
@@ -187,10 +187,8 @@ def _verified(candidates: DataFrame, shared: DataFrame, threshold: Fraction) ->
 
     largest_partner = F.col("size") * threshold.denominator / threshold.numerator
     slicings = F.sequence(slicing(F.col("size")), slicing(largest_partner))
-    paired = candidates.select(F.explode(F.array("set_id_a", "set_id_b")).alias("set_id"))
-    slices = materialize(
-        found_in(shared, paired, ["set_id"])
-        .withColumn("bits", F.explode(slicings))
+    slices = stored_unless_small(
+        shared.withColumn("bits", F.explode(slicings))
         .withColumn("slice", F.expr("pmod(hash_2, shiftleft(1L, bits))"))
         .groupBy("set_id", "bits", "slice")
         .agg(F.collect_list("element_id").alias("elements"))
@@ -215,13 +213,13 @@ def _owner_pairs(set_pairs: DataFrame, owners: DataFrame) -> DataFrame:
     tiled = owners.select("set_id", "owner", F.pmod(F.xxhash64("owner"), n_tiles).alias("tile"))
     side_a, side_b = (_side(tiled, side, *tiled.columns) for side in "ab")
     tile_a, tile_b = ["set_id_a", "tile_a"], ["set_id_b", "tile_b"]
-    heaps = owners.where("owner = set_id").select("set_id", "n_copies")
+    heaps = owners.where("owner = set_id").select("set_id", "n_copies", n_tiles.alias("n_tiles"))
     heap_a, heap_b = (_side(heaps, side, *heaps.columns) for side in "ab")
-    sized = set_pairs.join(heap_a, "set_id_a").join(heap_b, "set_id_b")
+    sized = materialize(set_pairs.join(heap_a, "set_id_a").join(heap_b, "set_id_b"))
     n_pairs = sized.selectExpr("sum(n_copies_a * n_copies_b)").first()[0] or 0
     return (
-        set_pairs.join(side_a.select(*tile_a).distinct(), "set_id_a")
-        .join(side_b.select(*tile_b).distinct(), "set_id_b")
+        sized.selectExpr("*", "explode(sequence(0L, n_tiles_a - 1)) AS tile_a")
+        .selectExpr("*", "explode(sequence(0L, n_tiles_b - 1)) AS tile_b")
         .join(side_a, tile_a)
         .repartition(task_count(owners, n_pairs, COPIES_PER_TILE**2), *tile_b)
         .join(side_b, tile_b)

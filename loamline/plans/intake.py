@@ -177,7 +177,7 @@ def write_load(
     """
     attempts, _ = run_together(
         outputs.spark,
-        lambda: materialize(admit(checked, non_detects)),
+        lambda: _stored_attempts(admit(checked, non_detects)),
         partial(report_violations, checked, outputs),
     )
     _, rejected = measurements.split_rejects(attempts)
@@ -190,6 +190,14 @@ def write_load(
     return attempts
 
 
+def _stored_attempts(attempts: DataFrame) -> DataFrame:
+    """The attempts from a scratch table, which holds no column that is constant or a copy."""
+    defaults = measurements.QC_DEFAULTS
+    implied = {name: F.lit(defaults[name]) for name in defaults.keys() - {"data_flag"}}
+    implied["max_value"] = F.col("min_value")
+    return materialize(attempts.drop(*implied)).withColumns(implied).select(*attempts.columns)
+
+
 def report_violations(checked: Checked, outputs: LoadOutputs) -> None:
     """Write the violations, and warn if they stop any delivery."""
     outputs.append(VIOLATIONS, checked.violations)

@@ -9,6 +9,7 @@ from loamline.schemas import MASTER
 from loamline.sinks import outputs
 from loamline.sinks.batches import Batches, OpenBatch
 from loamline.sinks.buckets import BucketedTable
+from loamline.sizing import spread
 
 # Master rows with the delivery that they were merged from and its time of receipt, if any.
 MERGED_MASTER = {"delivery_id": "bigint", **MASTER, "received_at": "timestamp_ntz"}
@@ -30,7 +31,7 @@ class MergedMaster:
         if not any(self._batches.holding(outputs.MASTER)):
             unowned = ("bigint(NULL) AS delivery_id", "cast(NULL AS timestamp_ntz) AS received_at")
             with self._batches.writing("copy") as batch:
-                self._table.replace(rows.selectExpr(*MASTER, *unowned), batch)
+                self._table.replace(spread(rows, "event_name").selectExpr(*MASTER, *unowned), batch)
 
     def merge(
         self, loaded: DataFrame, samples: DataFrame, deliveries: DataFrame, batch: OpenBatch

@@ -14,6 +14,13 @@ from loamline.session import is_single_machine
 
 log = logging.getLogger(__name__)
 
+# Scratch tables are read whole, so they need no marker and no statistics for skipping rows.
+_SCRATCH_OPTIONS = {
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+    "parquet.column.statistics.enabled": False,
+    "parquet.size.statistics.enabled": False,
+}
+
 _scoped_scratch: ContextVar[str | None] = ContextVar("scoped_scratch", default=None)
 
 
@@ -141,7 +148,7 @@ def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFra
     """
     spark = reader or frame.sparkSession
     path = scratch_path(spark)
-    frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
+    frame.write.options(**_SCRATCH_OPTIONS).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
