@@ -17,7 +17,9 @@ def bounded_sample(rows: DataFrame, order: Column, max_rows: int, max_bytes: int
 
     The result is marked for broadcast, to pick the documents that it names without shuffling them.
     """
-    fitting = rows.where(F.col("n_bytes") <= max_bytes)
+    # Every partition puts forward its own first rows, so their number must not follow the input.
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    fitting = rows.where(F.col("n_bytes") <= max_bytes).repartition(cores, "doc_id")
     first = fitting.orderBy(order, "doc_id").limit(max_rows).toArrow()
     within = first.filter(np.cumsum(arrays.as_numpy(first["n_bytes"])) <= max_bytes)
     return F.broadcast(rows.sparkSession.createDataFrame(within, rows.schema).drop("n_bytes"))
