@@ -34,7 +34,7 @@ _RESULT = (
 )
 
 
-def sanitise(docs: DataFrame, max_disclosure: float = 0.95, min_support: int = 3) -> DataFrame:
+def sanitise(docs: DataFrame, max_disclosure: float = 0.99, min_support: int = 2) -> DataFrame:
     """Mask each direct identifier, and each term that discloses one by ``max_disclosure`` or more.
 
     The protected entities are the identifiers that ``find_identifiers`` finds anywhere in the

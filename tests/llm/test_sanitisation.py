@@ -90,7 +90,7 @@ def test_it_equals_a_count_of_all_pairs(spark_at_scale, monkeypatch, max_broadca
     revealing = {name for name in everyone if any(reveals(name, mail) for mail in people)}
     assert 5 < len(revealing) < 40
     texts = [" ".join(doc) for doc in docs]
-    result = by_id(sanitise(documents(spark_at_scale, texts), max_disclosure=0.85))
+    result = by_id(sanitise(documents(spark_at_scale, texts), max_disclosure=0.85, min_support=3))
     for doc, text, spans in zip(docs, texts, column(result, "spans")):
         masked = [text[span["start"] : span["end"]] for span in spans]
         assert masked == [word for word in doc if word in revealing or word in people]
