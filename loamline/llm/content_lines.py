@@ -27,6 +27,9 @@ REPEAT_WINDOW_WORDS = 3
 # of its document. Copies of a whole document raise both numbers alike.
 BOILERPLATE_RATIO = 4
 
+# Training walks all chains side by side, so a huge document is trained on as several chains.
+_TRAINING_CHAIN_LINES = 256
+
 _RESULT = (
     "doc_id bigint, n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint,"
     " n_repeat_words bigint, n_content_words bigint, boilerplate_lines array<bigint>"
@@ -62,7 +65,8 @@ def fit_line_model(
         usual = np.quantile(n_docs[start:end], 0.5, method="lower")
         is_boilerplate[start:end] |= n_docs[start:end] >= BOILERPLATE_RATIO * usual
     line_labels = np.where(is_boilerplate, BOILERPLATE, CONTENT)
-    return Crf.fit(lines.features(), lines.bounds, line_labels, n_labels=2)
+    pieces = np.union1d(lines.bounds, np.arange(0, len(line_labels), _TRAINING_CHAIN_LINES))
+    return Crf.fit(lines.features(), pieces, line_labels, n_labels=2)
 
 
 def label_lines(

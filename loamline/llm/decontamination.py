@@ -37,6 +37,9 @@ MIN_VOTES = 2
 SHARD_BYTES = 4 * 2**20
 _ITEM_BYTES = 100
 
+# A text is padded to whole segments while they are hashed.
+_LONGEST_HASHED_SEGMENT = 32
+
 _LEAKS = "doc_id bigint, item_id bigint, n_shingles bigint, n_found bigint"
 
 
@@ -207,7 +210,7 @@ class _Index:
         """
         if not self.partitions:
             return
-        length = min(self.partitions)
+        length = min(*self.partitions, _LONGEST_HASHED_SEGMENT)
         per_doc = -(-np.diff(bounds) // length)
         doc_nos = arrays.part_numbers(arrays.bounds_of(per_doc))
         offsets = arrays.ranges(np.zeros_like(per_doc), per_doc) * length
