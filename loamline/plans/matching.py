@@ -44,11 +44,17 @@ def apply_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_sample_metadata(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, in_force: bool = False
 ) -> DataFrame:
-    """Write the samples that are completed by hand to CSV files, and return them as read back."""
+    """Write the samples that are completed by hand to CSV files, and return them as read back.
+
+    They are as the catalogs match them or, with ``in_force``, as typed in where they have an entry.
+    Use that for a second pass of editing, since importing a line as matched withdraws its entry.
+    """
+    tables = intake.of_profiles(Tables(spark, data_dir), _BY_HAND)
+    matched = _matched(tables)
     folder = f"{output_folder(spark, 'export_sample_metadata', output_dir)}/sample_lists"
-    write_sample_lists(_matched(intake.of_profiles(Tables(spark, data_dir), _BY_HAND)), folder)
+    write_sample_lists(intake.completed_samples(tables, matched) if in_force else matched, folder)
     return read_sample_lists(spark, folder)
 
 

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from loamline.schemas import Schema, ddl, empty_table
 from loamline.sinks.batches import Batches, OpenBatch
-from loamline.sizing import input_bytes
-from loamline.storage import Folder, table_path
+from loamline.sizing import has_known_size, input_bytes
+from loamline.storage import Folder, materialize, table_path
 
 BUCKET_BYTES = 32 * 2**20
 
@@ -78,7 +78,8 @@ class BucketedTable:
         return self._scan(index.folders(self.batches, self.name, buckets))
 
     def replace(self, rows: DataFrame, batch: OpenBatch) -> None:
-        """Make ``rows``, which come from files, the whole table."""
+        """Make ``rows`` the whole table."""
+        rows = rows if has_known_size(rows) else materialize(rows)
         self._write(batch, rows, None, None, input_bytes(rows))
 
     def append(self, rows: DataFrame, batch: OpenBatch) -> DataFrame:

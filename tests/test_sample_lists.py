@@ -63,6 +63,8 @@ def test_a_list_completed_by_hand_steers_the_next_load(spark, tmp_path):
         ("ZZZZ_S02", "TBD", None),
     }
 
+    in_force = matching.export_sample_metadata(spark, folder, in_force=True)
+    assert sorted(rows_of(in_force.select("event_name"))) == [("G-1",), ("TBD",)]
     exported.write_text(exported.read_text().replace(completed, unresolved))
     corrections.import_sample_metadata(spark, folder, str(exported.parent), output_dir=folder)
     assert stored(folder, "sample_overrides") == []
@@ -128,7 +130,7 @@ def test_edits_and_withdrawals_reach_rows_that_are_already_loaded(spark, tmp_pat
         "returned_lists",
         returned(1, line("first")),
         returned(2, line("second", "2023-05-06 14:30:00")),
-        returned(3, line(), delivery_id=2),
+        returned(3, ["2", "WITHDRAW", "R1", SAMPLE, "typed", "TOP", "1/2/2020"], delivery_id=2),
         returned(4, line(event=""), delivery_id=3),
     )
     folder, target = inputs.write(tmp_path / "in"), tmp_path / "out"
