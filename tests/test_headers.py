@@ -108,28 +108,29 @@ def test_foreign_blocks_start_in_any_column_and_use_their_own_words(spark, tmp_p
     )
 
 
-def test_every_cell_that_the_layouts_find_is_returned_or_reported(spark, small_dir, tmp_path):
-    results = layouts.read_unknown_layouts(spark, small_dir, str(tmp_path))
+def test_every_cell_that_the_layouts_find_is_returned_under_its_own_header(spark, small_dir):
+    results = layouts.read_unknown_layouts(spark, small_dir)
     place = ("delivery_id", "row_no", "column_no")
     read = rows_of(results.select(*place, "raw_value", "header_text", "parameter_dataset"))
     by_place = {row[:3]: row[3:] for row in read}
     assert len(by_place) == len(read)
-    unread = set(stored(tmp_path, "unread_rows", *place[:2]))
-    headers = {(delivery_id, header) for delivery_id, _, _, _, header, _ in read}
     if_clear = "if(count(DISTINCT parameter_dataset) = 1, min(parameter_dataset), NULL)"
     defined = f"SELECT parameter_native, {if_clear} FROM crosswalk GROUP BY 1"
-    meanings = dict(query(small_dir, defined))
+    meanings = {name: parameter for name, parameter in query(small_dir, defined) if name}
 
-    columns = ", ".join((*place, "raw_value", "parameter_raw"))
-    by_layout = query(small_dir, f"SELECT {columns} FROM ({definition('unpivot_parameters')})")
-    n_agreeing = 0
-    for *where, value, name in by_layout:
-        if tuple(where) not in by_place:
-            assert tuple(where[:2]) in unread or (where[0], value) in headers
-            continue
-        found_value, header, parameter = by_place[tuple(where)]
-        assert found_value == value
-        if header == name:
-            n_agreeing += 1
-            assert name not in meanings or parameter == meanings[name]
-    assert n_agreeing >= 0.98 * len(by_layout)
+    by_layout = query(
+        small_dir,
+        f"""
+        SELECT delivery_id, cell.row_no, column_no, raw_value, cells[first_col + 1 + column_no]
+        FROM (
+            SELECT *, min(row_no) OVER (PARTITION BY delivery_id, block_no) - 1 AS header_row
+            FROM ({definition("unpivot_parameters")})
+        ) cell JOIN deliveries USING (delivery_id) JOIN sheet_rows USING (delivery_id)
+        WHERE sheet_rows.row_no = header_row
+        """,
+    )
+    assert len(by_layout) > 10_000
+    for *where, value, header in by_layout:
+        found_value, found_header, parameter = by_place[tuple(where)]
+        assert (found_value, found_header) == (value, header)
+        assert header not in meanings or parameter == meanings[header]
