@@ -7,14 +7,7 @@ from math import isfinite
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loamline.llm.corpus import (
-    WORD_PATTERN,
-    beside_texts,
-    one_per_id,
-    store,
-    store_only_result,
-    texts_of,
-)
+from loamline.llm.corpus import WORD_PATTERN, one_per_id, store, store_only_result, texts_of
 
 LEVELS = ("domain", "lang", "source")
 OTHER_DOMAIN = "other"
@@ -108,7 +101,7 @@ def mix_documents(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """
     docs = one_per_id(docs)
     plan = store_only_result(docs.sparkSession, lambda: plan_mixture(docs, mixture))
-    uses = beside_texts(plan.drop("lang", "source"))
+    uses = plan.drop("lang", "source")
     return docs.drop(*(name for name in uses.columns if name != "doc_id")).join(uses, "doc_id")
 
 

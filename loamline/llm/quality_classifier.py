@@ -32,8 +32,6 @@ HELD_OUT_EVERY = 4
 # The two views mostly agree, so a few held-out rows say little about how to weigh them.
 _PULL_TO_AVERAGE = 5.0
 
-_ROWS_PER_SLICE = 2000
-
 
 @dataclass(frozen=True)
 class CoTraining:
@@ -74,12 +72,14 @@ def score_quality(
     features = store(arrays.map_texts(described, extract_features, FEATURES))
     labels = store(verdicts(labels))
     labelled = features.where("n_words > 0").select("doc_id", "n_bytes").join(labels, "doc_id")
-    sample = _fetch(features, labelled, F.xxhash64("doc_id"), settings.max_labelled, settings)
-    if min(np.bincount(arrays.as_numpy(sample["good"]), minlength=2)) < 2:
+    training, held_out = _hold_out(
+        _fetch(features, labelled, F.xxhash64("doc_id"), settings.max_labelled, settings)
+    )
+    if len(held_out["good"].unique()) < 2:
         unknown = F.lit(None).cast("double")
         judged = features.withColumns(dict.fromkeys((*VIEWS, "combined"), unknown))
     else:
-        judged = _co_train(features, labels, sample, settings)
+        judged = _co_train(features, labels, training, held_out, settings)
 
     def chance(log_odds: str) -> Column:
         return F.expr(f"if(n_words = 0, 0D, 1 / (1 + exp(-{log_odds})))")
@@ -102,14 +102,17 @@ def without_low_quality(
 
 
 def _co_train(
-    features: DataFrame, labels: DataFrame, sample: pa.Table, settings: CoTraining
+    features: DataFrame,
+    labels: DataFrame,
+    training: pa.Table,
+    held_out: pa.Table,
+    settings: CoTraining,
 ) -> DataFrame:
     """All documents with their log-odds under each view and ``combined``."""
-    training, held_out = _hold_out(sample)
     truth = arrays.as_numpy(held_out["good"])
 
     def fit(view: str, taught: pa.Table) -> ViewModel:
-        rows = _as_batch(pa.concat_tables([training, taught], promote_options="default"))
+        rows = pa.concat_tables([training, taught], promote_options="default")
         model = ViewModel.fit(View.of(rows, view), arrays.as_numpy(rows["good"]))
         return model.calibrated(View.of(held_out, view), truth)
 
@@ -122,7 +125,7 @@ def _co_train(
             F.xxhash64("doc_id", "teacher"),
             round_no * settings.pseudo_labels_per_round,
             settings,
-        )
+        ).sort_by("doc_id")
         models = {view: fit(view, lessons.filter(pc.field("teacher") != view)) for view in VIEWS}
 
     opinions = [models[view].log_odds(View.of(held_out, view)) for view in VIEWS]
@@ -150,21 +153,20 @@ def _confident_opinions(judged: DataFrame, confidence: float) -> DataFrame:
 def _fetch(
     features: DataFrame, offered: DataFrame, order: Column, max_rows: int, settings: CoTraining
 ) -> pa.Table:
-    """The features of a bounded sample of the ``offered`` rows, in an order that never varies."""
+    """The features of a bounded sample of the ``offered`` rows."""
     chosen = bounded_sample(offered, order, max_rows, settings.max_sample_bytes)
-    rows = features.join(chosen, "doc_id").toArrow()
-    return rows.sort_by([(name, "ascending") for name in chosen.columns])
+    return features.join(chosen, "doc_id").toArrow()
 
 
-def _hold_out(sample: pa.Table) -> tuple[pa.Table, pa.RecordBatch]:
-    """The rows to train on and the rest. Each has its share of either label."""
-    good = arrays.as_numpy(sample["good"])
+def _hold_out(sample: pa.Table) -> tuple[pa.Table, pa.Table]:
+    """The rows to train on and the rest, by ID. A label that occurs twice is in both."""
+    by_id = np.argsort(arrays.as_numpy(sample["doc_id"]))
+    good = arrays.as_numpy(sample["good"])[by_id]
     is_held = np.where(good, np.cumsum(good), np.cumsum(~good)) % HELD_OUT_EVERY == 2
-    return sample.filter(~is_held), _as_batch(sample.filter(is_held))
-
-
-def _as_batch(rows: pa.Table) -> pa.RecordBatch:
-    return rows.combine_chunks().to_batches()[0]
+    ordered = sample.take(np.append(by_id[~is_held], by_id[is_held]))
+    pa.default_memory_pool().release_unused()
+    n_training = np.count_nonzero(~is_held)
+    return ordered[:n_training], ordered[n_training:]
 
 
 def _judge(features: DataFrame, models: dict[str, ViewModel]) -> DataFrame:
@@ -176,8 +178,6 @@ def _apply_models(
     models: dict[str, ViewModel], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for start in range(0, batch.num_rows, _ROWS_PER_SLICE):
-            rows = batch.slice(start, _ROWS_PER_SLICE)
-            carried = {name: rows[name] for name in ("doc_id", "n_words", "n_bytes")}
-            log_odds = {view: models[view].log_odds(View.of(rows, view)) for view in VIEWS}
-            yield pa.record_batch(carried | log_odds)
+        carried = {name: batch[name] for name in ("doc_id", "n_words", "n_bytes")}
+        log_odds = {view: models[view].log_odds(View.of(pa.table(batch), view)) for view in VIEWS}
+        yield pa.record_batch(carried | log_odds)

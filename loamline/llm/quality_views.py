@@ -8,6 +8,7 @@ number of *measures*.
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -34,6 +35,8 @@ FLAG_BITS = 20
 MAX_FLAGS = 512
 MIN_FLAG_STATISTIC = 15.0
 
+_ROWS_PER_SLICE = 500
+
 
 def extract_features(docs: pa.RecordBatch) -> pa.RecordBatch:
     """The ``FEATURES`` of documents with ``text``, ``lang``, ``source`` and ``n_chars``."""
@@ -81,18 +84,23 @@ def _as_flags(names: pa.Array, seed: int = 0) -> np.ndarray:
 
 @dataclass(frozen=True)
 class View:
-    """One view of one or more documents: each flag with its document's row, and the measures."""
+    """One view of one or more documents: their ragged ``flags``, and a row of measures each."""
 
-    flags: np.ndarray
-    rows: np.ndarray
+    flags: pa.ChunkedArray
     measures: np.ndarray
 
     @classmethod
-    def of(cls, features: pa.RecordBatch, view: str) -> View:
-        flags, bounds = arrays.ragged(features[f"{view}_flags"], np.uint32)
-        measures, _ = arrays.ragged(features[f"{view}_measures"], np.float32)
-        rows = np.repeat(np.arange(features.num_rows, dtype=np.int32), np.diff(bounds))
-        return cls(flags, rows, measures.reshape(features.num_rows, -1).astype(np.float64))
+    def of(cls, features: pa.Table, view: str) -> View:
+        measures, _ = arrays.ragged(features[f"{view}_measures"].combine_chunks(), np.float32)
+        by_row = measures.reshape(features.num_rows, -1).astype(np.float64)
+        return cls(features[f"{view}_flags"], by_row)
+
+    def flags_with_rows(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """All flags and the document's row of each, a slice at a time to keep the arrays small."""
+        for start in range(0, len(self.flags), _ROWS_PER_SLICE):
+            packed = self.flags.slice(start, _ROWS_PER_SLICE).combine_chunks()
+            flags, bounds = arrays.ragged(packed, np.uint32)
+            yield flags, start + arrays.part_numbers(bounds)
 
 
 @dataclass(frozen=True)
@@ -114,10 +122,11 @@ class ViewModel:
         flags = _telling_flags(view, good)
         column_of = np.full(2**FLAG_BITS, -1, np.int16)
         column_of[flags] = np.arange(len(flags))
-        columns = column_of[view.flags]
         centre, unit = view.measures.mean(axis=0), view.measures.std(axis=0) + 0.05
         design = np.zeros((len(good), len(flags) + len(centre) + 1), np.float32)
-        design[view.rows[columns >= 0], columns[columns >= 0]] = 1
+        for found, rows in view.flags_with_rows():
+            columns = column_of[found]
+            design[rows[columns >= 0], columns[columns >= 0]] = 1
         design[:, len(flags) : -1], design[:, -1] = (view.measures - centre) / unit, 1
         weights = fit_logistic(design, good, np.zeros(design.shape[1]))
         per_measure = weights[len(flags) : -1] / unit
@@ -129,7 +138,10 @@ class ViewModel:
         """For each document, the log-odds that it is good."""
         weight_of = np.zeros(2**FLAG_BITS, np.float32)
         weight_of[self.flags] = self.flag_weights
-        from_flags = np.bincount(view.rows, weight_of.take(view.flags), len(view.measures))
+        from_flags = sum(
+            np.bincount(rows, weight_of.take(flags), len(view.measures))
+            for flags, rows in view.flags_with_rows()
+        )
         measures = np.clip(view.measures, *self.measure_range)
         return from_flags + measures @ self.measure_weights + self.intercept
 
@@ -165,10 +177,12 @@ def probability(log_odds: np.ndarray) -> np.ndarray:
 
 
 def _telling_flags(view: View, good: np.ndarray) -> np.ndarray:
-    with_flag = np.bincount(view.flags, minlength=1)
+    with_flag, good_with_flag = np.zeros((2, 2**FLAG_BITS), np.int32)
+    for found, rows in view.flags_with_rows():
+        np.add.at(with_flag, found, np.int32(1))
+        np.add.at(good_with_flag, found[good[rows]], np.int32(1))
     flags = np.flatnonzero(with_flag > 1)
-    n_with = with_flag[flags]
-    n_good_with = np.bincount(view.flags[good[view.rows]], minlength=len(with_flag))[flags]
+    n_with, n_good_with = with_flag[flags], good_with_flag[flags]
     statistic = 2 * (
         _log_likelihood(n_good_with, n_with)
         + _log_likelihood(good.sum() - n_good_with, len(good) - n_with)
