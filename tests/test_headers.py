@@ -121,12 +121,13 @@ def test_every_cell_that_the_layouts_find_is_returned_under_its_own_header(spark
     by_layout = query(
         small_dir,
         f"""
+        WITH headers AS (
+            SELECT delivery_id, block_no, min(row_no) - 1 AS row_no
+            FROM ({definition("block_lines")}) GROUP BY ALL
+        )
         SELECT delivery_id, cell.row_no, column_no, raw_value, cells[first_col + 1 + column_no]
-        FROM (
-            SELECT *, min(row_no) OVER (PARTITION BY delivery_id, block_no) - 1 AS header_row
-            FROM ({definition("unpivot_parameters")})
-        ) cell JOIN deliveries USING (delivery_id) JOIN sheet_rows USING (delivery_id)
-        WHERE sheet_rows.row_no = header_row
+        FROM headers JOIN sheet_rows USING (delivery_id, row_no) JOIN deliveries USING (delivery_id)
+        JOIN ({definition("unpivot_parameters")}) cell USING (delivery_id, block_no)
         """,
     )
     assert len(by_layout) > 10_000
