@@ -89,23 +89,37 @@ def wetland_catalog(wetland_events: DataFrame, wetland_soil: DataFrame) -> DataF
 
 def match_wetland(samples: DataFrame, catalog: DataFrame) -> DataFrame:
     """Give samples that are wetland bags their visit, even an undated one over an upland match."""
-    visit = F.struct(F.lit(WETLAND_PROTOCOL).alias("protocol"), "event_name", "start_date")
-    bags = catalog.select(F.col("chem").alias("sample_id"), visit.alias("visit"))
+    bags = catalog.select(F.col("chem").alias("sample_id"), _wetland_visit())
     return _take_fields(look_up(samples, bags, ["sample_id"]), "visit", "visit IS NOT NULL")
 
 
+def match_bags_then_visits(
+    samples: DataFrame, wetland_events: DataFrame, wetland_soil: DataFrame
+) -> DataFrame:
+    """Like ``match_wetland``, pairing only the delivered bags with their visits."""
+    bags = found_in(wetland_soil, wetland_events, ["event_name"])
+    labels = bags.selectExpr("chem AS sample_id", "event_name AS bag_event")
+    visits = wetland_events.select(F.col("event_name").alias("bag_event"), _wetland_visit())
+    matched = look_up(look_up(samples, labels, ["sample_id"]), visits, ["bag_event"])
+    return _take_fields(matched.drop("bag_event"), "visit", "visit IS NOT NULL")
+
+
 def resolve_events(
     roster: DataFrame, upland_events: DataFrame, wetland_events: DataFrame, wetland_soil: DataFrame
 ) -> DataFrame:
     """The roster's metadata from both field catalogs, the wetland one taking precedence.
 
-    A small load first picks its own bags out of a large catalog, which then needs no shuffle.
+    A small load first picks its own bags out of a large catalog, which then needs no shuffle. Small
+    tables of bags and visits are looked up one by one, as repeats can make their join of any size.
     """
     if is_small(roster) and not is_small(wetland_soil):
         labels = roster.selectExpr("sample_id AS chem")
         wetland_soil = materialize(found_in(wetland_soil, labels, ["chem"]))
     upland = match_upland(roster, upland_events)
-    return match_wetland(upland, wetland_catalog(wetland_events, wetland_soil))
+    catalog = wetland_catalog(wetland_events, wetland_soil)
+    if is_small(catalog):
+        return match_bags_then_visits(upland, wetland_events, wetland_soil)
+    return match_wetland(upland, catalog)
 
 
 def catalog_visits(upland_events: DataFrame, wetland_events: DataFrame) -> DataFrame:
@@ -170,6 +184,11 @@ def _take_fields(samples: DataFrame, source: str, condition: str) -> DataFrame:
     return samples.withColumns(replaced).drop(source)
 
 
+def _wetland_visit() -> Column:
+    protocol = F.lit(WETLAND_PROTOCOL).alias("protocol")
+    return F.struct(protocol, "event_name", "start_date").alias("visit")
+
+
 def _key_by_name(event: str) -> Column:
     return F.expr(f"concat('name:', {event})")
 
