@@ -31,12 +31,18 @@ class Groups:
     large: DataFrame | None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str]) -> Groups:
-        """Count the groups' rows to tell the two kinds apart. The large ones are stored, once."""
+    def of(cls, rows: DataFrame, keys: Sequence[str], sizes: DataFrame | None = None) -> Groups:
+        """Count the groups' rows to tell the two kinds apart. The large ones are stored, once.
+
+        A stored table of ``sizes``, with the keys and their ``count``, saves the counting.
+        """
         # Groups whose hashes collide are merely counted, and routed, together.
-        key_hash = F.xxhash64(*keys)
-        sizes = rows.groupBy(key_hash.alias("key_hash")).count()
-        oversized = materialize(sizes.where(F.col("count") > ORDINARY_GROUP_SIZE).drop("count"))
+        key_hash, is_large = F.xxhash64(*keys), F.col("count") > ORDINARY_GROUP_SIZE
+        if sizes is None:
+            counted = rows.groupBy(key_hash.alias("key_hash")).count()
+            oversized = materialize(counted.where(is_large).drop("count"))
+        else:
+            oversized = sizes.where(is_large).select(key_hash.alias("key_hash"))
         if oversized.isEmpty():
             return cls(list(keys), rows.repartition(*keys), None)
         ordinary, large = (
