@@ -24,7 +24,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def dedupe_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of lines that occurred earlier, and drop the documents that this empties."""
+    """Delete later copies of runs, long lines and frequent lines, and drop emptied documents."""
     return without_repeated_lines(docs)
 
 

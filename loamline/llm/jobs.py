@@ -51,7 +51,7 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delete from each document the runs of three or more lines that occurred earlier."""
+    """Delete from each document the runs, long lines and frequent lines that occurred earlier."""
     cleaned = remove_repeated_lines(read_table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "n_lines", _total("removed.n_lines"), "removed", "text")
 

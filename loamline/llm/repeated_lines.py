@@ -3,9 +3,11 @@
 Winnowing (Schleimer, Wilkerson and Aiken, 2003) keeps the smallest hash of every window of lines.
 Equal windows keep the same line, so each repeated run as long as a window shares a fingerprint
 with its original, although windows of w lines keep only about 2 / (w + 1) of all lines.
+Shorter runs need not hold a fingerprint, so they are compared directly.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,11 +15,24 @@ from pyspark.sql import functions as F
 from loamline.llm.corpus import beside_texts, one_per_id, store, store_only_result
 from loamline.sizing import spread
 
+# Only a line or two of a few words in all, such as a heading, may stand in two documents.
+MIN_RUN_LINES = 3
+MIN_WORDS = 5
+MIN_DOCUMENTS = 3
+
 _WHITE_SPACE = " \t\v\f\r"
 
 
-def remove_repeated_lines(docs: DataFrame, min_run_lines: int = 3) -> DataFrame:
-    """Delete each line in a run of ``min_run_lines`` or more lines that also starts earlier.
+def remove_repeated_lines(
+    docs: DataFrame,
+    min_run_lines: int = MIN_RUN_LINES,
+    min_words: int = MIN_WORDS,
+    min_documents: int = MIN_DOCUMENTS,
+) -> DataFrame:
+    """Delete each run of one or more lines that also starts earlier, unless it may be chance.
+
+    A repeat is no chance if it has ``min_run_lines`` lines, or has ``min_words`` words, or stands
+    in ``min_documents`` documents. Any one of the three is enough.
 
     Earlier means a smaller ``doc_id``, or higher up in the same document, so the first copy of
     every line stays. Lines are compared by a 64-bit hash, without the white space around them.
@@ -29,7 +44,8 @@ def remove_repeated_lines(docs: DataFrame, min_run_lines: int = 3) -> DataFrame:
     and repeated IDs, other columns and empty tables.
     """
     docs = one_per_id(docs).select("doc_id", "text")
-    joined = docs.join(_find_repeated_runs(docs, min_run_lines), "doc_id", "left")
+    runs = _find_repeated_runs(docs, min_run_lines, min_words, min_documents)
+    joined = docs.join(runs, "doc_id", "left")
     return joined.select(
         "doc_id",
         _without_runs(F.col("text"), F.col("removed")).alias("text"),
@@ -38,7 +54,12 @@ def remove_repeated_lines(docs: DataFrame, min_run_lines: int = 3) -> DataFrame:
     )
 
 
-def without_repeated_lines(docs: DataFrame, min_run_lines: int = 3) -> DataFrame:
+def without_repeated_lines(
+    docs: DataFrame,
+    min_run_lines: int = MIN_RUN_LINES,
+    min_words: int = MIN_WORDS,
+    min_documents: int = MIN_DOCUMENTS,
+) -> DataFrame:
     """The documents, with all their columns, after ``remove_repeated_lines``.
 
     A changed text gets its new ``n_chars``. A document that loses all its words was nothing but a
@@ -48,7 +69,7 @@ def without_repeated_lines(docs: DataFrame, min_run_lines: int = 3) -> DataFrame
     changed = F.col("removed").isNotNull()
     cleaned = (
         docs.select("doc_id", F.struct("*").alias("row"))
-        .join(_find_repeated_runs(docs, min_run_lines), "doc_id", "left")
+        .join(_find_repeated_runs(docs, min_run_lines, min_words, min_documents), "doc_id", "left")
         .withColumn("text", _without_runs(F.col("row.text"), F.col("removed")))
         .where(~changed | F.col("text").rlike(r"\S"))
     )
@@ -59,39 +80,96 @@ def without_repeated_lines(docs: DataFrame, min_run_lines: int = 3) -> DataFrame
     return cleaned.select(row.alias("row")).select("row.*")
 
 
-def _find_repeated_runs(docs: DataFrame, window: int) -> DataFrame:
+def _find_repeated_runs(
+    docs: DataFrame, window: int, min_words: int, min_documents: int
+) -> DataFrame:
     """``doc_id`` and the maximal ``removed`` runs of each document that has any."""
-    if window < 1:
-        raise ValueError("a run holds at least one line")
-    return beside_texts(store_only_result(docs.sparkSession, lambda: _later_runs(docs, window)))
+    if min(window, min_words, min_documents) < 1:
+        raise ValueError("a run holds at least one line and one word, in at least one document")
+    find = partial(_later_runs, docs, window, min_words, min_documents)
+    return beside_texts(store_only_result(docs.sparkSession, find))
 
 
-def _later_runs(docs: DataFrame, window: int) -> DataFrame:
-    fingerprints = store(_winnow(spread(docs.select("doc_id", "text"), "doc_id"), window))
-    shared = store(fingerprints.groupBy("fingerprint").count().where("count > 1").drop("count"))
-    matches = store(_extend(fingerprints.join(shared, "fingerprint", "left_semi"), window))
+def _later_runs(docs: DataFrame, window: int, min_words: int, min_documents: int) -> DataFrame:
+    hashed = store(_hash_lines(spread(docs.select("doc_id", "text"), "doc_id"), min_words))
+    windows = _extend(_shared(store(_winnow(hashed, window))), window)
+    shorter = _shared(store(_short_runs(hashed, window, min_words))).drop("fingerprint")
+    matches = store(windows.withColumn("is_long", F.lit(True)).unionByName(shorter))
 
     # Each match is held against the first of its kind only, so many copies make no pairs.
     place = F.struct("doc_id", "start")
-    originals = matches.groupBy("lines").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-    later = matches.join(store(originals.where("n > 1")), "lines").where(place > F.col("first"))
-    windows = F.sort_array(F.collect_set(F.struct("start", "first_line", "last_line")))
-    by_document = later.groupBy("doc_id").agg(windows.alias("windows"))
-    merged = _computed_once(F.col("windows"), lambda found: _merge(found, window))
-    return by_document.select("doc_id", merged.alias("removed"))
-
+    kinds = matches.groupBy("lines", "is_long").agg(
+        F.min(place).alias("first"),
+        F.count("*").alias("n"),
+        F.count_distinct(F.when(~F.col("is_long"), F.col("doc_id"))).alias("n_docs"),
+    )
+    originals = kinds.where("n > 1").where(F.col("is_long") | (F.col("n_docs") >= min_documents))
+    later = (
+        matches.join(store(originals.select("lines", "first")), "lines")
+        .where(place > F.col("first"))
+        .select("doc_id", "start", F.posexplode("numbers").alias("shift", "no"))
+    )
+    line = F.struct((F.col("start") + F.col("shift")).alias("place"), "no")
+    by_document = later.groupBy("doc_id").agg(F.sort_array(F.collect_set(line)).alias("deleted"))
+    return by_document.select("doc_id", _computed_once(F.col("deleted"), _merge).alias("removed"))
 
-def _winnow(docs: DataFrame, window: int) -> DataFrame:
-    """A row per window minimum: its ``fingerprint`` and the lines ``around`` it, from ``start``.
 
-    Of equal minima a window takes the first. ``start`` counts only the lines that are not blank.
-    """
+def _hash_lines(docs: DataFrame, min_words: int) -> DataFrame:
+    """The ``lines`` that are not blank: ``hash``, ``no`` and ``n_words`` up to ``min_words``."""
 
     def hashed(line: Column, line_no: Column) -> Column:
         content = F.btrim(line, F.lit(_WHITE_SPACE))
-        numbered = F.struct(F.xxhash64(content).alias("hash"), line_no.alias("no"))
+        n_words = F.size(F.split(content, f"[{_WHITE_SPACE}]+", min_words)).alias("n_words")
+        numbered = F.struct(F.xxhash64(content).alias("hash"), line_no.alias("no"), n_words)
         return F.when(content != "", numbered)
 
+    lines = F.array_compact(F.transform(F.split("text", "\n"), hashed))
+    return docs.select("doc_id", lines.alias("lines"))
+
+
+def _shared(rows: DataFrame) -> DataFrame:
+    """The rows whose ``fingerprint`` another row has too."""
+    shared = store(rows.groupBy("fingerprint").count().where("count > 1").drop("count"))
+    return rows.join(shared, "fingerprint", "left_semi")
+
+
+def _short_runs(hashed: DataFrame, window: int, min_words: int) -> DataFrame:
+    """Every single line, and each run below a window that could delete more than its lines alone.
+
+    That takes a run that is long in words and holds a line that is not. Frequent runs need no row,
+    since each of their lines is as frequent.
+    """
+
+    def runs_from(_: Column, start: Column) -> Column:
+        def run_of(width: Column) -> Column:
+            return F.struct(start.alias("start"), F.slice("lines", start + 1, width).alias("run"))
+
+        widest = F.least(F.lit(max(window - 1, 1)), F.size("lines") - start)
+        return F.transform(F.sequence(F.lit(1), widest), run_of)
+
+    n_words = F.aggregate("run.n_words", F.lit(0), lambda total, more: total + more)
+    has_short_line = F.array_min("run.n_words") < min_words
+    return (
+        hashed.select("doc_id", F.inline(F.flatten(F.transform("lines", runs_from))))
+        .withColumn("is_long", n_words >= min_words)
+        .where((F.size("run") == 1) | (has_short_line & F.col("is_long")))
+        .select(
+            "doc_id",
+            "start",
+            F.xxhash64("run.hash").alias("fingerprint"),
+            F.col("run.hash").alias("lines"),
+            F.col("run.no").alias("numbers"),
+            "is_long",
+        )
+    )
+
+
+def _winnow(hashed: DataFrame, window: int) -> DataFrame:
+    """A row per window minimum: its ``fingerprint`` and the lines ``around`` it, from ``start``.
+
+    Of equal minima a window takes the first. ``start`` counts only the lines that are not blank.
+    """
+
     def minima(lines: Column) -> Column:
         def smallest_from(start: Column) -> Column:
             hashes = F.slice(lines, start + 1, window)["hash"]
@@ -108,8 +186,7 @@ def _winnow(docs: DataFrame, window: int) -> DataFrame:
         starts = F.when(F.size(lines) >= window, F.sequence(F.lit(0), F.size(lines) - window))
         return F.transform(F.array_distinct(F.transform(starts, smallest_from)), with_surroundings)
 
-    lines = F.array_compact(F.transform(F.split("text", "\n"), hashed))
-    return docs.select("doc_id", F.inline(_computed_once(lines, minima)))
+    return hashed.select("doc_id", F.inline(minima(F.col("lines"))))
 
 
 def _extend(fingerprints: DataFrame, window: int) -> DataFrame:
@@ -126,25 +203,23 @@ def _extend(fingerprints: DataFrame, window: int) -> DataFrame:
             "doc_id",
             (F.col("start") + F.col("shift")).alias("start"),
             lines["hash"].alias("lines"),
-            lines[0]["no"].alias("first_line"),
-            lines[window - 1]["no"].alias("last_line"),
+            lines["no"].alias("numbers"),
         )
     )
 
 
-def _merge(windows: Column, window: int) -> Column:
-    """The maximal runs that the ascending ``windows`` cover."""
+def _merge(lines: Column) -> Column:
+    """The maximal runs that the ascending ``lines`` form. A ``place`` skips blank lines."""
 
     def is_apart(one: Column, neighbour_no: Column) -> Column:
-        distance = F.abs(F.get(windows, neighbour_no)["start"] - one["start"])
-        return F.coalesce(distance > window, F.lit(True))
+        distance = F.abs(F.get(lines, neighbour_no)["place"] - one["place"])
+        return F.coalesce(distance > 1, F.lit(True))
 
     return F.zip_with(
-        F.filter(windows, lambda each, no: is_apart(each, no - 1)),
-        F.filter(windows, lambda each, no: is_apart(each, no + 1)),
+        F.filter(lines, lambda each, no: is_apart(each, no - 1)),
+        F.filter(lines, lambda each, no: is_apart(each, no + 1)),
         lambda first, last: F.struct(
-            first["first_line"].alias("first_line"),
-            (last["last_line"] - first["first_line"] + 1).alias("n_lines"),
+            first["no"].alias("first_line"), (last["no"] - first["no"] + 1).alias("n_lines")
         ),
     )
 

@@ -46,7 +46,8 @@ def test_token_counts(spark, small_dir, texts):
 
 
 def test_repeated_lines(spark, small_dir, texts):
-    assert column(by_id(jobs.repeated_lines(spark, small_dir)), "text") == scanned(texts, 3)
+    due = scanned(texts, 3, min_words=5, min_documents=3)
+    assert column(by_id(jobs.repeated_lines(spark, small_dir)), "text") == due
 
 
 def test_near_duplicates(spark, small_dir, texts):

@@ -1,22 +1,36 @@
 """Winnowing deletes exactly the runs that a scan of all windows finds."""
 
 import random
+from collections import defaultdict
 
 import pytest
 
 from loamline.llm.repeated_lines import remove_repeated_lines, without_repeated_lines
-from tests.llm.texts import by_id, column, documents, windows_of
+from tests.llm.texts import by_id, column, documents, sentence, windows_of, words_of
 
+NEVER = 10**6
+
+
+def scanned(texts, window, min_words=NEVER, min_documents=NEVER):
+    def runs_in(lines):
+        filled = [no for no, line in enumerate(lines) if line.strip()]
+        for width in range(1, window + 1):
+            for numbers in windows_of(filled, width):
+                yield numbers, tuple(lines[no].strip() for no in numbers)
+
+    holders = defaultdict(set)
+    for doc_id, text in enumerate(texts):
+        for _, run in runs_in(text.split("\n")):
+            holders[run].add(doc_id)
 
-def scanned(texts, window):
     seen, remaining = set(), []
     for text in texts:
         lines = text.split("\n")
         filled = [no for no, line in enumerate(lines) if line.strip()]
         deleted = set()
-        for numbers in windows_of(filled, window):
-            run = tuple(lines[no].strip() for no in numbers)
-            if run in seen:
+        for numbers, run in runs_in(lines):
+            is_long = len(run) == window or len(words_of(" ".join(run))) >= min_words
+            if run in seen and (is_long or len(holders[run]) >= min_documents):
                 deleted.update(range(numbers[0], numbers[-1] + 1))
             seen.add(run)
         for above, below in windows_of(filled, 2):
@@ -31,10 +45,35 @@ def test_it_equals_a_scan_of_all_windows(spark_at_scale, window):
     rng = random.Random(window)
     lines = ["a", "b", "c", " a\r", "", "d e"]
     texts = ["\n".join(rng.choices(lines, k=rng.randrange(1, 30))) for _ in range(60)]
-    result = by_id(remove_repeated_lines(documents(spark_at_scale, texts), window))
+    result = by_id(remove_repeated_lines(documents(spark_at_scale, texts), window, NEVER, NEVER))
     assert column(result, "text") == scanned(texts, window)
 
 
+@pytest.mark.parametrize("window", [3, 5])
+def test_short_repeats_equal_a_scan_of_all_runs(spark_at_scale, window):
+    rng = random.Random(window)
+    lines = [" \t".join([f"w{no}"] * rng.choice([0, 1, 1, 2, 3, 5])) for no in range(400)]
+    passages = [lines[at : at + rng.randrange(1, 6)] for at in rng.choices(range(400), k=240)]
+    texts = ["\n".join(sum(passages[no::60], [])) for no in range(60)]
+    due = scanned(texts, window, 5, 3)
+    assert scanned(texts, window, min_words=5) != due != scanned(texts, window, min_documents=3)
+    result = by_id(remove_repeated_lines(documents(spark_at_scale, texts), window))
+    assert column(result, "text") == due
+
+
+def test_a_lone_long_line_and_a_long_pair_stay_only_once(spark):
+    line, pair = sentence(random.Random(1), 50), "one two three\nfour five"
+    texts = [f"{line}\nx\n{line}", f"a\n{line}\nb", line, pair, f"c\n{pair}"]
+    result = by_id(remove_repeated_lines(documents(spark, texts)))
+    assert column(result, "text") == [f"{line}\nx", "a\nb", "", pair, "c"]
+
+
+def test_a_frequent_footer_goes_and_a_chance_repeat_stays(spark):
+    texts = ["Yes.\na\nContact us", "Yes.\nb\nYes.\nContact us", "c\nContact us", "Contact us"]
+    kept = by_id(without_repeated_lines(documents(spark, texts)))
+    assert column(kept, "text") == [texts[0], "Yes.\nb\nYes.", "c"]
+
+
 def test_a_match_extends_to_both_ends_of_its_run(spark):
     run = [f"line {no}" for no in range(40)]
     texts = ["\n".join(["top", *run]), "\n".join(["x", "y", *run, "z", *run[:2]])]
