@@ -48,6 +48,38 @@ def minimize(
         point, value, gradient = point + step, new_value, new_gradient
 
 
+def minimize_sparse(
+    objective: Callable[[np.ndarray], tuple[float, np.ndarray]],
+    start: np.ndarray,
+    costs: np.ndarray,
+    tolerance: float = 1e-6,
+) -> np.ndarray:
+    """Like ``minimize``, with ``costs @ abs(point)`` added, by OWL-QN (Andrew and Gao, 2007)."""
+
+    def with_costs(point: np.ndarray) -> tuple[float, np.ndarray]:
+        value, gradient = objective(point)
+        return value + costs @ np.abs(point), gradient
+
+    point, (value, gradient) = start, with_costs(start)
+    history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_REMEMBERED_STEPS)
+    while True:
+        pull = np.where(point == 0, -np.clip(gradient, -costs, costs), costs * np.sign(point))
+        slope = gradient + pull
+        step = -_times_inverse_curvature(slope, history)
+        step[(costs > 0) & (step * slope >= 0)] = 0
+        while True:
+            # The costs have a kink at zero, so a step stops there.
+            moved = np.where((costs > 0) & (point * (point + step) < 0), 0, point + step)
+            new_value, new_gradient = with_costs(moved)
+            if new_value <= value + 1e-4 * (slope @ (moved - point)) or np.abs(step).max() <= 1e-12:
+                break
+            step /= 2
+        if not value - new_value > tolerance * max(abs(value), 1.0):
+            return moved
+        history.append((moved - point, (new_gradient - gradient) * (moved != point)))
+        point, value, gradient = moved, new_value, new_gradient
+
+
 def _times_inverse_curvature(
     gradient: np.ndarray, history: deque[tuple[np.ndarray, np.ndarray]]
 ) -> np.ndarray:

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 import zstandard
 
 from loamline.llm import arrays
-from loamline.llm.fitting import minimize
+from loamline.llm.fitting import minimize, minimize_sparse
 from loamline.llm.words import Words, count_characters
 
 VIEWS = ("content", "metadata")
@@ -30,11 +30,10 @@ FEATURES = (
 
 FLAG_BITS = 20
 
-# A model uses the flags that tell most about the label, if their likelihood-ratio statistic is one
-# that chance gives to about one flag in ten thousand.
-MAX_FLAGS = 512
-MIN_FLAG_STATISTIC = 15.0
+# An elastic net: every weight pays for its square, and a flag's weight also for its size.
+SQUARE_PENALTY = 0.3
 
+_FIRST_FLAGS = 64
 _ROWS_PER_SLICE = 500
 
 
@@ -102,6 +101,17 @@ class View:
             flags, bounds = arrays.ragged(packed, np.uint32)
             yield flags, start + arrays.part_numbers(bounds)
 
+    def places_of(self, flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Wherever a document has one of ``flags``: its row, and which of them it is."""
+        column_of = np.full(2**FLAG_BITS, -1, np.int32)
+        column_of[flags] = np.arange(len(flags))
+        all_rows, all_columns = [], []
+        for found, rows in self.flags_with_rows():
+            columns = column_of.take(found)
+            all_rows.append(rows[columns >= 0])
+            all_columns.append(columns[columns >= 0])
+        return np.concatenate(all_rows), np.concatenate(all_columns, dtype=np.intp)
+
 
 @dataclass(frozen=True)
 class ViewModel:
@@ -119,20 +129,30 @@ class ViewModel:
 
     @classmethod
     def fit(cls, view: View, good: np.ndarray) -> ViewModel:
-        flags = _telling_flags(view, good)
-        column_of = np.full(2**FLAG_BITS, -1, np.int16)
-        column_of[flags] = np.arange(len(flags))
+        """The best model over all flags, of which the penalty leaves most without a weight.
+
+        The flags that would lower the loss join the fit, steepest first, until none is left. Those
+        with a weight are then fitted without ``_flag_costs`` (the relaxed lasso of Meinshausen,
+        2007), as a shrunken weight would be too weak to stand against the other view.
+        """
         centre, unit = view.measures.mean(axis=0), view.measures.std(axis=0) + 0.05
-        design = np.zeros((len(good), len(flags) + len(centre) + 1), np.float32)
-        for found, rows in view.flags_with_rows():
-            columns = column_of[found]
-            design[rows[columns >= 0], columns[columns >= 0]] = 1
-        design[:, len(flags) : -1], design[:, -1] = (view.measures - centre) / unit, 1
-        weights = fit_logistic(design, good, np.zeros(design.shape[1]))
-        per_measure = weights[len(flags) : -1] / unit
-        intercept = weights[-1] - centre @ per_measure
+        design = np.column_stack([(view.measures - centre) / unit, np.ones(len(good))])
+        flags, weights = np.zeros(0, np.int64), np.zeros(design.shape[1])
+        costs = _flag_costs(view)
+        while True:
+            places = view.places_of(flags)
+            weights, errors = _fit_with_flags(design, places, good, weights, costs[flags])
+            wanted = _wanted_flags(view, errors, costs, flags)[: max(len(flags), _FIRST_FLAGS)]
+            if not len(wanted):
+                break
+            flags, weights = np.append(flags, wanted), np.append(weights, np.zeros(len(wanted)))
+        flags = flags[weights[design.shape[1] :] != 0]
+        start = np.zeros(design.shape[1] + len(flags))
+        weights, _ = _fit_with_flags(design, view.places_of(flags), good, start, np.zeros(len(flags)))
+        per_measure = weights[: len(centre)] / unit
+        intercept = weights[len(centre)] - centre @ per_measure
         seen = view.measures.min(axis=0), view.measures.max(axis=0)
-        return cls(flags, weights[: len(flags)], per_measure, intercept, seen)
+        return cls(flags, weights[design.shape[1] :], per_measure, intercept, seen)
 
     def log_odds(self, view: View) -> np.ndarray:
         """For each document, the log-odds that it is good."""
@@ -158,7 +178,7 @@ class ViewModel:
 
 
 def fit_logistic(
-    design: np.ndarray, good: np.ndarray, prior: np.ndarray, penalty: float = 0.3
+    design: np.ndarray, good: np.ndarray, prior: np.ndarray, penalty: float = SQUARE_PENALTY
 ) -> np.ndarray:
     """The weights of the columns of ``design``, which ``penalty`` draws toward ``prior``."""
 
@@ -176,22 +196,55 @@ def probability(log_odds: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(log_odds / 2)) / 2
 
 
-def _telling_flags(view: View, good: np.ndarray) -> np.ndarray:
-    with_flag, good_with_flag = np.zeros((2, 2**FLAG_BITS), np.int32)
-    for found, rows in view.flags_with_rows():
-        np.add.at(with_flag, found, np.int32(1))
-        np.add.at(good_with_flag, found[good[rows]], np.int32(1))
-    flags = np.flatnonzero(with_flag > 1)
-    n_with, n_good_with = with_flag[flags], good_with_flag[flags]
-    statistic = 2 * (
-        _log_likelihood(n_good_with, n_with)
-        + _log_likelihood(good.sum() - n_good_with, len(good) - n_with)
-        - _log_likelihood(good.sum(), len(good))
-    )
-    best = np.argsort(-statistic, kind="stable")[:MAX_FLAGS]
-    return flags[best[statistic[best] >= MIN_FLAG_STATISTIC]]
+def _fit_with_flags(
+    design: np.ndarray,
+    places: tuple[np.ndarray, np.ndarray],
+    good: np.ndarray,
+    start: np.ndarray,
+    flag_costs: np.ndarray,
+) -> tuple[np.ndarray, np.ndarray]:
+    """The weights of the columns of ``design`` and then of the flags, and each row's error."""
+    rows, columns = places
+    n_dense, n_flags = design.shape[1], len(flag_costs)
+
+    def log_odds_under(weights: np.ndarray) -> np.ndarray:
+        from_flags = np.bincount(rows, weights[n_dense:].take(columns), len(good))
+        return design @ weights[:n_dense] + from_flags
+
+    def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        log_odds = log_odds_under(weights)
+        errors = probability(log_odds) - good
+        loss = np.logaddexp(0, log_odds).sum() - log_odds[good].sum()
+        slopes = np.append(errors @ design, np.bincount(columns, errors.take(rows), n_flags))
+        return loss + SQUARE_PENALTY * weights @ weights / 2, slopes + SQUARE_PENALTY * weights
 
+    costs = np.append(np.zeros(n_dense), flag_costs)
+    weights = minimize_sparse(objective, start, costs, tolerance=1e-5)
+    return weights, probability(log_odds_under(weights)) - good
 
-def _log_likelihood(n_good: np.ndarray, n_all: np.ndarray) -> np.ndarray:
-    by_label = (n_good, n_all - n_good)
-    return sum(n * np.log(np.maximum(n, 1) / np.maximum(n_all, 1)) for n in by_label)
+
+def _flag_costs(view: View) -> np.ndarray:
+    """What each flag pays for a unit of weight, in documents' worth of error.
+
+    Chance errors in n documents sum to about half the root of n. The cost follows that, starting
+    from 1 so that no flag can serve to memorise its only document.
+    """
+    n_with = _sums_by_flag(view, np.ones(len(view.measures)))
+    return np.sqrt(n_with + 3) / 2
+
+
+def _wanted_flags(
+    view: View, errors: np.ndarray, costs: np.ndarray, fitted: np.ndarray
+) -> np.ndarray:
+    """The flags not yet ``fitted`` whose weight would gain more than it costs, best first."""
+    gains = np.abs(_sums_by_flag(view, errors))
+    gains[fitted] = 0
+    wanted = np.flatnonzero(gains > costs)
+    return wanted[np.argsort(costs[wanted] / gains[wanted], kind="stable")]
+
+
+def _sums_by_flag(view: View, by_row: np.ndarray) -> np.ndarray:
+    sums = np.zeros(2**FLAG_BITS)
+    for found, rows in view.flags_with_rows():
+        np.add.at(sums, found, by_row.take(rows))
+    return sums

@@ -1,5 +1,6 @@
 """The jobs and the pipeline on the sample corpus, against plain Python."""
 
+from collections import defaultdict
 from hashlib import sha256
 
 import pytest
@@ -9,6 +10,7 @@ from loamline.llm import jobs
 from loamline.llm.corpus import read_table
 from loamline.llm.quality_classifier import score_quality
 from tests.checking import stored
+from tests.conftest import sample_tables
 from tests.llm.test_content_lines import COUNTS, plain_counts
 from tests.llm.test_near_duplicates import all_pairs_groups
 from tests.llm.test_repeated_lines import scanned
@@ -94,6 +96,22 @@ def test_quality_on_held_out_labels(spark, small_dir, known):
     hidden = [(result[no]["kept"], quality, toxic) for no, quality, toxic in known if no % 3 == 0]
     assert share(kept for kept, quality, toxic in hidden if quality and not toxic) > 0.97
     assert share(kept for kept, quality, _ in hidden if not quality) < 0.1
+    languages = dict(stored(small_dir, "documents", "doc_id", "lang"))
+    abusive = [no for no, quality, toxic in known if no % 3 == 0 and quality and toxic]
+    assert share(result[no]["kept"] for no in abusive if languages[no] == "en") < 0.1
+
+
+def test_toxic_recall_by_language_on_held_out_labels(spark):
+    # The smaller samples have too few toxic labels outside English to learn from.
+    folder = sample_tables("sf0.1")
+    shown = jobs.read_fitness_labels(spark, folder).where("doc_id % 3 > 0")
+    result = by_id(score_quality(read_table(spark, folder, "documents"), shown))
+    languages, caught = dict(stored(folder, "documents", "doc_id", "lang")), defaultdict(list)
+    for no, quality, toxic in stored(folder, "labels", "doc_id", "quality", "toxic"):
+        if no % 3 == 0 and quality and toxic:
+            caught[languages[no]].append(not result[no]["kept"])
+    for language, least in {"en": 0.95, "fr": 0.75, "de": 0.5}.items():
+        assert share(caught[language]) >= least, language
 
 
 def test_source_mixture_spends_as_many_tokens_as_the_corpus_has(spark, small_dir, texts):

@@ -2,11 +2,13 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from loamline.llm import quality_classifier
 from loamline.llm.quality_classifier import CoTraining, score_quality
-from loamline.llm.quality_views import ViewModel
+from loamline.llm.quality_views import View, ViewModel
 from tests.llm.texts import DOCUMENT, by_id, column, documents, junk, labels, prose, table
 
 
@@ -21,6 +23,16 @@ def test_junk_and_abuse_are_rejected_and_clean_prose_is_kept(spark):
     assert sum(column(result, "score")[400:]) / 600 == pytest.approx(0.6, abs=0.02)
 
 
+@pytest.mark.parametrize(("n_words", "n_uses"), [(20, 3), (600, 8)], ids=["rare", "many"])
+def test_every_telling_word_is_learned(n_words, n_uses):
+    bad = [[0, word] for word in range(1, n_words + 1)] * n_uses
+    flags = [np.array(row, np.uint32).tobytes() for row in [*bad, *[[0]] * len(bad)]]
+    view = View(pa.chunked_array([flags]), np.zeros((len(flags), 1)))
+    good = np.arange(len(flags)) >= len(bad)
+    log_odds = ViewModel.fit(view, good).log_odds(view)
+    assert log_odds[~good].max() < 0 < log_odds[good].min()
+
+
 def test_metadata_teaches_the_content_view_a_word_that_no_label_shows(spark):
     rng = random.Random(2)
     kinds = [("", "library"), ("casino", "farm")] * 40
