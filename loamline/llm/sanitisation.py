@@ -34,14 +34,15 @@ _RESULT = (
 )
 
 
-def sanitise(docs: DataFrame, max_disclosure: float = 0.99, min_support: int = 2) -> DataFrame:
+def sanitise(docs: DataFrame, max_disclosure: float = 0.85, min_support: int = 2) -> DataFrame:
     """Mask each direct identifier, and each term that discloses one by ``max_disclosure`` or more.
 
     The protected entities are the identifiers that ``find_identifiers`` finds anywhere in the
     corpus. Terms are words in lower case without the punctuation around them. A term must occur
     with the entity in ``min_support`` documents of different vocabulary, so that neither chance nor
     plain copies condemn it. It is then masked in every document: ``generalised`` to its stem if the
-    stem stays below the threshold, and else ``removed``.
+    stem stays below the threshold, and else ``removed``. From 30 documents on, the default masks a
+    name that stands twice beside its identifier and once alone.
 
     Returns per document ``doc_id``, the sanitised ``text`` and the masked ``spans`` (kind, start,
     end), in code points of the input and by start and then kind. A null or empty text gives an

@@ -54,7 +54,7 @@ def test_long_runs_take_linear_time():
 def test_revealing_terms_are_generalised_or_removed_everywhere(spark):
     texts = [f"{filler} Zorblatt, of Quixley: z@example.org" for filler in ("é", "b", "c")]
     texts += ["quiet of +1 (555) 010-9999 4242 4242 4242 4242 or 10.0.0.1", *["quick of"] * 40]
-    result = by_id(sanitise(documents(spark, [*texts, "(Zorblatt)"]), max_disclosure=0.85))
+    result = by_id(sanitise(documents(spark, [*texts, "(Zorblatt)"])))
     assert result[0]["text"] == "é [...], of qui*: [EMAIL]"
     spans = [tuple(span.values()) for span in result[0]["spans"]]
     assert spans == [("removed", 2, 10), ("generalised", 15, 22), ("email", 24, 37)]
@@ -62,6 +62,14 @@ def test_revealing_terms_are_generalised_or_removed_everywhere(spark):
     assert column(result, "text")[-2:] == ["quick of", "([...])"]
 
 
+@pytest.mark.parametrize("n_docs", [30, 50_000])
+def test_the_one_stray_mention_of_a_rare_name_is_masked(spark, n_docs):
+    texts = ["ask Zorblatt z@example.org", "see Zorblatt z@example.org", "see Zorblatt"]
+    docs = documents(spark, [*texts, *["ask or see"] * (n_docs - len(texts))])
+    masked = column(by_id(sanitise(docs).where("size(spans) > 0")), "text")
+    assert masked == ["ask [...] [EMAIL]", "see [...] [EMAIL]", "see [...]"]
+
+
 def test_plain_copies_are_no_evidence(spark):
     result = by_id(sanitise(documents(spark, [*["Zorblatt z@example.org"] * 5, *["other"] * 20])))
     assert result[0]["text"] == "Zorblatt [EMAIL]"
@@ -90,7 +98,7 @@ def test_it_equals_a_count_of_all_pairs(spark_at_scale, monkeypatch, max_broadca
     revealing = {name for name in everyone if any(reveals(name, mail) for mail in people)}
     assert 5 < len(revealing) < 40
     texts = [" ".join(doc) for doc in docs]
-    result = by_id(sanitise(documents(spark_at_scale, texts), max_disclosure=0.85, min_support=3))
+    result = by_id(sanitise(documents(spark_at_scale, texts), min_support=3))
     for doc, text, spans in zip(docs, texts, column(result, "spans")):
         masked = [text[span["start"] : span["end"]] for span in spans]
         assert masked == [word for word in doc if word in revealing or word in people]
