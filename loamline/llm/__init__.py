@@ -1,6 +1,6 @@
 """Operators that prepare a corpus of texts for training language models.
 
-All of them take a DataFrame of documents keyed by ``doc_id``, and agree on its odd rows:
+Those that take a DataFrame of documents, keyed by ``doc_id``, agree on its odd rows:
 
 - A row without a ``doc_id`` is no document and is left out.
 - Rows that share a ``doc_id`` are one document: the row with the greatest text.

@@ -20,6 +20,7 @@ TABLES = {
     },
     "labels": {"doc_id": "bigint", "quality": "int", "toxic": "int"},
     "benchmark": {"item_id": "bigint", "text": "string"},
+    "conversations": {"conv_id": "bigint", "turn": "bigint", "role": "string", "text": "string"},
 }
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"

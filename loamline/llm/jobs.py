@@ -6,21 +6,29 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loamline.llm.content_lines import fit_line_model, label_lines
-from loamline.llm.corpus import one_per_id, read_table
+from loamline.llm.corpus import one_per_id, read_table, store, texts_of
 from loamline.llm.cross_entropy import score_cross_entropy
 from loamline.llm.decontamination import find_leaks
 from loamline.llm.mixing import OTHER_DOMAIN, Mixture, plan_mixture
 from loamline.llm.near_duplicates import find_near_duplicates
 from loamline.llm.personal_data import KINDS
+from loamline.llm.prefix_trie import build_trie
 from loamline.llm.quality_classifier import score_quality
 from loamline.llm.repeated_lines import remove_repeated_lines
 from loamline.llm.repeated_substrings import remove_repeated_substrings
 from loamline.llm.sanitisation import sanitise
+from loamline.llm.sharding import assign_shards, write_shards
+from loamline.llm.spellings import group_spellings, letter_runs
 from loamline.llm.token_counts import count_tokens
 
 TOKENIZER = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 512
 
+N_SHARDS = 40
+
+# What a document takes up in a shard beyond its text.
+RECORD_BYTES = 16
+
 _SOURCE_NUMBERS = {
     "web": range(0, 10),
     "news": range(10, 15),
@@ -140,6 +148,45 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def spelling_variants(spark: SparkSession, data_dir: str, min_length: int = 6) -> DataFrame:
+    """Give each word the far more frequent spelling, one edit away, that it is a variant of."""
+    runs = letter_runs(read_table(spark, data_dir, "documents"), min_length)
+    return group_spellings(runs, min_length)
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the openings of conversations, with the text that sharing each of them would save."""
+    return build_trie(read_table(spark, data_dir, "conversations")).nodes
+
+
+def shard_manifest(
+    spark: SparkSession, data_dir: str, n_shards: int = N_SHARDS, seed: int = 0
+) -> DataFrame:
+    """Give each document its shard and slot, with the size and checksum to verify it by.
+
+    The ``law`` is ``rows``: counts are even. One more shard deals all rows anew, so no
+    ``grown_shard`` is promised. A null text has no bytes and the checksum 0.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    records = texts_of(docs).selectExpr(
+        "doc_id", f"octet_length(text) + {RECORD_BYTES}L AS size", "crc32(text) AS text_crc32"
+    )
+    placed = store(records).join(assign_shards(docs, n_shards, seed), "doc_id")
+    return placed.selectExpr(
+        *records.columns, "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    )
+
+
+def shuffled_shards(
+    spark: SparkSession, data_dir: str, output_dir: str, n_shards: int = N_SHARDS, seed: int = 0
+) -> DataFrame:
+    """Write the documents as ``shard_manifest`` places them, and count each written shard."""
+    docs = read_table(spark, data_dir, "documents")
+    write_shards(docs, output_dir, n_shards, seed)
+    written = spark.read.schema("slot bigint, shard int").parquet(output_dir)
+    return written.groupBy("shard").agg(F.count("*").alias("n_docs"))
+
+
 def _total(sizes: str) -> Column:
     return F.expr(f"aggregate({sizes}, 0L, (total, size) -> total + size) AS n_removed")
 
@@ -148,5 +195,6 @@ TOPICS = {
     "Measuring and scoring": (token_counts, quality_scores, content_shares, cross_entropy_scores),
     "Removing copies": (repeated_lines, near_duplicates, repeated_substrings),
     "Finding what may not be trained on": (benchmark_leaks, personal_data_spans),
-    "Mixing": (source_mixture,),
+    "Words and conversations": (spelling_variants, conversation_prefixes),
+    "Mixing and sharding": (source_mixture, shard_manifest, shuffled_shards),
 }
