@@ -24,8 +24,11 @@ _ABBREVIATIONS = """
     tc total carbon, textural texture, tn total nitrogen
 """
 
-# Words that describe a method or restate the obvious.
-_FILLER = set("class dry dtpa electrical extractable fraction in of ratio soil water".split())
+# Words that restate the obvious.
+_FILLER = set("class dry electrical extractable fraction in of ratio soil".split())
+
+# Each extractant with the subjects for which it is usual. Elsewhere it names another result.
+_USUAL_FOR = {"water": {"ph", "conductivity"}, "dtpa": {"copper", "iron", "manganese", "zinc"}}
 
 # The spellings of each unit. Those on one line are equal in value, so nothing needs converting.
 _UNITS = (
@@ -72,6 +75,7 @@ def read_header(text: str) -> tuple[str, str | None]:
         if token not in _FILLER
         for word in _spelled_out(token)
     }
+    words -= {extractant for extractant, subjects in _USUAL_FOR.items() if words & subjects}
     return " ".join(sorted(words)), unit and _UNIT_OF[unit[0]]
 
 

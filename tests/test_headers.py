@@ -17,6 +17,8 @@ from tests.checking import assert_same_rows, query, rows_of, stored
         ("Org. matter (%)", "O.M. % "),
         ("C.E.C. meq/100g", "Cation exchange capacity, cmol/kg"),
         ("POTASIUM, PPM", "K_ppm"),
+        ("pH (water)", "pH 1:1"),
+        ("DTPA zinc [ppm]", "Zn_ppm"),
         ("Magnesium (Mg) (mg/kg)", "Mg mg/kg"),
     ],
 )
@@ -32,6 +34,8 @@ def test_headers_of_one_meaning_are_read_alike(one, other):
         ("Particle density", "Bulk density"),
         ("Zn (g/kg)", "Zn"),
         ("Total P", "P"),
+        ("Water extractable P (ppm)", "P (ppm)"),
+        ("DTPA potassium", "K"),
     ],
 )
 def test_headers_of_different_meanings_stay_apart(one, other):
