@@ -36,6 +36,8 @@ _FOLDER_HELP = {
     "data_dir": "the folder of the input tables",
     "output_dir": "the folder for the tables that the job writes",
     "drop_dir": "a folder of xlsx files, named as registered or <delivery_id>.xlsx",
+    "lists_dir": "a folder of sample lists, as CSV or xlsx files",
+    "exports_dir": "the folder that the lists were exported to, if they have left it",
     "landing_dir": "the folder with a subfolder of arriving Parquet files per streamed table",
 }
 

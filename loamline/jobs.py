@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from loamline.analytics import correlations, non_detects, quality, summaries, trends
 from loamline.models import columns, sites, suspects, visits
 from loamline.plans import (
+    completion,
     corrections,
     databases,
     extraction,
@@ -16,6 +17,7 @@ from loamline.plans import (
     loading,
     maintenance,
     matching,
+    merges,
     preflight,
     registration,
     reissues,
@@ -69,6 +71,8 @@ TOPICS: Topics = {
         matching.export_sample_metadata,
         corrections.import_sample_metadata,
         corrections.correct_loaded_samples,
+        completion.export_workbook_samples,
+        completion.load_completed_workbooks,
         matching.suggest_event_matches,
         matching.duplicate_lookup_keys,
         matching.visits_without_results,
@@ -102,12 +106,18 @@ TOPICS: Topics = {
     ),
     "Maintaining the master table": (
         upkeep.maintain_master,
-        maintenance.upsert_measurements,
+        upkeep.load_into_one_master,
+        merges.upsert_measurements,
+        merges.audit_merges,
+        merges.retract_deliveries,
+        merges.retract_by_id,
         maintenance.dedupe_master,
         maintenance.relabel_master,
         maintenance.refresh_event_dates,
         maintenance.validate_master,
         maintenance.flag_impossible_values,
+        maintenance.compact_master,
+        maintenance.read_master,
     ),
     "Streams": (
         deliveries.stream_load_workbooks,

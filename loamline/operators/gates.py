@@ -14,6 +14,7 @@ from loamline.operators.cells import unpivot
 from loamline.operators.joins import missing_from, stored_unless_small
 from loamline.operators.samples import SAMPLE_KEY
 from loamline.profiles import per_profile, profile_is
+from loamline.schemas import padded
 
 LAYOUT = "layout"
 UNRESOLVED_SAMPLE = "unresolved_sample"
@@ -120,7 +121,7 @@ def find_violations(
         repeated_samples.withColumns({"gate": F.lit(DUPLICATE_KEY), "stops_load": F.lit(False)}),
         _parameter_violations(unpivot(lines), crosswalk),
     )
-    return reduce(DataFrame.union, map(_as_violations, findings))
+    return reduce(DataFrame.union, (padded(rows, VIOLATIONS) for rows in findings))
 
 
 def stopped_deliveries(violations: DataFrame) -> DataFrame:
@@ -162,13 +163,3 @@ def _parameter_violations(cells: DataFrame, crosswalk: DataFrame) -> DataFrame:
     )
     gate = F.when(F.col("stops_load"), UNMAPPED_PARAMETER).otherwise(DUPLICATE_KEY)
     return count_parameters(unclear, "stops_load").withColumn("gate", gate)
-
-
-def _as_violations(findings: DataFrame) -> DataFrame:
-    """The findings with a null in each column that their gate has nothing to say about."""
-    return findings.selectExpr(
-        *(
-            name if name in findings.columns else f"CAST(NULL AS {kind}) AS {name}"
-            for name, kind in VIOLATIONS.items()
-        )
-    )

@@ -12,14 +12,13 @@ from loamline.operators.joins import stored_unless_small
 from loamline.profiles import CATEGORICAL_PREFIXES
 from loamline.storage import materialize
 
-MERGE_KEY = ["event_name", "parameter_raw"]
 VISIT_KEY = ["protocol", "event_name"]
 
 RANGE_FLAG = "RANGE"
 PH_PARAMETERS = ("ph", "buffer_ph")
 HIGHEST_PH = 14
 
-_LABELS = ("unit_raw", "parameter_dataset", "unit_dataset")
+LABELS = ("unit_raw", "parameter_dataset", "unit_dataset")
 
 
 def is_reading() -> Column:
@@ -32,45 +31,12 @@ def has_event() -> Column:
     return F.col("event_name").isNotNull() & (F.col("event_name") != codes.UNRESOLVED)
 
 
-def latest_results(loaded: DataFrame, samples: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """For each ``MERGE_KEY`` among loaded rows, those of the delivery that was received last.
-
-    The ``samples`` show which visits have several deliveries. Only their results are shuffled.
-    """
-    visits = samples.groupBy("event_name").agg(
-        F.expr("min(delivery_id) < max(delivery_id) AS is_contested")
-    )
-    contested = materialize(visits.where("is_contested"))
-    incoming = loaded.where(has_event())
-    rivals = materialize(incoming.join(contested, "event_name", "left_semi"))
-    winners = (
-        rivals.select(*MERGE_KEY, "delivery_id")
-        .join(deliveries, "delivery_id")
-        .groupBy(*MERGE_KEY)
-        .agg(F.max(F.struct("received_at", "delivery_id")).delivery_id.alias("delivery_id"))
-    )
-    winning = rivals.join(winners, [*MERGE_KEY, "delivery_id"], "left_semi")
-    return incoming.join(contested, "event_name", "left_anti").unionByName(winning)
-
-
-def newer_than_stored(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """The incoming rows whose ``MERGE_KEY`` no equally or more recent delivery holds.
-
-    Both sides have ``received_at`` and ``delivery_id``; stored rows without them yield to any.
-    """
-    issue = F.struct("received_at", "delivery_id")
-    owned = stored.where("delivery_id IS NOT NULL")
-    holders = owned.groupBy(*MERGE_KEY).agg(F.max(issue).alias("holder"))
-    compared = incoming.join(stored_unless_small(holders), MERGE_KEY, "left")
-    return compared.where(F.col("holder").isNull() | (issue > F.col("holder"))).drop("holder")
-
-
 def relabel(master: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """The rows with the crosswalk's labels where it has exactly one set, and the ``outcome``."""
     definitions = (
         crosswalk.select(
             F.col("parameter_native").alias("parameter_raw"),
-            F.struct(F.col("unit_native").alias("unit_raw"), *_LABELS[1:]).alias("labels"),
+            F.struct(F.col("unit_native").alias("unit_raw"), *LABELS[1:]).alias("labels"),
         )
         .distinct()
         .groupBy("parameter_raw")
@@ -78,7 +44,7 @@ def relabel(master: DataFrame, crosswalk: DataFrame) -> DataFrame:
     )
     is_clear = F.col("n_definitions") == 1
     unchanged = reduce(
-        operator.and_, (F.col(name).eqNullSafe(F.col("labels")[name]) for name in _LABELS)
+        operator.and_, (F.col(name).eqNullSafe(F.col("labels")[name]) for name in LABELS)
     )
     outcome = (
         F.when(F.col("n_definitions").isNull(), "unmapped")
@@ -87,7 +53,7 @@ def relabel(master: DataFrame, crosswalk: DataFrame) -> DataFrame:
         .otherwise("relabelled")
     )
     labels = {
-        name: F.when(is_clear, F.col("labels")[name]).otherwise(F.col(name)) for name in _LABELS
+        name: F.when(is_clear, F.col("labels")[name]).otherwise(F.col(name)) for name in LABELS
     }
     return (
         master.join(stored_unless_small(definitions), "parameter_raw", "left")

@@ -10,7 +10,7 @@ from loamline.functions.values import detection_limit_text
 from loamline.operators.cells import drop_no_data, normalize, read_numbers, unpivot
 from loamline.operators.samples import METADATA_COLUMNS, SAMPLE_KEY
 from loamline.profiles import profile_is
-from loamline.schemas import TRACED_MASTER
+from loamline.schemas import PROVENANCE, TRACED_MASTER
 
 NON_NUMERIC_VALUE = "non_numeric_value"
 
@@ -22,6 +22,7 @@ ATTEMPTS = {
     "sample_id": "string",
     "raw_value": "string",
     "reason": "string",
+    **PROVENANCE,
 }
 
 # What the quality and statistics columns hold on a freshly loaded single result.
@@ -68,7 +69,7 @@ def attach_metadata(lines: DataFrame, samples: DataFrame) -> DataFrame:
 
     Joining lines and not cells shuffles one row per sample, not one per result.
     """
-    metadata = samples.select(*SAMPLE_KEY, *METADATA_COLUMNS)
+    metadata = samples.select(*SAMPLE_KEY, *METADATA_COLUMNS, *PROVENANCE)
     return lines.join(metadata.withColumn("year_sampled", F.year("start_date")), SAMPLE_KEY)
 
 

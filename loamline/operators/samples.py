@@ -168,9 +168,24 @@ def override_metadata(
         typed_date(F.col("start_date_text")).alias("start_date"),
     )
     current = current_overrides(entries).select(*SAMPLE_KEY, typed.alias("typed"))
+    return replace_metadata(samples, current, applies)
+
+
+def replace_metadata(
+    samples: DataFrame, entries: DataFrame, applies: Column | None = None
+) -> DataFrame:
+    """Like ``override_metadata``, from one struct of ``typed`` metadata per sample.
+
+    A row that has been overridden, now or before, keeps what the catalogs said ``as_matched``.
+    """
     has_entry = F.isnotnull("typed")
-    matched = samples.join(stored_unless_small(current), SAMPLE_KEY, "left").withColumn(
-        "overridden", has_entry if applies is None else has_entry & applies
+    as_matched = F.when(F.col("overridden"), F.struct(*METADATA_COLUMNS))
+    if "as_matched" in samples.columns:
+        as_matched = F.coalesce("as_matched", as_matched)
+    matched = (
+        samples.join(stored_unless_small(entries), SAMPLE_KEY, "left")
+        .withColumn("overridden", has_entry if applies is None else has_entry & applies)
+        .withColumn("as_matched", as_matched)
     )
     return _take_fields(matched, "typed", "overridden")
 

@@ -13,29 +13,37 @@ from loamline.sources.workbooks import DecodedWorkbooks, decode_dropped_files, d
 from loamline.storage import materialize, output_folder, table_path
 
 
+def decode_files(
+    tables: Tables, drop_dir: str | None = None, naming: Naming = Naming.EITHER
+) -> DecodedWorkbooks:
+    """Decode the files in ``drop_dir``, or else those in ``workbooks``."""
+    if drop_dir:
+        return decode_dropped_files(DropFolder(tables.spark, drop_dir, naming), tables.deliveries)
+    return decode_workbooks(tables.workbooks, tables.deliveries)
+
+
 def decode_and_quarantine(
     tables: Tables,
     outputs: LoadOutputs,
     drop_dir: str | None = None,
     naming: Naming = Naming.EITHER,
 ) -> DecodedWorkbooks:
-    """Decode the files in ``drop_dir``, or else in ``workbooks``, and set the unusable aside."""
-    if drop_dir:
-        folder = DropFolder(tables.spark, drop_dir, naming)
-        decoded = decode_dropped_files(folder, tables.deliveries)
-    else:
-        decoded = decode_workbooks(tables.workbooks, tables.deliveries)
+    """Like ``decode_files``, and set the unusable ones aside."""
+    decoded = decode_files(tables, drop_dir, naming)
     outputs.append(UNUSABLE_FILES, decoded.unusable)
     return decoded
 
 
-def decode_new_sheets(tables: Tables, outputs: LoadOutputs, drop_dir: str | None) -> DataFrame:
-    """The sheet rows in the files of those deliveries that have none yet."""
+def decode_new_sheets(
+    tables: Tables, outputs: LoadOutputs, drop_dir: str | None = None
+) -> DataFrame:
+    """The sheet rows, stored, in the files of those deliveries that have none yet."""
     known = tables.sheet_rows.select("delivery_id").distinct()
-    if not drop_dir:
-        tables = tables.replace(workbooks=tables.workbooks.join(known, "delivery_id", "left_anti"))
-    rows = decode_and_quarantine(tables, outputs, drop_dir).rows
-    return rows.join(known, "delivery_id", "left_anti")
+    if drop_dir:
+        rows = decode_and_quarantine(tables, outputs, drop_dir).rows
+        return materialize(rows.join(known, "delivery_id", "left_anti"))
+    new = tables.workbooks.join(known, "delivery_id", "left_anti")
+    return decode_and_quarantine(tables.replace(workbooks=new), outputs).rows
 
 
 def store_workbook_sheets(
@@ -46,7 +54,7 @@ def store_workbook_sheets(
     Unusable files are listed in ``data_dir`` too. Returns the number of rows added per delivery.
     """
     tables = Tables(spark, data_dir)
-    rows = materialize(decode_new_sheets(tables, LoadOutputs(spark, data_dir), drop_dir))
+    rows = decode_new_sheets(tables, LoadOutputs(spark, data_dir), drop_dir)
     rows.write.mode("append").parquet(table_path(data_dir, "sheet_rows"))
     return rows.groupBy("delivery_id").agg(F.count("*").alias("n_rows"))
 

@@ -8,18 +8,19 @@ still share one row; they become a row each only in the stage that writes them.
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loamline.operators import blocks, gates, measurements, samples
-from loamline.operators.joins import missing_from, stored_unless_small
+from loamline.operators import blocks, gates, measurements, merging, samples
+from loamline.operators.joins import id_span, missing_from, stored_unless_small
 from loamline.operators.measurements import NonDetects
 from loamline.profiles import Profile, profile_in, profile_is
-from loamline.schemas import SAMPLE_OVERRIDES, TRACED_MASTER, empty_table
+from loamline.schemas import PROVENANCE, SAMPLE_OVERRIDES, TRACED_MASTER, empty_table
 from loamline.session import run_together
-from loamline.sinks.outputs import MASTER, REJECTS, VIOLATIONS, LoadOutputs
+from loamline.sinks.master import MasterRun
+from loamline.sinks.outputs import VIOLATIONS, LoadOutputs
 from loamline.sizing import is_small, spread
 from loamline.sources.tables import Tables
 from loamline.storage import materialize
@@ -74,12 +75,6 @@ def of_files(tables: Tables, files: DataFrame) -> Tables:
     return of_deliveries(tables, registered, in_use).replace(workbooks=files)
 
 
-def id_span(rows: DataFrame) -> Column:
-    """A filter for the range of delivery IDs in ``rows``, by which scans can skip other files."""
-    low, high = rows.agg(F.min("delivery_id"), F.max("delivery_id")).first()
-    return F.col("delivery_id").between(F.lit(low), F.lit(high))
-
-
 def prefer_stored_rows(stored: DataFrame, decoded: DataFrame) -> DataFrame:
     """The stored sheet rows, and the decoded ones of other deliveries, each with its ``source``."""
     with_rows = stored.select("delivery_id").distinct()
@@ -138,7 +133,8 @@ def check(
     """Cut and match every delivery that has a sheet, ``complete`` its metadata, and gate it."""
     sheets = mapped_sheets(tables)
     lines = materialize(blocks.cut_blocks(sheets, spread_rows(tables.sheet_rows)))
-    metadata = complete(tables, matched_samples(tables, lines))
+    received = tables.deliveries.select("delivery_id", "received_at")
+    metadata = complete(tables, matched_samples(tables, lines)).join(received, "delivery_id")
     faults = gates.layout_faults(sheets, tables.sheet_rows)
     return run_gates(faults, lines, metadata, tables.crosswalk)
 
@@ -147,7 +143,7 @@ def run_gates(
     faults: DataFrame, lines: DataFrame, metadata: DataFrame, crosswalk: DataFrame
 ) -> Checked:
     """Put deliveries that are already cut and matched through the gates."""
-    kept = (*samples.SAMPLE_KEY, "profile", "lab_id", *samples.METADATA_COLUMNS)
+    kept = (*samples.SAMPLE_KEY, "profile", "lab_id", *samples.METADATA_COLUMNS, *PROVENANCE)
     metadata = materialize(metadata.select(*kept))
     violations = materialize(gates.find_violations(faults, lines, metadata, crosswalk))
     return Checked(lines, metadata, violations, crosswalk)
@@ -164,32 +160,28 @@ def admit(checked: Checked, non_detects: NonDetects = NonDetects.OFF) -> DataFra
     return measurements.form_attempts(lines, checked.crosswalk, non_detects)
 
 
-def write_load(
-    checked: Checked,
-    outputs: LoadOutputs,
-    non_detects: NonDetects = NonDetects.OFF,
-    write_master: Callable[[DataFrame], object] | None = None,
+def attempt(
+    checked: Checked, outputs: LoadOutputs, passes: Sequence[NonDetects] = (NonDetects.OFF,)
 ) -> DataFrame:
-    """Write master rows, rejects, violations and then the audit; returns the attempted inserts.
+    """Write the violations, and return the attempted inserts of one or more passes over the sheets.
 
-    The cells are parsed once, into a table that all outputs derive from. ``write_master`` takes the
-    accepted rows in place of a plain append.
+    The cells are parsed once, into a table that the master rows, rejects and audit derive from.
     """
     attempts, _ = run_together(
         outputs.spark,
-        lambda: _stored_attempts(admit(checked, non_detects)),
+        lambda: _stored_attempts(reduce(DataFrame.union, map(partial(admit, checked), passes))),
         partial(report_violations, checked, outputs),
     )
-    _, rejected = measurements.split_rejects(attempts)
-    run_together(
-        outputs.spark,
-        partial(write_master or partial(outputs.append, MASTER), appended_rows(attempts)),
-        partial(outputs.append, REJECTS, rejected),
-    )
-    outputs.log_attempts(attempts)
     return attempts
 
 
+def write_load(
+    checked: Checked, run: MasterRun, non_detects: NonDetects = NonDetects.OFF, once: bool = False
+) -> DataFrame:
+    """Append the deliveries that pass; returns the attempts as ``MasterRun.load`` does."""
+    return run.load(attempt(checked, run, [non_detects]), once)
+
+
 def _stored_attempts(attempts: DataFrame) -> DataFrame:
     """The attempts from a scratch table, which holds no column that is constant or a copy."""
     defaults = measurements.QC_DEFAULTS
@@ -206,6 +198,9 @@ def report_violations(checked: Checked, outputs: LoadOutputs) -> None:
 
 
 def appended_rows(attempts: DataFrame) -> DataFrame:
-    """The master rows among the attempts, with their places on the sheets."""
-    accepted, _ = measurements.split_rejects(attempts)
-    return accepted.selectExpr(*TRACED_MASTER)
+    """The master rows among the attempts, with their places on the sheets.
+
+    If a run has given the attempts a ``status``, those that it passed over are left out.
+    """
+    offers = attempts if "status" in attempts.columns else merging.offer(attempts)
+    return merging.having_status(offers, merging.APPENDED).selectExpr(*TRACED_MASTER)

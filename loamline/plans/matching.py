@@ -12,7 +12,7 @@ from loamline.operators.similarity import within_one_edit
 from loamline.plans import intake
 from loamline.profiles import PROFILES
 from loamline.schemas import SAMPLE_METADATA
-from loamline.sources.sample_lists import read_sample_lists, write_sample_lists
+from loamline.sources.sample_lists import new_lists_folder, read_sample_lists, write_sample_lists
 from loamline.sources.tables import Tables
 from loamline.storage import materialize, output_folder
 
@@ -49,13 +49,13 @@ def export_sample_metadata(
     """Write the samples that are completed by hand to CSV files, and return them as read back.
 
     They are as the catalogs match them or, with ``in_force``, as typed in where they have an entry.
-    Use that for a second pass of editing, since importing a line as matched withdraws its entry.
+    Either way, an import takes only what has been edited since.
     """
     tables = intake.of_profiles(Tables(spark, data_dir), _BY_HAND)
     matched = _matched(tables)
-    folder = f"{output_folder(spark, 'export_sample_metadata', output_dir)}/sample_lists"
+    folder = new_lists_folder(spark, output_folder(spark, "export_sample_metadata", output_dir))
     write_sample_lists(intake.completed_samples(tables, matched) if in_force else matched, folder)
-    return read_sample_lists(spark, folder)
+    return read_sample_lists(spark, folder).drop("export_id")
 
 
 def suggest_event_matches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from loamline.operators import blocks, gates
 from loamline.plans import intake
-from loamline.schemas import TRACED_MASTER
-from loamline.sinks.batches import Batches, GrowingTable, OpenBatch
-from loamline.sinks.outputs import MASTER, LoadOutputs
+from loamline.sinks.batches import GrowingTable, OpenBatch
+from loamline.sinks.master import StoredMaster
 from loamline.sources.tables import Tables
 from loamline.storage import materialize, output_folder, scratch_scope
 
@@ -31,9 +30,8 @@ class ResumableLoad:
 
     def __init__(self, tables: Tables, folder: str) -> None:
         self._tables = tables
-        self._batches = Batches(tables.spark, folder)
-        self.master = GrowingTable(self._batches, MASTER, TRACED_MASTER)
-        self.finished = GrowingTable(self._batches, "finished_deliveries", _RECORD)
+        self.master = StoredMaster(tables.spark, folder)
+        self.finished = GrowingTable(self.master.batches, "finished_deliveries", _RECORD)
 
     def run(
         self,
@@ -47,18 +45,20 @@ class ResumableLoad:
         ``should_stop`` is asked between each batch's write and its record.
         """
         spark = self._tables.spark
-        is_settled = f"passes OR batch >= {self._batches.next_number() if retry_stopped else 0}"
+        first_counted = self.master.batches.next_number() if retry_stopped else 0
+        is_settled = f"passes OR batch >= {first_counted}"
         for batches_left in range(n_batches, 0, -1):
             with scratch_scope(spark):
                 deliveries = self._waiting(is_settled, share=1 / batches_left)
                 if deliveries is None:
                     return
                 checked = intake.check(intake.of_deliveries(self._tables, deliveries))
-                with self._batches.writing() as batch:
-                    intake.write_load(checked, LoadOutputs(spark, batch.folder, traced=True))
-                    if should_stop(batch):
-                        raise LoadInterrupted(f"batch {batch.number} was written but not recorded")
-                    self.finished.append(gates.summarize(deliveries, checked.violations), batch)
+                record = gates.summarize(deliveries, checked.violations)
+                with self.master.run("load") as run:
+                    intake.write_load(checked, run, once=True)
+                    if should_stop(run.batch):
+                        raise LoadInterrupted(f"batch {run.batch.number} was not recorded")
+                    self.finished.append(record, run.batch)
 
     def _waiting(self, is_settled: str, share: float) -> DataFrame | None:
         """About this share of the unsettled deliveries that have a sheet, if there are any."""
@@ -83,7 +83,7 @@ def load_in_batches(
     """
     load = ResumableLoad(Tables(spark, data_dir), output_dir)
     load.run(n_batches, retry_stopped)
-    return load.master.read()
+    return load.master.read_traced()
 
 
 def resume_interrupted_load(

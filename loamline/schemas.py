@@ -108,6 +108,27 @@ MASTER = {
 # Master rows led by the place on the sheet that each one came from.
 TRACED_MASTER = {"delivery_id": "bigint", "block_no": "int", "row_no": "int", **MASTER}
 
+METADATA_TYPE = (
+    "struct<protocol: string, site_name: string, event_name: string, start_date: timestamp_ntz>"
+)
+
+# What later runs need to know of a loaded row: its delivery's time of receipt, and its metadata
+# ``as_matched`` by the catalogs, if that was overridden.
+PROVENANCE = {"received_at": "timestamp_ntz", "as_matched": METADATA_TYPE}
+
+# The master table as every job keeps it. A corrected row has the kind of its ``correction`` and its
+# metadata ``as_loaded``. ``merged`` and ``restored`` are true or null. Rows from before the first
+# load have only the master columns.
+STORED_MASTER = {
+    **TRACED_MASTER,
+    "sample_id": "string",
+    **PROVENANCE,
+    "as_loaded": METADATA_TYPE,
+    "correction": "string",
+    "merged": "boolean",
+    "restored": "boolean",
+}
+
 INPUT_TABLES: Mapping[str, Schema] = {
     "deliveries": DELIVERIES,
     "block_layouts": BLOCK_LAYOUTS,
@@ -140,6 +161,14 @@ def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
     return spark.sql(f"SELECT {columns} WHERE false")
 
 
+def padded(rows: DataFrame, schema: Schema) -> DataFrame:
+    """The declared columns of ``rows``, with a null in each that they lack."""
+    present = set(rows.columns)
+    return rows.selectExpr(
+        *(name if name in present else f"CAST(NULL AS {schema[name]}) AS {name}" for name in schema)
+    )
+
+
 def require_schema(table: DataFrame, schema: Schema, table_name: str) -> DataFrame:
     """The declared columns of ``table``; raises ``SchemaError`` naming every one that is off."""
     found = dict(table.dtypes)

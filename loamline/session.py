@@ -18,6 +18,8 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Wide sheet lines need no sorting when every partition of the other side turns out small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A join that is planned anew while it runs would otherwise lose its partition pruning.
+    "spark.sql.optimizer.dynamicPartitionPruning.reuseBroadcastOnly": "false",
     # The JVM never compiles a longer method, and interpreting it is about five times slower.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }

@@ -6,23 +6,35 @@ tell exactly where it stood. This needs one writer per folder and a file system
 atomically. Nothing is deleted; expiring hidden and superseded folders is left to their owner.
 """
 
+from __future__ import annotations
+
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loamline.schemas import Schema, ddl, empty_table
 from loamline.storage import Folder, table_path
 
+# Which batches hold the current rows of each partition of the tables of ``sinks.partitions``.
+IN_FORCE = "in_force"
+IN_FORCE_SCHEMA = {"table": "string", "part": "bigint", "batch": "bigint", "slice": "int"}
+
 
 @dataclass(frozen=True)
 class OpenBatch:
-    """A batch that is being written: its number, and the hidden folder that takes its tables."""
+    """A batch that is being written: its number, and the hidden folder that takes its tables.
+
+    ``in_force`` has the new ``IN_FORCE`` rows of each partitioned table that it has changed.
+    """
 
     number: int
     folder: str
+    in_force: dict[str, DataFrame] = field(default_factory=dict)
 
 
 class Batches:
@@ -44,28 +56,49 @@ class Batches:
         self._n_seen = count
         return count
 
-    def numbers(self) -> list[int]:
-        return list(range(self.next_number()))
-
     def path(self, number: int) -> str:
         return f"{self.folder}/batch={number}"
 
-    def holding(self, table: str) -> Iterator[str]:
-        """The table's folder in each batch that wrote it, newest first."""
-        paths = (table_path(self.path(number), table) for number in reversed(self.numbers()))
-        return (path for path in paths if Folder(self.spark, path).exists())
-
-    def ends_with(self, label: str) -> bool:
-        """Whether the last batch was written under that label."""
-        return Folder(self.spark, f"{self.path(self.next_number() - 1)}/_{label}").exists()
+    def any_holds(self, entry: str) -> bool:
+        """Whether a complete batch has a file or folder of that name."""
+        return Folder(self.spark, self.folder).has(f"batch=*/{entry}")
+
+    def has_label(self, label: str) -> bool:
+        """Whether a batch was written under that label."""
+        return self.any_holds(f"_{label}")
+
+    def scan(self, entry: str, schema: Schema) -> DataFrame:
+        """The rows under that entry of all complete batches, each with its ``batch`` number."""
+        schema = {**schema, "batch": "bigint"}
+        if not self.any_holds(entry):
+            return empty_table(self.spark, schema)
+        reader = self.spark.read.schema(ddl(schema)).option("basePath", self.folder)
+        return reader.parquet(f"{self.folder}/batch=*/{entry}")
+
+    def in_force(self, ever: bool = False) -> DataFrame:
+        """``IN_FORCE``, which every batch carries forward: as it is, or as it has ``ever`` been.
+
+        Raises if the last batch lacks it, so a folder in another layout never passes for empty.
+        """
+        n_batches = self.next_number()
+        if not n_batches:
+            return empty_table(self.spark, IN_FORCE_SCHEMA)
+        path = table_path(f"{self.folder}/batch={'*' if ever else n_batches - 1}", IN_FORCE)
+        return self.spark.read.schema(ddl(IN_FORCE_SCHEMA)).parquet(path)
 
     @contextmanager
     def writing(self, label: str = "batch") -> Iterator[OpenBatch]:
-        """Open the next batch. It counts only if the ``with`` block ends normally."""
+        """Open the next batch. It counts only if the ``with`` block ends normally.
+
+        Raises ``FileExistsError`` at the end if another writer has finished a batch meanwhile.
+        """
         batch = OpenBatch(self.next_number(), f"{self.folder}/_unfinished-{uuid.uuid4().hex}")
         hidden = Folder(self.spark, batch.folder)
         hidden.write_text(f"_{label}", "")
         yield batch
+        unchanged = self.in_force().where(~F.col("table").isin(*batch.in_force))
+        in_force = reduce(DataFrame.unionByName, batch.in_force.values(), unchanged)
+        in_force.coalesce(1).write.parquet(table_path(batch.folder, IN_FORCE))
         hidden.rename(self.path(batch.number))
 
 
@@ -77,6 +110,9 @@ class GrowingTable:
     name: str
     schema: Schema
 
+    def exists(self) -> bool:
+        return self.batches.any_holds(f"{self.name}.parquet")
+
     def append(self, rows: DataFrame, batch: OpenBatch) -> DataFrame:
         """Store ``rows`` as this table's part of the batch; the result lasts while it is open."""
         path = table_path(batch.folder, self.name)
@@ -89,7 +125,4 @@ class GrowingTable:
 
     def read_numbered(self) -> DataFrame:
         """The same, each with the number of its ``batch``."""
-        spark, schema = self.batches.spark, {**self.schema, "batch": "bigint"}
-        paths = list(self.batches.holding(self.name))
-        reader = spark.read.schema(ddl(schema)).option("basePath", self.batches.folder)
-        return reader.parquet(*paths) if paths else empty_table(spark, schema)
+        return self.batches.scan(f"{self.name}.parquet", self.schema)

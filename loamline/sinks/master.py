@@ -1,51 +1,246 @@
-"""The master table that loads are merged into and that upkeep corrects in place."""
+"""The one master table of a folder, which every load, merge, correction and retraction changes.
 
-from collections.abc import Callable
+A run's master rows, its audit and its other side tables are one batch of ``sinks.batches``. So the
+audit says what was stored and nothing else, and a stop leaves the old table or the new one.
+"""
 
-from pyspark.sql import DataFrame
+from __future__ import annotations
 
-from loamline.operators import master
-from loamline.schemas import MASTER
-from loamline.sinks import outputs
-from loamline.sinks.batches import Batches, OpenBatch
-from loamline.sinks.buckets import BucketedTable
-from loamline.sizing import spread
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
+from functools import partial, reduce
 
-# Master rows with the delivery that they were merged from and its time of receipt, if any.
-MERGED_MASTER = {"delivery_id": "bigint", **MASTER, "received_at": "timestamp_ntz"}
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from loamline import schemas
+from loamline.operators import merging
+from loamline.operators.joins import found_in, id_span, missing_from
+from loamline.operators.master import has_event
+from loamline.operators.merging import MERGE_KEY, having_status
+from loamline.schemas import STORED_MASTER, SchemaError, padded
+from loamline.session import run_together
+from loamline.sinks.batches import Batches, GrowingTable, OpenBatch
+from loamline.sinks.outputs import AUDIT, AUDIT_ENTRY, MASTER, REJECTS, SIDE_TABLES, LoadOutputs
+from loamline.sinks.partitions import PartitionedTable
+from loamline.sinks.publishing import settle
+from loamline.storage import Folder, materialize, output_folder, table_path
 
-class MergedMaster:
-    """The ``soil_chemistry`` of a folder of batches, in buckets by visit. Any job can read it."""
+# The year in a visit's name, if any. A run's visits fall into few seasons, and unlike the stored
+# year, which may be wrong or be corrected, this follows from the key by which rows are merged.
+BY_SEASON = "try_cast(regexp_extract(event_name, '_((?:19|20)[0-9]{2})') AS int)"
 
-    def __init__(self, batches: Batches) -> None:
-        self._batches = batches
-        self._table = BucketedTable(batches, outputs.MASTER, MERGED_MASTER, ["event_name"])
+WITHDRAWAL = {"delivery_id": "bigint", "replaced_by": "bigint", "reason": "string"}
 
-    def read(self) -> DataFrame:
-        """The master rows, led by their ``delivery_id``."""
-        return self._table.read().drop("received_at")
+_DISPLACED = {**STORED_MASTER, "displaced_in": "bigint"}
+_REJECTED_CELL = ["delivery_id", "block_no", "row_no", "column_no", "raw_value"]
 
-    def start_from(self, rows: DataFrame) -> None:
-        """Copy stored master rows in, unless the folder already has the table."""
-        if not any(self._batches.holding(outputs.MASTER)):
-            unowned = ("bigint(NULL) AS delivery_id", "cast(NULL AS timestamp_ntz) AS received_at")
-            with self._batches.writing("copy") as batch:
-                self._table.replace(spread(rows, "event_name").selectExpr(*MASTER, *unowned), batch)
 
-    def merge(
-        self, loaded: DataFrame, samples: DataFrame, deliveries: DataFrame, batch: OpenBatch
+class StoredMaster:
+    """The ``soil_chemistry`` of a folder, which any job reads by taking that as its ``data_dir``.
+
+    Beside its ``rows`` it keeps those that merges have ``displaced`` or passed over for later ones,
+    and the deliveries that are ``withdrawn`` for good. The object holds nothing that is not stored.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark = spark
+        self.batches = Batches(spark, folder)
+        self.rows = PartitionedTable(self.batches, MASTER, STORED_MASTER, BY_SEASON)
+        self.displaced = PartitionedTable(self.batches, "displaced_rows", _DISPLACED, BY_SEASON)
+        self.withdrawn = GrowingTable(self.batches, "withdrawn_deliveries", WITHDRAWAL)
+
+    def read(self, *also: str) -> DataFrame:
+        """The master columns, led by each row's ``delivery_id`` and followed by ``also``."""
+        return self.rows.read().select("delivery_id", *schemas.MASTER, *also)
+
+    def read_traced(self) -> DataFrame:
+        """The master columns, led by the place on the sheet that each row came from."""
+        return self.rows.read().select(*schemas.TRACED_MASTER)
+
+    def side_table(self, name: str) -> DataFrame:
+        """What all finished runs have written to one of the ``SIDE_TABLES``."""
+        return GrowingTable(self.batches, name, SIDE_TABLES[name]).read()
+
+    def prepare(self, history: Callable[[], DataFrame] | None = None) -> None:
+        """Get the table ready for a run. A new one starts as a copy of the ``history``, if any.
+
+        A plain ``soil_chemistry.parquet`` in the folder is taken for the history, and left as it
+        is. Raises ``SchemaError``, before any write, if that has other columns or has changed since
+        it was copied, or if the folder has master rows in any other form: a run would hide them.
+        """
+        folder, plain_name = Folder(self.spark, self.batches.folder), f"{MASTER}.parquet"
+        if self.batches.any_holds(plain_name):
+            raise SchemaError(f"{self.batches.folder} holds master rows in an unknown layout")
+        settle(self.spark, self.batches.folder, MASTER)
+        label = "copy"
+        if (plain := self._plain_table()) is not None:
+            label, history = f"copy-of-{folder.size_of(plain_name)}-bytes", lambda: plain
+            if self.rows.exists() and not self.batches.has_label(label):
+                raise SchemaError(f"{plain_name} is not what {self.batches.folder} started from")
+        if history and not self.rows.exists():
+            with self.batches.writing(label) as batch:
+                self.rows.write(padded(history(), STORED_MASTER), batch)
+
+    @contextmanager
+    def run(self, label: str) -> Iterator[MasterRun]:
+        """Open a run, whose writes count only if the ``with`` block ends normally."""
+        self.prepare()
+        with self.batches.writing(label) as batch:
+            yield MasterRun(self, batch)
+
+    def revise(
+        self, label: str, change: Callable[[DataFrame], DataFrame], columns: Sequence[str]
     ) -> None:
-        """Give each visit and parameter the rows of the latest delivery, of this run or any other.
+        """Store a ``change`` that alters only these columns of each row, and keeps all others.
+
+        A scan of the columns it needs finds the slices to rewrite. Without any, nothing is stored.
+        """
+        watched = F.struct(*columns)
+        compared = change(self.rows.located().withColumn("before", watched))
+        altered = self.rows.slices_of(compared.where(watched != F.col("before")))
+        if not altered.isEmpty():
+            with self.batches.writing(label) as batch:
+                self.rows.write(change(self.rows.beside(altered)), batch, altered)
+
+    def drop_copies(self) -> DataFrame:
+        """Keep one of the rows that agree in all stored columns; returns each with ``n_copies``."""
+        counted = self.rows.read().groupBy(*STORED_MASTER).agg(F.count("*").alias("n_copies"))
+        repeated = materialize(counted.where("n_copies > 1"))
+        if not repeated.isEmpty():
+            with self.batches.writing("drop-copies") as batch:
+                self.rows.upsert(repeated, list(STORED_MASTER), batch)
+        return counted
+
+    def _plain_table(self) -> DataFrame | None:
+        path = table_path(self.batches.folder, MASTER)
+        if not Folder(self.spark, path).exists():
+            return None
+        try:
+            return schemas.require_schema(self.spark.read.parquet(path), schemas.MASTER, path)
+        except AnalysisException as error:
+            holds_no_files = error.getCondition() == "UNABLE_TO_INFER_SCHEMA"
+            if holds_no_files:
+                return None
+            raise
+
+
+class MasterRun(LoadOutputs):
+    """A run's side tables, and its one ``load``, ``merge`` or ``retract``.
+
+    The attempted inserts that it is given are read several times, so they should be stored.
+    """
 
-        Only the buckets of the visits of ``samples`` are read, and only those that change written.
+    def __init__(self, master: StoredMaster, batch: OpenBatch) -> None:
+        super().__init__(master.spark, batch.folder)
+        self.master = master
+        self.batch = batch
+
+    def load(
+        self, attempts: DataFrame, once: bool = False, withdrawing: DataFrame | None = None
+    ) -> DataFrame:
+        """Append the accepted rows, replacing nothing; those of withdrawn deliveries are barred.
+
+        With ``once``, a delivery that any earlier run has stored is passed over. ``withdrawing``
+        retracts deliveries in the same run. Returns the attempts, each with its ``status``.
+        """
+        master, offers = self.master, merging.offer(attempts)
+        barred = master.withdrawn.read()
+        if withdrawing is not None:
+            unrecorded = missing_from(withdrawing, barred, ["delivery_id"])
+            withdrawing = materialize(padded(unrecorded, WITHDRAWAL))
+            master.withdrawn.append(withdrawing, self.batch)
+            barred = barred.union(withdrawing)
+        offers = merging.pass_over_deliveries(offers, barred, merging.BARRED)
+        if once and master.rows.exists():
+            ids = (table.read().select("delivery_id") for table in (master.rows, master.displaced))
+            known = materialize(DataFrame.union(*ids).where(id_span(attempts)).distinct())
+            offers = merging.pass_over_deliveries(offers, known, merging.ALREADY_STORED)
+
+        added = padded(having_status(offers, merging.APPENDED), STORED_MASTER)
+        if withdrawing is None or withdrawing.isEmpty():
+            self._store(offers, {}, partial(master.rows.write, added, self.batch))
+            return offers
+        removed, restored = self._undo(withdrawing, barred)
+        added = added.union(restored)
+        self._store(
+            offers,
+            {merging.REMOVED: removed, merging.RESTORED: restored},
+            partial(master.rows.exchange, added, removed, ["delivery_id"], self.batch),
+        )
+        return offers
+
+    def merge(self, attempts: DataFrame) -> None:
+        """Give each visit and parameter the rows of its latest delivery, of this run or any other.
+
+        Rows without a visit are passed over. Only the seasons of the offered visits are read.
+        """
+        master = self.master
+        offers = (
+            merging.offer(attempts.withColumn("merged", F.lit(True)))
+            .transform(merging.pass_over_deliveries, master.withdrawn.read(), merging.BARRED)
+            .transform(merging.pass_over, ~has_event(), merging.UNRESOLVED)
+        )
+        visits = materialize(attempts.where(has_event()).select("event_name").distinct())
+        stored = materialize(master.rows.near(visits).join(visits, "event_name", "left_semi"))
+        contested = materialize(merging.contested_keys(offers, stored))
+        offers = merging.settle_offers(offers, contested)
+        added = padded(having_status(offers, merging.APPENDED), STORED_MASTER)
+        removed = found_in(stored, contested.where("winner > holder"), MERGE_KEY)
+        self._store(
+            offers,
+            {merging.REMOVED: removed},
+            partial(master.rows.exchange, added, removed, MERGE_KEY, self.batch),
+            partial(self._keep_displaced, removed, having_status(offers, merging.SUPERSEDED)),
+        )
+
+    def retract(self, deliveries: DataFrame) -> None:
+        """Take all rows of these deliveries out for good, and bring back what they had replaced.
+
+        ``deliveries`` has a ``delivery_id`` and may have the other columns of a ``WITHDRAWAL``.
         """
-        incoming = master.latest_results(loaded, samples, deliveries)
-        dated = incoming.join(deliveries.select("delivery_id", "received_at"), "delivery_id")
-        newer = master.newer_than_stored(dated, self._table.near(samples.where(master.has_event())))
-        self._table.upsert(newer, batch, also_by=["parameter_raw"])
-
-    def correct(self, step: str, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Store the changed table as a batch of its own, labelled with the ``step``."""
-        with self._batches.writing(step) as batch:
-            self._table.replace(change(self._table.read()), batch)
+        self.load(schemas.empty_table(self.spark, SIDE_TABLES[REJECTS]), withdrawing=deliveries)
+
+    def _undo(self, withdrawing: DataFrame, barred: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The located rows of the deliveries being withdrawn, and the rows that succeed them."""
+        rows, key = self.master.rows, ["delivery_id"]
+        in_span = rows.located().where(id_span(withdrawing))
+        removed = materialize(found_in(in_span, withdrawing, key))
+        if not self.master.displaced.exists():
+            return removed, schemas.empty_table(self.spark, STORED_MASTER)
+        vacated = materialize(merging.vacated_keys(removed))
+        waiting = missing_from(self.master.displaced.matching(vacated, MERGE_KEY), barred, key)
+        restored = merging.successors(materialize(waiting), rows.matching(vacated, MERGE_KEY))
+        return removed, restored.withColumn("restored", F.lit(True)).select(*STORED_MASTER)
+
+    def _keep_displaced(self, removed: DataFrame, superseded: DataFrame) -> None:
+        """Keep what a retraction may have to bring back. A repeated offer is kept only once."""
+        displaced, key = self.master.displaced, [*MERGE_KEY, "delivery_id"]
+        if displaced.exists():
+            superseded = materialize(superseded)
+            superseded = missing_from(superseded, displaced.matching(superseded, key), key)
+        superseded = missing_from(superseded, removed, key)
+        rows = padded(removed, STORED_MASTER).union(padded(superseded, STORED_MASTER))
+        number = F.lit(self.batch.number).cast("bigint")
+        displaced.write(rows.withColumn("displaced_in", number), self.batch)
+
+    def _store(
+        self, offers: DataFrame, moved: dict[str, DataFrame], *writes: Callable[[], None]
+    ) -> None:
+        """Do the writes, log the offers and the rows ``moved`` by status, and keep new rejects."""
+        entries = (offers, *(rows.withColumn("status", F.lit(why)) for why, rows in moved.items()))
+        audit = reduce(DataFrame.union, (padded(rows, AUDIT_ENTRY) for rows in entries))
+
+        def quarantine() -> None:
+            failed, known = having_status(offers, merging.FAILED), self.master.side_table(REJECTS)
+            self.append(REJECTS, missing_from(failed, known, _REJECTED_CELL))
+
+        run_together(self.spark, *writes, partial(self.append, AUDIT, audit), quarantine)
+
+
+def open_run(
+    spark: SparkSession, job: str, output_dir: str | None
+) -> AbstractContextManager[MasterRun]:
+    """A job's run on the master table in ``output_dir``, or else on a new one."""
+    return StoredMaster(spark, output_folder(spark, job, output_dir)).run(job)

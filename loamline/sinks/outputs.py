@@ -1,18 +1,15 @@
-"""The tables that a load writes."""
+"""The tables that a run writes beside the master table."""
 
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loamline import schemas
 from loamline.operators import gates, measurements
-from loamline.sinks.batches import Batches
-from loamline.sinks.publishing import settle
 from loamline.sources import workbooks
-from loamline.storage import Folder, table_path
+from loamline.storage import table_path
 
 MASTER = "soil_chemistry"
 REJECTS = "rejected_rows"
@@ -20,69 +17,48 @@ VIOLATIONS = "violations"
 AUDIT = "audit"
 UNUSABLE_FILES = "unusable_files"
 
-_STAMP = {"run_id": "string", "logged_at": "timestamp"}
-_AUDIT_ENTRY = {
+# ``status`` is one of those in ``operators.merging``, and ``reason`` says why a row has failed.
+AUDIT_ENTRY = {
     "delivery_id": "bigint",
     "block_no": "int",
     "row_no": "int",
     "event_name": "string",
     "parameter_raw": "string",
     "raw_value": "string",
+    "value_text": "string",
     "status": "string",
     "reason": "string",
 }
 
+_STAMP = {"run_id": "string", "logged_at": "timestamp"}
+
 SIDE_TABLES = {
     REJECTS: {**measurements.ATTEMPTS, **_STAMP},
     VIOLATIONS: {**gates.VIOLATIONS, **_STAMP},
-    AUDIT: {**_AUDIT_ENTRY, **_STAMP},
+    AUDIT: {**AUDIT_ENTRY, **_STAMP},
     UNUSABLE_FILES: {**workbooks.FILE_REPORT, **_STAMP},
 }
 
 
 class LoadOutputs:
-    """One run's access to the master table and its side tables in ``folder``.
+    """One run's plain Parquet appends to the ``SIDE_TABLES`` in ``folder``.
 
-    Writes are plain Parquet appends, so running a load twice appends twice; jobs that must not do
-    so write into an open batch of ``sinks.batches``. If ``traced``, the master table also keeps
-    the place on the sheet that each row came from. Raises ``SchemaError`` at once if the master
-    table is there with other columns, or in batches that an append would hide.
+    A run that also changes the master table writes them into its batch; see ``sinks.master``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, traced: bool = False) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.run_id = uuid.uuid4().hex
         self._stamp = {"run_id": F.lit(self.run_id), "logged_at": F.lit(datetime.now(timezone.utc))}
         self._folder = folder
-        self._schemas = {MASTER: schemas.TRACED_MASTER if traced else schemas.MASTER, **SIDE_TABLES}
-        self._check_master()
 
     def append(self, table: str, rows: DataFrame) -> None:
-        """Append the table's columns by name; side tables also get the run's ID and time."""
-        conformed = rows.withColumns(self._stamp).selectExpr(*self._schemas[table])
+        """Append the table's columns by name, with the run's ID and time."""
+        conformed = rows.withColumns(self._stamp).selectExpr(*SIDE_TABLES[table])
         conformed.write.mode("append").parquet(table_path(self._folder, table))
 
-    def log_attempts(self, attempts: DataFrame) -> None:
-        """Append to the audit how each attempted insert ended. This is a load's last write."""
-        status = F.expr("if(reason IS NULL, 'appended', 'failed')")
-        self.append(AUDIT, attempts.withColumn("status", status))
-
-    def read_own(self, side_table: str) -> DataFrame:
-        """What this run wrote to a side table, without the run's ID and time."""
-        reader = self.spark.read.schema(schemas.ddl(SIDE_TABLES[side_table]))
-        stored = reader.parquet(table_path(self._folder, side_table))
+    def read_own(self, table: str) -> DataFrame:
+        """What this run wrote to a table, without the run's ID and time."""
+        reader = self.spark.read.schema(schemas.ddl(SIDE_TABLES[table]))
+        stored = reader.parquet(table_path(self._folder, table))
         return stored.where(F.col("run_id") == self.run_id).drop(*_STAMP)
-
-    def _check_master(self) -> None:
-        path = table_path(self._folder, MASTER)
-        settle(self.spark, self._folder, MASTER)
-        if any(Batches(self.spark, self._folder).holding(MASTER)):
-            raise schemas.SchemaError(f"{self._folder} keeps its master in batches; merge into it")
-        if not Folder(self.spark, path).exists():
-            return
-        try:
-            schemas.require_schema(self.spark.read.parquet(path), self._schemas[MASTER], path)
-        except AnalysisException as error:
-            holds_no_files = error.getCondition() == "UNABLE_TO_INFER_SCHEMA"
-            if not holds_no_files:
-                raise

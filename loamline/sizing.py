@@ -18,11 +18,6 @@ def input_bytes(frame: DataFrame) -> int:
     return sum(int(scans.apply(n).computeStats().sizeInBytes()) for n in range(scans.size()))
 
 
-def has_known_size(frame: DataFrame) -> bool:
-    """Whether all that ``frame`` reads has a size, as files do and database tables do not."""
-    return input_bytes(frame) < 2**63 - 1
-
-
 def is_small(frame: DataFrame) -> bool:
     """Whether all that ``frame`` reads is within ``spark.sql.autoBroadcastJoinThreshold``.
 

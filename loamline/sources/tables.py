@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from loamline.schemas import INPUT_TABLES, ddl, empty_table, require_schema
 from loamline.session import JOB_SETTINGS, set_unless_chosen
-from loamline.sinks.batches import Batches
-from loamline.sinks.buckets import current_folders
+from loamline.sinks.batches import Batches, GrowingTable
+from loamline.sinks.outputs import MASTER
+from loamline.sinks.partitions import PartitionedTable
 from loamline.sinks.publishing import standby_path
 from loamline.storage import Folder, table_path
 
@@ -26,10 +27,11 @@ def _table(name: str) -> property:
 class Tables:
     """A job's inputs: ``<folder>/<name>.parquet``, read with the declared schemas.
 
-    A table that a merge, a batch load or a stream keeps in the folder's batches is found there too.
-    It is opened when a job first asks for it, so only those in use have to exist. Any of them
-    can be given as a DataFrame instead, say from a database or a catalog. Since every job starts
-    here, this is also where a session gets the ``JOB_SETTINGS`` that it leaves open.
+    A table that a load or a stream keeps in the folder's batches is found there too, and a master
+    table in batches goes before the plain one that it started from. A table is opened when a job
+    first asks for it, so only those in use have to exist. Any of them can be given as a DataFrame
+    instead, say from a database or a catalog. Since every job starts here, this is also where a
+    session gets the ``JOB_SETTINGS`` that it leaves open.
     """
 
     deliveries = _table("deliveries")
@@ -49,7 +51,7 @@ class Tables:
     def __init__(self, spark: SparkSession, folder: str, **given: DataFrame) -> None:
         set_unless_chosen(spark, JOB_SETTINGS)
         self.spark = spark
-        self._folder = folder
+        self.folder = folder
         self._opened = {
             name: require_schema(table, INPUT_TABLES[name], name) for name, table in given.items()
         }
@@ -66,18 +68,23 @@ class Tables:
 
     def replace(self, **given: DataFrame) -> Tables:
         """The same inputs with some tables swapped for DataFrames."""
-        tables = Tables(self.spark, self._folder, **given)
+        tables = Tables(self.spark, self.folder, **given)
         tables._opened = self._opened | tables._opened
         return tables
 
     def _open(self, name: str, reader: DataFrameReader) -> DataFrame:
-        path = table_path(self._folder, name)
-        for whole in (path, standby_path(self._folder, name)):
+        path, schema = table_path(self.folder, name), INPUT_TABLES[name]
+        batches = Batches(self.spark, self.folder)
+        changing = PartitionedTable(batches, name, schema)
+        if name == MASTER and changing.exists():
+            return changing.read()
+        for whole in (path, standby_path(self.folder, name)):
             if Folder(self.spark, whole).exists():
                 return reader.parquet(whole)
-        parts = current_folders(Batches(self.spark, self._folder), name)
-        if parts is None and name not in OPTIONAL_TABLES:
+        for table in (changing, GrowingTable(batches, name, schema)):
+            if table.exists():
+                return table.read()
+        if name not in OPTIONAL_TABLES:
             return reader.parquet(path)
-        if parts is None:
-            log.warning("%s does not exist and counts as empty", path)
-        return reader.parquet(*parts) if parts else empty_table(self.spark, INPUT_TABLES[name])
+        log.warning("%s does not exist and counts as empty", path)
+        return empty_table(self.spark, schema)

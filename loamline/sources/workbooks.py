@@ -1,20 +1,24 @@
 """Delivered xlsx files, decoded in parallel into sheet rows.
 
-A zip file cannot be split, so the unit of work is one file.
+A zip file cannot be split, so the unit of work is one file. Its rows leave the task as they are
+read, and its report comes last. If that tells of damage, Spark discards the rows that went ahead.
 """
 
+import io
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loamline.operators.joins import missing_from
 from loamline.schemas import SHEET_ROWS, ddl
 from loamline.sizing import spread
-from loamline.sources.drop_folders import DropFolder, FileReader
+from loamline.sources.drop_folders import DropFolder
+from loamline.sources.file_systems import FileStreams
 from loamline.sources.xlsx import Workbook
 from loamline.storage import materialize
 
@@ -24,8 +28,8 @@ UNREGISTERED = "unregistered"
 MISSING_SHEET = "missing_sheet"
 AMBIGUOUS = "ambiguous"
 
-# A dropped file beyond this size is reported as unreadable and left where it is.
-MAX_FILE_BYTES = 2**30
+# The quarantine refers to a larger dropped file by its path alone. No status depends on this.
+MAX_QUARANTINED_BYTES = 64 * 2**20
 
 # What became of a file. Only an unusable one keeps its bytes, for the quarantine. One from a drop
 # folder has its path within that, and the number of deliveries that its name matches.
@@ -40,7 +44,7 @@ FILE_REPORT = {
     "file_bytes": "binary",
 }
 
-_DECODED = {**FILE_REPORT, **SHEET_ROWS}
+_DECODED = {**FILE_REPORT, "n_rows": "bigint", **SHEET_ROWS}
 _ARROW_TYPES = {
     "int": pa.int32(),
     "bigint": pa.int64(),
@@ -49,7 +53,10 @@ _ARROW_TYPES = {
     "array<string>": pa.list_(pa.string()),
 }
 _DECODED_ARROW = pa.schema({name: _ARROW_TYPES[kind] for name, kind in _DECODED.items()})
-_ROWS_PER_BATCH = 10_000
+
+# A task hands over its rows whenever they reach this size, counting a cell as some bytes more.
+_BATCH_BYTES = 4 * 2**20
+_CELL_BYTES = 32
 
 
 @dataclass(frozen=True)
@@ -72,69 +79,90 @@ def decode_workbooks(workbooks: DataFrame, deliveries: DataFrame) -> DecodedWork
 
 def decode_dropped_files(folder: DropFolder, deliveries: DataFrame) -> DecodedWorkbooks:
     """Like ``decode_workbooks``, for all files of a drop folder. An empty sheet is missing."""
-    return _decode(folder.files(deliveries), folder.uri)
+    return _decode(folder.files(deliveries), folder.streams)
 
 
-def _decode(files: DataFrame, drop_uri: str | None) -> DecodedWorkbooks:
-    decoded = materialize(files.mapInArrow(partial(_decode_files, drop_uri), ddl(_DECODED)))
-    return DecodedWorkbooks(
-        files=decoded.where("status IS NOT NULL").select(*FILE_REPORT),
-        rows=decoded.where("row_no IS NOT NULL").select(*SHEET_ROWS),
-    )
+def _decode(files: DataFrame, streams: FileStreams | None) -> DecodedWorkbooks:
+    decoded = materialize(files.mapInArrow(partial(_decode_files, streams), ddl(_DECODED)))
+    rows = decoded.where("row_no IS NOT NULL").select(*SHEET_ROWS)
+    broken_off = decoded.where(f"status = '{UNREADABLE}' AND n_rows > 0")
+    if not broken_off.isEmpty():
+        rows = missing_from(rows, broken_off, ["delivery_id"])
+    return DecodedWorkbooks(decoded.where("status IS NOT NULL").select(*FILE_REPORT), rows)
 
 
 def _decode_files(
-    drop_uri: str | None, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    reader = FileReader(drop_uri) if drop_uri else None
-    for file in (file for batch in batches for file in batch.to_pylist()):
-        if not reader:
-            sheet, report = _decode_file(file)
-        elif file["n_bytes"] is None or file["n_bytes"] > MAX_FILE_BYTES:
-            sheet, report = [], {**file, "status": UNREADABLE, "detail": "no file of a usable size"}
-        else:
-            sheet, report = _decode_dropped_file({**file, "file_bytes": reader.read(file["path"])})
-        yield from sheet
-        kept = {"file_bytes": None} if report["status"] == OK else {}
-        yield pa.RecordBatch.from_pylist([report | kept], _DECODED_ARROW)
-
-
-def _decode_dropped_file(file: dict) -> tuple[list[pa.RecordBatch], dict]:
-    sheet, report = _decode_file(file)
-    if report["status"] == UNREADABLE or not file["n_matches"]:
-        return [], report
-    if file["n_matches"] > 1:
-        return [], report | {"status": AMBIGUOUS, "detail": "several deliveries have this name"}
-    if file["n_files"] > 1:
-        return [], report | {"status": AMBIGUOUS, "detail": "the delivery has several files"}
-    return sheet, report if sheet else report | {"status": MISSING_SHEET}
-
-
-def _decode_file(file: dict) -> tuple[list[pa.RecordBatch], dict]:
-    """The file's sheet rows and its report. Damage anywhere in the sheet voids all rows."""
-    report = {**file, "n_bytes": len(file["file_bytes"])}
-    sheet_name, sheet = file["sheet_name"], []
-    try:
-        workbook = Workbook(file["file_bytes"])
-        if sheet_name is None:
-            report.update(status=UNREGISTERED)
-        elif sheet_name not in workbook.sheet_names:
-            report.update(status=MISSING_SHEET)
-        else:
-            sheet = list(_row_batches(file["delivery_id"], workbook.rows(sheet_name)))
-            report.update(status=OK)
-        report.update(sheet_names=workbook.sheet_names)
-    except MemoryError:
-        raise
-    except Exception as error:
-        # Damage shows up as almost any error of the zip, deflate, XML or number layers.
-        report.update(status=UNREADABLE, detail=f"{type(error).__name__}: {error}")
-    return sheet, report
-
-
-def _row_batches(
-    delivery_id: int, rows: Iterator[tuple[int, list[str | None]]]
+    streams: FileStreams | None, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    records = ({"delivery_id": delivery_id, "row_no": no, "cells": cells} for no, cells in rows)
-    while chunk := list(islice(records, _ROWS_PER_BATCH)):
-        yield pa.RecordBatch.from_pylist(chunk, _DECODED_ARROW)
+    held, n_bytes = [], 0
+    for batch in batches:
+        for (file,) in (batch.slice(number, 1).to_pylist() for number in range(len(batch))):
+            for record in _decode_file(file, streams):
+                held.append(record)
+                n_bytes += _weight(record)
+                if n_bytes >= _BATCH_BYTES:
+                    yield pa.RecordBatch.from_pylist(held, _DECODED_ARROW)
+                    held, n_bytes = [], 0
+    yield pa.RecordBatch.from_pylist(held, _DECODED_ARROW)
+
+
+def _decode_file(file: dict, streams: FileStreams | None) -> Iterator[dict]:
+    """The file's sheet rows, and then its report."""
+    is_streamed = streams and file["n_bytes"]
+    content = file.get("file_bytes", b"")
+    with _Watched(streams.open(file["path"]) if is_streamed else io.BytesIO(content)) as stream:
+        report = {"n_bytes": len(content), **file, "n_rows": 0, "file_bytes": None}
+        try:
+            workbook = Workbook(stream)
+            verdict = _obstacle(file, workbook.sheet_names) or {"status": OK}
+            if verdict["status"] == OK:
+                for row_no, cells in workbook.rows(file["sheet_name"]):
+                    report["n_rows"] += 1
+                    yield {"delivery_id": file["delivery_id"], "row_no": row_no, "cells": cells}
+                if "path" in file and not report["n_rows"]:
+                    verdict = {"status": MISSING_SHEET}
+            report.update(verdict, sheet_names=workbook.sheet_names)
+        except Exception as error:
+            # Damage shows up as almost any error of the zip, deflate, XML or number layers.
+            if isinstance(error, MemoryError) or stream.has_failed:
+                raise
+            report.update(status=UNREADABLE, detail=f"{type(error).__name__}: {error}")
+        is_kept = "path" not in file or (file["n_bytes"] or 0) <= MAX_QUARANTINED_BYTES
+        if report["status"] != OK and is_kept:
+            stream.seek(0)
+            report["file_bytes"] = stream.read()
+    yield report
+
+
+def _obstacle(file: dict, sheet_names: list[str]) -> dict | None:
+    """Why the sheet of a readable workbook is not to be loaded, if it is not."""
+    if file.get("n_matches", 1) > 1:
+        return {"status": AMBIGUOUS, "detail": "several deliveries have this name"}
+    if file["sheet_name"] is None:
+        return {"status": UNREGISTERED}
+    if file.get("n_files", 1) > 1:
+        return {"status": AMBIGUOUS, "detail": "the delivery has several files"}
+    return None if file["sheet_name"] in sheet_names else {"status": MISSING_SHEET}
+
+
+def _weight(record: dict) -> int:
+    values = record.get("cells") or [record["file_bytes"]]
+    return _CELL_BYTES * (len(values) + len(record)) + sum(map(len, filter(None, values)))
+
+
+class _Watched(io.BufferedIOBase):
+    """A stream that notes when reading it fails, which is no fault of the file: Spark retries."""
+
+    def __init__(self, stream: BinaryIO) -> None:
+        self._stream, self.has_failed = stream, False
+        self.seek, self.tell, self.seekable = stream.seek, stream.tell, stream.seekable
+
+    def read(self, size: int | None = -1) -> bytes:
+        try:
+            return self._stream.read(None if size == -1 else size)
+        except OSError:
+            self.has_failed = self.tell() <= self.seek(0, io.SEEK_END)
+            raise
+
+    def close(self) -> None:
+        self._stream.close()

@@ -1,9 +1,10 @@
 """Folders on the cluster's shared file system, and intermediate tables kept in them."""
 
 import logging
+import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -30,6 +31,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._as_path = spark._jvm.org.apache.hadoop.fs.Path
         self._path = self._as_path(str(path))
+        self._spark = spark
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     @property
@@ -37,6 +39,16 @@ class Folder:
         """The folder's full address, with its scheme."""
         return self._files.makeQualified(self._path).toUri().toASCIIString()
 
+    @property
+    def address(self) -> str:
+        """The same without percent signs for special characters, as Spark's scans report paths."""
+        return self._files.makeQualified(self._path).toString()
+
+    @property
+    def pattern(self) -> str:
+        """The address as a glob pattern that matches nothing else."""
+        return re.sub(r"[][{}*?\\]", r"\\\g<0>", self.address)
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -57,21 +69,39 @@ class Folder:
         finally:
             self._files.delete(self._path, True)
 
-    def names(self) -> list[str]:
-        """The names of the folder's entries; none if it does not exist."""
-        if not self.exists():
-            return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+    def has(self, pattern: str) -> bool:
+        """Whether any entry matches a glob pattern such as ``batch=*/audit.parquet``."""
+        return len(self._matches(pattern)) > 0
+
+    def glob(self, pattern: str) -> list[str]:
+        """The full paths of the entries that match."""
+        return [entry.getPath().toString() for entry in self._matches(pattern)]
+
+    def walk(self) -> Iterator[tuple[str, int]]:
+        """The path within the folder and the size of every file under it, whatever its name."""
+        waiting = [("", self._path)]
+        while waiting:
+            prefix, folder = waiting.pop()
+            entries = self._files.listStatusIterator(folder)
+            while entries.hasNext():
+                entry = entries.next()
+                path = entry.getPath()
+                if entry.isDirectory():
+                    waiting.append((f"{prefix}{path.getName()}/", path))
+                else:
+                    yield prefix + path.getName(), entry.getLen()
+
+    def copy_file(self, path: str, new_path: str) -> None:
+        """Copy a file within the folder to a full path on any file system."""
+        source, target = self._as_path(f"{self.address}/{path}"), Folder(self._spark, new_path)
+        self._spark._jvm.org.apache.hadoop.fs.FileUtil.copy(
+            self._files, source, target._files, target._path, False, self._files.getConf()
+        )
 
     def size_of(self, name: str) -> int:
         """The bytes of all files under one of the folder's entries."""
         return self._files.getContentSummary(self._as_path(self._path, name)).getLength()
 
-    def read_text(self, name: str) -> str:
-        """The content of a small file in the folder."""
-        with closing(self._files.open(self._as_path(self._path, name))) as stream:
-            return bytes(stream.readAllBytes()).decode()
-
     def write_text(self, name: str, text: str) -> None:
         """Put a small new file into the folder, which is made if need be."""
         with closing(self._files.create(self._as_path(self._path, name), False)) as stream:
@@ -85,6 +115,9 @@ class Folder:
         if not self._files.rename(self._path, target):
             raise OSError(f"could not rename {self._path} to {new_path}")
 
+    def _matches(self, pattern: str) -> Sequence:
+        return self._files.globStatus(self._as_path(self._path, pattern)) or ()
+
     def _create_new(self) -> None:
         if self.exists():
             raise FileExistsError(str(self._path))

@@ -15,17 +15,16 @@ from loamline.plans import intake
 from loamline.plans.extraction import decode_and_quarantine
 from loamline.plans.loading import load_sheets
 from loamline.profiles import COUNTED_PROFILES
-from loamline.schemas import SHEET_ROWS, TRACED_MASTER
+from loamline.schemas import SHEET_ROWS
 from loamline.session import run_together
-from loamline.sinks.batches import GrowingTable, OpenBatch
-from loamline.sinks.buckets import BucketedTable
-from loamline.sinks.outputs import MASTER, LoadOutputs
+from loamline.sinks.batches import OpenBatch
+from loamline.sinks.master import MasterRun
+from loamline.sinks.partitions import BY_DELIVERY_RANGE, PartitionedTable
 from loamline.sources.tables import Tables
 from loamline.storage import materialize, scratch_scope
-from loamline.streaming.runner import StreamJob, run_stream
+from loamline.streaming.runner import MasterStream, StreamJob, run_stream
 
 _DELIVERY = {"delivery_id": "bigint"}
-_WITHDRAWAL = {**_DELIVERY, "replaced_by": "bigint"}
 
 _WEEK = {"lab_name": "string", "week_start": "date"}
 _WEEKLY_COUNTS = dict.fromkeys(("n_deliveries", "n_reissues", "n_checked", "n_stopped"), "bigint")
@@ -34,60 +33,34 @@ _BLOCK = {**_DELIVERY, "block_no": "int"}
 _PROGRESS = {**_BLOCK, "first_row": "bigint", "n_arrived": "bigint", "complete": "boolean"}
 
 
-class WorkbookLoader(StreamJob):
+class WorkbookLoader(MasterStream):
     """Decodes, checks and loads each arriving workbook."""
 
     sources = ("workbooks",)
 
-    def apply_batch(self, rows: DataFrame, batch: OpenBatch) -> None:
-        tables = intake.of_files(self.tables, self.hold(rows))
-        outputs = LoadOutputs(self.spark, batch.folder, traced=True)
-        load_sheets(tables.replace(sheet_rows=decode_and_quarantine(tables, outputs).rows), outputs)
-
-    def result(self) -> DataFrame:
-        return GrowingTable(self.batches, MASTER, TRACED_MASTER).read()
+    def apply_run(self, rows: DataFrame, run: MasterRun) -> None:
+        tables = intake.of_files(self.tables, rows)
+        sheets = decode_and_quarantine(tables, run).rows
+        load_sheets(tables.replace(sheet_rows=sheets), run, once=True)
 
 
-class ReissueReplacer(StreamJob):
-    """Loads each arriving delivery, and deletes the rows of any that a passing reissue replaces.
+class ReissueReplacer(MasterStream):
+    """Loads each arriving delivery, and retracts any that a passing reissue replaces.
 
-    Inserts and deletions are stored together, as new versions of the buckets that they touch. The
-    withdrawn IDs are kept as well, to hold back an original that arrives after its reissue.
+    Inserts and deletions are stored together. An original that arrives after its reissue is barred.
     """
 
     sources = ("deliveries",)
 
-    def __init__(self, tables: Tables, folder: str) -> None:
-        super().__init__(tables, folder)
-        key = list(_DELIVERY)
-        self._loaded = BucketedTable(self.batches, MASTER, TRACED_MASTER, key)
-        self._withdrawn = BucketedTable(self.batches, "withdrawn_deliveries", _WITHDRAWAL, key)
-
-    def apply_batch(self, rows: DataFrame, batch: OpenBatch) -> None:
-        tables, key = intake.of_deliveries(self.tables, self.hold(rows)), list(_DELIVERY)
+    def apply_run(self, rows: DataFrame, run: MasterRun) -> None:
+        tables = intake.of_deliveries(self.tables, rows)
         checked = intake.check(tables)
-        reissues = blocks.having_rows(
-            tables.deliveries.where("replaces_id != delivery_id"), tables.sheet_rows
-        )
-        passing = missing_from(reissues, gates.stopped_deliveries(checked.violations), key)
-        withdrawn = self._withdrawn.append(
-            passing.selectExpr("replaces_id AS delivery_id", "delivery_id AS replaced_by"), batch
+        reissues = blocks.having_rows(rows.where("replaces_id != delivery_id"), tables.sheet_rows)
+        passing = missing_from(reissues, gates.stopped_deliveries(checked.violations), [*_DELIVERY])
+        originals = passing.selectExpr(
+            "replaces_id AS delivery_id", "delivery_id AS replaced_by", "'reissued' AS reason"
         )
-        barred = withdrawn.unionByName(self._withdrawn.near(tables.deliveries))
-
-        def insert_and_delete(loaded: DataFrame) -> None:
-            self._loaded.update(
-                missing_from(loaded, barred, key),
-                batch,
-                lambda stored, added: missing_from(stored, withdrawn, key),
-                touching=withdrawn,
-            )
-
-        outputs = LoadOutputs(self.spark, batch.folder)
-        intake.write_load(checked, outputs, write_master=insert_and_delete)
-
-    def result(self) -> DataFrame:
-        return self._loaded.read()
+        run.load(intake.attempt(checked, run), once=True, withdrawing=originals)
 
 
 class WeeklyIntake(StreamJob):
@@ -97,8 +70,8 @@ class WeeklyIntake(StreamJob):
 
     def __init__(self, tables: Tables, folder: str) -> None:
         super().__init__(tables, folder)
-        schema = _WEEK | _WEEKLY_COUNTS
-        self._counts = BucketedTable(self.batches, "weekly_intake", schema, list(_WEEK))
+        schema, by_year = _WEEK | _WEEKLY_COUNTS, "year(week_start)"
+        self._counts = PartitionedTable(self.batches, "weekly_intake", schema, by_year)
 
     def apply_batch(self, rows: DataFrame, batch: OpenBatch) -> None:
         tables = intake.of_deliveries(self.tables, self.hold(rows))
@@ -113,18 +86,11 @@ class WeeklyIntake(StreamJob):
                 "bigint(replaces_id IS NOT NULL) AS n_reissues",
                 "bigint(has_sheet IS NOT NULL) AS n_checked",
                 "bigint(NOT passes) AS n_stopped",
-                "true AS touched",
             )
         )
-        totals = (
-            added.unionByName(self._counts.read(), allowMissingColumns=True)
-            .groupBy(*_WEEK)
-            .agg(
-                *(F.sum(name).alias(name) for name in _WEEKLY_COUNTS),
-                F.bool_or("touched").alias("touched"),
-            )
-        )
-        self._counts.upsert(totals.where("touched"), batch)
+        added = materialize(_by_week(added))
+        earlier = self._counts.matching(added, list(_WEEK)).select(*added.columns)
+        self._counts.upsert(_by_week(added.union(earlier)), list(_WEEK), batch)
 
     def result(self) -> DataFrame:
         return self._counts.read()
@@ -134,7 +100,7 @@ class BlockAssembler(StreamJob):
     """Keeps arriving sheet rows whole, and places again the blocks of the sheets that they touch.
 
     A late row can move a block and all below it, so a sheet's rows are kept in a table, where any
-    number of them fit, and not in one state entry. A batch reads only the buckets of its own
+    number of them fit, and not in one state entry. A batch reads only the partitions of its own
     sheets. A sheet that came before its registration is placed at the first start after it.
     """
 
@@ -142,31 +108,31 @@ class BlockAssembler(StreamJob):
 
     def __init__(self, tables: Tables, folder: str) -> None:
         super().__init__(intake.of_profiles(tables, COUNTED_PROFILES), folder)
-        key = list(_DELIVERY)
-        self._laid_out = tables.deliveries.join(tables.block_layouts, key, "left_semi")
-        self._arrived = BucketedTable(self.batches, "sheet_rows", SHEET_ROWS, key)
-        self._unregistered = BucketedTable(self.batches, "unregistered_sheets", _DELIVERY, key)
-        self._progress = BucketedTable(self.batches, "block_progress", _PROGRESS, key)
+        by_range = partial(PartitionedTable, self.batches, part=BY_DELIVERY_RANGE)
+        self._laid_out = tables.deliveries.join(tables.block_layouts, "delivery_id", "left_semi")
+        self._arrived = by_range("sheet_rows", SHEET_ROWS)
+        self._unregistered = by_range("unregistered_sheets", _DELIVERY)
+        self._progress = by_range("block_progress", _PROGRESS)
 
     def prepare(self) -> None:
-        registered = self._unregistered.read().join(self._laid_out, "delivery_id", "left_semi")
+        registered = self._unregistered.located().join(self._laid_out, "delivery_id", "left_semi")
         if registered.isEmpty():
             return
         with scratch_scope(self.spark), self.batches.writing("registered") as batch:
             registered = materialize(registered)
             self._place(registered, self._arrived.near(registered), batch)
-            waiting = self._unregistered.read().join(registered, "delivery_id", "left_anti")
-            self._unregistered.replace(waiting, batch)
+            self._unregistered.exchange(registered.limit(0), registered, ["delivery_id"], batch)
 
     def apply_batch(self, rows: DataFrame, batch: OpenBatch) -> None:
-        new = self._arrived.upsert(rows, batch, also_by=["row_no"])
+        new, row_key = self.hold(rows), ["delivery_id", "row_no"]
         touched = new.select("delivery_id").distinct()
-        earlier = self._arrived.near(touched).join(new, ["delivery_id", "row_no"], "left_anti")
+        earlier = self._arrived.near(touched).join(new, row_key, "left_anti").select(*SHEET_ROWS)
         unregistered = touched.join(self._laid_out, "delivery_id", "left_anti")
         run_together(
             self.spark,
+            partial(self._arrived.upsert, new, row_key, batch),
             partial(self._place, touched, earlier.unionByName(new), batch),
-            partial(self._unregistered.upsert, unregistered, batch),
+            partial(self._unregistered.upsert, unregistered, ["delivery_id"], batch),
         )
 
     def _place(self, touched: DataFrame, rows: DataFrame, batch: OpenBatch) -> None:
@@ -183,7 +149,7 @@ class BlockAssembler(StreamJob):
             .withColumn("n_arrived", F.coalesce("count", F.lit(0)))
             .withColumn("complete", F.expr("(count = n_rows) IS TRUE"))
         )
-        self._progress.upsert(progress, batch)
+        self._progress.upsert(materialize(progress.select(*_PROGRESS)), ["delivery_id"], batch)
 
     def result(self) -> DataFrame:
         return self._progress.read()
@@ -227,3 +193,7 @@ def stream_assemble_blocks(
 ) -> DataFrame:
     """Track where each counted block starts and how full it is while its rows trickle in."""
     return run_stream(BlockAssembler, spark, data_dir, output_dir, landing_dir)
+
+
+def _by_week(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*_WEEK).agg(*(F.sum(name).alias(name) for name in _WEEKLY_COUNTS))

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from loamline import schemas
 from loamline.operators import samples
-from loamline.operators.joins import found_in, stored_unless_small
+from loamline.operators.joins import found_in
 from loamline.plans import intake
+from loamline.session import run_together
 from loamline.sinks.batches import OpenBatch
-from loamline.sinks.buckets import BucketedTable
+from loamline.sinks.partitions import BY_DELIVERY_RANGE, LOCATION, PartitionedTable
 from loamline.sources.tables import Tables
 from loamline.storage import materialize, scratch_scope
 from loamline.streaming.runner import StreamJob, run_stream
@@ -33,6 +34,9 @@ _FILED_CATALOG_ROW = {
     "chem": "string",
 }
 
+# Keys arrive in no order. Filed rows are never rewritten, so the partitions only spare reading.
+_BY_KEY = "pmod(xxhash64(key), 32)"
+
 # The kinds of keys: of an upland visit, a wetland visit, a soil bag, and the bags of a visit.
 _UPLAND, _VISIT, _BAG, _BAGS_OF = "upland:", "visit:", "bag:", "bags of:"
 
@@ -48,26 +52,26 @@ class LateEventResolver(StreamJob):
     """Keeps the catalog rows that have arrived, and matches again the samples that new ones touch.
 
     A late wetland visit takes back an upland match, which a join of streams cannot do. Samples and
-    catalogs are stored in buckets by their keys, so a batch reads only those that it leads to.
+    catalogs are partitioned by their keys, so a batch reads only the partitions that it leads to.
     """
 
     sources = ("upland_events", "wetland_events", "wetland_soil")
 
     def __init__(self, tables: Tables, folder: str) -> None:
         super().__init__(tables, folder)
-        self._roster = BucketedTable(self.batches, "roster", _FILED_SAMPLE, ["key"])
-        self._catalogs = BucketedTable(self.batches, "catalog_rows", _FILED_CATALOG_ROW, ["key"])
-        self._metadata = BucketedTable(
-            self.batches, "sample_metadata", schemas.SAMPLE_METADATA, ["delivery_id"]
+        self._roster = PartitionedTable(self.batches, "roster", _FILED_SAMPLE, _BY_KEY)
+        self._catalogs = PartitionedTable(self.batches, "catalog_rows", _FILED_CATALOG_ROW, _BY_KEY)
+        self._metadata = PartitionedTable(
+            self.batches, "sample_metadata", schemas.SAMPLE_METADATA, BY_DELIVERY_RANGE
         )
 
     def prepare(self) -> None:
-        if self.batches.next_number():
+        if self._roster.exists():
             return
         with scratch_scope(self.spark), self.batches.writing("roster") as batch:
             roster = materialize(samples.build_roster(intake.block_ids(self.tables)))
-            self._roster.replace(_filed_samples(roster), batch)
-            self._metadata.replace(samples.unmatched(roster), batch)
+            self._roster.write(_filed_samples(roster), batch)
+            self._metadata.write(samples.unmatched(roster), batch)
 
     def transform(self, *streams: DataFrame) -> DataFrame:
         upland, visits, bags = streams
@@ -81,17 +85,20 @@ class LateEventResolver(StreamJob):
         return reduce(union, filed).select(*_FILED_CATALOG_ROW).where("key IS NOT NULL")
 
     def apply_batch(self, rows: DataFrame, batch: OpenBatch) -> None:
-        new = self._catalogs.append(rows, batch)
+        new = self.hold(rows)
+        steps = (self._catalogs.write, self._match_again)
+        run_together(self.spark, *(partial(step, new, batch) for step in steps))
 
+    def _match_again(self, new: DataFrame, batch: OpenBatch) -> None:
         def filed_under(kind: str, rows: DataFrame, column: str) -> DataFrame:
             keys = rows.select(_key(kind, column).alias("key"))
-            so_far = self._catalogs.near(keys).unionByName(new)
-            return stored_unless_small(found_in(so_far, keys, ["key"]))
+            so_far = self._catalogs.near(keys).drop(LOCATION).unionByName(new)
+            return materialize(found_in(so_far, keys, ["key"]))
 
         revisited = filed_under(_BAGS_OF, new.where(F.col("key").startswith(_VISIT)), "event_name")
         changed = new.select("key").union(revisited.select(_key(_BAG, "chem")))
-        touched = found_in(self._roster.near(changed), changed, ["key"]).drop("key").distinct()
-        roster = samples.describe_labels(materialize(touched))
+        touched = found_in(self._roster.near(changed), changed, ["key"]).drop("key", LOCATION)
+        roster = samples.describe_labels(materialize(touched.distinct()))
 
         upland = filed_under(_UPLAND, samples.with_upland_key(roster), "upland_key").select(
             F.substr("key", F.lit(len(_UPLAND) + 1)).alias("upland_key"), "start_date"
@@ -101,7 +108,7 @@ class LateEventResolver(StreamJob):
         matched = samples.match_wetland(
             samples.match_keyed_visits(roster, upland), samples.wetland_catalog(visits, bags)
         )
-        self._metadata.upsert(matched, batch, also_by=["sample_id", "lab_id"])
+        self._metadata.upsert(materialize(matched), [*samples.SAMPLE_KEY, "lab_id"], batch)
 
     def result(self) -> DataFrame:
         return self._metadata.read()
@@ -114,15 +121,15 @@ class CurrentOverrides(StreamJob):
 
     def __init__(self, tables: Tables, folder: str) -> None:
         super().__init__(tables, folder)
-        self._current = BucketedTable(
-            self.batches, "current_overrides", _CURRENT_OVERRIDE, samples.SAMPLE_KEY
+        self._current = PartitionedTable(
+            self.batches, "current_overrides", _CURRENT_OVERRIDE, BY_DELIVERY_RANGE
         )
 
     def transform(self, *streams: DataFrame) -> DataFrame:
         return samples.current_overrides(*streams)
 
     def apply_batch(self, rows: DataFrame, batch: OpenBatch) -> None:
-        self._current.upsert(rows, batch)
+        self._current.upsert(self.hold(rows), samples.SAMPLE_KEY, batch)
 
     def result(self) -> DataFrame:
         return self._current.read()

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from loamline.schemas import INPUT_TABLES, ddl
 from loamline.session import default_settings, fixed_setting, run_together
 from loamline.sinks.batches import Batches, OpenBatch
+from loamline.sinks.master import MasterRun, StoredMaster
 from loamline.sources.tables import Tables
 from loamline.storage import Folder, materialize, output_folder, scratch_path, scratch_scope
 
@@ -31,7 +32,8 @@ class StreamJob(ABC):
     """Keeps tables in ``folder`` current as Parquet files land in ``<landing_dir>/<source>``.
 
     After a failure Spark hands over the unfinished batch again under the same number. A batch is
-    stored whole and labelled with that number, so every row is applied once.
+    stored whole and labelled with that number, so every row is applied once. Labels and the
+    checkpoint bear the job's name, so other jobs can take turns with it in the same folder.
     """
 
     sources: tuple[str, ...]
@@ -40,6 +42,7 @@ class StreamJob(ABC):
         self.spark = tables.spark
         self.tables = tables
         self.folder = str(folder)
+        self.name = type(self).__name__
         self.batches = Batches(self.spark, self.folder)
 
     def prepare(self) -> None:
@@ -88,7 +91,7 @@ class StreamJob(ABC):
             return (
                 stream.writeStream.outputMode("update")
                 .foreachBatch(self._take_batch)
-                .option("checkpointLocation", f"{self.folder}/_checkpoint")
+                .option("checkpointLocation", f"{self.folder}/_checkpoints/{self.name}")
                 .trigger(**trigger)
                 .start()
             )
@@ -103,8 +106,8 @@ class StreamJob(ABC):
         return reader.parquet(f"{landing_dir}/{source}")
 
     def _take_batch(self, rows: DataFrame, number: int) -> None:
-        label = f"stream-{number}"
-        if self.batches.ends_with(label):
+        label = f"{self.name}-{number}"
+        if self.batches.has_label(label):
             # The stateful steps still have to run, for Spark to store their state.
             rows.write.format("noop").mode("append").save()
             return
@@ -112,6 +115,27 @@ class StreamJob(ABC):
             self.apply_batch(rows, batch)
 
 
+class MasterStream(StreamJob):
+    """A stream each of whose batches is a run on the folder's master table."""
+
+    def __init__(self, tables: Tables, folder: str) -> None:
+        super().__init__(tables, folder)
+        self.master = StoredMaster(self.spark, self.folder)
+
+    def prepare(self) -> None:
+        self.master.prepare()
+
+    def apply_batch(self, rows: DataFrame, batch: OpenBatch) -> None:
+        self.apply_run(self.hold(rows), MasterRun(self.master, batch))
+
+    @abstractmethod
+    def apply_run(self, rows: DataFrame, run: MasterRun) -> None:
+        """Load or merge what the stored ``rows`` deliver."""
+
+    def result(self) -> DataFrame:
+        return self.master.read_traced()
+
+
 def run_stream(
     kind: type[StreamJob],
     spark: SparkSession,
@@ -141,7 +165,7 @@ def replay(
 
     A row's wave follows from its content, so a backfill that was cut short can be run again.
     """
-    landing_dir, waiting_dir = f"{job.folder}/landing", scratch_path(job.spark)
+    landing_dir, waiting_dir = f"{job.folder}/landing/{job.name}", scratch_path(job.spark)
     staging = (
         partial(_write_waves, job.tables.read(source), n_waves, f"{waiting_dir}/{source}")
         for source in job.sources

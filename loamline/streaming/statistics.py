@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from loamline.operators.master import is_reading
 from loamline.schemas import MASTER
 from loamline.sinks.batches import OpenBatch
-from loamline.sinks.buckets import BucketedTable
+from loamline.sinks.partitions import LOCATION, PartitionedTable
 from loamline.sources.tables import Tables
+from loamline.storage import materialize
 from loamline.streaming.runner import StreamJob, run_stream
 
 _SERIES = {"site_name": "string", "parameter_dataset": "string"}
@@ -21,6 +22,9 @@ _STATISTICS = {
     "latest_value": "double",
 }
 
+# Crews visit an area's sites together.
+_BY_AREA = "pmod(xxhash64(substring_index(site_name, '_', 1)), 8)"
+
 
 class SiteStatistics(StreamJob):
     """Picks out the rows not seen before, and folds them into the statistics of their series.
@@ -33,7 +37,7 @@ class SiteStatistics(StreamJob):
 
     def __init__(self, tables: Tables, folder: str) -> None:
         super().__init__(tables, folder)
-        self._statistics = BucketedTable(self.batches, "site_statistics", _STATISTICS, [*_SERIES])
+        self._statistics = PartitionedTable(self.batches, "site_statistics", _STATISTICS, _BY_AREA)
 
     def transform(self, *streams: DataFrame) -> DataFrame:
         (master,) = streams
@@ -53,8 +57,9 @@ class SiteStatistics(StreamJob):
             "start_date AS latest_date",
         )
         added = self.hold(_combined(single))
-        earlier = self._statistics.near(added).join(added, list(_SERIES), "left_semi")
-        self._statistics.upsert(_combined(added.unionByName(earlier)), batch)
+        earlier = materialize(self._statistics.matching(added, list(_SERIES)))
+        totals = _combined(added.unionByName(earlier.drop(LOCATION)))
+        self._statistics.exchange(totals, earlier, list(_SERIES), batch)
 
     def result(self) -> DataFrame:
         return self._statistics.read()

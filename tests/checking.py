@@ -43,8 +43,35 @@ def query(folder: str, sql: str) -> list[tuple]:
 
 def stored(folder: Path | str, table: str, *columns: str) -> list[tuple]:
     """Some or all columns of a table that a job wrote, read without Spark."""
-    rows = pq.read_table(table_path(str(folder), table), columns=list(columns) or None)
-    return [tuple(row.values()) for row in rows.to_pylist()]
+    return [tuple(row.values()) for row in stored_records(folder, table, *columns)]
+
+
+def stored_records(folder: Path | str, table: str, *columns: str) -> list[dict]:
+    """Like ``stored``, by column name: the slices in force, or a plain table, or all batches'."""
+    batches = sorted(Path(folder).glob("batch=*"), key=lambda path: int(path.name[len("batch=") :]))
+    plain, wanted = Path(table_path(str(folder), table)), list(columns) or None
+    if any((batch / f"table={table}").exists() for batch in batches):
+        in_force = pq.read_table(batches[-1] / "in_force.parquet", partitioning=None).to_pylist()
+        slices = (row for row in in_force if row["table"] == table)
+        layout = "batch={batch}/table={table}/part={part}/slice={slice}"
+        paths = [Path(folder, layout.format(**row)) for row in slices]
+    elif plain.exists() or not batches:
+        return pq.read_table(plain, columns=wanted).to_pylist()
+    else:
+        paths = Path(folder).glob(f"batch=*/{plain.name}")
+    parts = (pq.read_table(path, columns=wanted, partitioning=None) for path in paths)
+    return [row for part in parts for row in part.to_pylist()]
+
+
+def fail_after(monkeypatch, owner: type, method: str) -> None:
+    """Let the method do its work and then raise, as if the application had died just there."""
+    work = getattr(owner, method)
+
+    def work_and_fail(*arguments, **named):
+        work(*arguments, **named)
+        raise InterruptedError("stopped for the test")
+
+    monkeypatch.setattr(owner, method, work_and_fail)
 
 
 def rows_of(frame: DataFrame) -> list[tuple]:

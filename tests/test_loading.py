@@ -11,7 +11,7 @@ from loamline.definitions import definition
 from loamline.plans import gating, loading
 from loamline.schemas import MASTER, SchemaError
 from tests.building import EVENT, SAMPLE, VISIT_DAY, Inputs, simple_blocks
-from tests.checking import assert_same_rows, query, rows_of, stored
+from tests.checking import assert_same_rows, query, rows_of, stored, stored_records
 
 WORKED_SHEET = [
     [["Bulk Density (g/cm)"], ["L1", "AAAA_001_20240709_BD", "1.12"], ["L2", "AAAA_002_2_BD", "*"]],
@@ -80,7 +80,7 @@ def load(spark, case_dir, tmp_path_factory):
         return pick
 
     def side_table(name):
-        return picker(pq.read_table(folder / f"{name}.parquet").to_pylist())
+        return picker(stored_records(folder, name))
 
     return SimpleNamespace(
         folder=folder,
@@ -189,7 +189,7 @@ def test_a_delivery_without_a_sheet_is_reported(load):
 
 def test_the_master_table_and_the_audit_hold_exactly_the_loaded_rows(load):
     expected = [tuple(row[name] for name in MASTER) for row in load.all_rows]
-    assert_same_rows(stored(load.folder, "soil_chemistry"), expected)
+    assert_same_rows(stored(load.folder, "soil_chemistry", *MASTER), expected)
     assert stored(load.folder, "audit", "status").count(("appended",)) == len(expected)
     ((run_id, logged_at),) = set(stored(load.folder, "audit", "run_id", "logged_at"))
     assert run_id and logged_at

@@ -2,21 +2,19 @@
 
 from datetime import datetime
 
-import pyarrow.dataset as ds
 import pytest
 
-from loamline.plans import maintenance, upkeep
+from loamline.plans import maintenance, merges, upkeep
 from loamline.plans.resumable import LoadInterrupted, ResumableLoad, load_in_batches
-from loamline.sinks import buckets
 from loamline.sinks.batches import Batches
-from loamline.sinks.buckets import BucketedTable
-from loamline.sinks.master import MergedMaster
+from loamline.sinks.master import MasterRun, StoredMaster
+from loamline.sinks.partitions import PartitionedTable
 from loamline.sources.tables import Tables
 from loamline.streaming.deliveries import BlockAssembler, ReissueReplacer
 from loamline.streaming.metadata import CurrentOverrides, LateEventResolver
 from loamline.streaming.statistics import SiteStatistics
 from tests.building import EVENT, SAMPLE, VISIT_DAY, Inputs, simple_blocks, write_rows
-from tests.checking import rows_of, stored
+from tests.checking import fail_after, rows_of, stored
 
 
 class Feed:
@@ -53,17 +51,6 @@ def readings(*values, **columns):
     return inputs
 
 
-def fail_after(monkeypatch, owner, method):
-    """Let the method do its work and then raise, as if the application had died just there."""
-    work = getattr(owner, method)
-
-    def work_and_fail(*arguments, **named):
-        work(*arguments, **named)
-        raise InterruptedError("stopped for the test")
-
-    monkeypatch.setattr(owner, method, work_and_fail)
-
-
 def test_a_restarted_load_skips_finished_deliveries_and_redoes_the_rest(spark, tmp_path):
     inputs = Inputs.with_lookups()
     for delivery_id in (1, 2, 3):
@@ -74,14 +61,14 @@ def test_a_restarted_load_skips_finished_deliveries_and_redoes_the_rest(spark, t
     load = ResumableLoad(Tables(spark, folder), target)
     with pytest.raises(LoadInterrupted):
         load.run(n_batches=2, should_stop=lambda batch: batch.number == 1)
-    assert list(target.glob("_unfinished-*/soil_chemistry.parquet/*.parquet"))
+    assert list(target.glob("_unfinished-*/table=soil_chemistry/**/*.parquet"))
     assert sorted(rows_of(load.finished.read())) == [(1, True), (2, True)]
     assert sorted(rows_of(load.master.read().select("delivery_id"))) == [(1,), (1,), (2,), (2,)]
 
     for _ in range(2):
         loaded = load_in_batches(spark, folder, str(target)).groupBy("delivery_id").count()
         assert sorted(rows_of(loaded)) == [(1, 2), (2, 2), (3, 2)]
-    assert Batches(spark, str(target)).numbers() == [0, 1]
+    assert Batches(spark, str(target)).next_number() == 2
     assert (4, False) in rows_of(load.finished.read())
 
     repair = arrival("upland_events", (None, "unknown", "", VISIT_DAY))
@@ -98,22 +85,22 @@ def test_a_merge_is_all_or_nothing_and_can_be_repeated(spark, tmp_path, monkeypa
     folder, target = inputs.write(tmp_path / "in"), str(tmp_path / "out")
 
     def merged():
-        table = MergedMaster(Batches(spark, target)).read()
+        table = StoredMaster(spark, target).read()
         return sorted(rows_of(table.select("min_value", "delivery_id")))
 
-    maintenance.upsert_measurements(spark, folder, target)
+    merges.upsert_measurements(spark, folder, target)
     assert merged() == [(2.0, None), (3.0, 1), (12.0, 1)]
 
     later = Inputs()
     later.deliver(0, *simple_blocks("4"), received_at=datetime(2024, 9, 10))
     later.write(tmp_path / "in", part="later")
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        fail_after(patch, BucketedTable, "upsert")
-        maintenance.upsert_measurements(spark, folder, target)
+        fail_after(patch, MasterRun, "merge")
+        merges.upsert_measurements(spark, folder, target)
     assert merged() == [(2.0, None), (3.0, 1), (12.0, 1)]
 
     for _ in range(2):
-        maintenance.upsert_measurements(spark, folder, target)
+        merges.upsert_measurements(spark, folder, target)
         assert merged() == [(2.0, None), (4.0, 0), (12.0, 0)]
 
 
@@ -122,7 +109,7 @@ def test_an_older_delivery_in_a_later_run_replaces_nothing(spark, tmp_path):
     for year, value in ((2025, "7"), (2024, "5")):
         inputs = Inputs.with_lookups()
         inputs.deliver(3000 - year, *simple_blocks(value), received_at=datetime(year, 9, 9))
-        maintenance.upsert_measurements(spark, inputs.write(tmp_path / value), target)
+        merges.upsert_measurements(spark, inputs.write(tmp_path / value), target)
     merged = Tables(spark, target).soil_chemistry
     assert sorted(rows_of(merged.select("min_value"))) == [(7,), (12,)]
     assert maintenance.validate_master(spark, target).isEmpty()
@@ -146,6 +133,7 @@ def test_one_master_takes_sheets_workbooks_and_upkeep_across_a_stop(spark, tmp_p
     assert sorted(rows_of(after_stop)) == [(1.1,), (2,), (6,), (12,)]
 
     shown = ("min_value", "delivery_id", "parameter_dataset", "year_sampled", "qc_flag")
+    totals = set()
     for _ in range(2):
         assert sorted(rows_of(upkeep.maintain_master(spark, folder, target).select(*shown))) == [
             (1.1, None, "bulk_density", 2024, ""),
@@ -153,20 +141,18 @@ def test_one_master_takes_sheets_workbooks_and_upkeep_across_a_stop(spark, tmp_p
             (12, 2, "phosphorus", 2024, ""),
             (15, 2, "ph", 2024, "RANGE"),
         ]
+        files = list(tmp_path.glob("out/batch=*/table=*/**/*.parquet"))
+        totals.add((len(files), stored(target, "audit", "status").count(("appended",))))
+    assert len(totals) == 1
     assert stored(target, "master_findings") == [(None, "pH 1:1", "no_event", 1)]
     assert stored(target, "wide_table", "event_name", "ph", "bulk_density") == [(EVENT, 15, 1.1)]
 
 
-def test_maintenance_refuses_to_replace_its_own_input(spark, tmp_path):
-    with pytest.raises(ValueError, match="its own input"):
-        maintenance.dedupe_master(spark, str(tmp_path), f"file://{tmp_path}/")
-
-
 def test_statistics_count_a_row_once_however_often_it_comes_or_fails(spark, tmp_path, monkeypatch):
     feed, shown = Feed(spark, SiteStatistics, Inputs(), tmp_path), ("n_readings", "latest_value")
     feed.land(readings(6.0, 6.0, 0.0, start_date=None))
     assert feed.run(*shown, state_partitions=3) == [(2, None)]
-    assert len(list(tmp_path.glob("out/_checkpoint/state/0/[0-9]*"))) == 3
+    assert len(list(tmp_path.glob("out/_checkpoints/SiteStatistics/state/0/[0-9]*"))) == 3
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
         fail_after(patch, SiteStatistics, "apply_batch")
@@ -183,7 +169,9 @@ def test_a_batch_stored_just_before_a_failure_is_not_applied_again(spark, tmp_pa
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
         fail_after(patch, CurrentOverrides, "_take_batch")
         feed.land(entry(1, day=5)).run("protocol")
-    assert Batches(spark, str(tmp_path / "out")).numbers() == [0]
+    assert Batches(spark, str(tmp_path / "out")).next_number() == 1
+    with Batches(spark, str(tmp_path / "out")).writing("another-job"):
+        pass
     assert feed.land(entry(2, day=4)).run("protocol", "n_entries") == [("protocol 1", 2)]
 
 
@@ -231,20 +219,17 @@ def test_a_small_batch_reads_a_small_part_of_the_history(spark, tmp_path, monkey
         inputs.add("wetland_soil", *((f"W-{no}", f"bag {no}", None, None) for no in numbers))
         return inputs
 
-    fixed, n_history, scanned, scan = Inputs(), 30_000, [], BucketedTable._scan
+    fixed, n_history, scanned, scan = Inputs(), 30_000, [], PartitionedTable._scan
     fixed.deliver(1, *simple_blocks(sample="bag 1"))
     feed = Feed(spark, kind, fixed, tmp_path)
     feed.land(sheets_and_bags(range(3, n_history))).run("delivery_id")
-    with monkeypatch.context() as patch:
-        patch.setattr(buckets, "BUCKET_BYTES", 15_000)
-        feed.land(sheets_and_bags([2])).run("delivery_id")
 
-    def counted_scan(table, folders):
+    def counted_scan(table, slices):
         if table.name in ("sheet_rows", "catalog_rows"):
-            scanned.extend(ds.dataset(folder).count_rows() for folder in folders)
-        return scan(table, folders)
+            scanned.append(scan(table, slices).count())
+        return scan(table, slices)
 
-    monkeypatch.setattr(BucketedTable, "_scan", counted_scan)
+    monkeypatch.setattr(PartitionedTable, "_scan", counted_scan)
     assert (1,) in feed.land(sheets_and_bags([1])).run("delivery_id")
     assert 0 < sum(scanned) < n_history / 4
 

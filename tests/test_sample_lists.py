@@ -4,12 +4,14 @@ from datetime import datetime
 
 import pytest
 
-from loamline.plans import corrections, loading, matching
+from loamline.plans import completion, corrections, loading, matching
+from loamline.plans.repairs import repair_and_reload
+from loamline.sources.returned_lists import lists_in_folder, read_returned_lists
 from loamline.sources.sample_lists import SAMPLE_LIST, read_sample_lists, write_sample_lists
 from tests.building import EVENT, SAMPLE, Inputs, frame, simple_blocks, text_rows, xlsx
 from tests.checking import assert_same_rows, rows_of, stored
 
-HEADER = ",".join(SAMPLE_LIST)
+HEADER = ",".join([*SAMPLE_LIST, "export_id"])
 
 
 def test_every_text_survives_the_files(spark, tmp_path):
@@ -17,11 +19,14 @@ def test_every_text_survives_the_files(spark, tmp_path):
     moments = [None, datetime(2024, 3, 10, 2, 30), datetime(1950, 1, 2, 3, 4, 5, 6)]
     rows = [(n, *[text] * 5, moments[n % 3]) for n, text in enumerate(texts)] * 2
     write_sample_lists(frame(spark, rows, **SAMPLE_LIST), tmp_path / "lists")
-    assert_same_rows(read_sample_lists(spark, tmp_path / "lists"), rows)
+    assert_same_rows(read_sample_lists(spark, tmp_path / "lists").select(*SAMPLE_LIST), rows)
+    returned = read_returned_lists(lists_in_folder(spark, tmp_path / "lists"))
+    named = [(number, text, text, moment) for number, text, *_, moment in rows if text]
+    assert_same_rows(returned["delivery_id", "sample_id", "site_name", "start_date"], named)
 
 
 def test_lists_saved_by_a_spreadsheet_program_are_understood(spark, tmp_path):
-    lines = [HEADER, "1,P,L,S,E,X,7/9/2024", "2,P,L,S,E,X,7/9/2024 8:05", "3,P,L,S,E,X,"]
+    lines = [HEADER, "1,P,L,S,E,X,7/9/2024,x", "2,P,L,S,E,X,7/9/2024 8:05,x", "3,P,L,S,E,X,,x"]
     (tmp_path / "list.csv").write_bytes("\r\n".join([*lines, ""]).encode("utf-8-sig"))
     assert rows_of(read_sample_lists(spark, tmp_path).select("delivery_id", "start_date")) == [
         (1, datetime(2024, 7, 9)),
@@ -33,8 +38,8 @@ def test_lists_saved_by_a_spreadsheet_program_are_understood(spark, tmp_path):
 @pytest.mark.parametrize(
     ("content", "complaint"),
     [
-        (f"{HEADER}\n1,P,L,S,E,X,last July\n", "last July"),
-        (HEADER.replace("lab_id,sample_id", "sample_id,lab_id") + "\n1,P,S,L,E,X,\n", "list.csv"),
+        (f"{HEADER}\n1,P,L,S,E,X,last July,x\n", "last July"),
+        (HEADER.replace("lab_id,sample_id", "sample_id,lab_id") + "\n1,P,S,L,E,X,,\n", "list.csv"),
     ],
 )
 def test_a_garbled_list_fails_loudly(spark, tmp_path, content, complaint):
@@ -63,13 +68,60 @@ def test_a_list_completed_by_hand_steers_the_next_load(spark, tmp_path):
         ("ZZZZ_S02", "TBD", None),
     }
 
-    in_force = matching.export_sample_metadata(spark, folder, in_force=True)
+    in_force = matching.export_sample_metadata(spark, folder, str(tmp_path), in_force=True)
     assert sorted(rows_of(in_force.select("event_name"))) == [("G-1",), ("TBD",)]
-    exported.write_text(exported.read_text().replace(completed, unresolved))
-    corrections.import_sample_metadata(spark, folder, str(exported.parent), output_dir=folder)
+    (second,) = (tmp_path / "sample_lists-2").glob("*.csv")
+    as_shown = completed.replace("7/9/2024", "2024-07-09 00:00:00")
+    second.write_text(second.read_text().replace(as_shown, unresolved))
+    corrections.import_sample_metadata(spark, folder, str(second.parent), output_dir=folder)
     assert stored(folder, "sample_overrides") == []
 
 
+def test_a_repairs_lists_keep_typed_entries_and_take_edits_of_workbook_samples(spark, tmp_path):
+    inputs = Inputs.with_lookups()
+    roster = [["P (ppm)"], ["R1", "typed", "1"], ["R2", "unknown", "2"]]
+    inputs.deliver(1, [["pH 1:1"], ["R1", "typed", "6"]], roster)
+    inputs.pack_sheets()
+    entry = (5, 1, "typed", "SUMMIT", "TOP", "G-1", "7/9/2024", datetime(2024, 9, 9))
+    inputs.add("sample_overrides", entry)
+    folder, target = inputs.write(tmp_path / "in"), tmp_path / "out"
+    repair_and_reload(spark, folder, str(target), repair_runs=1)
+    (exported,) = target.glob("batch=1/sample_lists/*.csv")
+
+    def outcomes():
+        report = corrections.import_sample_metadata(spark, folder, str(exported.parent), folder)
+        return dict(rows_of(report.select("sample_id", "outcome")))
+
+    assert outcomes() == {"typed": "unchanged", "unknown": "unchanged"}
+    assert stored(folder, "sample_overrides") == [entry]
+    for old, new in (("TBD", "mistake"), ("mistake", "G-2")):
+        exported.write_text(exported.read_text().replace(f"unknown,{old}", f"unknown,{new}"))
+        assert outcomes() == {"typed": "unchanged", "unknown": "entry"}
+    assert max(stored(folder, "sample_overrides", "entered_at", "event_name"))[1] == "G-2"
+
+
+def test_workbooks_load_with_their_edited_lists_alone(spark, tmp_path):
+    inputs, lists = Inputs.with_lookups(), tmp_path / "lists"
+    edits = {1: "G-1,TOP,7/9/2024 14:30", 2: "G-1,TOP,mid July", 3: "NA,TOP,"}
+    for number in edits:
+        inputs.deliver(number, *simple_blocks(sample="summit"))
+    inputs.deliver(4, *simple_blocks(), profile="hand_metadata")
+    inputs.add("sample_overrides", (1, 4, SAMPLE, "X", "X", "X", None, datetime(2024, 9, 9)))
+    inputs.pack_sheets()
+    folder = inputs.write(tmp_path / "in")
+    completion.export_workbook_samples(spark, folder, str(lists))
+    for number, edit in edits.items():
+        (file,) = lists.glob(f"delivery={number}/*.csv")
+        file.write_text(file.read_text().replace("summit,TBD,summit,", f"summit,{edit}"))
+
+    loaded = completion.load_completed_workbooks(spark, folder, str(lists), str(tmp_path))
+    due = [(1, "G-1", datetime(2024, 7, 9, 14, 30), True), (4, EVENT, datetime(2024, 7, 9), False)]
+    assert_same_rows(loaded["delivery_id", "event_name", "start_date", "edited"], due * 2)
+    assert stored(tmp_path, "untaken_edits", "delivery_id", "outcome") == [(2, "bad_date")]
+    stopped = set(stored(tmp_path, "violations", "delivery_id", "gate"))
+    assert stopped == {(2, "unresolved_sample"), (3, "orphan_measurement")}
+
+
 def line(event=EVENT, date="2024-07-09T00:00:00", sample=SAMPLE):
     return ["1", "VCSS", "R1", sample, event, "AAAA_001", date]
 
@@ -99,6 +151,7 @@ def test_returned_lists_are_judged_in_the_order_of_their_return(spark_at_scale,
         returned(6, line()),
         returned(7, line(), line("late", "45482.6041666667"), kind="xlsx"),
         (8, 1, "list.csv", datetime(2024, 10, 8), b""),
+        (*returned(9)[:-1], returned(9, line("cut"))[-1].removesuffix(b":00\r\n")),
     )
     folder = inputs.write(tmp_path)
     report = corrections.import_sample_metadata(spark_at_scale, folder, output_dir=folder)
@@ -112,6 +165,7 @@ def test_returned_lists_are_judged_in_the_order_of_their_return(spark_at_scale,
         (6, "unchanged", False),
         (7, "entry", True),
         (8, "unreadable", False),
+        (9, "cut_short", False),
     ]
     assert report.where("list_id = 7").toArrow()["start_date"][0].as_py().minute == 30
     for _ in range(2):
@@ -145,4 +199,4 @@ def test_edits_and_withdrawals_reach_rows_that_are_already_loaded(spark, tmp_pat
     changes = {number: (old["event_name"], new["event_name"]) for number, old, new in logged}
     assert changes == {1: ("typed", "second"), 2: ("typed", EVENT), 3: ("typed", "typed")}
     assert stored(target / "batch=1", "refused_corrections", "list_id") == [(4,)]
-    assert stored(target / "batch=3", "corrections") == []
+    assert len(stored(target, "corrections")) == len(logged)

@@ -1,14 +1,20 @@
 """Reading xlsx files. The damaged files are made up for the tests."""
 
+import io
 import math
+import tracemalloc
+import zipfile
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from loamline.definitions import definition
 from loamline.plans import extraction, loading
+from loamline.sources import workbooks
+from loamline.sources.tables import Tables
 from loamline.sources.xlsx import Workbook, number_text
 from loamline.streaming.deliveries import stream_load_workbooks
 from tests.building import SAMPLE, Inputs, simple_blocks, text_rows, xlsx, zipped
@@ -26,7 +32,7 @@ BAD_FILES = {
 
 
 def cells_of(row_xml, shared_strings=()):
-    return dict(Workbook(xlsx({"Data": row_xml}, shared_strings)).rows("Data"))
+    return dict(Workbook(io.BytesIO(xlsx({"Data": row_xml}, shared_strings))).rows("Data"))
 
 
 @pytest.fixture(scope="module")
@@ -148,8 +154,16 @@ def test_a_drop_folder_is_read_with_its_empty_misnamed_and_repeated_files(spark,
     }
 
 
-def test_every_dropped_file_is_matched_by_name_and_accounted_for(spark_at_scale, tmp_path):
-    inputs, drop = Inputs.with_lookups(), tmp_path / "drop 100%"
+def mounted(spark, folder):
+    """The folder's address on a file system that only Hadoop knows."""
+    table = f"mount{abs(hash(folder))}"
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{table}.link./top", folder.as_uri())
+    return f"viewfs://{table}/top"
+
+
+@pytest.mark.parametrize("reach", [lambda spark, folder: folder, mounted], ids=["file", "viewfs"])
+def test_every_dropped_file_is_matched_by_name_and_accounted_for(spark_at_scale, tmp_path, reach):
+    inputs, drop = Inputs.with_lookups(), tmp_path / "drop [100%]"
     names = ["July.xlsx", "_b.xlsx", ".c.XLSX", "twice.xlsx", "sent twice.xlsx", "blank.xlsx"]
     for number, name in enumerate(names):
         sample = "unknown" if number == 2 else SAMPLE
@@ -157,7 +171,7 @@ def test_every_dropped_file_is_matched_by_name_and_accounted_for(spark_at_scale,
     inputs.register(9, file_name="Twice.xlsx")
     inputs.pack_sheets()
     good, _, stopped, *_ = (row["file_bytes"] for row in inputs.rows.pop("workbooks"))
-    bomb = xlsx({"Data": " " * 70_000_000})
+    swollen = xlsx({"Data": " " * 70_000_000})
     files = {
         "a/b/JULY.XLSX": (good, 1, 0, "loaded", 2),
         "_b.xlsx": (good, 1, 1, "loaded", 2),
@@ -168,7 +182,7 @@ def test_every_dropped_file_is_matched_by_name_and_accounted_for(spark_at_scale,
         "blank.xlsx": (xlsx({"Data": ""}), 1, 5, "missing_sheet", 0),
         "July .xlsx": (good, 0, None, "unregistered", 0),
         "0.xlsx": (good, 0, None, "unregistered", 0),
-        "bomb.xlsx": (bomb, 0, None, "unreadable", 0),
+        "swollen.xlsx": (swollen, 0, None, "unregistered", 0),
         "notes.txt.gz": (b"no workbook", 0, None, "unreadable", 0),
     }
     for path, (content, *_) in files.items():
@@ -176,8 +190,57 @@ def test_every_dropped_file_is_matched_by_name_and_accounted_for(spark_at_scale,
         (drop / path).write_bytes(content)
 
     folder = inputs.write(tmp_path / "in")
-    report = loading.load_drop_folder(spark_at_scale, folder, str(drop), str(tmp_path))
+    drop_dir = f"{reach(spark_at_scale, tmp_path)}/{drop.name}"
+    report = loading.load_drop_folder(spark_at_scale, folder, drop_dir, str(tmp_path))
     assert_same_rows(report, [(path, *due) for path, (_, *due) in files.items()])
     assert len(stored(tmp_path, "soil_chemistry")) == 4
     quarantined = dict(stored(tmp_path, "unusable_files", "path", "file_bytes"))
     assert quarantined == {path: file[0] for path, file in list(files.items())[3:]}
+
+
+def test_no_status_depends_on_a_files_size(spark, tmp_path):
+    inputs, drop = Inputs(), tmp_path / "drop"
+    inputs.register(1)
+    drop.mkdir()
+    # A zip archive may have anything ahead of it: here a hole of 3 GiB, which takes no disk.
+    with open(drop / "1.xlsx", "wb") as file, zipfile.ZipFile(io.BytesIO(GOOD_FILE)) as good:
+        file.seek(3 * 2**30)
+        with zipfile.ZipFile(file, "w", zipfile.ZIP_DEFLATED) as archive:
+            archive.writestr("xl/media/blank.bmp", bytes(70_000_000))
+            for name in good.namelist():
+                archive.writestr(name, good.read(name))
+    decoded = extraction.decode_files(Tables(spark, inputs.write(tmp_path / "in")), str(drop))
+    assert rows_of(decoded.files.selectExpr("status", "n_bytes > 3e9")) == [("ok", True)]
+    assert rows_of(decoded.rows) == [(1, 4, [None, "NA"])]
+
+
+def test_a_huge_sheet_leaves_its_task_in_small_batches():
+    n_rows, filler = 20_000, "x" * 5000
+    rows = "".join(f'<row><c t="s"><v>{no * 7 % n_rows}</v></c></row>' for no in range(n_rows))
+    texts = [f"<t>{no} {filler}</t>" for no in range(n_rows)]
+    content = xlsx({"Data": " " * 100_000_000 + rows}, texts)
+    file = pa.record_batch({"delivery_id": [1], "file_bytes": [content], "sheet_name": ["Data"]})
+    tracemalloc.start()
+    try:
+        for batch in workbooks._decode_files(None, [file]):
+            (first,), (last,) = batch[:1].to_pylist(), batch[-1:].to_pylist()
+            assert first["cells"] == [f"{(first['row_no'] - 1) * 7 % n_rows} {filler}"]
+            assert batch.nbytes < 5 * 2**20
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert (last["status"], last["n_rows"]) == ("ok", n_rows)
+    assert peak < 20 * 2**20
+
+
+def test_a_failing_disk_is_not_taken_for_a_damaged_file():
+    class FailingDisk(io.BytesIO):
+        def open(self, path):
+            return self
+
+        def read(self, size=None):
+            raise OSError("made up for the test")
+
+    file = {"path": "1.xlsx", "n_bytes": len(GOOD_FILE), "sheet_name": "Data"}
+    with pytest.raises((OSError, zipfile.BadZipFile)):
+        list(workbooks._decode_file(file, FailingDisk(GOOD_FILE)))
