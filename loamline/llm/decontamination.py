@@ -8,6 +8,9 @@ as the partition's smallest item.
 If a document holds a share t of an item's shingles, the item's minimum under a permutation lies in
 the document with chance t, and is then also the minimum of its segment with a chance of at least
 1 / (1 + SEGMENT_RATIO). That holds however long the document and however scattered the shingles.
+
+An item shorter than a shingle is its own only shingle, and so its own minimum. Each such length is
+a partition too, which meets the document's windows of that many words.
 """
 
 from __future__ import annotations
@@ -15,11 +18,12 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial
 from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,14 +37,15 @@ SEGMENT_RATIO = 4
 # An item is verified in a document with which it shares at least this many minima.
 MIN_VOTES = 2
 
-# The most item text whose index, about ten times as large, is sent to the tasks at a time.
-SHARD_BYTES = 4 * 2**20
-_ITEM_BYTES = 100
+# The filter that all tasks get has at most this many cells of four bytes, whatever the benchmark.
+MAX_FILTER_CELLS = 2**22
 
-# A text is padded to whole segments while they are hashed.
-_LONGEST_HASHED_SEGMENT = 32
+# Scripts that put no spaces between words. Each of their characters counts as a word.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
 
-_LEAKS = "doc_id bigint, item_id bigint, n_shingles bigint, n_found bigint"
+# A *key* stands for a partition, a permutation and a minimum.
+_ITEMS = "item_no bigint, width int, length bigint, shingles array<bigint>, keys array<bigint>"
+_SKETCHES = "doc_id bigint, shingles array<bigint>, keys array<bigint>"
 
 
 def find_leaks(
@@ -54,26 +59,34 @@ def find_leaks(
 
     ``benchmark`` has ``item_id`` and ``text``. Words are compared in lower case and without the
     punctuation around them. The search misses a leak with at most ``miss_chance``, and what it
-    finds is verified on all shingles of both texts. The corpus is never shuffled: it is read once
-    for each shard of at most ``SHARD_BYTES`` of items.
+    finds is verified on all shingles of both texts. The corpus is hashed once and never shuffled.
+    Its minima are joined to the items'; a Bloom filter of bounded size spares the join most of
+    those that no item has, and hides none that one has.
 
     Returns per leak ``doc_id``, ``item_id``, the item's ``n_shingles``, ``n_found`` of them and
-    their share as ``containment``. A null text, or one of fewer than ``shingle_words`` words, has
-    no shingles and matches nothing; a very long one is searched whole. Repeated items count once
-    and a null ``item_id`` is reported as null. The package's docstring covers null and repeated
-    ``doc_id``, other columns and empty tables.
+    their share as ``containment``; a share of exactly ``min_percent`` is a leak. An item of fewer
+    than ``shingle_words`` words leaks wherever it stands whole. A null or wordless text matches
+    nothing, and a very long one is searched whole. Repeated items count once and a null ``item_id``
+    is reported as null. The package's docstring covers null and repeated ``doc_id``, other columns
+    and empty tables.
     """
     if shingle_words < 1 or not 0 < min_percent <= 100 or not 0 < miss_chance < 1:
         raise ValueError("shingle_words, min_percent or miss_chance is out of range")
-    corpus = texts_of(docs)
     n_permutations = _permutations_needed(min_percent / 100 / (1 + SEGMENT_RATIO), miss_chance)
-
-    def search(items: pa.Table) -> DataFrame:
-        index = _Index.of(items, shingle_words, min_percent, n_permutations)
-        return store(arrays.map_texts(corpus, index.search, _LEAKS))
-
-    leaks = reduce(DataFrame.unionByName, map(search, _shards(benchmark)))
-    return leaks.withColumn("containment", F.expr("n_found / n_shingles"))
+    distinct = benchmark.selectExpr("bigint(item_id) AS item_id", "text").dropna(subset="text")
+    numbered = store(distinct.distinct().withColumn("item_no", F.monotonically_increasing_id()))
+    sketch_items = partial(_sketch_items, shingle_words, n_permutations)
+    items = store(arrays.map_texts(numbered, sketch_items, _ITEMS))
+    sketcher = _Sketcher.matching(items, shingle_words, n_permutations)
+    sketches = store(arrays.map_texts(texts_of(docs), sketcher.sketch, _SKETCHES))
+
+    leaks = (
+        _verified(_candidates(sketches, items), sketches, items)
+        .where(100 * F.col("n_found") >= min_percent * F.col("n_shingles"))
+        .join(numbered.select("item_no", "item_id"), "item_no")
+        .select("doc_id", "item_id", "n_shingles", "n_found")
+    )
+    return store(leaks).withColumn("containment", F.expr("n_found / n_shingles"))
 
 
 def without_leaks(
@@ -96,130 +109,180 @@ def _permutations_needed(hit_chance: float, miss_chance: float) -> int:
     return next(trials for trials in count(MIN_VOTES) if too_few(trials) <= miss_chance)
 
 
-def _shards(benchmark: DataFrame) -> Iterator[pa.Table]:
-    """The distinct items in tables that, but for their longest item, fit ``SHARD_BYTES``."""
-    items = benchmark.selectExpr("cast(item_id AS bigint)", "text").where("text IS NOT NULL")
-    items = store(items.distinct())
-    size = F.octet_length("text") + _ITEM_BYTES
-    n_shards = 1
-    while True:
-        shard = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_shards))
-        sizes = items.groupBy(shard).agg((F.sum(size) - F.max(size)).alias("size"))
-        largest = sizes.agg(F.max("size")).first()[0] or 0
-        if largest <= SHARD_BYTES:
-            return (items.where(shard == number).toArrow() for number in range(n_shards))
-        n_shards = math.ceil(1.1 * n_shards * largest / SHARD_BYTES)
+def _candidates(sketches: DataFrame, items: DataFrame) -> DataFrame:
+    """The ``doc_id`` and ``item_no`` that share enough keys."""
+    needed = F.least(F.size("keys"), F.lit(MIN_VOTES)).alias("needed")
+    return (
+        sketches.select("doc_id", F.explode(F.array_distinct("keys")).alias("key"))
+        .join(items.select("item_no", needed, F.explode("keys").alias("key")), "key")
+        .groupBy("doc_id", "item_no", "needed")
+        .count()
+        .where("count >= needed")
+        .select("doc_id", "item_no")
+    )
+
+
+def _verified(candidates: DataFrame, sketches: DataFrame, items: DataFrame) -> DataFrame:
+    """Each candidate with the item's ``n_shingles`` and the ``n_found`` in the document."""
+    shingle = F.explode(F.array_distinct("shingles")).alias("shingle")
+    held = sketches.select("doc_id", shingle, F.lit(True).alias("is_held"))
+    return (
+        candidates.join(items, "item_no")
+        .select("doc_id", "item_no", shingle)
+        .join(held, ["doc_id", "shingle"], "left")
+        .groupBy("doc_id", "item_no")
+        .agg(F.count("*").alias("n_shingles"), F.count("is_held").alias("n_found"))
+    )
+
+
+def _terms(texts: pa.Array) -> Words:
+    words = Words.of(texts)
+    if pc.any(pc.match_substring_regex(words.vocabulary, _UNSPACED)).as_py():
+        words = Words.of(pc.replace_substring_regex(texts, _UNSPACED, r" \0 "))
+    return words.terms()
+
+
+def _labels(length: np.ndarray | int, n_permutations: int) -> np.ndarray:
+    """What is added to the minimum of each permutation to give its key in a partition."""
+    return arrays.scramble(length * n_permutations + np.arange(n_permutations))
+
+
+def _sketch_items(shingle_words: int, n_permutations: int, items: pa.RecordBatch) -> pa.RecordBatch:
+    """The items with words: their shingles, of ``width`` words, and the segment ``length`` met."""
+    terms = _terms(items["text"])
+    in_order, bounds = terms.shingles(shingle_words, keep_short=True)
+    sets = [arrays.distinct(in_order[start:end]) for start, end in pairwise(bounds) if start < end]
+    sizes = np.array([len(each) for each in sets], np.int64)
+    shingles, bounds = np.concatenate([in_order[:0], *sets]), arrays.bounds_of(sizes)
+    images = permuted(shingles, n_permutations)
+    minima = np.column_stack([np.minimum.reduceat(image, bounds[:-1]) for image in images])
+    lengths = SEGMENT_RATIO << np.log2(sizes).astype(np.int64)
+    keys = minima + _labels(lengths[:, None], n_permutations)
+    widths = np.minimum(terms.counts[terms.counts > 0], shingle_words).astype(np.int32)
+    whole = arrays.as_lists(shingles.view(np.int64), bounds)
+    sketched = arrays.as_lists(keys.ravel().view(np.int64), np.arange(len(bounds)) * n_permutations)
+    return pa.record_batch(
+        {
+            "item_no": items["item_no"].filter(terms.counts > 0),
+            "width": widths,
+            "length": pa.array(lengths, mask=widths < shingle_words),
+            "shingles": whole,
+            "keys": pc.if_else(widths < shingle_words, whole, sketched),
+        }
+    )
 
 
 @dataclass(frozen=True)
-class _Partition:
-    """The minima of the items of one size, as ascending ``keys`` with the item of each.
+class _Filter:
+    """A Bloom filter on the low 32 bits of hashes, which sets three bits of one cell for each."""
 
-    ``may_hold`` is a table of the minima's low bits, which spares most of the binary searches.
-    """
+    cells: np.ndarray
 
-    keys: np.ndarray
-    item_nos: np.ndarray
-    may_hold: np.ndarray
+    _CELLS_PER_VALUE = 4
+    _MULTIPLIER = 0x61C88647
+    _SHIFTS = (0, 5, 10)
 
     @classmethod
-    def of(cls, minima: np.ndarray, item_nos: np.ndarray) -> _Partition:
-        keys = (np.arange(minima.shape[1]) << 32 | minima).ravel()
-        order = np.argsort(keys)
-        may_hold = np.zeros(min(2**24, 64 << len(keys).bit_length()), bool)
-        may_hold[minima & (len(may_hold) - 1)] = True
-        return cls(keys[order], item_nos[order // minima.shape[1]].astype(np.int32), may_hold)
-
-    def hits(self, minima: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The segment and the item of every minimum that they share."""
-        places = np.flatnonzero(self.may_hold.take(minima & (len(self.may_hold) - 1)))
-        segments, permutations = np.divmod(places, minima.shape[1])
-        keys = permutations << 32 | minima[segments, permutations]
-        firsts = np.searchsorted(self.keys, keys)
-        sizes = np.searchsorted(self.keys, keys, "right") - firsts
-        return np.repeat(segments, sizes), self.item_nos[arrays.ranges(firsts, sizes)]
+    def of(cls, hashes: DataFrame, n_hashes: int) -> _Filter:
+        n_cells = min(2 << (cls._CELLS_PER_VALUE * n_hashes // 2).bit_length(), MAX_FILTER_CELLS)
+        cell = f"((value & {2**32 - 1}) * {cls._MULTIPLIER} & {2**32 - 1}) div {2**32 // n_cells}"
+        bits = " | ".join(f"shiftleft(1L, int((value >> {by}) & 31))" for by in cls._SHIFTS)
+        filled = hashes.toDF("value").groupBy(F.expr(cell)).agg(F.bit_or(F.expr(bits))).toArrow()
+        cells = np.zeros(n_cells, np.uint32)
+        cells[arrays.as_numpy(filled[0])] = arrays.as_numpy(filled[1])
+        return cls(cells)
+
+    def passing(self, values: np.ndarray) -> np.ndarray:
+        """The places of the 32-bit values that may have been put in."""
+        mixed = values * np.uint32(self._MULTIPLIER)
+        cells = self.cells.take(mixed >> np.uint32(33 - len(self.cells).bit_length()))
+        places = np.flatnonzero(cells >> (values & 31) & 1)
+        for shift in self._SHIFTS[1:]:
+            places = places[cells[places] >> (values[places] >> shift & 31) & 1 == 1]
+        return places
 
 
 @dataclass(frozen=True)
-class _Index:
-    """Some items' distinct shingles, and their partitions by the length of segment they meet."""
+class _Sketcher:
+    """Sketches documents for the partitions that a benchmark has: ``lengths`` and short widths."""
 
-    item_ids: pa.Array
-    shingles: np.ndarray
-    bounds: np.ndarray
-    partitions: dict[int, _Partition]
+    known: _Filter
+    lengths: list[int]
+    short_widths: list[int]
     shingle_words: int
-    min_percent: int
     n_permutations: int
 
     @classmethod
-    def of(
-        cls, items: pa.Table, shingle_words: int, min_percent: int, n_permutations: int
-    ) -> _Index:
-        in_order, bounds = Words.of(items["text"].combine_chunks()).terms().shingles(shingle_words)
-        sets = [arrays.distinct(in_order[start:end]) for start, end in pairwise(bounds)]
-        sizes = np.array([len(each) for each in sets], np.int64)
-        ids, sizes = items["item_id"].combine_chunks().filter(sizes > 0), sizes[sizes > 0]
-        shingles, bounds = np.concatenate([in_order[:0], *sets]), arrays.bounds_of(sizes)
-        images = permuted(shingles, n_permutations)
-        minima = np.column_stack([np.minimum.reduceat(image, bounds[:-1]) for image in images])
-        lengths = SEGMENT_RATIO << np.log2(sizes).astype(np.int64)
-        partitions = {
-            length: _Partition.of(minima[lengths == length], np.flatnonzero(lengths == length))
-            for length in set(lengths.tolist())
-        }
-        return cls(ids, shingles, bounds, partitions, shingle_words, min_percent, n_permutations)
-
-    def search(self, docs: pa.RecordBatch) -> pa.RecordBatch:
-        shingles, bounds = Words.of(docs["text"]).terms().shingles(self.shingle_words)
-        doc_nos, item_nos = self._candidates(shingles, bounds)
-        firsts = self.bounds[item_nos]
-        sizes = self.bounds[item_nos + 1] - firsts
-        n_found = np.zeros(len(sizes), np.int64)
-        for start, end in pairwise(arrays.run_bounds(doc_nos)):
-            held = np.sort(shingles[bounds[doc_nos[start]] : bounds[doc_nos[start] + 1]])
-            sought = self.shingles[arrays.ranges(firsts[start:end], sizes[start:end])]
-            by_item = arrays.bounds_of(sizes[start:end])
-            n_found[start:end] = arrays.part_sums(arrays.is_among(sought, held), by_item)
-        verified = {
-            "doc_id": docs["doc_id"].take(doc_nos),
-            "item_id": self.item_ids.take(item_nos),
-            "n_shingles": sizes,
-            "n_found": n_found,
-        }
-        return pa.record_batch(verified).filter(100 * n_found >= self.min_percent * sizes)
+    def matching(cls, items: DataFrame, shingle_words: int, n_permutations: int) -> _Sketcher:
+        hashes = F.concat("shingles", "keys")
+        lengths, short_widths, n_hashes = items.agg(
+            F.collect_set("length"),
+            F.collect_set(F.when(F.isnull("length"), F.col("width"))),
+            F.sum(F.size(hashes)),
+        ).first()
+        known = _Filter.of(items.select(F.explode(hashes)), n_hashes or 0)
+        return cls(known, lengths, short_widths, shingle_words, n_permutations)
+
+    def sketch(self, docs: pa.RecordBatch) -> pa.RecordBatch:
+        """The documents that may share a key with an item: those keys, and all such shingles."""
+        terms = _terms(docs["text"])
+        shingles, bounds = terms.shingles(self.shingle_words)
+        short = [self._known_shingles(*terms.shingles(width)) for width in self.short_widths]
+        keys = [*short, *self._known_keys(shingles, bounds)]
+        held = [*short, self._known_shingles(shingles, bounds)]
+        sketches = pa.record_batch(
+            {
+                "doc_id": docs["doc_id"],
+                "shingles": _by_document(held, len(docs)),
+                "keys": _by_document(keys, len(docs)),
+            }
+        )
+        return sketches.filter(pc.greater(pc.list_value_length(sketches["keys"]), 0))
 
-    def _candidates(
+    def _known_shingles(
         self, shingles: np.ndarray, bounds: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The documents, ascending, and the items that share enough minima."""
-        votes = [np.empty(0, np.int64)]
+        places = self.known.passing(shingles.astype(np.uint32))
+        return np.searchsorted(bounds, places, "right") - 1, shingles[places]
+
+    def _known_keys(
+        self, shingles: np.ndarray, bounds: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for length, doc_nos, minima in self._segments(shingles, bounds):
-            if length in self.partitions:
-                segments, item_nos = self.partitions[length].hits(minima)
-                votes.append(doc_nos[segments] << 32 | item_nos)
-        pairs, n_votes = np.unique(np.concatenate(votes), return_counts=True)
-        return np.divmod(pairs[n_votes >= MIN_VOTES], 2**32)
+            if length in self.lengths:
+                labels = _labels(length, self.n_permutations)
+                places = self.known.passing((minima + labels.astype(np.uint32)).ravel())
+                segments, permutations = np.divmod(places, self.n_permutations)
+                yield doc_nos[segments], minima[segments, permutations] + labels[permutations]
 
     def _segments(
         self, shingles: np.ndarray, bounds: np.ndarray
     ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For each length of segment: the document and the minima of every segment.
 
-        Only the shortest are hashed. A longer one takes the minima of its two halves.
+        Only the shortest are hashed, for which texts are padded to whole segments. A longer one
+        takes the minima of its two halves.
         """
-        if not self.partitions:
+        if not self.lengths:
             return
-        length = min(*self.partitions, _LONGEST_HASHED_SEGMENT)
+        length = min(*self.lengths, 8 * SEGMENT_RATIO)
         per_doc = -(-np.diff(bounds) // length)
         doc_nos = arrays.part_numbers(arrays.bounds_of(per_doc))
         offsets = arrays.ranges(np.zeros_like(per_doc), per_doc) * length
         places = bounds[doc_nos] + offsets + np.arange(length)[:, None]
         grid = shingles[np.minimum(places, bounds[doc_nos + 1] - 1)]
         minima = np.column_stack([each.min(axis=0) for each in permuted(grid, self.n_permutations)])
-        while length <= max(self.partitions):
+        while length <= max(self.lengths):
             yield length, doc_nos, minima
             firsts = np.flatnonzero(offsets % (2 * length) == 0)
             doc_nos, offsets = doc_nos[firsts], offsets[firsts]
             has_second = offsets + length < np.diff(bounds)[doc_nos]
             minima, length = np.minimum(minima[firsts], minima[firsts + has_second]), 2 * length
+
+
+def _by_document(found: list[tuple[np.ndarray, np.ndarray]], n_docs: int) -> pa.Array:
+    """A list of hashes for each document, from pairs of arrays of documents and of hashes."""
+    nothing = np.empty(0, np.intp), np.empty(0, np.uint64)
+    doc_nos, hashes = map(np.concatenate, zip(nothing, *found))
+    bounds = arrays.bounds_of(np.bincount(doc_nos, minlength=n_docs))
+    return arrays.as_lists(hashes[np.argsort(doc_nos)].view(np.int64), bounds)

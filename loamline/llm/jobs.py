@@ -78,7 +78,10 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for each document whether it holds benchmark items, and which."""
+    """Tell for each document whether it holds benchmark items, and which.
+
+    The ``closest_item`` is the one most fully contained, and of tied ones that of the smallest ID.
+    """
     docs = one_per_id(read_table(spark, data_dir, "documents"))
     leaks = find_leaks(docs, read_table(spark, data_dir, "benchmark"))
     by_document = leaks.groupBy("doc_id").agg(

@@ -6,13 +6,14 @@ import pytest
 
 from loamline.llm import decontamination
 from loamline.llm.decontamination import find_leaks
+from loamline.llm.jobs import benchmark_leaks
 from tests.checking import assert_same_rows
 from tests.llm.texts import documents, edited, items, rare_words, windows_of
 
 
-@pytest.mark.parametrize("shard_bytes", [2**20, 6000], ids=["one shard", "several shards"])
-def test_it_equals_comparing_all_pairs(spark, monkeypatch, shard_bytes):
-    monkeypatch.setattr(decontamination, "SHARD_BYTES", shard_bytes)
+@pytest.mark.parametrize("n_cells", [2**20, 2], ids=["sharp filter", "saturated filter"])
+def test_it_equals_comparing_all_pairs(spark, monkeypatch, n_cells):
+    monkeypatch.setattr(decontamination, "MAX_FILTER_CELLS", n_cells)
     rng = random.Random(1)
     tests = [rare_words(rng, size) for size in (5, 6, 9, 14, 20, 35, 36, 60, 150, 400) * 2]
     docs = []
@@ -35,11 +36,27 @@ def test_it_equals_comparing_all_pairs(spark, monkeypatch, shard_bytes):
 
 def test_case_and_punctuation_hide_nothing_and_odd_items_do_no_harm(spark):
     question = "What is the capital of the old country today?"
-    odd = [(1, question), (1, question), (None, question), (2, None), (3, ""), (4, "the capital")]
+    odd = [(1, question), (1, question), (None, question), (2, None), (3, ""), (4, "?!")]
     texts = ["Q: WHAT is - the “capital” of the old country", "What is the capital of the old"]
     leaks = find_leaks(documents(spark, texts), items(spark, odd))
     assert_same_rows(leaks, [(0, 1, 5, 4, 0.8), (0, None, 5, 4, 0.8)])
 
 
+def test_items_shorter_than_a_shingle_are_found_whole(spark):
+    short = ["Who wrote this book?", "wrote this", "Zanzibar"]
+    short += ["中国的首都是哪里？", "首都"]
+    texts = ["So, who wrote this book", "who wrote this other book", "zanzibar!", "Zanzibari"]
+    texts += ["请问中国的首都是哪里呢"]
+    leaks = find_leaks(documents(spark, texts), items(spark, enumerate(short)))
+    due = [(0, 0, 1), (0, 1, 1), (1, 1, 1), (2, 2, 1), (4, 3, 4), (4, 4, 1)]
+    assert_same_rows(leaks, [(*leak, leak[-1], 1.0) for leak in due])
+
+
+def test_of_equally_contained_items_the_smallest_id_is_the_closest(spark, tmp_path):
+    documents(spark, ["one two three"]).write.parquet(str(tmp_path / "documents.parquet"))
+    items(spark, [(9, "one"), (4, "three")]).write.parquet(str(tmp_path / "benchmark.parquet"))
+    assert_same_rows(benchmark_leaks(spark, str(tmp_path)), [(0, True, 2, 1.0, 4)])
+
+
 def test_an_empty_benchmark_leaks_nowhere(spark):
     assert find_leaks(documents(spark, ["one two three four five"]), items(spark, [])).isEmpty()
