@@ -25,8 +25,7 @@ class Crf:
         cls, features: np.ndarray, bounds: np.ndarray, labels: np.ndarray, n_labels: int
     ) -> Crf:
         """The most likely field under a standard normal prior. Without rows all weights are 0."""
-        steps = _later_rows_by_position(bounds)
-        later = np.concatenate([np.empty(0, np.intp), *steps])
+        later = np.setdiff1d(np.arange(len(labels)), bounds)
         truth = np.eye(n_labels)[labels]
         observed = np.vstack([features.T @ truth, truth[later - 1].T @ truth[later]]).ravel()
 
@@ -34,7 +33,7 @@ class Crf:
             return cls(*np.split(point.reshape(-1, n_labels), [features.shape[1]]))
 
         def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-            log_partition, expected = unpack(point)._expectations(features, bounds, steps)
+            log_partition, expected = unpack(point)._expectations(features, bounds, later)
             loss = log_partition - observed @ point + point @ point / 2
             return loss, expected - observed + point
 
@@ -55,26 +54,42 @@ class Crf:
         return labels
 
     def _expectations(
-        self, features: np.ndarray, bounds: np.ndarray, steps: list[np.ndarray]
+        self, features: np.ndarray, bounds: np.ndarray, later: np.ndarray
     ) -> tuple[float, np.ndarray]:
-        """The summed log partition and the expected feature counts, by scaled forward-backward."""
+        """The summed log partition and the expected feature counts, by scaled forward-backward.
+
+        Each row is a matrix from the label before it to its own. That of a sequence's first row,
+        unlike the ``later`` ones, forgets the label before, so the sequences can be chained.
+        """
         scores = features @ self.weights
         peaks = scores.max(axis=1, keepdims=True)
-        forward, moves = np.exp(scores - peaks), np.exp(self.transitions)
-        fit = forward.copy()
-        scale = forward.sum(axis=1, keepdims=True)
-        forward /= scale
-        for rows in steps:
-            reached = forward[rows - 1] @ moves * fit[rows]
-            scale[rows] = reached.sum(axis=1, keepdims=True)
-            forward[rows] = reached / scale[rows]
-        backward, moves_made = np.ones_like(forward), np.zeros_like(moves)
-        for rows in reversed(steps):
-            onward = backward[rows] * fit[rows] / scale[rows]
-            backward[rows - 1] = onward @ moves.T
-            moves_made += forward[rows - 1].T @ onward * moves
-        expected = np.vstack([features.T @ (forward * backward), moves_made])
-        return float(np.log(scale).sum() + peaks.sum()), expected.ravel()
+        steps = np.repeat(np.exp(scores - peaks).T[None], len(self.transitions), axis=0)
+        steps[..., later] *= np.exp(self.transitions)[..., None]
+        longest = np.diff(bounds).max(initial=0)
+        forward = _scaled(_running_products(steps, longest).sum(axis=0))
+        onward = np.roll(steps, -1, axis=2).transpose(1, 0, 2)[..., ::-1]
+        backward = _running_products(onward, longest).sum(axis=0)[:, ::-1]
+        reached = np.roll(forward, 1, axis=1)[:, None] * steps
+        moves = _scaled(reached * backward)
+        expected = np.vstack([(moves.sum(axis=0) @ features).T, moves[..., later].sum(axis=2)])
+        return float(np.log(reached.sum(axis=(0, 1))).sum() + peaks.sum()), expected.ravel()
+
+
+def _running_products(matrices: np.ndarray, reach: int) -> np.ndarray:
+    """Along the last axis, the scaled product of ``reach`` or more matrices up to each.
+
+    The reach doubles with every step, so the longest sequence takes few of them.
+    """
+    products, span = matrices.copy(), 1
+    while span < reach:
+        longer = np.einsum("ijn,jkn->ikn", products[..., :-span], products[..., span:])
+        products[..., span:], span = _scaled(longer), 2 * span
+    return products
+
+
+def _scaled(values: np.ndarray) -> np.ndarray:
+    """The values with a sum of 1 at each place of the last axis."""
+    return values / values.sum(axis=tuple(range(values.ndim - 1)))
 
 
 def _later_rows_by_position(bounds: np.ndarray) -> list[np.ndarray]:

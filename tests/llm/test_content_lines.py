@@ -5,9 +5,10 @@ from collections import Counter
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from loamline.llm.content_lines import fit_line_model, label_lines
+from loamline.llm.content_lines import CONTENT, _Lines, fit_line_model, label_lines
 from loamline.llm.crf import Crf
 from tests.llm.texts import by_id, column, documents, junk, labels, prose, windows_of, words_of
 
@@ -86,3 +87,15 @@ def test_unseen_boilerplate_is_marked_and_its_share_decides(spark):
     assert column(result, "boilerplate_lines") == [[0, 6], [1, 2, 3, 4], []]
     assert result[0]["content_share"] == pytest.approx(112 / 118)
     assert column(result, "kept") == [True, False, True]
+
+    halved = f"{prose(rng)}\n{' '.join(junk(rng).split()[:112])}"
+    mixed = ["\n".join(rng.sample("\n".join(unseen).split("\n"), 6)) for _ in range(30)]
+    result = by_id(label_lines(documents(spark, [halved, *mixed]), model))
+    assert (result[0]["content_share"], result[0]["kept"]) == (0.5, True)
+    for text, row in zip([halved, *mixed], result.values()):
+        scores = path_scores(model, _Lines.of(pa.array([text])).features())
+        sizes = [len(words_of(line)) for line in text.split("\n") if words_of(line)]
+        path = max(scores, key=scores.get)
+        share = sum(size for size, label in zip(sizes, path) if label == CONTENT) / sum(sizes)
+        assert row["content_share"] == pytest.approx(share)
+        assert row["kept"] == (share >= 0.5 and not plain_counts(text)[-1])
