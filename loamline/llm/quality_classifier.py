@@ -32,6 +32,10 @@ HELD_OUT_EVERY = 4
 # The two views mostly agree, so a few held-out rows say little about how to weigh them.
 _PULL_TO_AVERAGE = 5.0
 
+# A lesson on words that no label shows cannot lower the held-out loss. So a round may raise that by
+# less than guessing a single label would.
+_TOLERATED_LOSS = np.log(2)
+
 
 @dataclass(frozen=True)
 class CoTraining:
@@ -39,8 +43,9 @@ class CoTraining:
 
     The models are fitted on at most ``max_labelled`` labelled documents. In each of the ``rounds``,
     the documents of which a view is sure with at least ``confidence`` are drawn anew from all
-    unlabelled ones, ``pseudo_labels_per_round`` more than before, to teach the other view. No
-    sample has more than ``max_sample_bytes`` of features. A score below ``min_score`` rejects.
+    unlabelled ones, ``pseudo_labels_per_round`` more than before, to teach the other view. What a
+    round has taught is discarded if it raises the loss on held-out labels. No sample has more than
+    ``max_sample_bytes`` of features. A score below ``min_score`` rejects.
     """
 
     rounds: int = 3
@@ -116,6 +121,13 @@ def _co_train(
         model = ViewModel.fit(View.of(rows, view), arrays.as_numpy(rows["good"]))
         return model.calibrated(View.of(held_out, view), truth)
 
+    def combine(models: dict[str, ViewModel]) -> tuple[np.ndarray, float]:
+        """The weights of the views and the intercept, and their loss on the held-out rows."""
+        opinions = [models[view].log_odds(View.of(held_out, view)) for view in VIEWS]
+        design = np.column_stack([*opinions, np.ones(len(truth))])
+        weights = fit_logistic(design, truth, np.array([0.5, 0.5, 0.0]), _PULL_TO_AVERAGE)
+        return weights, np.logaddexp(0, np.where(truth, -1, 1) * (design @ weights)).sum()
+
     models = {view: fit(view, training[:0]) for view in VIEWS}
     for round_no in range(1, settings.rounds + 1):
         unlabelled = lacking_id(_judge(features.where("n_words > 0"), models), labels)
@@ -126,12 +138,11 @@ def _co_train(
             round_no * settings.pseudo_labels_per_round,
             settings,
         ).sort_by("doc_id")
-        models = {view: fit(view, lessons.filter(pc.field("teacher") != view)) for view in VIEWS}
+        taught = {view: fit(view, lessons.filter(pc.field("teacher") != view)) for view in VIEWS}
+        if combine(taught)[1] < combine(models)[1] + _TOLERATED_LOSS:
+            models = taught
 
-    opinions = [models[view].log_odds(View.of(held_out, view)) for view in VIEWS]
-    design = np.column_stack([*opinions, np.ones(len(truth))])
-    average = np.array([0.5, 0.5, 0.0])
-    *weights, intercept = fit_logistic(design, truth, average, _PULL_TO_AVERAGE).tolist()
+    *weights, intercept = combine(models)[0].tolist()
     combined = sum(weight * F.col(view) for view, weight in zip(VIEWS, weights)) + intercept
     return _judge(features, models).withColumn("combined", combined)
 

@@ -67,6 +67,23 @@ def test_no_fit_sees_more_rows_than_its_bounds(spark, monkeypatch):
     assert len(sizes) == 4 and max(sizes[:2]) <= 40 and sum(sizes[2:]) == sum(sizes[:2]) + 20
 
 
+def test_a_round_that_raises_the_held_out_loss_is_discarded(spark, monkeypatch):
+    opinions = quality_classifier._confident_opinions
+    monkeypatch.setattr(
+        quality_classifier,
+        "_confident_opinions",
+        lambda *call: opinions(*call).selectExpr("* EXCEPT (good)", "NOT good AS good"),
+    )
+    rng = random.Random(4)
+    docs = documents(spark, [prose(rng) if no % 2 else junk(rng) for no in range(120)])
+    known = labels(spark, [(no, no % 2 == 1) for no in range(60)])
+    untaught = column(by_id(score_quality(docs, known, CoTraining(rounds=0))), "score")
+    tied = sorted(untaught)[10]
+    misled = by_id(score_quality(docs, known, CoTraining(rounds=1, min_score=tied)))
+    assert column(misled, "score") == untaught
+    assert column(misled, "kept") == [score >= tied for score in untaught]
+
+
 def test_without_labels_of_both_kinds_every_text_with_words_is_kept(spark):
     result = by_id(score_quality(documents(spark, ["a b", None]), labels(spark, [(0, True)])))
     assert [(row["score"], row["kept"]) for row in result.values()] == [(None, True), (0, False)]
