@@ -82,16 +82,39 @@ def find_near_duplicates(
 
 
 def without_near_duplicates(
-    docs: DataFrame, shingle_words: int = 5, min_percent: int = 80
+    docs: DataFrame,
+    shingle_words: int = 5,
+    min_percent: int = 80,
+    uncleaned: DataFrame | None = None,
 ) -> DataFrame:
-    """The first document of each group of ``find_near_duplicates``, with all its columns."""
-    docs = one_per_id(docs)
+    """The first document of each group of ``find_near_duplicates``, with all its columns.
+
+    Deleting repeated lines takes from a near copy just what it shared with its original. So if the
+    ``uncleaned`` documents are given, those that were near duplicates there are linked as well.
+    An uncleaned text counts only if it has all lines of the text that has its ID now.
+    """
+    docs, spark = one_per_id(docs), docs.sparkSession
+
+    def links(texts: DataFrame) -> DataFrame:
+        groups = find_near_duplicates(texts, shingle_words, min_percent)
+        return groups.where("doc_id != component_id").selectExpr("doc_id", "component_id AS other")
 
-    def copies() -> DataFrame:
-        groups = find_near_duplicates(docs, shingle_words, min_percent)
-        return groups.where("doc_id != component_id").select("doc_id")
+    copies = store_only_result(spark, partial(links, docs))
+    if uncleaned is not None:
+        earlier = store_only_result(spark, lambda: links(_earlier_versions(docs, uncleaned)))
+        copies = smallest_linked(copies.union(earlier))
+    return lacking_id(docs, copies)
 
-    return lacking_id(docs, store_only_result(docs.sparkSession, copies))
+
+def _earlier_versions(docs: DataFrame, uncleaned: DataFrame) -> DataFrame:
+    """The uncleaned documents that deleting lines can have turned into one of ``docs``."""
+    lines = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line))
+    uncleaned = one_per_id(uncleaned.select("doc_id", "text"))
+    compared = uncleaned.select("doc_id", lines.alias("before")).join(
+        docs.where(F.col("text").rlike(r"\S")).select("doc_id", lines.alias("after")), "doc_id"
+    )
+    derived = compared.where(F.size(F.array_except("after", "before")) == 0)
+    return having_id(uncleaned, store(derived.select("doc_id")))
 
 
 def _in_shared_buckets(originals: DataFrame) -> DataFrame:

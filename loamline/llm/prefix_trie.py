@@ -45,8 +45,8 @@ _NODES = "node binary, parent binary, " + ", ".join(
 class Trie:
     """The ``nodes``, and for each ``conv_id`` the ``node`` at which it ``ends``.
 
-    A node has its 128-bit key ``node``, its ``parent``'s key, and its ``depth``. Its members are the
-    ``n_convs`` conversations that start with its turns; ``conv_id`` is the smallest, and
+    A node has its 128-bit key ``node``, its ``parent``'s key, and its ``depth``. Its members are
+    the ``n_convs`` conversations that start with its turns; ``conv_id`` is the smallest, and
     ``parent_conv_id`` that of its parent. ``n_bytes`` is the size of its last text. ``n_children``
     counts its children and ``n_leaves`` the childless nodes of its subtree, itself included.
     ``saved_bytes`` is the text that is spared if each node of that subtree is processed only once.

@@ -81,7 +81,7 @@ def assign_shards(docs: DataFrame, n_shards: int, seed: int = 0) -> DataFrame:
     """Deal the documents, in shuffled order, to shards whose row counts differ by at most one.
 
     Returns per document ``doc_id``, its ``row_no`` by ascending ID, ``shard`` and ``slot``, all
-    counted from 0 without gaps. A slot's position in the ``Shuffle`` is ``slot * n_shards + shard``.
+    counted from 0 without gaps. Its position in the ``Shuffle`` is ``slot * n_shards + shard``.
     Only the set of IDs and the seed decide, not the input's order or partitions. Texts are not
     read, so null, empty, very long and equal ones are dealt like any other. With fewer documents
     than shards the last shards stay empty. The package's docstring covers null and repeated IDs,

@@ -31,8 +31,8 @@ MAX_HAMMING_DISTANCE = 2
 MAX_BUCKET_WORDS = 64
 MAX_COMPARED_LETTERS = 1024
 
-# A word in a bucket reads ``before + core + after``, and the edit must lie in the core. The cores of
-# the bucket's longer words have ``span`` letters, and those of its shorter words one less.
+# A word in a bucket reads ``before + core + after``, and the edit must lie in the core. The cores
+# of the bucket's longer words have ``span`` letters, and those of its shorter words one less.
 _BUCKET = ["signature", "before", "after", "span"]
 
 
@@ -96,9 +96,9 @@ def group_spellings(
     """Give each ``word`` among the occurrences the more frequent spelling that it is a variant of.
 
     Words count from ``min_length`` code points and ``min_count`` occurrences. Two are near if one
-    inserted, deleted or replaced code point makes them equal. A word's ``form`` is its most frequent
-    near word, of tied ones the first in code-point order, if that is at least ``min_ratio`` times
-    as frequent. Its ``root`` is where the chain of forms ends, or the word itself.
+    inserted, deleted or replaced code point makes them equal. A word's ``form`` is its most
+    frequent near word, of tied ones the first in code-point order, if that is ``min_ratio`` times
+    as frequent or more. Its ``root`` is where the chain of forms ends, or the word itself.
 
     Returns per word ``word``, ``form``, ``root``, its count ``n``, ``n_near`` and the form's count
     ``form_n``. Every row is an occurrence, repeats included. Null words and other columns play no

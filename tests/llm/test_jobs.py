@@ -1,5 +1,6 @@
 """The jobs and the pipeline on the sample corpus, against plain Python."""
 
+import random
 from collections import defaultdict
 from hashlib import sha256
 
@@ -7,7 +8,7 @@ import pytest
 
 import corpus_pipeline
 from loamline.llm import jobs
-from loamline.llm.corpus import read_table
+from loamline.llm.corpus import read_table, store
 from loamline.llm.quality_classifier import score_quality
 from tests.checking import stored
 from tests.conftest import sample_tables
@@ -17,7 +18,7 @@ from tests.llm.test_repeated_lines import scanned
 from tests.llm.test_repeated_substrings import kept_words
 from tests.llm.test_sanitisation import plain_identifiers
 from tests.llm.test_token_counts import whole_counter
-from tests.llm.texts import by_id, column, words_of
+from tests.llm.texts import by_id, column, documents, prose, words_of
 
 
 @pytest.fixture(scope="module")
@@ -119,11 +120,24 @@ def test_source_mixture_spends_as_many_tokens_as_the_corpus_has(spark, small_dir
     assert sum(row.n_taken for row in plan) == sum(len(words_of(text)) for text in texts)
 
 
-def test_the_pipeline_leaves_no_junk_copy_or_leak(spark, small_dir, known):
+def test_a_copy_with_one_edited_line_goes_although_its_other_lines_went_first(spark, tmp_path):
+    rng = random.Random(1)
+    originals = [prose(rng, n_lines=12) for _ in range(4)]
+    copies = [text.replace(" ", f" edit{no} ", 1) for no, text in enumerate(originals * 2)]
+    documents(spark, originals + copies).write.parquet(str(tmp_path / "documents.parquet"))
+    # The first original did not reach these stages, and the last ID has another text by now.
+    docs = documents(spark, [*originals, *copies[:-1], prose(rng)]).where("doc_id > 0")
+    for stage in (corpus_pipeline.dedupe_lines, corpus_pipeline.dedupe_documents):
+        docs = store(stage(spark, docs, str(tmp_path)))
+    assert list(by_id(docs)) == [1, 2, 3, 4, 11]
+
+
+def test_the_pipeline_leaves_no_junk_copy_or_leak(spark, small_dir, texts, known):
     rows = corpus_pipeline.run(spark, small_dir).select("doc_id", "text").distinct()
     left = {no: row["text"] for no, row in by_id(rows).items()}
     assert len(left) > 400
     assert share(no in left for no, quality, _ in known if not quality) < 0.05
-    assert all_pairs_groups(list(left.values()), 5, 80)[1] == list(range(len(left)))
+    for version in (list(left.values()), [texts[no] for no in left]):
+        assert all_pairs_groups(version, 5, 80)[1] == list(range(len(left)))
     for (question,) in stored(small_dir, "benchmark", "text"):
         assert not any(question in text for text in left.values())
