@@ -16,30 +16,46 @@ from loamline.llm.mixing import mix_documents
 from loamline.llm.near_duplicates import without_near_duplicates
 from loamline.llm.quality_classifier import without_low_quality
 from loamline.llm.repeated_lines import without_repeated_lines
+from loamline.storage import Folder, table_path
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the co-trained classifier rejects, and null or wordless texts."""
+    """Drop the documents that the co-trained classifier rejects, and null or wordless texts.
+
+    A score that ties with the threshold is kept.
+    """
     return without_low_quality(docs, read_fitness_labels(spark, sf_dir))
 
 
 def dedupe_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of runs, long lines and frequent lines, and drop emptied documents."""
+    """Delete later copies of runs, long lines and frequent lines, and drop emptied documents.
+
+    Of equal lines, the highest one in the document of the smallest ID stays.
+    """
     return without_repeated_lines(docs)
 
 
 def dedupe_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest ID of each group of near duplicates. Wordless texts form no group."""
-    return without_near_duplicates(docs, shingle_words=5, min_percent=80)
+    """Keep the smallest ID of each group of near duplicates. Wordless texts form no group.
+
+    Documents are linked if they are at least 80% alike now, or were so in the folder's
+    ``documents``, before the lines that they shared were deleted.
+    """
+    has_originals = Folder(spark, table_path(sf_dir, "documents")).exists()
+    uncleaned = read_table(spark, sf_dir, "documents") if has_originals else None
+    return without_near_duplicates(docs, shingle_words=5, min_percent=80, uncleaned=uncleaned)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item. Wordless texts hold none."""
+    """Drop the documents that hold at least 80% of a benchmark item. Wordless texts hold none."""
     return without_leaks(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each document once per epoch that uses it. Wordless texts are never used."""
+    """Return each document once per epoch that uses it. Wordless texts are never used.
+
+    Equal draws go by ID, and the mixture's own columns replace any of the same names.
+    """
     return mix_documents(docs, TRAINING_MIXTURE)
 
 
