@@ -21,12 +21,12 @@ def stored_unless_small(rows: DataFrame) -> DataFrame:
 
 def found_in(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key is in ``lookup``."""
-    return rows.join(_keys_of(lookup, keys), list(keys), "left_semi")
+    return rows.join(keys_of(lookup, keys), list(keys), "left_semi")
 
 
 def missing_from(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key is not in ``lookup``, or holds a null."""
-    return rows.join(_keys_of(lookup, keys), list(keys), "left_anti")
+    return rows.join(keys_of(lookup, keys), list(keys), "left_anti")
 
 
 def look_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -44,7 +44,7 @@ def id_span(rows: DataFrame) -> Column:
     return F.col("delivery_id").between(F.lit(low), F.lit(high))
 
 
-def _keys_of(lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each task folds its own repeats of a key before the shuffle."""
+def keys_of(lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys, for a semi or anti join. Many are stored, after each task has folded its own."""
     found = lookup.select(*keys)
     return found if is_small(found) else materialize(found.distinct())

@@ -7,7 +7,7 @@ neither, and so are older than any delivery.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loamline.operators.joins import stored_unless_small
+from loamline.operators.joins import found_in, stored_unless_small
 from loamline.storage import materialize
 
 MERGE_KEY = ["event_name", "parameter_raw"]
@@ -40,19 +40,28 @@ def pass_over(offers: DataFrame, condition: Column, status: str) -> DataFrame:
     return offers.withColumn("status", F.when(is_hit, status).otherwise(F.col("status")))
 
 
-def pass_over_deliveries(offers: DataFrame, listed: DataFrame, status: str) -> DataFrame:
-    """Like ``pass_over``, for the rows of the listed deliveries."""
-    marks = listed.selectExpr("delivery_id", "true AS is_listed").distinct()
-    marked = offers.join(stored_unless_small(marks), "delivery_id", "left")
+def pass_over_listed(offers: DataFrame, listed: DataFrame, status: str) -> DataFrame:
+    """Like ``pass_over``, for the rows that agree with a listed one in all of its columns."""
+    marks = listed.distinct().withColumn("is_listed", F.lit(True))
+    marked = offers.join(stored_unless_small(marks), listed.columns, "left")
     return pass_over(marked, F.col("is_listed"), status).drop("is_listed")
 
 
-def contested_keys(offers: DataFrame, stored: DataFrame) -> DataFrame:
+def offered_visits(attempts: DataFrame) -> DataFrame:
+    """Each ``event_name``, and whether it ``is_shared`` among several deliveries."""
+    is_shared = F.expr("min(delivery_id) < max(delivery_id) AS is_shared")
+    return attempts.groupBy("event_name").agg(is_shared)
+
+
+def contested_keys(offers: DataFrame, visits: DataFrame, stored: DataFrame) -> DataFrame:
     """The offered keys that several deliveries offer or that are stored already.
 
     Each has the latest offered issue as its ``winner``, and the latest stored one as ``holder``.
+    Only the keys of those ``offered_visits`` that are shared or stored are shuffled.
     """
-    offered = having_status(offers, APPENDED).select(*MERGE_KEY, _issue().alias("offered"))
+    disputed = visits.where("is_shared").select("event_name").union(stored.select("event_name"))
+    rivals = found_in(having_status(offers, APPENDED), disputed, ["event_name"])
+    offered = rivals.select(*MERGE_KEY, _issue().alias("offered"))
     held = stored.select(*MERGE_KEY, _issue().alias("held"))
     return (
         offered.unionByName(held, allowMissingColumns=True)

@@ -18,13 +18,16 @@ from loamline import schemas
 from loamline.operators import merging
 from loamline.operators.joins import found_in, id_span, missing_from
 from loamline.operators.master import has_event
+from loamline.operators.measurements import split_rejects
 from loamline.operators.merging import MERGE_KEY, having_status
+from loamline.operators.samples import SAMPLE_KEY
 from loamline.schemas import STORED_MASTER, SchemaError, padded
 from loamline.session import run_together
 from loamline.sinks.batches import Batches, GrowingTable, OpenBatch
 from loamline.sinks.outputs import AUDIT, AUDIT_ENTRY, MASTER, REJECTS, SIDE_TABLES, LoadOutputs
 from loamline.sinks.partitions import PartitionedTable
 from loamline.sinks.publishing import settle
+from loamline.sizing import is_small, spread
 from loamline.storage import Folder, materialize, output_folder, table_path
 
 # The year in a visit's name, if any. A run's visits fall into few seasons, and unlike the stored
@@ -32,8 +35,16 @@ from loamline.storage import Folder, materialize, output_folder, table_path
 BY_SEASON = "try_cast(regexp_extract(event_name, '_((?:19|20)[0-9]{2})') AS int)"
 
 WITHDRAWAL = {"delivery_id": "bigint", "replaced_by": "bigint", "reason": "string"}
+CORRECTION = {
+    "delivery_id": "bigint",
+    "sample_id": "string",
+    "correction": "string",
+    "old": schemas.METADATA_TYPE,
+    "new": schemas.METADATA_TYPE,
+}
 
 _DISPLACED = {**STORED_MASTER, "displaced_in": "bigint"}
+_RESULT = ["delivery_id", "block_no", "row_no", "parameter_raw", "data_flag"]
 _REJECTED_CELL = ["delivery_id", "block_no", "row_no", "column_no", "raw_value"]
 
 
@@ -41,7 +52,8 @@ class StoredMaster:
     """The ``soil_chemistry`` of a folder, which any job reads by taking that as its ``data_dir``.
 
     Beside its ``rows`` it keeps those that merges have ``displaced`` or passed over for later ones,
-    and the deliveries that are ``withdrawn`` for good. The object holds nothing that is not stored.
+    the deliveries that are ``withdrawn`` for good, and the ``corrections`` of samples. The object
+    holds nothing that is not stored.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -50,6 +62,7 @@ class StoredMaster:
         self.rows = PartitionedTable(self.batches, MASTER, STORED_MASTER, BY_SEASON)
         self.displaced = PartitionedTable(self.batches, "displaced_rows", _DISPLACED, BY_SEASON)
         self.withdrawn = GrowingTable(self.batches, "withdrawn_deliveries", WITHDRAWAL)
+        self.corrections = GrowingTable(self.batches, "corrections", CORRECTION)
 
     def read(self, *also: str) -> DataFrame:
         """The master columns, led by each row's ``delivery_id`` and followed by ``also``."""
@@ -81,7 +94,7 @@ class StoredMaster:
                 raise SchemaError(f"{plain_name} is not what {self.batches.folder} started from")
         if history and not self.rows.exists():
             with self.batches.writing(label) as batch:
-                self.rows.write(padded(history(), STORED_MASTER), batch)
+                self.rows.write(padded(spread(history(), F.expr(BY_SEASON)), STORED_MASTER), batch)
 
     @contextmanager
     def run(self, label: str) -> Iterator[MasterRun]:
@@ -142,21 +155,19 @@ class MasterRun(LoadOutputs):
     ) -> DataFrame:
         """Append the accepted rows, replacing nothing; those of withdrawn deliveries are barred.
 
-        With ``once``, a delivery that any earlier run has stored is passed over. ``withdrawing``
-        retracts deliveries in the same run. Returns the attempts, each with its ``status``.
+        With ``once``, the results that any earlier run has stored or displaced are passed over.
+        ``withdrawing`` retracts deliveries in the same run. Returns the attempts, each with its
+        ``status``.
         """
-        master, offers = self.master, merging.offer(attempts)
-        barred = master.withdrawn.read()
+        master, barred = self.master, self.master.withdrawn.read()
         if withdrawing is not None:
             unrecorded = missing_from(withdrawing, barred, ["delivery_id"])
             withdrawing = materialize(padded(unrecorded, WITHDRAWAL))
             master.withdrawn.append(withdrawing, self.batch)
             barred = barred.union(withdrawing)
-        offers = merging.pass_over_deliveries(offers, barred, merging.BARRED)
+        offers = _unless_barred(attempts, barred)
         if once and master.rows.exists():
-            ids = (table.read().select("delivery_id") for table in (master.rows, master.displaced))
-            known = materialize(DataFrame.union(*ids).where(id_span(attempts)).distinct())
-            offers = merging.pass_over_deliveries(offers, known, merging.ALREADY_STORED)
+            offers = self._unless_known(offers)
 
         added = padded(having_status(offers, merging.APPENDED), STORED_MASTER)
         if withdrawing is None or withdrawing.isEmpty():
@@ -174,17 +185,18 @@ class MasterRun(LoadOutputs):
     def merge(self, attempts: DataFrame) -> None:
         """Give each visit and parameter the rows of its latest delivery, of this run or any other.
 
-        Rows without a visit are passed over. Only the seasons of the offered visits are read.
+        Rows without a visit are passed over, and so are those of samples that were stored and
+        then corrected, perhaps to another visit. Only the seasons of the offered visits are read.
         """
-        master = self.master
+        master, corrected = self.master, self.master.corrections.read().select(*SAMPLE_KEY)
         offers = (
-            merging.offer(attempts.withColumn("merged", F.lit(True)))
-            .transform(merging.pass_over_deliveries, master.withdrawn.read(), merging.BARRED)
+            _unless_barred(attempts.withColumn("merged", F.lit(True)), master.withdrawn.read())
             .transform(merging.pass_over, ~has_event(), merging.UNRESOLVED)
+            .transform(merging.pass_over_listed, corrected, merging.ALREADY_STORED)
         )
-        visits = materialize(attempts.where(has_event()).select("event_name").distinct())
+        visits = materialize(merging.offered_visits(attempts.where(has_event())))
         stored = materialize(master.rows.near(visits).join(visits, "event_name", "left_semi"))
-        contested = materialize(merging.contested_keys(offers, stored))
+        contested = materialize(merging.contested_keys(offers, visits, stored))
         offers = merging.settle_offers(offers, contested)
         added = padded(having_status(offers, merging.APPENDED), STORED_MASTER)
         removed = found_in(stored, contested.where("winner > holder"), MERGE_KEY)
@@ -202,6 +214,17 @@ class MasterRun(LoadOutputs):
         """
         self.load(schemas.empty_table(self.spark, SIDE_TABLES[REJECTS]), withdrawing=deliveries)
 
+    def _unless_known(self, offers: DataFrame) -> DataFrame:
+        """A merge takes only part of a delivery, so this goes result by result."""
+        deliveries = materialize(offers.select("delivery_id").distinct())
+        in_span, master = id_span(deliveries), self.master
+        places = {merging.ALREADY_STORED: master.rows, merging.SUPERSEDED: master.displaced}
+        for status, table in places.items():
+            if table.exists():
+                known = found_in(table.read().where(in_span), deliveries, ["delivery_id"])
+                offers = merging.pass_over_listed(offers, materialize(known[_RESULT]), status)
+        return offers
+
     def _undo(self, withdrawing: DataFrame, barred: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The located rows of the deliveries being withdrawn, and the rows that succeed them."""
         rows, key = self.master.rows, ["delivery_id"]
@@ -231,12 +254,14 @@ class MasterRun(LoadOutputs):
         """Do the writes, log the offers and the rows ``moved`` by status, and keep new rejects."""
         entries = (offers, *(rows.withColumn("status", F.lit(why)) for why, rows in moved.items()))
         audit = reduce(DataFrame.union, (padded(rows, AUDIT_ENTRY) for rows in entries))
+        log, quarantine = partial(self.append, AUDIT, audit), partial(self._quarantine, offers)
+        run_together(self.spark, *writes, log, quarantine)
 
-        def quarantine() -> None:
-            failed, known = having_status(offers, merging.FAILED), self.master.side_table(REJECTS)
-            self.append(REJECTS, missing_from(failed, known, _REJECTED_CELL))
-
-        run_together(self.spark, *writes, partial(self.append, AUDIT, audit), quarantine)
+    def _quarantine(self, offers: DataFrame) -> None:
+        _, rejected = split_rejects(offers)
+        known = self.master.side_table(REJECTS)
+        known = known if is_small(known) else known.where(id_span(rejected))
+        self.append(REJECTS, missing_from(rejected, known, _REJECTED_CELL))
 
 
 def open_run(
@@ -244,3 +269,8 @@ def open_run(
 ) -> AbstractContextManager[MasterRun]:
     """A job's run on the master table in ``output_dir``, or else on a new one."""
     return StoredMaster(spark, output_folder(spark, job, output_dir)).run(job)
+
+
+def _unless_barred(attempts: DataFrame, withdrawn: DataFrame) -> DataFrame:
+    barred = withdrawn.select("delivery_id")
+    return merging.pass_over_listed(merging.offer(attempts), barred, merging.BARRED)

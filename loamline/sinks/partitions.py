@@ -3,17 +3,17 @@
 Spark's ``partitionBy`` puts the rows in ``batch=<n>/table=<name>/part=<p>/slice=<task>``, where a
 *slice* is what one task wrote of a partition. The table is the join of those files with the small
 ``IN_FORCE`` table, and dynamic partition pruning keeps the scan to the folders that the join can
-match. Adding rows rewrites nothing. Removing rows writes anew just the slices that held them, and
-Spark cuts a hot partition into slices of ``spark.sql.adaptive.advisoryPartitionSizeInBytes``.
+match. Adding rows rewrites nothing, and removing rows writes anew just the slices that held them.
+Rows are written by the tasks that have them, so a hot partition simply has many slices.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loamline.operators.joins import stored_unless_small
+from loamline.operators.joins import keys_of
 from loamline.schemas import Schema
 from loamline.sinks.batches import IN_FORCE_SCHEMA, Batches, OpenBatch
 from loamline.sizing import input_bytes
@@ -28,18 +28,22 @@ BY_DELIVERY_RANGE = "delivery_id div 2048"
 # Spark prunes by a join only if it may broadcast the other side. This holds some million slices.
 MAX_BROADCAST_BYTES = 8 * 2**20
 
+_FOLDERS = ["part", "slice"]
+
 
 @dataclass(frozen=True)
 class PartitionedTable:
     """A table in partitions by ``part``, a whole-number SQL expression on its key columns.
 
-    In keys, null is a value like any other. A batch may change the table once.
+    If arriving rows do not cluster on it, ``is_scattered`` has them shuffled into fewer files. In
+    keys, null is a value like any other. A batch may change the table once.
     """
 
     batches: Batches
     name: str
     schema: Schema
     part: str = "0"
+    is_scattered: bool = False
 
     def exists(self) -> bool:
         return self.batches.any_holds(self._entry)
@@ -54,7 +58,7 @@ class PartitionedTable:
 
     def near(self, rows: DataFrame) -> DataFrame:
         """The located rows of just those partitions that the keys of ``rows`` fall in."""
-        parts = rows.selectExpr(self._part_column).distinct()
+        parts = keys_of(rows.selectExpr(self._part_column), ["part"])
         return self._scan(self._slices().join(parts, "part", "left_semi"))
 
     def matching(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -72,13 +76,9 @@ class PartitionedTable:
     def write(self, rows: DataFrame, batch: OpenBatch, replacing: DataFrame | None = None) -> None:
         """Add ``rows``, in place of all that lie ``beside`` the located rows ``replacing``."""
         path = f"{batch.folder}/{self._entry}"
-        (
-            rows.selectExpr(*self.schema, self._part_column)
-            .hint("rebalance", "part")
-            .withColumn("slice", F.spark_partition_id())
-            .write.partitionBy("part", "slice")
-            .parquet(path)
-        )
+        rows = rows.selectExpr(*self.schema, self._part_column)
+        rows = rows.hint("rebalance", "part") if self.is_scattered else rows
+        rows.withColumn("slice", F.spark_partition_id()).write.parquet(path, partitionBy=_FOLDERS)
         written = (
             self.batches.spark.read.schema("part bigint, slice int")
             .parquet(path)
@@ -109,7 +109,7 @@ class PartitionedTable:
         scattered = self._slices().join(counts.where(F.col("n") > max_batches), "part", "left_semi")
         if not scattered.isEmpty():
             with self.batches.writing("compact") as batch:
-                self.write(self.beside(scattered), batch, scattered)
+                replace(self, is_scattered=True).write(self.beside(scattered), batch, scattered)
 
     def superseded_folders(self) -> DataFrame:
         """Each ``folder`` of a slice that no reader who starts now will open."""
@@ -134,7 +134,7 @@ class PartitionedTable:
         return own.withColumn(LOCATION, _location())
 
     def _slices_by(self, located: DataFrame, how: str) -> DataFrame:
-        return self._slices().join(located.select(LOCATION).distinct(), LOCATION, how)
+        return self._slices().join(keys_of(located, [LOCATION]), LOCATION, how)
 
     def _scan(self, slices: DataFrame) -> DataFrame:
         wanted = slices.select(LOCATION)
@@ -151,5 +151,5 @@ def _location() -> Column:
 
 def _filter_by_keys(rows: DataFrame, listed: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     key = F.struct(*keys)
-    wanted = stored_unless_small(listed.select(key.alias("listed_key")).distinct())
+    wanted = keys_of(listed.select(key.alias("listed_key")), ["listed_key"])
     return rows.join(wanted, key == F.col("listed_key"), how)

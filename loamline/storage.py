@@ -29,7 +29,7 @@ class Folder:
     """A folder on any file system that Spark can reach."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._as_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._as_path(str(path))
         self._spark = spark
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())

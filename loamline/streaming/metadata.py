@@ -59,8 +59,9 @@ class LateEventResolver(StreamJob):
 
     def __init__(self, tables: Tables, folder: str) -> None:
         super().__init__(tables, folder)
-        self._roster = PartitionedTable(self.batches, "roster", _FILED_SAMPLE, _BY_KEY)
-        self._catalogs = PartitionedTable(self.batches, "catalog_rows", _FILED_CATALOG_ROW, _BY_KEY)
+        by_key = partial(PartitionedTable, self.batches, part=_BY_KEY, is_scattered=True)
+        self._roster = by_key("roster", _FILED_SAMPLE)
+        self._catalogs = by_key("catalog_rows", _FILED_CATALOG_ROW)
         self._metadata = PartitionedTable(
             self.batches, "sample_metadata", schemas.SAMPLE_METADATA, BY_DELIVERY_RANGE
         )

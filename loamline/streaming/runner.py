@@ -44,6 +44,7 @@ class StreamJob(ABC):
         self.folder = str(folder)
         self.name = type(self).__name__
         self.batches = Batches(self.spark, self.folder)
+        self._has_just_started = True
 
     def prepare(self) -> None:
         """Store what has to exist before the first batch. Called on every start."""
@@ -79,6 +80,7 @@ class StreamJob(ABC):
         that is set, and else its number of cores.
         """
         self.prepare()
+        self._has_just_started = True
         streams = (self._read_stream(landing_dir, source, max_files) for source in self.sources)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         cores = self.spark.sparkContext.defaultParallelism
@@ -107,7 +109,8 @@ class StreamJob(ABC):
 
     def _take_batch(self, rows: DataFrame, number: int) -> None:
         label = f"{self.name}-{number}"
-        if self.batches.has_label(label):
+        may_be_repeated, self._has_just_started = self._has_just_started, False
+        if may_be_repeated and self.batches.has_label(label):
             # The stateful steps still have to run, for Spark to store their state.
             rows.write.format("noop").mode("append").save()
             return

@@ -37,7 +37,9 @@ class SiteStatistics(StreamJob):
 
     def __init__(self, tables: Tables, folder: str) -> None:
         super().__init__(tables, folder)
-        self._statistics = PartitionedTable(self.batches, "site_statistics", _STATISTICS, _BY_AREA)
+        self._statistics = PartitionedTable(
+            self.batches, "site_statistics", _STATISTICS, _BY_AREA, is_scattered=True
+        )
 
     def transform(self, *streams: DataFrame) -> DataFrame:
         (master,) = streams
