@@ -102,3 +102,10 @@ def test_it_equals_a_count_of_all_pairs(spark_at_scale, monkeypatch, max_broadca
     for doc, text, spans in zip(docs, texts, column(result, "spans")):
         masked = [text[span["start"] : span["end"]] for span in spans]
         assert masked == [word for word in doc if word in revealing or word in people]
+
+
+def test_a_disclosure_of_exactly_the_threshold_is_masked(spark):
+    # The name and the address are made up for the test.
+    texts = ["Zorblat wrote to a@b.org", "Ask Zorblat or write to a@b.org", "to others", "no more"]
+    masked = by_id(sanitise(documents(spark, texts), max_disclosure=1))[0]["text"]
+    assert "Zorblat" not in masked and " wrote to " in masked
