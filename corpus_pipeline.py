@@ -16,15 +16,21 @@ from loamline.llm.mixing import mix_documents
 from loamline.llm.near_duplicates import without_near_duplicates
 from loamline.llm.quality_classifier import without_low_quality
 from loamline.llm.repeated_lines import without_repeated_lines
+from loamline.session import default_settings
 from loamline.storage import Folder, table_path
 
+# An executor and its Python workers never give back the memory of their largest Arrow batches,
+# which by default hold ten thousand whole texts.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "3m"}
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the co-trained classifier rejects, and null or wordless texts.
 
     A score that ties with the threshold is kept.
     """
-    return without_low_quality(docs, read_fitness_labels(spark, sf_dir))
+    with default_settings(spark, _SMALL_BATCHES):
+        return without_low_quality(docs, read_fitness_labels(spark, sf_dir))
 
 
 def dedupe_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,12 +49,14 @@ def dedupe_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """
     has_originals = Folder(spark, table_path(sf_dir, "documents")).exists()
     uncleaned = read_table(spark, sf_dir, "documents") if has_originals else None
-    return without_near_duplicates(docs, shingle_words=5, min_percent=80, uncleaned=uncleaned)
+    with default_settings(spark, _SMALL_BATCHES):
+        return without_near_duplicates(docs, shingle_words=5, min_percent=80, uncleaned=uncleaned)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold at least 80% of a benchmark item. Wordless texts hold none."""
-    return without_leaks(docs, read_table(spark, sf_dir, "benchmark"))
+    with default_settings(spark, _SMALL_BATCHES):
+        return without_leaks(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
