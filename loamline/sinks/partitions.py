@@ -25,7 +25,7 @@ LOCATION = "location"
 # Deliveries are numbered as they come, so those of one run fall into few such ranges.
 BY_DELIVERY_RANGE = "delivery_id div 2048"
 
-# Spark prunes by a join only if it may broadcast the other side. This holds some million slices.
+# Up to this size, some million slices, ``IN_FORCE`` is broadcast. Beyond it the join shuffles.
 MAX_BROADCAST_BYTES = 8 * 2**20
 
 _FOLDERS = ["part", "slice"]

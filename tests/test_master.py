@@ -28,7 +28,8 @@ def attempts(spark, rows):
     failure = "if(value_text = 'bad', 'non_numeric_value', NULL) AS reason"
     place = ("1 AS block_no", "1 AS row_no", "1 AS column_no", "value_text AS raw_value")
     offered = frame(spark, rows, **OFFERED)
-    offered = offered.selectExpr("*", "'pH' AS parameter_raw", day, failure, *place)
+    labels = ("'pH' AS parameter_raw", "'Null' AS data_flag")
+    offered = offered.selectExpr("*", day, failure, *place, *labels)
     return materialize(padded(offered, ATTEMPTS))
 
 
