@@ -1,16 +1,18 @@
 """Searching the buckets whose members are not all known to be linked.
 
-A member with too many shingles that no other document has can be linked with nobody and drops out,
-as all pages of one template do. Members of a bucket's largest group need no comparing with each
-other. The rest, the *outsiders*, are held against all members by their parity bitmaps, in tiles of
-a bounded size. The bitmaps rule out no true link and nearly all false ones, so few pairs ever
-become rows.
+A member with too many shingles that no other document has can be linked with nobody and drops out.
+Members of a bucket's largest group need no comparing with each other. The rest, the *outsiders*,
+are held against all members by their parity bitmaps, in tiles of a bounded size. A bucket with more
+outsiders than a tile takes is split by ``prefix_filter`` first, and two members are compared only
+in the first bucket that they share. The bitmaps rule out no true link and nearly all false ones, so
+few pairs ever become rows.
 """
 
 from collections.abc import Iterator
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,14 +22,30 @@ from pyspark.sql import functions as F
 from loamline.llm import arrays
 from loamline.llm.corpus import store
 from loamline.llm.minhash import folded_bitmaps
+from loamline.llm.prefix_filter import split_crowded
 
 # A side of a tile holds about this many shingles. A member counts for some more than it has.
 TILE_SHINGLES = 250_000
 _MEMBER_SHINGLES = 250
 
-_PAIRS = pa.schema({"doc_id": pa.int64(), "other": pa.int64(), "distance": pa.int64()})
 _PAIRS_PER_BATCH = 10_000
 
+# Bitmaps are compared so many 64-bit words at a time, which stay in the processor's cache.
+_WORDS_PER_STEP = 2**15
+
+
+class Tile(NamedTuple):
+    """The members of one tile, column by column. ``earlier`` has each one's buckets before this."""
+
+    ids: np.ndarray
+    groups: np.ndarray
+    sizes: np.ndarray
+    is_outsider: np.ndarray
+    seeks: np.ndarray
+    is_offered: np.ndarray
+    bitmaps: tuple[bytes, ...]
+    earlier: tuple[np.ndarray, ...]
+
 
 def within_reach(members: DataFrame, min_percent: int) -> DataFrame:
     """The members whose ``n_shared`` shingles could link them with some member of their bucket.
@@ -40,24 +58,35 @@ def within_reach(members: DataFrame, min_percent: int) -> DataFrame:
 
 
 def closest_strangers(
-    members: DataFrame, bitmaps: DataFrame, min_percent: int, limit: int
+    members: DataFrame, sets: DataFrame, min_percent: int, limit: int
 ) -> DataFrame:
     """For each outsider ``doc_id``, up to ``limit`` possible links to an ``other``, by ``rank``.
 
-    ``members`` has ``bucket``, ``doc_id``, ``n_shingles`` and ``component_id``. An outsider with
-    fewer than ``limit`` rows has no further possible link in any of its buckets.
+    ``members`` has ``bucket``, ``doc_id``, ``n_shingles`` and ``component_id``, and ``sets`` their
+    bitmaps and prefixes. If no outsider has ``limit`` rows, every possible link is there, once.
     """
-    groups = members.groupBy("bucket", "component_id").agg(
-        F.sum(F.col("n_shingles") + _MEMBER_SHINGLES).alias("weight")
-    )
-    divided = groups.groupBy("bucket").agg(
-        F.expr("max_by(component_id, weight) AS largest"),
-        F.expr(f"ceil((sum(weight) - max(weight)) / {TILE_SHINGLES}) AS n_rows"),
-        F.expr(f"ceil(sum(weight) / {TILE_SHINGLES}) AS n_columns"),
+    nearest_first = Window.partitionBy("doc_id").orderBy("distance", "other")
+    return store(
+        _possible_links(members, sets, min_percent, limit)
+        .select("doc_id", "other", F.row_number().over(nearest_first).alias("rank"))
+        .where(F.col("rank") <= limit)
     )
-    searched = members.join(store(divided.where("n_rows > 0")), "bucket").join(bitmaps, "doc_id")
-    pairs = (
-        _in_tiles(searched)
+
+
+def _possible_links(members: DataFrame, sets: DataFrame, min_percent: int, limit: int) -> DataFrame:
+    grids = _grids(members)
+    searched = members.join(grids, "bucket")
+    if not grids.where("n_rows > 1").isEmpty():
+        searched = store(searched)
+        split = split_crowded(searched.where("n_rows > 1"), sets)
+        members = store(split.union(searched.where("n_rows = 1").select(*split.columns)))
+        searched = members.join(_grids(members), "bucket")
+    # Large buckets come first, so that the rows which go to many tiles carry short lists.
+    in_turn = Window.partitionBy("doc_id").orderBy(F.desc("n_columns"), "bucket")
+    earlier = F.collect_list("bucket").over(in_turn.rowsBetween(Window.unboundedPreceding, -1))
+    searched = searched.withColumn("earlier", earlier)
+    return (
+        _in_tiles(searched.join(sets.select("doc_id", "bitmap"), "doc_id"))
         .repartition("bucket", "tile")
         .sortWithinPartitions("bucket", "tile", "doc_id")
         .mapInArrow(
@@ -65,13 +94,20 @@ def closest_strangers(
             "doc_id bigint, other bigint, distance bigint",
         )
     )
-    nearest_first = Window.partitionBy("doc_id").orderBy("distance", "other")
-    return store(
-        pairs.groupBy("doc_id", "other")
-        .agg(F.max("distance").alias("distance"))
-        .select("doc_id", "other", F.row_number().over(nearest_first).alias("rank"))
-        .where(F.col("rank") <= limit)
+
+
+def _grids(members: DataFrame) -> DataFrame:
+    """The ``largest`` group of each bucket that has outsiders, and the shape of its grid."""
+    groups = members.groupBy("bucket", "component_id").agg(
+        F.sum(F.col("n_shingles") + _MEMBER_SHINGLES).alias("weight"), F.count("*").alias("n")
     )
+    divided = groups.groupBy("bucket").agg(
+        F.expr("max_by(component_id, weight) AS largest"),
+        F.expr("sum(n) - max_by(n, weight) AS n_outsiders"),
+        F.expr(f"ceil((sum(weight) - max(weight)) / {TILE_SHINGLES}) AS n_rows"),
+        F.expr(f"ceil(sum(weight) / {TILE_SHINGLES}) AS n_columns"),
+    )
+    return store(divided.where("n_rows > 0"))
 
 
 def _in_tiles(members: DataFrame) -> DataFrame:
@@ -90,53 +126,106 @@ def _in_tiles(members: DataFrame) -> DataFrame:
         "doc_id",
         "component_id",
         "n_shingles",
+        "row IS NOT NULL AS is_outsider",
         "tile div n_columns <=> row AS seeks",
         "tile % n_columns = col AS is_offered",
         "bitmap",
+        "earlier",
     )
 
 
 def _search_tiles(
     min_percent: int, limit: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    def as_batch(parts: list[np.ndarray]) -> pa.RecordBatch:
+        return pa.record_batch(list(np.hstack(parts)), ["doc_id", "other", "distance"])
+
     rows = (
         row
         for batch in batches
         for row in zip(*(arrays.as_numpy(column).tolist() for column in batch.columns))
     )
-    pairs = []
-    for _, tile in groupby(rows, itemgetter(0, 1)):
-        *numbers, bitmaps = list(zip(*tile))[2:]
-        pairs += _search_tile(min_percent, limit, *map(np.array, numbers), bitmaps)
-        if len(pairs) >= _PAIRS_PER_BATCH:
-            yield pa.RecordBatch.from_pylist(pairs, _PAIRS)
-            pairs = []
-    yield pa.RecordBatch.from_pylist(pairs, _PAIRS)
-
-
-def _search_tile(
-    min_percent: int,
-    limit: int,
-    ids: np.ndarray,
-    groups: np.ndarray,
-    sizes: np.ndarray,
-    seeks: np.ndarray,
-    is_offered: np.ndarray,
-    bitmaps: tuple[bytes, ...],
-) -> Iterator[dict]:
-    lengths = np.array([len(bitmap) for bitmap in bitmaps])
-    for length in set(lengths[seeks].tolist()):
+    held, n_held = [], 0
+    for _, members in groupby(rows, itemgetter(0, 1)):
+        *numbers, bitmaps, earlier = list(zip(*members))[2:]
+        tile = Tile(*map(np.array, numbers), bitmaps, earlier)
+        for pairs in _search_tile(min_percent, limit, tile):
+            held.append(pairs)
+            n_held += pairs.shape[1]
+        if n_held >= _PAIRS_PER_BATCH:
+            yield as_batch(held)
+            held, n_held = [], 0
+    if held:
+        yield as_batch(held)
+
+
+def _search_tile(min_percent: int, limit: int, tile: Tile) -> Iterator[np.ndarray]:
+    """Arrays of three rows: the IDs of seekers and of their nearest offers, and the distances."""
+    sizes, lengths = tile.sizes, np.array([len(bitmap) for bitmap in tile.bitmaps])
+    for length in set(lengths[tile.seeks].tolist()):
         # Sets of very different sizes cannot be linked, and would only blur the folded bitmaps.
-        seeking = seeks & (lengths == length)
-        least, most = sizes[seeking].min(), sizes[seeking].max()
+        seekers = np.flatnonzero(tile.seeks & (lengths == length))
+        least, most = sizes[seekers].min(), sizes[seekers].max()
         in_reach = (100 * sizes >= min_percent * least) & (min_percent * sizes <= 100 * most)
-        seekers, offers = np.flatnonzero(seeking), np.flatnonzero(is_offered & in_reach)
-        folded = folded_bitmaps([bitmaps[no] for no in (*offers, *seekers)])
-        offered, sought = np.split(folded, [len(offers)])
-        offered_sizes, offered_groups = sizes[offers], groups[offers]
-        for seeker, bitmap in zip(seekers, sought):
-            distance = np.bitwise_count(offered ^ bitmap).sum(axis=1, dtype=np.int64)
-            allowed = (100 - min_percent) * (offered_sizes + sizes[seeker]) // (100 + min_percent)
-            (possible,) = np.nonzero((distance <= allowed) & (offered_groups != groups[seeker]))
-            for no in possible[np.argsort(distance[possible], kind="stable")[:limit]]:
-                yield {"doc_id": ids[seeker], "other": ids[offers[no]], "distance": distance[no]}
+        one, other = _new_pairs(tile, seekers, np.flatnonzero(tile.is_offered & in_reach))
+        if not len(one):
+            continue
+        folded = folded_bitmaps([tile.bitmaps[no] for no in np.flatnonzero(in_reach)])
+        words = np.zeros((folded.shape[1], len(sizes)), np.uint64)
+        words[:, in_reach] = folded.T
+        distance = _distances(words, one, other)
+        allowed = (100 - min_percent) * (sizes[one] + sizes[other])
+        possible = np.flatnonzero((100 + min_percent) * distance <= allowed)
+        if len(possible):
+            ranked = possible[np.lexsort((distance[possible], one[possible]))]
+            ranks = np.arange(len(ranked)) - np.searchsorted(one[ranked], one[ranked])
+            kept = ranked[ranks < limit]
+            yield np.stack([tile.ids[one[kept]], tile.ids[other[kept]], distance[kept]])
+
+
+def _new_pairs(
+    tile: Tile, seekers: np.ndarray, offers: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of different groups that no other tile has. Of two outsiders, the later seeks."""
+    is_new = tile.groups[seekers, None] != tile.groups[offers]
+    is_new &= (tile.ids[seekers, None] > tile.ids[offers]) | ~tile.is_outsider[offers]
+    if is_new.any():
+        is_new &= ~_have_met(tile.earlier, seekers, offers)
+    rows, columns = np.nonzero(is_new)
+    return seekers[rows], offers[columns]
+
+
+def _have_met(
+    earlier: tuple[np.ndarray, ...], seekers: np.ndarray, offers: np.ndarray
+) -> np.ndarray:
+    """For each seeker and offer, whether they share an earlier bucket.
+
+    Each such bucket gets a bit per offer, so one operation settles a seeker with 64 of them.
+    """
+
+    def buckets_of(members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        lists = [earlier[no] for no in members]
+        return np.concatenate(lists), np.repeat(np.arange(len(lists)), list(map(len, lists)))
+
+    (sought, seeker), (offered, offer) = buckets_of(seekers), buckets_of(offers)
+    is_shared = arrays.is_among(sought, np.sort(offered))
+    sought, seeker = sought[is_shared], seeker[is_shared]
+    shared = arrays.distinct(sought)
+    is_shared = arrays.is_among(offered, shared)
+    offered, offer = offered[is_shared], offer[is_shared].astype(np.uint64)
+
+    n_words = len(offers) // 64 + 1
+    holders, met = np.zeros((len(shared), n_words), "<u8"), np.zeros((len(seekers), n_words), "<u8")
+    np.bitwise_or.at(holders, (np.searchsorted(shared, offered), offer // 64), 1 << offer % 64)
+    starts = arrays.run_bounds(seeker)[:-1]
+    met[seeker[starts]] = np.bitwise_or.reduceat(holders[np.searchsorted(shared, sought)], starts)
+    return np.unpackbits(met.view(np.uint8), 1, len(offers), "little").view(bool)
+
+
+def _distances(words: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """In how many bits each pair of columns of ``words`` differs."""
+    distances, step = np.empty(len(one), np.int64), _WORDS_PER_STEP // len(words) + 1
+    for some in (slice(start, start + step) for start in range(0, len(one), step)):
+        differing = words.take(one[some], axis=1) ^ words.take(other[some], axis=1)
+        distances[some] = np.bitwise_count(differing).sum(axis=0, dtype=np.uint32)
+    return distances

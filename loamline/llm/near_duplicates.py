@@ -23,6 +23,7 @@ from loamline.llm.corpus import (
     texts_of,
 )
 from loamline.llm.minhash import MinMaxBands, parity_bitmap
+from loamline.llm.prefix_filter import shared_prefix
 from loamline.llm.tallies import Block, Blocks, Tally
 from loamline.llm.words import Words
 
@@ -32,7 +33,10 @@ FIRST_LIMIT = 16
 LIMIT_GROWTH = 16
 
 _SKETCHES = "doc_id bigint, n_shingles bigint, set_key binary, buckets array<bigint>"
-_SETS = "doc_id bigint, set binary, bitmap binary, n_shared bigint"
+_SETS = (
+    "doc_id bigint, set binary, bitmap binary, n_shared bigint,"
+    " prefix array<bigint>, n_prefix_holders bigint"
+)
 _LINKS = "doc_id bigint, other bigint"
 
 
@@ -72,7 +76,7 @@ def find_near_duplicates(
     sets = store(
         Blocks.of(candidates)
         .with_totals("shingles", lambda block: _tally(_shingle_sets(shingle_words, block.docs)))
-        .map(partial(_full_sets, shingle_words), _SETS)
+        .map(partial(_full_sets, shingle_words, min_percent), _SETS)
     )
     linkable = within_reach(members.join(sets.select("doc_id", "n_shared"), "doc_id"), min_percent)
     groups = _with_component(originals, _link(store(linkable), sets, min_percent))
@@ -132,9 +136,9 @@ def _in_shared_buckets(originals: DataFrame) -> DataFrame:
 def _link(members: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """Each linked ``doc_id`` with the smallest ``other`` of its group."""
     roots = smallest_linked(_confirmed(_with_best_leader(members), sets, min_percent))
-    bitmaps, limit = sets.select("doc_id", "bitmap"), FIRST_LIMIT
+    limit = FIRST_LIMIT
     while True:
-        pairs = closest_strangers(_with_component(members, roots), bitmaps, min_percent, limit)
+        pairs = closest_strangers(_with_component(members, roots), sets, min_percent, limit)
         last_rank = pairs.agg(F.max("rank")).first()[0]
         if last_rank:
             roots = smallest_linked(roots.unionByName(_confirmed(pairs, sets, min_percent)))
@@ -195,17 +199,26 @@ def _tally(sets: list[np.ndarray]) -> Tally:
     return Tally.of(shingles, [np.ones(len(shingles), bool)])
 
 
-def _full_sets(width: int, block: Block) -> pa.RecordBatch:
-    """Each candidate's shingles, their bitmap, and how many of them another candidate has too."""
+def _full_sets(width: int, min_percent: int, block: Block) -> pa.RecordBatch:
+    """Each candidate's shingles, their bitmap and prefix, and how many another candidate has."""
     sets = _shingle_sets(width, block.docs)
     (n_holders,) = block.totals("shingles", _tally(sets))
     bounds = arrays.bounds_of(np.array([len(each) for each in sets]))
+    prefixes, n_prefix_holders = zip(
+        *(
+            shared_prefix(each, n_holders[start:end], min_percent)
+            for each, (start, end) in zip(sets, pairwise(bounds))
+        )
+    )
+    prefix_bounds = arrays.bounds_of(np.array([len(each) for each in prefixes]))
     return pa.record_batch(
         {
             "doc_id": block.docs["doc_id"],
             "set": [each.tobytes() for each in sets],
             "bitmap": [parity_bitmap(each) for each in sets],
             "n_shared": arrays.part_sums(n_holders > 1, bounds),
+            "prefix": arrays.as_lists(np.concatenate(prefixes).view(np.int64), prefix_bounds),
+            "n_prefix_holders": np.array(n_prefix_holders, np.int64),
         }
     )
 

@@ -2,12 +2,13 @@
 
 import random
 import string
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from loamline.llm import bucket_search, components, near_duplicates
+from loamline.llm import bucket_search, components, near_duplicates, prefix_filter
 from loamline.llm.minhash import MinMaxBands, folded_bitmaps, parity_bitmap
 from loamline.llm.near_duplicates import find_near_duplicates
 from tests.llm.texts import (
@@ -86,6 +87,82 @@ def test_large_families_on_either_side_of_the_threshold_need_no_search(spark, mo
     assert n_searched == [0]
 
 
+def filled_forms(rng, n_pages, n_choices):
+    """Pages of one template, with four fields that each take one of ``n_choices`` words."""
+    template = rare_words(rng, 80)
+    pages = [list(template) for _ in range(n_pages)]
+    for page in pages:
+        page[10::20] = [f"field{no}choice{rng.randrange(n_choices)}" for no in range(4)]
+    return pages
+
+
+def test_splitting_crowded_buckets_loses_no_link(spark, monkeypatch):
+    rng, n_meetings = random.Random(9), []
+    pages = filled_forms(rng, 700, 100) + filled_forms(rng, 40, 5)
+    texts = [" ".join(page) for page in pages + [edited(rng, page, 2) for page in pages[::10]]]
+
+    def watched(members, sets):
+        split = prefix_filter.split_crowded(members, sets)
+        for rows in (members, split):
+            sizes = rows.groupBy("bucket").count()
+            n_meetings.append(sizes.selectExpr("sum(count * count)").first()[0])
+        return split
+
+    monkeypatch.setattr(bucket_search, "TILE_SHINGLES", 25_000)
+    monkeypatch.setattr(bucket_search, "split_crowded", watched)
+    result = by_id(find_near_duplicates(documents(spark, texts), 3, 85))
+    assert column(result, "component_id") == all_pairs_groups(texts, 3, 85)[1]
+    assert n_meetings[1] < n_meetings[0] / 4
+
+
+def test_a_member_that_leaves_its_buckets_still_meets_one_that_stays(spark):
+    members = spark.range(3).selectExpr(
+        "7L AS bucket", "id AS doc_id", "9 AS n_shingles", "id AS component_id", "999 AS n_outsiders"
+    )
+    sets = spark.sql(
+        "VALUES (0L, array(1L), 1L), (1L, array(1L, 2L), 5000L), (2L, array(2L), 5000L)"
+    ).toDF("doc_id", "prefix", "n_prefix_holders")
+    split = prefix_filter.split_crowded(members, sets).select("bucket", "doc_id")
+    assert sorted(map(tuple, split.collect())) == [(1, 0), (1, 1), (7, 1), (7, 2)]
+
+
+@pytest.mark.parametrize("percent", [50, 80, 85, 100])
+def test_similar_sets_share_a_shingle_of_their_prefixes(percent):
+    rng = np.random.default_rng(percent)
+    holds = rng.random((150, 20)) < rng.uniform(0.7, 1, 20)
+    holds[1] = holds[0]
+    sets, n_holders = [np.flatnonzero(row) for row in holds], holds.sum(axis=0)
+    prefixes = [set(prefix_filter.shared_prefix(each, n_holders[each], percent)[0]) for each in sets]
+    for one, other in combinations(range(len(sets)), 2):
+        if 100 * (holds[one] & holds[other]).sum() >= percent * (holds[one] | holds[other]).sum():
+            assert prefixes[one] & prefixes[other]
+
+
+def test_members_that_share_many_buckets_are_compared_once(spark, monkeypatch):
+    monkeypatch.setattr(bucket_search, "TILE_SHINGLES", 20_000)
+    rng = random.Random(10)
+    buckets = [set(rng.sample(range(8), 3)) for _ in range(300)]
+    groups = [no if no % 4 else 0 for no in range(300)]
+    members = table(
+        spark,
+        [(bucket, no, 10, groups[no]) for no, own in enumerate(buckets) for bucket in own],
+        pa.schema(dict.fromkeys(["bucket", "doc_id", "n_shingles", "component_id"], pa.int64())),
+    )
+    # With equal bitmaps, every comparison shows as a possible link.
+    sets = spark.range(300).selectExpr(
+        "id AS doc_id",
+        "unhex(repeat('00', 8)) AS bitmap",
+        "array(-1L) AS prefix",
+        "1000000L AS n_prefix_holders",
+    )
+    compared = bucket_search._possible_links(members, sets, 85, limit=300).collect()
+    assert sorted(tuple(sorted(row[:2])) for row in compared) == [
+        (one, other)
+        for one, other in combinations(range(300), 2)
+        if buckets[one] & buckets[other] and groups[one] != groups[other]
+    ]
+
+
 def test_a_tie_with_the_threshold_links(spark):
     one, other = rare_words(random.Random(1), 22), rare_words(random.Random(2), 22)
     texts = [" ".join(words) for words in (one, one[:19], other, other[:18])]
