@@ -1,15 +1,110 @@
-"""Accuracy on documents whose labels the classifier never saw."""
+"""Accuracy on documents whose labels the classifier never saw, and agreement with plain loops."""
 
+import math
 import random
+import string
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
+import zstandard
 
 from loamline.llm import quality_classifier
 from loamline.llm.quality_classifier import CoTraining, score_quality
-from loamline.llm.quality_views import View, ViewModel
-from tests.llm.texts import DOCUMENT, by_id, column, documents, junk, labels, prose, table
+from loamline.llm.quality_views import FLAG_BITS, View, ViewModel, fit_logistic
+from loamline.llm.words import PUNCTUATION
+from tests.llm.texts import DOCUMENT, by_id, column, documents, junk, labels, prose, table, words_of
+
+
+def plain_views(text, lang, source):
+    """The flags and measures of one document's content, and those of its metadata."""
+
+    def flag(name, seed=0):
+        return xxhash.xxh3_64_intdigest((name or "").encode(), seed) >> 64 - FLAG_BITS
+
+    def traits(word):
+        core = word.strip(PUNCTUATION)
+        size, n_marks = len(core), len(word) - len(core)
+        case = core.islower(), core.istitle(), core.isupper() and size > 1
+        length = size == 0, 0 < size <= 3, size > 15
+        has_digit = any(each in string.digits for each in core)
+        return *case, has_digit, *length, size > 0 and n_marks == 1, n_marks > 1
+
+    words, n_bytes = words_of(text), len(text.encode()) + 1
+    terms = sorted({flag(term) for word in words if (term := word.strip(PUNCTUATION).lower())})
+    totals = [*map(sum, zip(*map(traits, words))), sum(a == b for a, b in pairwise(words))]
+    content = [*(total / len(words) for total in totals), math.log(len(terms) + 2, len(words) + 2)]
+    kinds = string.whitespace, string.punctuation, string.ascii_uppercase, string.digits
+    metadata = [
+        math.log1p(len(text)),
+        math.log(n_bytes / len(text.split("\n"))),
+        min(len(zstandard.compress(text.encode(), 1)) / n_bytes, 1),
+        *(sum(each in kind for each in text) / n_bytes for kind in kinds),
+    ]
+    return (terms, content), ([flag(lang), flag(source, 1)], metadata)
+
+
+def plain_co_training(rows, known, settings):
+    """Each document's three scores. Only the regressions are the library's own."""
+    views = {no: plain_views(text, lang, src) for no, text, lang, src, _ in rows if words_of(text)}
+    labelled = sorted(known.keys() & views.keys())
+    by_label = ([no for no in labelled if known[no] == good] for good in (False, True))
+    held = sorted(no for ids in by_label for no in ids[1::4])
+    training = {no: known[no] for no in labelled if no not in held}
+    truth = np.array([known[no] for no in held])
+
+    def view(side, ids):
+        flags, measures = zip(*(views[no][side] for no in ids))
+        packed = pa.chunked_array([[np.array(each, np.uint32).tobytes() for each in flags]])
+        return View(packed, np.array(measures, np.float32).astype(np.float64))
+
+    def learn(side, lessons):
+        examples = training | lessons
+        model = ViewModel.fit(view(side, examples), np.array([*examples.values()]))
+        model = model.calibrated(view(side, held), truth)
+        return dict(zip(views, model.log_odds(view(side, views))))
+
+    def combine(odds):
+        design = np.array([[odds[0][no], odds[1][no], 1] for no in held])
+        weights = fit_logistic(design, truth, np.array([0.5, 0.5, 0]), 5.0)
+        combined = {no: weights @ [odds[0][no], odds[1][no], 1] for no in views}
+        wrongness = (-combined[no] if known[no] else combined[no] for no in held)
+        return combined, sum(math.log1p(math.exp(each)) for each in wrongness)
+
+    def lessons(teacher, pupil):
+        sure = math.log(settings.confidence / (1 - settings.confidence))
+        return {
+            no: said > 0
+            for no, said in teacher.items()
+            if no not in known and abs(said) >= sure and said * (said + pupil[no]) > 0
+        }
+
+    odds = [learn(side, {}) for side in (0, 1)]
+    for _ in range(settings.rounds):
+        taught = [learn(side, lessons(odds[1 - side], odds[side])) for side in (0, 1)]
+        odds = taught if combine(taught)[1] < combine(odds)[1] + math.log(2) else odds
+    odds.append(combine(odds)[0])
+    return np.array(
+        [[1 / (1 + math.exp(-each[no])) if no in views else 0 for no, *_ in rows] for each in odds]
+    )
+
+
+def test_it_equals_co_training_in_plain_loops(spark):
+    rng, rows, known = random.Random(5), [], {}
+    for no in range(240):
+        good = rng.random() < 0.6
+        source = rng.choice(["library", "press", None] if good else ["farm", "farm", "press"])
+        text = prose(rng, rng.randint(1, 6)) if good else junk(rng)
+        rows.append((no, text if no % 50 else rng.choice([None, " "]), "en", source, None))
+        known |= {} if no % 3 else {no: good}
+    result = by_id(score_quality(table(spark, rows, DOCUMENT), labels(spark, known.items())))
+    found = [column(result, name) for name in ("content_score", "metadata_score", "score")]
+    expected = plain_co_training(rows, known, CoTraining())
+    assert np.array(found) == pytest.approx(expected, abs=1e-4)
+    assert column(result, "kept") == (expected[2] >= 0.5).tolist()
+    assert plain_co_training(rows, known, CoTraining(rounds=0)) != pytest.approx(expected, abs=1e-3)
 
 
 def test_junk_and_abuse_are_rejected_and_clean_prose_is_kept(spark):
