@@ -52,6 +52,16 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def behind_mount(self) -> "Folder":
+        """The folder that a ``viewfs`` mount table shows here, if it is just one; else this one."""
+        if self._files.getUri().getScheme() != "viewfs" or not self.exists():
+            return self
+        within = self._files.makeQualified(self._path).toUri().getPath().rstrip("/") + "/"
+        mounts = (point.getMountedOnPath().toUri() for point in self._files.getMountPoints())
+        if any(mount.getPath().startswith(within) for mount in mounts):
+            return self
+        return Folder(self._spark, self._files.resolvePath(self._path).toString())
+
     def create(self) -> None:
         self._files.mkdirs(self._path)
 
@@ -86,6 +96,7 @@ class Folder:
             while entries.hasNext():
                 entry = entries.next()
                 path = entry.getPath()
+                entry = self._files.getFileStatus(path) if entry.isSymlink() else entry
                 if entry.isDirectory():
                     waiting.append((f"{prefix}{path.getName()}/", path))
                 else:

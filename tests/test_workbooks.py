@@ -13,9 +13,10 @@ from hypothesis import strategies as st
 
 from loamline.definitions import definition
 from loamline.plans import extraction, loading
-from loamline.sources import workbooks
+from loamline.sources import file_systems, workbooks
 from loamline.sources.tables import Tables
 from loamline.sources.xlsx import Workbook, number_text
+from loamline.storage import Folder
 from loamline.streaming.deliveries import stream_load_workbooks
 from tests.building import SAMPLE, Inputs, simple_blocks, text_rows, xlsx, zipped
 from tests.checking import assert_same_rows, query, rows_of, stored
@@ -154,14 +155,33 @@ def test_a_drop_folder_is_read_with_its_empty_misnamed_and_repeated_files(spark,
     }
 
 
-def mounted(spark, folder):
+def mounted(spark, folder, links=(("top", ""),)):
     """The folder's address on a file system that only Hadoop knows."""
-    table = f"mount{abs(hash(folder))}"
-    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{table}.link./top", folder.as_uri())
+    table, settings = f"mount{abs(hash(folder))}", spark._jsc.hadoopConfiguration()
+    for link, target in links:
+        settings.set(f"fs.viewfs.mounttable.{table}.link./{link}", (folder / target).as_uri())
     return f"viewfs://{table}/top"
 
 
-@pytest.mark.parametrize("reach", [lambda spark, folder: folder, mounted], ids=["file", "viewfs"])
+@pytest.fixture
+def reach(request, monkeypatch):
+    """How a folder is addressed. An opaque mount stands for any file system that Arrow lacks."""
+    if request.param == "opaque":
+        monkeypatch.setattr(Folder, "behind_mount", lambda folder: folder)
+    return (lambda spark, folder: folder) if request.param == "file" else mounted
+
+
+def test_a_folder_that_spans_several_mounts_shows_the_files_of_all(spark, tmp_path):
+    for name in ("one", "two"):
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "results.xlsx").write_bytes(name.encode())
+    address = mounted(spark, tmp_path, [("top/north", "one"), ("top/south", "two")])
+    access = file_systems.reach(Folder(spark, address))
+    files = access.with_contents(access.listing(spark)).select("path", "file_bytes")
+    assert dict(rows_of(files)) == {"north/results.xlsx": b"one", "south/results.xlsx": b"two"}
+
+
+@pytest.mark.parametrize("reach", ["file", "viewfs", "opaque"], indirect=True)
 def test_every_dropped_file_is_matched_by_name_and_accounted_for(spark_at_scale, tmp_path, reach):
     inputs, drop = Inputs.with_lookups(), tmp_path / "drop [100%]"
     names = ["July.xlsx", "_b.xlsx", ".c.XLSX", "twice.xlsx", "sent twice.xlsx", "blank.xlsx"]
@@ -198,7 +218,8 @@ def test_every_dropped_file_is_matched_by_name_and_accounted_for(spark_at_scale,
     assert quarantined == {path: file[0] for path, file in list(files.items())[3:]}
 
 
-def test_no_status_depends_on_a_files_size(spark, tmp_path):
+@pytest.mark.parametrize("reach", ["file", "viewfs"], indirect=True)
+def test_no_status_depends_on_a_files_size(spark, tmp_path, reach):
     inputs, drop = Inputs(), tmp_path / "drop"
     inputs.register(1)
     drop.mkdir()
@@ -209,7 +230,8 @@ def test_no_status_depends_on_a_files_size(spark, tmp_path):
             archive.writestr("xl/media/blank.bmp", bytes(70_000_000))
             for name in good.namelist():
                 archive.writestr(name, good.read(name))
-    decoded = extraction.decode_files(Tables(spark, inputs.write(tmp_path / "in")), str(drop))
+    drop_dir = f"{reach(spark, tmp_path)}/{drop.name}"
+    decoded = extraction.decode_files(Tables(spark, inputs.write(tmp_path / "in")), drop_dir)
     assert rows_of(decoded.files.selectExpr("status", "n_bytes > 3e9")) == [("ok", True)]
     assert rows_of(decoded.rows) == [(1, 4, [None, "NA"])]
 
