@@ -111,6 +111,8 @@ TOPICS: Topics = {
         merges.audit_merges,
         merges.retract_deliveries,
         merges.retract_by_id,
+        merges.reconcile_audit,
+        merges.unbalanced_results,
         maintenance.dedupe_master,
         maintenance.relabel_master,
         maintenance.refresh_event_dates,

@@ -24,6 +24,9 @@ ALREADY_STORED = "already_stored"
 REMOVED = "removed"
 RESTORED = "restored"
 
+# The ``status`` of a row that leaves the table because an equal one stays.
+DROPPED_COPY = "dropped_copy"
+
 
 def offer(attempts: DataFrame) -> DataFrame:
     """The attempts with a ``status``: all are to be appended but the rejected ones."""

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loamline import schemas
-from loamline.operators import merging
+from loamline.operators import ledger, merging
 from loamline.operators.joins import found_in, id_span, missing_from
 from loamline.operators.master import has_event
 from loamline.operators.measurements import split_rejects
@@ -118,12 +118,20 @@ class StoredMaster:
                 self.rows.write(change(self.rows.beside(altered)), batch, altered)
 
     def drop_copies(self) -> DataFrame:
-        """Keep one of the rows that agree in all stored columns; returns each with ``n_copies``."""
+        """Keep one of the rows that agree in all stored columns; returns each with ``n_copies``.
+
+        The audit gets an entry for every copy that goes.
+        """
         counted = self.rows.read().groupBy(*STORED_MASTER).agg(F.count("*").alias("n_copies"))
         repeated = materialize(counted.where("n_copies > 1"))
         if not repeated.isEmpty():
             with self.batches.writing("drop-copies") as batch:
-                self.rows.upsert(repeated, list(STORED_MASTER), batch)
+                dropped = padded(ledger.dropped_copies(repeated), AUDIT_ENTRY)
+                run_together(
+                    self.spark,
+                    partial(self.rows.upsert, repeated, list(STORED_MASTER), batch),
+                    partial(LoadOutputs(self.spark, batch.folder).append, AUDIT, dropped),
+                )
         return counted
 
     def _plain_table(self) -> DataFrame | None:

@@ -190,6 +190,7 @@ def test_separate_jobs_share_a_folder_and_lose_no_row(spark, season, tmp_path):
     assert Tables(spark, target).soil_chemistry.count() == len(due)
     logged = Counter(stored(target, "audit", "status"))
     assert 2 + logged["appended",] - logged["removed",] == len(due)
+    assert merges.unbalanced_results(spark, target).isEmpty()
 
 
 def test_a_merged_sample_that_was_corrected_is_completed_and_not_merged_again(spark, tmp_path):
