@@ -22,6 +22,9 @@ COPIES_PER_TILE = 256
 # The most elements that are intersected as one array, on average.
 ELEMENTS_PER_SLICE = 8192
 
+# Fewer places in texts are not worth a task.
+FEWEST_PLACES_PER_TASK = 50_000
+
 
 def within_one_edit(
     probes: DataFrame, catalog: DataFrame, keys: Sequence[str], probe: str, entry: str
@@ -33,13 +36,17 @@ def within_one_edit(
     pattern, however many entries share a beginning or an end. The work is linear in their lengths.
     """
     probes, entries = _identified(probes, keys, probe), _identified(catalog, keys, entry)
-    close = _side(_patterns(probes, keys, probe), "a", "text_id").join(
-        _side(_patterns(entries, keys, entry), "b", "text_id"), [*keys, "pattern"]
+    n_probe_places, n_entry_places = _n_places(probes, probe), _n_places(entries, entry)
+    n_tasks = task_count(entries, 2 * (n_probe_places + n_entry_places), FEWEST_PLACES_PER_TASK)
+    sought = _patterns(probes, keys, probe, n_probe_places).repartition(n_tasks, "pattern")
+    offered = _patterns(entries, keys, entry, n_entry_places).repartition(n_tasks, "pattern")
+    # The planner takes the patterns to be as small as their texts, and would broadcast them.
+    close = _side(sought.hint("shuffle_hash"), "a", "text_id").join(
+        _side(offered, "b", "text_id"), "pattern"
     )
     return (
-        close.drop("pattern")
-        .distinct()
-        .join(_side(probes, "a", "text_id"), [*keys, "text_id_a"])
+        materialize(close.drop("pattern").distinct())
+        .join(_side(probes, "a", "text_id"), "text_id_a")
         .join(_side(entries, "b", "text_id"), [*keys, "text_id_b"])
         .select(*keys, probe, entry, F.levenshtein(probe, entry, 1).alias("distance"))
         .where("distance >= 0")
@@ -79,17 +86,24 @@ def _identified(rows: DataFrame, keys: Sequence[str], text: str) -> DataFrame:
     return materialize(texts.withColumn("text_id", F.monotonically_increasing_id()))
 
 
-def _patterns(texts: DataFrame, keys: Sequence[str], text: str) -> DataFrame:
+def _n_places(texts: DataFrame, text: str) -> int:
+    return texts.agg(F.sum(F.length(text) + 1)).first()[0] or 0
+
+
+def _patterns(texts: DataFrame, keys: Sequence[str], text: str, n_places: int) -> DataFrame:
     """Two rows per place in a text: what surrounds the gap before it, and its own character.
 
     A beginning is hashed from the front and an end from the back, each as a running XOR. A closing
     mark gives the gap at the end a place too.
     """
     closed = F.concat(text, F.lit("$"))
-    measured = spread(texts, "text_id").withColumn("length", F.length(closed))
+    shared_out = texts.repartition(task_count(texts, n_places, FEWEST_PLACES_PER_TASK), "text_id")
+    measured = shared_out.withColumns(
+        {"length": F.length(closed), "key_hash": F.xxhash64(F.lit(0), *keys)}
+    )
     places = measured.select("*", F.posexplode(F.split(closed, "")).alias("place", "symbol"))
     hashed = places.selectExpr(
-        *keys,
+        "key_hash",
         "text_id",
         "place",
         "xxhash64(place, symbol) AS from_front",
@@ -100,8 +114,9 @@ def _patterns(texts: DataFrame, keys: Sequence[str], text: str) -> DataFrame:
     whole = along.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     before = F.bit_xor("from_front").over(so_far).bitwiseXOR(F.col("from_front"))
     after = F.bit_xor("from_back").over(whole).bitwiseXOR(F.bit_xor("from_back").over(so_far))
-    return hashed.withColumn("around", before.bitwiseXOR(after)).selectExpr(
-        *keys, "text_id", "explode(array(around, around ^ from_back)) AS pattern"
+    around = before.bitwiseXOR(after).bitwiseXOR(F.col("key_hash"))
+    return hashed.withColumn("around", around).selectExpr(
+        "text_id", "explode(array(around, around ^ from_back)) AS pattern"
     )
 
 
