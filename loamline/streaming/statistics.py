@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loamline.operators.joins import sift
 from loamline.operators.master import is_reading
 from loamline.schemas import MASTER
 from loamline.sinks.batches import OpenBatch
 from loamline.sinks.partitions import LOCATION, PartitionedTable
 from loamline.sources.tables import Tables
-from loamline.storage import materialize
 from loamline.streaming.runner import StreamJob, run_stream
 
 _SERIES = {"site_name": "string", "parameter_dataset": "string"}
@@ -59,9 +59,10 @@ class SiteStatistics(StreamJob):
             "start_date AS latest_date",
         )
         added = self.hold(_combined(single))
-        earlier = materialize(self._statistics.matching(added, list(_SERIES)))
-        totals = _combined(added.unionByName(earlier.drop(LOCATION)))
-        self._statistics.exchange(totals, earlier, list(_SERIES), batch)
+        touched, _ = sift(self._statistics.near(added), added, ["site_name"])
+        slices = self._statistics.slices_of(touched)
+        totals = _combined(added.unionByName(self._statistics.beside(slices).drop(LOCATION)))
+        self._statistics.write(totals, batch, slices)
 
     def result(self) -> DataFrame:
         return self._statistics.read()
@@ -85,9 +86,10 @@ def stream_site_statistics(
 def _combined(parts: DataFrame) -> DataFrame:
     """One row of ``_STATISTICS`` per series from several."""
     dated = F.when(F.col("latest_date").isNotNull(), F.struct("latest_date", "latest_value"))
+    pooled = "sum(mean_value * n_readings) / sum(n_readings)"
     return parts.groupBy(*_SERIES).agg(
         F.sum("n_readings").alias("n_readings"),
-        F.expr("sum(mean_value * n_readings) / sum(n_readings) AS mean_value"),
+        F.expr(f"if(count(*) = 1, max(mean_value), {pooled}) AS mean_value"),
         F.min("low").alias("low"),
         F.max("high").alias("high"),
         F.max(dated).latest_date.alias("latest_date"),
