@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from loamline import schemas
 from loamline.operators import samples
-from loamline.operators.joins import found_in
+from loamline.operators.joins import found_in, keys_of, sifted_join
 from loamline.plans import intake
 from loamline.session import run_together
 from loamline.sinks.batches import OpenBatch
@@ -71,8 +71,11 @@ class LateEventResolver(StreamJob):
             return
         with scratch_scope(self.spark), self.batches.writing("roster") as batch:
             roster = materialize(samples.build_roster(intake.block_ids(self.tables)))
-            self._roster.write(_filed_samples(roster), batch)
-            self._metadata.write(samples.unmatched(roster), batch)
+            run_together(
+                self.spark,
+                partial(self._roster.write, _filed_samples(roster), batch),
+                partial(self._metadata.write, samples.unmatched(roster), batch),
+            )
 
     def transform(self, *streams: DataFrame) -> DataFrame:
         upland, visits, bags = streams
@@ -94,17 +97,22 @@ class LateEventResolver(StreamJob):
         def filed_under(kind: str, rows: DataFrame, column: str) -> DataFrame:
             keys = rows.select(_key(kind, column).alias("key"))
             so_far = self._catalogs.near(keys).drop(LOCATION).unionByName(new)
-            return materialize(found_in(so_far, keys, ["key"]))
+            of_kind = so_far.where(F.col("key").startswith(kind))
+            return materialize(sifted_join(of_kind, keys_of(keys, ["key"]), ["key"], "left_semi"))
 
         revisited = filed_under(_BAGS_OF, new.where(F.col("key").startswith(_VISIT)), "event_name")
-        changed = new.select("key").union(revisited.select(_key(_BAG, "chem")))
+        of_samples = new.where(F.col("key").startswith(_UPLAND) | F.col("key").startswith(_BAG))
+        changed = of_samples.select("key").union(revisited.select(_key(_BAG, "chem")))
         touched = found_in(self._roster.near(changed), changed, ["key"]).drop("key", LOCATION)
         roster = samples.describe_labels(materialize(touched.distinct()))
 
-        upland = filed_under(_UPLAND, samples.with_upland_key(roster), "upland_key").select(
-            F.substr("key", F.lit(len(_UPLAND) + 1)).alias("upland_key"), "start_date"
+        upland, bags = run_together(
+            self.spark,
+            partial(filed_under, _UPLAND, samples.with_upland_key(roster), "upland_key"),
+            partial(filed_under, _BAG, roster, "sample_id"),
         )
-        bags = filed_under(_BAG, roster, "sample_id").select("event_name", "chem")
+        upland_key = F.substr("key", F.lit(len(_UPLAND) + 1)).alias("upland_key")
+        upland, bags = upland.select(upland_key, "start_date"), bags.select("event_name", "chem")
         visits = filed_under(_VISIT, bags, "event_name").select("event_name", "start_date")
         matched = samples.match_wetland(
             samples.match_keyed_visits(roster, upland), samples.wetland_catalog(visits, bags)
