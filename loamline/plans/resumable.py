@@ -10,6 +10,7 @@ from loamline.operators import blocks, gates
 from loamline.plans import intake
 from loamline.sinks.batches import GrowingTable, OpenBatch
 from loamline.sinks.master import StoredMaster
+from loamline.sizing import is_small
 from loamline.sources.tables import Tables
 from loamline.storage import materialize, output_folder, scratch_scope
 
@@ -52,7 +53,7 @@ class ResumableLoad:
                 deliveries = self._waiting(is_settled, share=1 / batches_left)
                 if deliveries is None:
                     return
-                checked = intake.check(intake.of_deliveries(self._tables, deliveries))
+                checked = intake.check(self._inputs_of(deliveries))
                 record = gates.summarize(deliveries, checked.violations)
                 with self.master.run("load") as run:
                     intake.write_load(checked, run, once=True)
@@ -60,6 +61,13 @@ class ResumableLoad:
                         raise LoadInterrupted(f"batch {run.batch.number} was not recorded")
                     self.finished.append(record, run.batch)
 
+    def _inputs_of(self, deliveries: DataFrame) -> Tables:
+        """A batch of most deliveries reads the inputs in place, as cutting them saves little."""
+        tables = self._tables
+        if not is_small(tables.sheet_rows) and 2 * deliveries.count() > tables.deliveries.count():
+            return tables.replace(deliveries=deliveries)
+        return intake.of_deliveries(tables, deliveries)
+
     def _waiting(self, is_settled: str, share: float) -> DataFrame | None:
         """About this share of the unsettled deliveries that have a sheet, if there are any."""
         settled = self.finished.read_numbered().where(is_settled)
